@@ -19,6 +19,11 @@ def seconds_between(start: str, end: str) -> str:
     return f"CAST(({end}) - ({start}) AS bigint)"
 
 
+def minutes_between(start: str, end: str) -> str:
+    """Minutes from `start` to `end`, with their fraction."""
+    return f"(double(CAST(({end}) - ({start}) AS decimal(20,6))) / 60)"
+
+
 def period_number(time: str, seconds: int) -> str:
     """The number of the period that holds `time`, when all time is cut into periods of `seconds`."""
     return f"({seconds_between(_ORIGIN, time)} DIV {seconds})"
