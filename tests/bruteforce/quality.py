@@ -4,7 +4,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 from tests.bruteforce import reading as read
-from tests.bruteforce.loads import Store, is_valid_item, is_valid_time
+from tests.bruteforce.loads import Store, earning, is_valid_item, is_valid_time
 from tests.bruteforce.reading import by_name, filled, grouped, order_by, payment_lines, pick, present, total, without
 from tests.bruteforce.sources import COLLECTIONS, time_cursor
 
@@ -20,6 +20,20 @@ def order_latest_status(data):
     ]
 
 
+def order_status_history(data):
+    return [
+        pick(order, "source_id", "order_key") | pick(entry, "position", "dttm", order_status=entry["status"])
+        for order in read.orders(data)
+        for entry in order["statuses"]
+    ]
+
+
+def restaurant_menu_items(data):
+    shown = ("position", "product_id", "product_name", "product_price")
+    items = read.menu_items(data)
+    return [pick(item, *shown, source_id=item["restaurant_id"], update_ts=item["active_from"]) for item in items]
+
+
 def delivery_typed_fields(data):
     result = []
     for staged, record in zip(data["delivery_docs"], read.deliveries(data), strict=True):
@@ -205,7 +219,49 @@ def order_amount_reconciliation(data):
     return result
 
 
+def unpaid_deliveries(data):
+    couriers, versions = Store(data).tables["dm_courier"], grouped(read.deliveries(data), "delivery_key")
+    keyless = versions.pop(None, [])
+    result = []
+    for row in keyless + [max(rows, key=order_by("seen", "source_id")) for rows in versions.values()]:
+        is_measured = filled(row, "sum", "rate", "tip_sum")
+        faults = {
+            "no_key": row["delivery_key"] is None,
+            "key_too_long": len(row["delivery_key"] or "") > 50,
+            "bad_measure": not is_measured,
+            "unknown_courier": row["courier_key"] not in couriers,
+            "no_time": row["delivery_ts"] is None,
+        }
+        if reasons := [reason for reason, applies in faults.items() if applies]:
+            pay = earning(row["rate"], row["sum"]) + row["tip_sum"] * Decimal("0.95") if is_measured else None
+            result.append(pick(row, "source_id", "delivery_key", "courier_key", reason=reasons[0], pay_at_stake=pay))
+    return result
+
+
+def payment_settlement_bridge(data):
+    store, lines = Store(data), payment_lines(data)
+    products = set(present(store["dm_products"], "product_id"))
+    for line in lines:
+        line["outcome"] = "superseded" if read.is_sound(line) and filled(line, "order_key", "product_id") else "invalid"
+    valid = [line for line in lines if line["outcome"] != "invalid"]
+    for line in read.greatest_per_key(valid, ["order_key", "product_id"], "event_id", "position"):
+        if (order := store.tables["dm_orders"].get(line["order_key"])) is None:
+            line["outcome"] = "unknown_order"
+        elif line["product_id"] not in products:
+            line["outcome"] = "unknown_product"
+        else:
+            line["outcome"] = "settled" if order["order_status"] == "CLOSED" else "order_not_closed"
+    return [
+        {"outcome": outcome, "line_count": len(rows), "total_sum": sum(present(rows, "total_sum"))}
+        for outcome, rows in grouped(lines, "outcome").items()
+    ]
+
+
 RESULTS = by_name(
+    unpaid_deliveries,
+    payment_settlement_bridge,
+    order_status_history,
+    restaurant_menu_items,
     order_latest_status,
     payment_lines,
     delivery_typed_fields,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import stg
 from tiffinhouse.detail.views import Views
-from tiffinhouse.functions.sql import named
+from tiffinhouse.functions.sql import named, with_fenced
 from tiffinhouse.functions.times import seconds_between
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.ordered import group_sum, running_sum, scan_groups
@@ -25,7 +25,7 @@ def order_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     """
     orders = records.orders(open_tables(spark, folder).read(stg.ORDER_DOCS)).where("restaurant_key IS NOT NULL")
     in_order = "sort_array(filter(statuses, entry -> entry.status IS NOT NULL AND entry.dttm IS NOT NULL))"
-    paths = orders.selectExpr("restaurant_key", f"explode(array({in_order})) AS path").where("size(path) > 1")
+    paths = with_fenced(orders, "path", in_order).where("size(path) > 1")
     move = f"struct(a.status AS from_status, b.status AS to_status, {seconds_between('a.dttm', 'b.dttm')} AS seconds)"
     neighbours = f"zip_with(slice(path, 1, size(path) - 1), slice(path, 2, size(path)), (a, b) -> {move})"
     group = ["restaurant_key", "from_status", "to_status"]

@@ -8,12 +8,12 @@ Whatever is missing, JSON null, of the wrong form or too large for its type beco
 from pyspark.sql import DataFrame
 
 from tiffinhouse.catalog.table import AMOUNT
+from tiffinhouse.functions.sql import with_fenced
 
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 _DECIMAL_FORM = r"^-?\d+(?:\.\d+)?\z"
-_WHOLE_FORM = r"^(-?\d+)(?:\.0+)?\z"
 _TIME_FORM = r"^((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
 _WRAPPED_TIME_FORM = r'^\{"\$date":"(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?Z"\}\z'
 
@@ -48,7 +48,7 @@ def parse(text: str, shape: str) -> str:
 
 def shred(frame: DataFrame, column: str, fields: str) -> DataFrame:
     """Add the struct `doc` with the given `name: shape` fields of the JSON object in `column`, parsed once."""
-    return frame.selectExpr("*", f"explode(array({parse(column, f'struct<{fields}>')})) AS doc")
+    return with_fenced(frame, "doc", parse(column, f"struct<{fields}>"))
 
 
 def is_object(text: str) -> str:
@@ -71,21 +71,24 @@ def json_type(variant: str) -> str:
     END"""
 
 
+def as_array(variant: str, shape: str) -> str:
+    """An array, or a string that holds one, in the given array shape."""
+    return f"coalesce(try_cast({variant} AS {shape}), {_first_of_pair(_pair_by_variant(f'string({variant})', shape))})"
+
+
 def as_time(text: str) -> str:
     """A `YYYY-MM-DD HH:MM:SS` leaf as a time. 'T', up to six decimals and a zone, which is dropped, are allowed."""
     return f"try_cast(regexp_extract({text}, r'{_TIME_FORM}', 1) AS timestamp_ntz)"
 
 
 def _digits(variant: str) -> str:
-    """A JSON number, or a string like '-12.50', as plain decimal text. Only exponents are parsed as doubles."""
-    text = f"CAST({variant} AS string)"
-    expanded = f"try_cast(try_cast({text} AS decimal(38,18)) AS string)"
-    exponent = f"IF(schema_of_variant({variant}) = 'DOUBLE', {expanded}, NULL)"
-    return f"IF({text} RLIKE r'{_DECIMAL_FORM}', {text}, {exponent})"
+    """The text to read a number from. Casting the variant itself would also take `true`, ' 5' and '1e2'."""
+    quoted = f"regexp_extract(string({variant}), r'{_DECIMAL_FORM}', 0)"
+    return f"IF(schema_of_variant({variant}) = 'STRING', {quoted}, to_json({variant}))"
 
 
 def as_decimal(variant: str, sql_type: str = AMOUNT) -> str:
-    """A number, quoted or not, rounded half away from zero to the decimal type."""
+    """A JSON number, or a string like '-12.50', rounded half away from zero to the decimal type."""
     return f"try_cast({_digits(variant)} AS {sql_type})"
 
 
@@ -96,7 +99,11 @@ def as_rounded_int(variant: str) -> str:
 
 def as_whole(variant: str, sql_type: str = "bigint") -> str:
     """A number that has to be whole: 3.0 reads as 3, and 3.5 as null."""
-    return f"try_cast(regexp_extract({_digits(variant)}, r'{_WHOLE_FORM}', 1) AS {sql_type})"
+    exact = as_decimal(variant, "decimal(38,19)")
+    return f"""CASE
+        WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast(to_json({variant}) AS {sql_type})
+        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
+    END"""
 
 
 def unwrap_id(text: str) -> str:

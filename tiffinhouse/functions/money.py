@@ -28,13 +28,19 @@ TIERS = (
 )
 
 
-def line_total(price: str, exact_price: str, quantity: str) -> str:
+def in_cents(exact: str) -> str:
+    """An exact amount rounded half away from zero to two decimals; null if it is too large."""
+    return f"try_cast({exact} AS {AMOUNT})"
+
+
+def line_total(exact_price: str, quantity: str) -> str:
     """The unrounded unit price, of type `EXACT_PRICE`, times a quantity, rounded once; null if it is too large.
 
-    Spark would round so wide a product early, so the `price` in cents and the rest are multiplied separately.
+    Spark would round so wide a product early, so the whole cents and the rest are multiplied separately.
     """
-    rest = f"CAST({exact_price} - {price} AS decimal(24,24))"
-    return f"try_cast(try_cast({price} * {quantity} AS decimal(15,2)) + {rest} * {quantity} AS {AMOUNT})"
+    cents = in_cents(exact_price)
+    rest = f"CAST({exact_price} - {cents} AS decimal(24,24))"
+    return in_cents(f"try_cast({cents} * {quantity} AS decimal(15,2)) + {rest} * {quantity}")
 
 
 def platform_fee(total: str) -> str:

@@ -34,6 +34,15 @@ def fence(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("inline(array(struct(*)))")
 
 
+def with_fenced(frame: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add one column that is computed once, as by `fence`, while the others can still be filtered and pruned.
+
+    The value is made in a projection, not in the generator: Spark's size estimate ignores what a generator adds,
+    and would come out so low that large inputs get broadcast.
+    """
+    return frame.selectExpr("*", f"{sql} AS _value").selectExpr("* EXCEPT (_value)", f"explode(array(_value)) AS {name}")
+
+
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
     """A few rows of plain values as a frame. Unlike `createDataFrame`, reading it starts no Python worker."""
     fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in columns.items())

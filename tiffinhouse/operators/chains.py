@@ -9,20 +9,22 @@ from tiffinhouse.storage.scratch import spill
 
 
 def follow_links(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every `node` that is reached from a start, with the `step` at which it is, from 0.
+    """Every `node` that is reached from a start, with its `step`, from 0, and the summed `cost` of getting there.
 
-    `starts` has `keys` and `node`; `links` also has `next_node`, at most one per node, and no cycle other than
-    a node that points at itself. Each pass doubles the distance that a link spans, and so the length reached.
+    `starts` has `keys` and `node`. `links` also has `next_node` and `cost`, at most once per node, and no cycle
+    other than a node that points at itself. Each pass doubles the steps that a link spans.
     """
     on = [*keys, "node"]
-    reached = spill(starts.selectExpr(*on, "0L AS step"))
-    jumps = links.where("next_node != node").select(*on, "next_node")
+    reached = spill(starts.selectExpr(*on, "0L AS step", "0L AS cost"))
+    jumps = links.where("next_node != node").selectExpr(*on, "next_node", "cost AS jump_cost")
+    onward = (*keys, "next_node AS node", "cost + jump_cost AS cost")
     span = 1
     while True:
-        further = spill(reached.join(jumps, on).selectExpr(*keys, "next_node AS node", f"step + {span} AS step"))
+        further = spill(reached.join(jumps, on).selectExpr(*onward, f"step + {span} AS step"))
         reached = reached.unionByName(further)
         if further.where(f"step = {2 * span - 1}").isEmpty():
             return reached
-        halfway = jumps.selectExpr(*keys, "node AS origin", "next_node AS node")
-        jumps = spill(lookup(halfway, jumps, on, "inner").selectExpr(*keys, "origin AS node", "next_node"))
+        halfway = jumps.selectExpr(*keys, "node AS origin", "next_node AS node", "jump_cost AS cost")
+        doubled = lookup(halfway, jumps, on, "inner")
+        jumps = spill(doubled.selectExpr(*keys, "origin AS node", "next_node", "cost + jump_cost AS jump_cost"))
         span *= 2

@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffinhouse.catalog import Table
 from tiffinhouse.functions.sql import named, union_all
@@ -73,28 +72,29 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], **measures: str) -> DataF
     return keyed.groupBy(*key).agg(*named(row_count="count(*)", **measures)).where("row_count > 1")
 
 
-def row_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """One `rule` row for each not-null or check rule that a row breaks."""
-    return screen(table, rows).select(F.explode(F.split(REJECTION, ",")).alias("rule"))
+def unique_rules(table: Table) -> dict[str, tuple[str, ...]]:
+    """By rule name, the column sets that must not repeat."""
+    return {f"{'_'.join(key)}_unique": key for key in (table.primary_key, table.key) if key}
 
 
-def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One `rule` row for each value of `key` that comes twice."""
-    return repeated_keys(rows, key).selectExpr(f"'{'_'.join(key)}_unique' AS rule")
+def foreign_key_rules(table: Table) -> dict[str, str]:
+    """By rule name, the columns that must point at a row of another table."""
+    return {f"{column}_foreign_key": column for column in table.foreign_keys}
 
 
 def violations(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
-    """One `rule` row for each broken row rule, repeated key and id that points at nothing."""
-    found = [row_violations(table, rows)]
-    found += [key_violations(rows, key) for key in dict.fromkeys((table.primary_key, table.key)) if key]
-    for column, parent in table.foreign_keys.items():
+    """One `rule` row for each broken row rule, each repeated key and each id that points at nothing."""
+    found = [screen(table, rows).selectExpr(f"explode(split({REJECTION}, ',')) AS rule")]
+    found += [repeated_keys(rows, key).selectExpr(f"'{rule}' AS rule") for rule, key in unique_rules(table).items()]
+    for rule, column in foreign_key_rules(table).items():
         ids = rows.selectExpr(f"{column} AS id").where("id IS NOT NULL").distinct()
-        orphans = ids.join(parents.read(parent).selectExpr("id", "true AS found"), "id", "left").where("found IS NULL")
-        found.append(orphans.selectExpr(f"'{column}_foreign_key' AS rule"))
+        # Spark would move an anti-join below the `distinct`, where a hot id still has all its rows.
+        known = parents.read(table.foreign_keys[column]).selectExpr("id", "true AS found")
+        found.append(ids.join(known, "id", "left").where("found IS NULL").selectExpr(f"'{rule}' AS rule"))
     return union_all(found)
 
 
-def enforce(table: Table, found: DataFrame) -> None:
-    """Raise `ConstraintViolation` if any violations were found."""
-    if broken := dict(found.groupBy("rule").count().collect()):
+def enforce(table: Table, rows: DataFrame, parents: Tables) -> None:
+    """Raise `ConstraintViolation` if the rows break any constraint of the table."""
+    if broken := dict(violations(table, rows, parents).groupBy("rule").count().collect()):
         raise ConstraintViolation(table, broken)

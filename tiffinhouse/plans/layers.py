@@ -18,7 +18,7 @@ from tiffinhouse.functions.sql import union_all
 from tiffinhouse.functions.times import nearest_second
 from tiffinhouse.marts.payouts import PAYOUTS
 from tiffinhouse.marts.settlement import SETTLEMENT
-from tiffinhouse.operators.constraints import enforce, violations
+from tiffinhouse.operators.constraints import enforce
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.storage.state import save_state
 from tiffinhouse.storage.warehouse import Warehouse
@@ -84,7 +84,7 @@ def _commit_load(warehouse: Warehouse, load: Load, inputs: Inputs, audit: bool,
     with warehouse.transaction() as transaction:
         changes = load.run(transaction, inputs)
         if audit:
-            enforce(table, violations(table, transaction.read_written(table), warehouse))
+            enforce(table, transaction.read_written(table), warehouse)
         if run_id is not None:
             transaction.set_mark(table.full_name, run_id)
     log.info("Loaded %s", table.full_name)

@@ -1,6 +1,7 @@
 """Create the tables that a warehouse lacks."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ def create_missing_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHO
     missing = [table for table in tables if not warehouse.exists(table)]
     with warehouse.transaction() as transaction:
         for table in missing:
-            transaction.write(table, transaction.read(table).limit(0))
+            # Without rows there is no period to put the file in.
+            transaction.write(replace(table, partition_by=None), transaction.read(table).limit(0))
     return missing
 
 

@@ -113,11 +113,13 @@ def _possible_runs(feed: DataFrame, first_cursor: str, size: int) -> DataFrame:
 def catch_up_runs(feed: DataFrame, cursors: Cursors, size: int = BATCH_SIZE) -> DataFrame:
     """The runs of `size` versions that work off each backlog, up to the first that would read nothing new.
 
-    `rows_left` stays above zero in the last run if one second fills a whole batch: its cursor can never pass it.
+    `rows_left` can stay above zero in two ways. A second that fills a whole batch is never passed, and a batch
+    that ends among versions exactly on a whole second loses the rest of them.
     """
     first_cursor = cursor_of_collection(cursors)
     possible = checkpoint(_possible_runs(feed, first_cursor, size))
-    reached = follow_links(possible.where("node = first_node"), possible, ["collection_name"])
+    links = possible.selectExpr("*", "greatest(next_node - last_read, 0) AS cost")
+    reached = follow_links(possible.where("node = first_node"), links, ["collection_name"]).withColumnRenamed("cost", "lost")
     runs = reached.join(possible, ["collection_name", "node"])
     previous = runs.selectExpr("collection_name", "step + 1 AS step", "struct(node, last_read, cursor_after) AS prior")
     read_again = "IF(prior IS NULL, 0, greatest(least(last_read, prior.last_read) - greatest(node, prior.node), 0))"
@@ -128,7 +130,7 @@ def catch_up_runs(feed: DataFrame, cursors: Cursors, size: int = BATCH_SIZE) ->
         "cursor_after",
         "last_read - node AS rows_read",
         f"last_read - node - {read_again} AS new_rows",
-        "total - greatest(last_read, prior.last_read) AS rows_left",
+        "total - greatest(last_read, prior.last_read) + lost AS rows_left",
     )
     return report.where("new_rows > 0")
 

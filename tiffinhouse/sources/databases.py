@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import Table, src
 from tiffinhouse.catalog.table import NOW, TIME
-from tiffinhouse.functions.json_fields import unwrap_id
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.sources.api_pages import read_landed_pages
 from tiffinhouse.sources.folder import Folder
@@ -77,7 +76,7 @@ class DocumentStore:
     format: str = "mongodb"
 
     def read(self, spark: SparkSession, collection: str, after_time: str) -> DataFrame:
-        """The documents changed after `after_time` (UTC), whole and as extended JSON, in the layout of the feed."""
+        """The documents changed after `after_time` (UTC), each as one JSON text, in the layout of the feed."""
         since = f'{{"$date": "{after_time.replace(" ", "T")}Z"}}'
         pipeline = (
             f'[{{"$match": {{"update_ts": {{"$gt": {since}}}}}}}, '
@@ -89,7 +88,7 @@ class DocumentStore:
             reader.options(**self.options, **options)
             .load()
             .selectExpr(
-                f"{unwrap_id('_id')} AS object_id",
+                "_id AS object_id",
                 f"'{collection}' AS collection_name",
                 "timestampadd(MICROSECOND, unix_micros(update_ts), TIMESTAMP_NTZ'1970-01-01') AS update_ts",
                 "document",

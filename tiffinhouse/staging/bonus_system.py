@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import src, stg
 from tiffinhouse.functions.sql import literal_rows
-from tiffinhouse.operators.constraints import ConstraintViolation, accepted, enforce, row_violations, screen
+from tiffinhouse.operators.constraints import ConstraintViolation, accepted, count_rejections, screen
 from tiffinhouse.operators.merge import insert, upsert, with_actions
 from tiffinhouse.operators.ranking import keep_greatest
 from tiffinhouse.sources.folder import Folder
@@ -40,10 +40,11 @@ def load_rank_batch(transaction: Transaction, ranks: DataFrame, batch_size: int
     Ranks decide what every customer is granted, so a bad one raises `ConstraintViolation` and is not set aside.
     """
     transaction.lock(stg.BONUS_RANKS)
-    batch = checkpoint(rows_after_id(ranks, Cursors(transaction).id(RANKS_WORKFLOW), batch_size))
-    last_id, rejects = _last_id_and_rejects(screen(stg.BONUS_RANKS, batch))
+    cursor = Cursors(transaction).id(RANKS_WORKFLOW)
+    batch = checkpoint(screen(stg.BONUS_RANKS, rows_after_id(ranks, cursor, batch_size)))
+    last_id, rejects = _last_id_and_rejects(batch)
     if rejects:
-        enforce(stg.BONUS_RANKS, row_violations(stg.BONUS_RANKS, batch))
+        raise ConstraintViolation(stg.BONUS_RANKS, count_rejections(batch)[1])
     if last_id is not None:
         upsert(transaction, stg.BONUS_RANKS, batch)
     _save_cursor(transaction, RANKS_WORKFLOW, last_id)
@@ -83,10 +84,10 @@ def load_events(transaction: Transaction, outbox: DataFrame, strict: bool = Fals
     """
     table = stg.BONUS_EVENTS
     transaction.lock(table)
-    screened = screen(table, outbox)
+    screened = checkpoint(screen(table, outbox))
     last_id, rejects = _last_id_and_rejects(screened)
     if rejects and strict:
-        enforce(table, row_violations(table, outbox))
+        raise ConstraintViolation(table, count_rejections(screened)[1])
     if rejects:
         add_unseen_rejects(transaction, table, screened)
     batch = keep_greatest(accepted(screened), ["id"], READ_ORDER)

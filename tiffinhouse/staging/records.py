@@ -1,19 +1,21 @@
 """The staged JSON as typed columns. This is the only place that knows the layout of the documents.
 
-Nothing is rejected or looked up here: whatever cannot be read is null. None of it shuffles.
+Nothing is rejected or looked up here: whatever cannot be read is null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import dds, stg
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.functions.json_fields import as_decimal, as_rounded_int, as_time, as_whole, parse, shred
-from tiffinhouse.functions.money import EXACT_PRICE, line_total
-from tiffinhouse.functions.sql import fence
+from tiffinhouse.functions.json_fields import as_array, as_decimal, as_rounded_int, as_time, as_whole, shred
+from tiffinhouse.functions.money import EXACT_PRICE, in_cents, line_total
+from tiffinhouse.functions.sql import fence, with_fenced
+from tiffinhouse.operators.spreading import spread
 from tiffinhouse.sources.folder import open_tables
 
 TRANSACTION = "event_type = 'bonus_transaction'"
 LINE_MEASURES = ("quantity", *dds.SALE_AMOUNTS)
+LINE_SUMS = ("total_sum", "bonus_payment", "bonus_grant")
 MENU_FIELD = "menu: array<struct<_id: string, name: string, price: variant>>"
 STATUSES_FIELD = "statuses: array<struct<status: string, dttm: string>>"
 
@@ -36,19 +38,19 @@ _DELIVERY_COLUMNS = (
 
 def users(docs: DataFrame) -> DataFrame:
     """One row per staged user, under its staging `id`."""
-    parsed = shred(docs, "object_value", "_id: string, login: string, name: string")
+    parsed = shred(spread(docs, "id"), "object_value", "_id: string, login: string, name: string")
     return parsed.selectExpr("id", "doc._id AS user_id", "doc.login AS user_login", "doc.name AS user_name")
 
 
 def restaurants(docs: DataFrame) -> DataFrame:
     """One row per staged restaurant, under its staging `id`."""
-    parsed = shred(docs, "object_value", "_id: string, name: string")
+    parsed = shred(spread(docs, "id"), "object_value", "_id: string, name: string")
     return parsed.selectExpr("id", "doc._id AS restaurant_id", "doc.name AS restaurant_name", "update_ts")
 
 
 def menu_items(docs: DataFrame) -> DataFrame:
     """One row per element of each staged restaurant's menu."""
-    items = shred(docs, "object_value", MENU_FIELD).selectExpr(
+    items = shred(spread(docs, "id"), "object_value", MENU_FIELD).selectExpr(
         "id AS source_id", "update_ts", "posexplode(doc.menu) AS (position, item)"
     )
     return items.selectExpr(
@@ -63,7 +65,7 @@ def menu_items(docs: DataFrame) -> DataFrame:
 
 def couriers(docs: DataFrame) -> DataFrame:
     """One row per staged version of a courier."""
-    parsed = shred(docs, "data", "_id: string, name: string")
+    parsed = shred(spread(docs, "id"), "data", "_id: string, name: string")
     return parsed.selectExpr("id AS source_id", "doc._id AS id_courier", "doc.name", "update_ts AS seen_ts")
 
 
@@ -74,7 +76,7 @@ def orders(docs: DataFrame) -> DataFrame:
         f"user: struct<id: string>, restaurant: struct<id: string>, {STATUSES_FIELD}"
     )
     status = f"struct({as_time('entry.dttm')} AS dttm, index AS position, entry.status AS status)"
-    return shred(docs, "object_value", fields).selectExpr(
+    return shred(spread(docs, "id"), "object_value", fields).selectExpr(
         "id AS source_id",
         "object_id",
         "doc._id AS order_key",
@@ -97,10 +99,13 @@ def latest_status() -> str:
     return "array_max(filter(statuses, entry -> entry.dttm IS NOT NULL))"
 
 
+def _status_histories(docs: DataFrame) -> DataFrame:
+    return fence(orders(docs).select("source_id", "order_key", "statuses"))
+
+
 def latest_statuses(docs: DataFrame) -> DataFrame:
     """Every status element that has its order's greatest time; `tied_rows` above 1 marks an ambiguous order."""
-    histories = fence(orders(docs).select("source_id", "order_key", "statuses"))
-    dated = histories.selectExpr("*", f"explode(array({latest_status()}.dttm)) AS latest_ts")
+    dated = with_fenced(_status_histories(docs), "latest_ts", f"{latest_status()}.dttm")
     latest = fence(dated.selectExpr("source_id", "order_key", "filter(statuses, s -> s.dttm = latest_ts) AS tied"))
     return latest.selectExpr("source_id", "order_key", "size(tied) AS tied_rows", "inline(tied)").selectExpr(
         "source_id", "position", "order_key", "status AS order_status", "dttm", "tied_rows"
@@ -109,7 +114,7 @@ def latest_statuses(docs: DataFrame) -> DataFrame:
 
 def deliveries(docs: DataFrame) -> DataFrame:
     """One row per staged version of a delivery, with whole-number measures and the unrounded `raw_rate`."""
-    return shred(docs, "data", _DELIVERY_FIELDS).selectExpr(
+    return shred(spread(docs, "id"), "data", _DELIVERY_FIELDS).selectExpr(
         *_DELIVERY_COLUMNS,
         *(f"{as_rounded_int(f'doc.{name}')} AS {name}" for name in dds.DELIVERY_MEASURES),
         f"{as_decimal('doc.rate', 'decimal(30,20)')} AS raw_rate",
@@ -119,57 +124,60 @@ def deliveries(docs: DataFrame) -> DataFrame:
 
 def transactions(events: DataFrame) -> DataFrame:
     """The bonus transactions with their `user_id`, `order_key` and still untyped `lines`, beside all columns."""
-    fields = f"user_id: variant, order_id: string, product_payments: {_LINES_SHAPE}"
-    # Some producers send the array inside a string; only their events are parsed a second time.
-    as_text = parse("event_value", "struct<product_payments: string>")
-    embedded = parse(f"{as_text}.product_payments", _LINES_SHAPE)
-    return shred(events.where(TRANSACTION), "event_value", fields).selectExpr(
+    fields = "user_id: variant, order_id: string, product_payments: variant"
+    return shred(spread(events.where(TRANSACTION), "id"), "event_value", fields).selectExpr(
         *events.columns,
         f"{as_whole('doc.user_id')} AS user_id",
         "doc.order_id AS order_key",
-        f"coalesce(doc.product_payments, {embedded}) AS lines",
+        f"{as_array('doc.product_payments', _LINES_SHAPE)} AS lines",
     )
 
 
-def _line_values(line: str) -> str:
-    """The typed values of one element of `lines`, as a select list."""
-    return ", ".join(
-        (
-            f"{line}.product_id AS product_id",
-            f"{as_whole(f'{line}.quantity', 'int')} AS quantity",
-            f"{as_decimal(f'{line}.price', EXACT_PRICE)} AS exact_price",
-            *(f"{as_decimal(f'{line}.{name}')} AS {name}" for name in ("price", "bonus_payment", "bonus_grant")),
-        )
-    )
+def _exact_line(line: str) -> str:
+    """An element of `lines` as a typed struct, with its price still unrounded."""
+    return f"""struct(
+        {line}.product_id AS product_id,
+        {as_whole(f"{line}.quantity", "int")} AS quantity,
+        {as_decimal(f"{line}.price", EXACT_PRICE)} AS price,
+        {as_decimal(f"{line}.bonus_payment")} AS bonus_payment,
+        {as_decimal(f"{line}.bonus_grant")} AS bonus_grant
+    )"""
+
+
+def _priced_line(exact: str) -> str:
+    """An `_exact_line` as a struct of `product_id` and the `LINE_MEASURES`."""
+    return f"""struct(
+        {exact}.product_id AS product_id,
+        {exact}.quantity AS quantity,
+        {in_cents(f"{exact}.price")} AS price,
+        {line_total(f"{exact}.price", f"{exact}.quantity")} AS total_sum,
+        {exact}.bonus_payment AS bonus_payment,
+        {exact}.bonus_grant AS bonus_grant
+    )"""
 
 
 def lines(events: DataFrame) -> DataFrame:
     """One row per product line of each bonus transaction, with its `total_sum`."""
     event = ("event_id", "position", "event_ts", "user_id", "order_key")
     exploded = transactions(events).selectExpr("*", "id AS event_id", "posexplode(lines) AS (position, line)")
-    typed = exploded.selectExpr(*event, f"inline(array(struct({_line_values('line')})))")
-    totalled = typed.selectExpr("*", f"explode(array({line_total('price', 'exact_price', 'quantity')})) AS total_sum")
-    return totalled.selectExpr(*event, "product_id", *LINE_MEASURES)
+    typed = exploded.selectExpr(*event, f"{_exact_line('line')} AS exact")
+    return typed.selectExpr(*event, f"inline(array({_priced_line('exact')}))")
 
 
 def with_line_totals(payments: DataFrame) -> DataFrame:
-    """Replace the `lines` of `transactions` by the `line_count` and sums of those that are complete and not negative.
+    """Replace the `lines` of `transactions` by the `line_count` and sums of the sound ones: complete and not negative.
 
     The sums are taken inside the row, so the lines need no shuffle to find each other again.
     """
-    typed = f"transform(lines, line -> struct({_line_values('line')}))"
-    total = line_total("line.price", "line.exact_price", "line.quantity")
-    totalled = f"transform({typed}, line -> struct(line AS fields, {total} AS total_sum))"
-    summed = {"total_sum": "line.total_sum", **{n: f"line.fields.{n}" for n in ("bonus_payment", "bonus_grant")}}
-    is_sound = " AND ".join(f"{value} >= 0" for value in ("line.fields.quantity", "line.fields.price", *summed.values()))
-    sound = payments.selectExpr("*", f"explode(array(coalesce(filter({totalled}, line -> {is_sound}), array()))) AS sound")
-    return sound.selectExpr(
-        *(name for name in payments.columns if name != "lines"),
-        "size(sound) AS line_count",
-        *(
-            f"aggregate(sound, CAST(0 AS {TOTAL}), (total, line) -> CAST(total + {value} AS {TOTAL})) AS {name}"
-            for name, value in summed.items()
-        ),
+    priced = f"transform(transform(lines, line -> {_exact_line('line')}), exact -> {_priced_line('exact')})"
+    is_sound = " AND ".join(f"line.{name} >= 0" for name in LINE_MEASURES)
+    sound = f"coalesce(filter({priced}, line -> {is_sound}), array())"
+    totals = (
+        f"aggregate(sound, CAST(0 AS {TOTAL}), (total, line) -> CAST(total + line.{name} AS {TOTAL})) AS {name}"
+        for name in LINE_SUMS
+    )
+    return with_fenced(payments, "sound", sound).selectExpr(
+        "* EXCEPT (lines, sound)", "size(sound) AS line_count", *totals
     )
 
 
@@ -187,6 +195,18 @@ def payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines(open_tables(spark, folder).read(stg.BONUS_EVENTS))
 
 
+def restaurant_menu_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Unnest every staged menu into typed items, bad and repeated ones included, to trace a product to its source."""
+    return menu_items(open_tables(spark, folder).read(stg.RESTAURANT_DOCS))
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Unnest every staged order's statuses into typed rows, to trace how an order got to its latest status."""
+    histories = _status_histories(open_tables(spark, folder).read(stg.ORDER_DOCS))
+    entries = histories.selectExpr("source_id", "order_key", "inline(statuses)")
+    return entries.selectExpr("source_id", "position", "order_key", "status AS order_status", "dttm")
+
+
 def order_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Find each order's latest status, keeping ties so that ambiguous orders can be seen."""
     return latest_statuses(open_tables(spark, folder).read(stg.ORDER_DOCS))
@@ -194,7 +214,8 @@ def order_latest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Type the fields of every staged delivery record, and name those that hold something unreadable."""
-    parsed = shred(open_tables(spark, folder).read(stg.DELIVERY_DOCS), "data", _DELIVERY_FIELDS)
+    docs = open_tables(spark, folder).read(stg.DELIVERY_DOCS)
+    parsed = shred(spread(docs, "id"), "data", _DELIVERY_FIELDS)
     amounts = (f"{as_decimal(f'doc.{name}')} AS {name}" for name in dds.DELIVERY_MEASURES)
     typed = parsed.selectExpr(*_DELIVERY_COLUMNS, *amounts, "doc")
     unreadable = ", ".join(

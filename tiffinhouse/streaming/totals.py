@@ -23,12 +23,11 @@ from tiffinhouse.sources.folder import Folder
 from tiffinhouse.staging import records
 from tiffinhouse.storage.quarantine import REJECTION
 from tiffinhouse.storage.scratch import checkpoint
-from tiffinhouse.storage.warehouse import Transaction, Warehouse
+from tiffinhouse.storage.warehouse import Tables, Transaction, Warehouse
 from tiffinhouse.streaming.backfill import backfill
 from tiffinhouse.streaming.job import StreamJob
 
 _EXACT = "decimal(28,2)"
-_BONUS_SUMS = ("total_sum", "bonus_payment", "bonus_grant")
 
 
 def _live_mart(mart: Table, key: tuple[str, ...], exact: Mapping[str, str]) -> Table:
@@ -47,7 +46,7 @@ LIVE_PAYOUTS = _live_mart(
 LIVE_SETTLEMENTS = _live_mart(
     cdm.SETTLEMENT_REPORT,
     cdm.SETTLEMENT_REPORT.key,
-    {"orders_count": "bigint", **dict.fromkeys(settlement.SUMMED, _EXACT)},
+    {"orders_count": "bigint", **dict.fromkeys(records.LINE_SUMS, _EXACT)},
 )
 
 COUNTED_DELIVERIES = Table(
@@ -75,7 +74,7 @@ COUNTED_SALES = Table(
         "settlement_date": "date",
         "event_id": "bigint",
         "position": "int",
-        **dict.fromkeys(settlement.SUMMED, AMOUNT),
+        **dict.fromkeys(records.LINE_SUMS, AMOUNT),
     },
     key=("order_key", "restaurant_id", "product_id"),
 )
@@ -85,7 +84,7 @@ COUNTED_EVENTS = Table("live", "counted_events", {"event_ts": TIME, "digest": "b
 HOURLY_TOTALS = Table(
     "live",
     "hourly_bonus_totals",
-    {"window_start": TIME, "transactions": "bigint", "line_count": "bigint", **dict.fromkeys(_BONUS_SUMS, TOTAL)},
+    {"window_start": TIME, "transactions": "bigint", "line_count": "bigint", **dict.fromkeys(records.LINE_SUMS, TOTAL)},
     key=("window_start",),
 )
 
@@ -117,9 +116,10 @@ class LivePayouts(StreamJob):
     name = "courier_payouts"
     inputs = (stg.DELIVERY_DOCS,)
 
-    def __init__(self, warehouse: Warehouse, dimensions: Views) -> None:
+    def __init__(self, warehouse: Warehouse, staging: Tables | None = None) -> None:
+        """Take the couriers, as they are now, from `staging` or else from the warehouse's own staging layer."""
         super().__init__(warehouse)
-        self._couriers = checkpoint(dimensions.couriers)
+        self._couriers = checkpoint(Views(staging or warehouse).couriers)
 
     def prepare(self, docs: DataFrame) -> DataFrame:
         """Type the delivery records."""
@@ -152,8 +152,10 @@ class LiveSettlements(StreamJob):
     name = "settlement_report"
     inputs = (stg.BONUS_EVENTS,)
 
-    def __init__(self, warehouse: Warehouse, dimensions: Views) -> None:
+    def __init__(self, warehouse: Warehouse, staging: Tables | None = None) -> None:
+        """Take orders and products, as they are now, from `staging` or else from the warehouse's own staging layer."""
         super().__init__(warehouse)
+        dimensions = Views(staging or warehouse)
         fixed = (
             lambda: checkpoint(dimensions.closed_orders.selectExpr("order_key", "order_date AS settlement_date")),
             lambda: checkpoint(dimensions.product_keys),
@@ -176,14 +178,14 @@ class LiveSettlements(StreamJob):
         visits = (
             _signed_versions(changes, *visit)
             .groupBy(*visit, "settlement_date")
-            .agg(*named(**{name: f"sum(sign * {name})" for name in settlement.SUMMED}))
+            .agg(*named(**{name: f"sum(sign * {name})" for name in records.LINE_SUMS}))
         )
         known = earlier.selectExpr(*visit, "true AS was_counted").distinct()
         differences = visits.join(known, visit, "left").selectExpr(
             "settlement_date",
             "string(restaurant_id) AS restaurant_id",
             "IF(was_counted, 0, 1) AS orders_count",
-            *settlement.SUMMED,
+            *records.LINE_SUMS,
         )
         _add_to_mart(transaction, LIVE_SETTLEMENTS, differences, self._settle)
 
@@ -205,7 +207,7 @@ class HourlyBonusTotals(StreamJob):
     def prepare(self, events: DataFrame) -> DataFrame:
         """Total each transaction, and replace its text by a digest."""
         return records.with_line_totals(records.transactions(events)).selectExpr(
-            "event_ts", "unhex(sha2(event_value, 256)) AS digest", "line_count", *_BONUS_SUMS
+            "event_ts", "unhex(sha2(event_value, 256)) AS digest", "line_count", *records.LINE_SUMS
         )
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
@@ -217,7 +219,7 @@ class HourlyBonusTotals(StreamJob):
         transaction.write(COUNTED_EVENTS, unseen)
         hour = f"timestampadd(HOUR, hour(event_ts), CAST(date(event_ts) AS {TIME}))"
         hours = unseen.groupBy(*named(window_start=hour)).agg(
-            *named(transactions="count(*)"), *sums("line_count", *_BONUS_SUMS)
+            *named(transactions="count(*)"), *sums("line_count", *records.LINE_SUMS)
         )
         upsert(transaction, HOURLY_TOTALS, hours, assign={name: f"stored.{name} + incoming.{name}" for name in hours.columns})
 
@@ -229,13 +231,13 @@ class HourlyBonusTotals(StreamJob):
 def stream_courier_payouts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep monthly courier payouts current as deliveries and their corrections stream in."""
     tables = Folder(spark, folder)
-    return backfill(LivePayouts(Warehouse.scratch(spark), Views(tables)), tables)
+    return backfill(LivePayouts(Warehouse.scratch(spark), tables), tables)
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keep daily restaurant settlements current as bonus transactions stream in."""
     tables = Folder(spark, folder)
-    return backfill(LiveSettlements(Warehouse.scratch(spark), Views(tables)), tables)
+    return backfill(LiveSettlements(Warehouse.scratch(spark), tables), tables)
 
 
 def stream_hourly_bonus_totals(spark: SparkSession, folder: str) -> DataFrame:
