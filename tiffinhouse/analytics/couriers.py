@@ -9,7 +9,7 @@ from tiffinhouse.functions.money import TIERS, by_tier, order_pay, tier_pay, tie
 from tiffinhouse.functions.sql import named, sums
 from tiffinhouse.functions.times import period_number
 from tiffinhouse.marts.payouts import MONTH, payouts_from_staging
-from tiffinhouse.operators.joins import lookup
+from tiffinhouse.operators.joins import broadcast_if_small, lookup
 from tiffinhouse.operators.ordered import running_sum, scan_groups
 from tiffinhouse.operators.ranking import top_per_group
 from tiffinhouse.staging import records
@@ -131,17 +131,23 @@ def adjusted_ratings(ratings: DataFrame) -> DataFrame:
     The sweeps run over one row per courier and restaurant, not over the deliveries.
     """
     cells = checkpoint(ratings.groupBy("courier_key", "restaurant_key").agg(*named(n="count(*)", rates="sum(rate)")))
-    mean = f"{cells.selectExpr('coalesce(sum(rates) / sum(n), 0)').first()[0]!r}D"
+    keys = ("restaurant_key", "courier_key")
+    effect_bytes = {key: f"count(DISTINCT {key}) * coalesce(max(octet_length({key})) + 32, 0)" for key in keys}
+    overall = cells.agg(*named(mean="coalesce(sum(rates) / sum(n), 0)", **effect_bytes)).first()
+    mean = f"{overall.mean!r}D"
 
     def fit(key: str, with_others: DataFrame) -> DataFrame:
         effect = f"sum(rates - n * ({mean} + effect)) / (sum(n) + {RATING_SHRINKAGE})"
         return with_others.groupBy(key).agg(*named(effect=effect, deliveries="sum(n)", rate_avg="sum(rates) / sum(n)"))
 
+    def with_effects(key: str, fitted: DataFrame) -> DataFrame:
+        return lookup(cells, broadcast_if_small(fitted.select(key, "effect"), overall[key]), key)
+
     with_couriers = cells.selectExpr("*", "0D AS effect")
     for _ in range(RATING_SWEEPS):
-        restaurants = fit("restaurant_key", with_couriers).select("restaurant_key", "effect")
-        couriers = checkpoint(fit("courier_key", lookup(cells, restaurants, "restaurant_key", "inner")))
-        with_couriers = lookup(cells, couriers.select("courier_key", "effect"), "courier_key", "inner")
+        with_restaurants = with_effects("restaurant_key", fit("restaurant_key", with_couriers))
+        couriers = checkpoint(fit("courier_key", with_restaurants))
+        with_couriers = with_effects("courier_key", couriers)
     return couriers.selectExpr("courier_key", "deliveries", "rate_avg", f"{mean} + effect AS adjusted_rating")
 
 

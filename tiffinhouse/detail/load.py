@@ -86,8 +86,9 @@ class Load:
 class Inputs:
     """What the loads of one run read. JSON that several of them need is parsed only once."""
 
-    def __init__(self, tables: Tables, loads: Sequence[Load] = ()) -> None:
+    def __init__(self, tables: Tables, loads: Sequence[Load] = (), staging: Tables | None = None) -> None:
         self._tables = tables
+        self._staging = staging or tables
         readers = Counter(load.source for load in loads if load.source)
         self._shared = {source: threading.Lock() for source, count in readers.items() if count > 1}
         self._parsed: dict[Source, DataFrame] = {}
@@ -99,8 +100,8 @@ class Inputs:
     def records(self, source: Source) -> DataFrame:
         """The typed records of a staging table."""
         if source not in self._shared:
-            return source.read(self._tables)
+            return source.read(self._staging)
         with self._shared[source]:
             if source not in self._parsed:
-                self._parsed[source] = checkpoint(source.read(self._tables))
+                self._parsed[source] = checkpoint(source.read(self._staging))
             return self._parsed[source]

@@ -49,21 +49,19 @@ def recommend(purchases: DataFrame) -> DataFrame:
     sales = checkpoint(purchases.select("user_id", "order_id", "restaurant_id", "product_id")).selectExpr(
         "*", f"explode(array(string(restaurant_id), {_PLATFORM})) AS chart"
     )
-    visits = checkpoint(sales.groupBy("user_id", "chart").agg(*named(orders="count(DISTINCT order_id)")))
+    visits = sales.groupBy("user_id", "chart").agg(*named(orders="count(DISTINCT order_id)", lines="count(*)"))
+    weight = f"IF(chart = {_PLATFORM}, {CROWD_WEIGHT}D, orders - {VISIT_DISCOUNT}D)"
+    visits = checkpoint(visits.selectExpr("*", f"{weight} AS weight"))
     charts = checkpoint(_charts(sales, visits))
 
-    bought = lookup(sales, charts, ["chart", "product_id"], "inner").select("user_id", "chart", "place")
-    anchors = union_all([bought, visits.selectExpr("user_id", "chart", "0L AS place")])
-    nearby = anchors.selectExpr("*", f"explode(sequence(0, {SUGGESTIONS})) AS below")
-    places = nearby.groupBy("user_id", "chart", *named(place="place + below")).agg(*named(below="min(below)"))
-    candidates = lookup(places.where("below > 0"), charts, ["chart", "place"], "inner")
-
-    weight = f"IF(chart = {_PLATFORM}, {CROWD_WEIGHT}, orders - {VISIT_DISCOUNT})"
-    scores = (
-        lookup(candidates, visits, ["user_id", "chart"], "inner")
-        .groupBy("user_id", "product_id")
-        .agg(*named(score=f"max({weight} * share)"))
-    )
+    bought = lookup(sales, charts.drop("share"), ["chart", "product_id"], "inner").select("user_id", "chart", "place")
+    in_the_way = lookup(bought, visits, ["user_id", "chart"], "inner").where(f"place <= lines + {SUGGESTIONS}")
+    anchors = union_all([in_the_way, visits.selectExpr("*", "0L AS place")])
+    nearby = anchors.selectExpr("*", f"explode(sequence(place, least(place, lines) + {SUGGESTIONS})) AS near")
+    places = nearby.groupBy("user_id", "chart", "near").agg(*named(weight="max(weight)", taken="bool_or(near = place)"))
+    free = places.where("NOT taken").withColumnRenamed("near", "place")
+    candidates = lookup(free, charts, ["chart", "place"], "inner")
+    scores = candidates.groupBy("user_id", "product_id").agg(*named(score="max(weight * share)"))
     return top_per_group(scores, ["user_id"], "score DESC, product_id", SUGGESTIONS, "suggestion_rank")
 
 

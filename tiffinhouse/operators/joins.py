@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.functions.sql import fence
 
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -20,6 +21,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return rows.join(fence(dimension), on if isinstance(on, str) else list(on), how)
 
 
+def broadcast_if_small(rows: DataFrame, at_most_bytes: int) -> DataFrame:
+    """Broadcast rows of a measured size that Spark cannot estimate; larger ones are left to a shuffle join."""
+    return F.broadcast(rows) if at_most_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def narrow_to(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows of `large` whose keys are not in `batch`, during the scan and without a shuffle.
 

@@ -21,7 +21,7 @@ from tiffinhouse.marts.settlement import SETTLEMENT
 from tiffinhouse.operators.constraints import enforce
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.storage.state import save_state
-from tiffinhouse.storage.warehouse import Warehouse
+from tiffinhouse.storage.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ def run_loads(
     warehouse: Warehouse,
     loads: Sequence[Load],
     *,
+    staging: Tables | None = None,
     audit: bool = False,
     run_id: str | None = None,
     afterwards: Callable[[Load], None] | None = None,
@@ -45,6 +46,7 @@ def run_loads(
     A failed load keeps its dependants from starting but not the others, and is raised when these have ended.
 
     Args:
+        staging: The staged records to load; by default those committed when the run begins.
         audit: Check all constraints, also keys and references, on the written files before each commit.
         run_id: Names the run, so that a restart skips the loads that it has already committed.
         afterwards: Called for each committed load, while its dependants go ahead.
@@ -52,7 +54,7 @@ def run_loads(
     Returns:
         What each upsert changed, or None for a load that was skipped.
     """
-    inputs = Inputs(warehouse, loads)
+    inputs = Inputs(warehouse, loads, staging or warehouse.snapshot())
     by_table = {load.table: load for load in loads}
     needs = {table: load.needs & by_table.keys() for table, load in by_table.items()}
     running: dict[Table, Future] = {}

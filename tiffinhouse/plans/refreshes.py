@@ -19,7 +19,6 @@ from tiffinhouse.marts.payouts import PAYOUT_LOADS
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.marts.settlement import SETTLEMENT_LOADS
 from tiffinhouse.operators.merge import with_actions
-from tiffinhouse.plans.builds import build
 from tiffinhouse.plans.layers import run_loads
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.sources.increments import RESTAURANTS
@@ -32,9 +31,14 @@ type StagingLoad = Callable[[Warehouse, Tables], object]
 
 
 def _build_and_stage(spark: SparkSession, folder: str, loads: Sequence[Load], *staging: StagingLoad) -> Warehouse:
-    """A warehouse after a first run of `loads`, whose staging layer has since taken in the sources."""
-    warehouse = build(spark, folder, *loads)
-    side_by_side(spark, [partial(load, warehouse, Folder(spark, folder)) for load in staging])
+    """A warehouse after a first run of `loads`, whose staging layer has since taken in the sources.
+
+    That run reads the folder's own staging tables, so the sources need not wait for it.
+    """
+    given = Folder(spark, folder)
+    warehouse = given.as_warehouse()
+    first_run = partial(run_loads, warehouse, loads, staging=given)
+    side_by_side(spark, [first_run, *(partial(load, warehouse, given) for load in staging)])
     return warehouse
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinhouse.catalog import stg
 from tiffinhouse.functions.json_fields import all_fields, json_type
 from tiffinhouse.functions.sql import named, union_all
+from tiffinhouse.operators.spreading import spread
 from tiffinhouse.sources.folder import open_tables
 
 
@@ -26,7 +27,7 @@ def json_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     return profile_fields(
         union_all(
-            tables.read(table).select(
+            spread(tables.read(table), "id").select(
                 *named(table_name=f"'{table.name}'", text=stg.json_column(table), seen_ts=stg.time_column(table))
             )
             for table in stg.JSON_TABLES

@@ -30,13 +30,17 @@ def _distinct_versions(versions: DataFrame) -> DataFrame:
 def next_batch(feed: DataFrame, collection: Collection, cursor: str, size: int = BATCH_SIZE) -> DataFrame:
     """The `size` oldest distinct versions past the cursor, by time, object and text, with their `batch_position`.
 
-    They lie within the first `size` distinct times, which are found first, without reading any document.
+    The second in which the batch is full is found first, from counts, so that only its own documents are sorted.
     """
     pending = versions_after(feed, collection, cursor)
-    first_times = pending.select("update_ts").distinct().orderBy("update_ts").limit(size)
-    horizon = first_times.selectExpr("string(max(update_ts))").first()[0] or cursor
+    counts = _per_second(pending.drop("document").distinct()).orderBy("second").limit(size)
+    last_second, taken = None, 0
+    for second, versions in counts.selectExpr("string(second)", "versions").collect():
+        if taken < size:
+            last_second, taken = second, taken + versions
     order = ["update_ts", "object_id", "document"]
-    batch = pending.where(f"update_ts <= {time_literal(horizon)}").distinct().orderBy(*order).limit(size)
+    within_reach = pending.where(f"update_ts < {time_literal(last_second)} + INTERVAL '1' SECOND")
+    batch = within_reach.distinct().orderBy(*order).limit(size)
     position = f"row_number() OVER (PARTITION BY collection_name ORDER BY {', '.join(order)})"
     return batch.selectExpr("collection_name", f"{position} AS batch_position", "object_id", "update_ts", "document")
 

@@ -35,5 +35,5 @@ def add_unseen_rejects(transaction: Transaction, table: Table, screened: DataFra
     quarantine = quarantine_of(table)
     transaction.lock(quarantine)
     unseen = _records(screened).join(transaction.read(quarantine).distinct(), ["reason", "record"], "left_anti")
-    if not unseen.isEmpty():
+    if not transaction.files(quarantine) or not unseen.isEmpty():
         transaction.write(quarantine, unseen)
