@@ -40,7 +40,9 @@ def edit_distance(one, other):
 def four_levels(rows):
     levels = {"restaurant_month": (1, 1), "restaurant": (1, 0), "month": (0, 1), "all": (0, 0)}
     for level, (by_restaurant, by_month) in levels.items():
-        blanks = {name: None for name, used in (("restaurant_id", by_restaurant), ("month_start", by_month)) if not used}
+        blanks = {
+            name: None for name, used in (("restaurant_id", by_restaurant), ("month_start", by_month)) if not used
+        }
         for group in grouped([row | blanks for row in rows], "restaurant_id", "month_start").values():
             yield pick(group[0], "restaurant_id", "month_start", rollup_level=level), group
 
@@ -50,7 +52,8 @@ def courier_payout_statement(data):
     for month in Store(data).courier_months().values():
         reward = 0
         for row in sorted(month, key=order_by("delivery_ts", "delivery_key")):
-            (percent, minimum), pay, tip = tier(row["rate"]), earning(row["rate"], row["sum"]), row["tip_sum"] * Decimal("0.95")
+            percent, minimum = tier(row["rate"])
+            pay, tip = earning(row["rate"], row["sum"]), row["tip_sum"] * Decimal("0.95")
             reward += pay + tip
             result.append(
                 pick(row, "delivery_key", "courier_key", "delivery_ts", "sum", "rate", "tip_sum", tier_percent=percent)
@@ -94,7 +97,15 @@ def courier_tier_rule_comparison(data):
 
 def payout_audit_sample(data):
     return [
-        pick(row, "delivery_key", *COURIER_MONTH, "sum", sample_rank=rank, stratum_rows=len(rows), sample_weight=len(rows) / len(drawn))
+        pick(
+            row,
+            "delivery_key",
+            *COURIER_MONTH,
+            "sum",
+            sample_rank=rank,
+            stratum_rows=len(rows),
+            sample_weight=len(rows) / len(drawn),
+        )
         for rows in Store(data).courier_months().values()
         for drawn in [sorted(rows, key=lambda row: hashlib.sha256(row["delivery_key"].encode()).digest())[:3]]
         for rank, row in enumerate(drawn, 1)
@@ -120,12 +131,16 @@ def courier_adjusted_rating(data):
 def settlement_rollup(data):
     days = [row | {"month_start": row["settlement_date"].replace(day=1)} for row in Store(data)["settlement_report"]]
     summed = ("orders_count", "orders_total_sum", "order_processing_fee", "restaurant_reward_sum")
-    return [key | {"mart_rows": len(rows)} | {name: total(rows, name) for name in summed} for key, rows in four_levels(days)]
+    return [
+        key | {"mart_rows": len(rows)} | {name: total(rows, name) for name in summed} for key, rows in four_levels(days)
+    ]
 
 
 def platform_margin_monthly(data):
     store = Store(data)
-    days = grouped([row | read.month_of(row["settlement_date"]) for row in store["settlement_report"]], *COURIER_MONTH[1:])
+    days = grouped(
+        [row | read.month_of(row["settlement_date"]) for row in store["settlement_report"]], *COURIER_MONTH[1:]
+    )
     payouts = grouped(store["courier_payouts"], *COURIER_MONTH[1:])
     return [
         {
@@ -150,7 +165,9 @@ def top_products_per_restaurant(data):
     result = []
     for (restaurant, month), sales in grouped(store.closed_sales(), "restaurant_id", "month_start").items():
         everything = total(sales, "total_sum")
-        products = sorted(grouped(sales, "product_id").items(), key=lambda item: (-total(item[1], "total_sum"), item[0]))
+        products = sorted(
+            grouped(sales, "product_id").items(), key=lambda item: (-total(item[1], "total_sum"), item[0])
+        )
         result += [
             {
                 **pick(store.tables["dm_products"][restaurant, product], "restaurant_id", "product_id", "product_name"),
@@ -213,7 +230,11 @@ def sales_at_menu_price(data):
     result = []
     for line in read.payment_lines({"bonus_events": stg_bonus_events_load(data)}):
         if filled(line, "product_id", "price"):
-            valid = [row for row in history.get(line["product_id"], []) if row["active_from"] <= line["event_ts"] < row["active_to"]]
+            valid = [
+                row
+                for row in history.get(line["product_id"], [])
+                if row["active_from"] <= line["event_ts"] < row["active_to"]
+            ]
             listed = min(present(valid, "product_price"), default=None)
             gap = None if listed is None else line["price"] - listed
             verdict = "unlisted" if gap is None else "equal" if gap == 0 else "above" if gap > 0 else "below"
@@ -226,11 +247,17 @@ def bonus_balance_ledger(data):
     lines = [line for line in read.payment_lines(data) if read.is_sound(line) and filled(line, "user_id", "order_key")]
     events = [
         pick(rows[0], "event_id", "user_id", "order_key", "event_ts")
-        | {"order_total": total(rows, "total_sum"), "spent": total(rows, "bonus_payment"), "granted": total(rows, "bonus_grant")}
+        | {
+            "order_total": total(rows, "total_sum"),
+            "spent": total(rows, "bonus_payment"),
+            "granted": total(rows, "bonus_grant"),
+        }
         for rows in grouped(lines, "event_id").values()
     ]
     result, balances = [], Counter()
-    for event in sorted(read.greatest_per_key(events, ["user_id", "order_key"], "event_id"), key=order_by("event_ts", "event_id")):
+    for event in sorted(
+        read.greatest_per_key(events, ["user_id", "order_key"], "event_id"), key=order_by("event_ts", "event_id")
+    ):
         overdrawn = event["spent"] > max(0, balances[event["user_id"]])
         balances[event["user_id"]] += event["granted"] - event["spent"]
         result.append(event | {"balance": balances[event["user_id"]], "overdrawn": overdrawn})
@@ -248,7 +275,9 @@ def bonus_rank_by_spend(data):
         paid = money_paid(ledger.get(account["id"], []))
         reached = [rank for rank in data["bonus_ranks"] if rank["min_payment_threshold"] <= paid]
         rank = max(reached, key=order_by("min_payment_threshold", "id"), default={})
-        ahead = [threshold - paid for threshold in present(data["bonus_ranks"], "min_payment_threshold") if threshold > paid]
+        ahead = [
+            threshold - paid for threshold in present(data["bonus_ranks"], "min_payment_threshold") if threshold > paid
+        ]
         result.append(
             pick(account, "order_user_id", user_id=account["id"], money_paid=paid)
             | {"rank_id": rank.get("id"), "rank_name": rank.get("name"), "to_next_rank": min(ahead, default=None)}
@@ -270,8 +299,18 @@ def bonus_grants_by_rank(data):
         payments.append(row | {"rank_id": held, "month_start": row["event_ts"].date().replace(day=1)})
     ranks = {rank["id"]: rank for rank in data["bonus_ranks"]}
     return [
-        pick(rows[0], "rank_id", "month_start", payments=len(rows), money_paid=money_paid(rows), granted=total(rows, "granted"))
-        | {"rank_name": rank and rank["name"], "grant_due": rank and rounded(money_paid(rows) * rank["bonus_percent"] / 100)}
+        pick(
+            rows[0],
+            "rank_id",
+            "month_start",
+            payments=len(rows),
+            money_paid=money_paid(rows),
+            granted=total(rows, "granted"),
+        )
+        | {
+            "rank_name": rank and rank["name"],
+            "grant_due": rank and rounded(money_paid(rows) * rank["bonus_percent"] / 100),
+        }
         for rows in grouped(payments, "rank_id", "month_start").values()
         for rank in [ranks.get(rows[0]["rank_id"])]
     ]
@@ -304,7 +343,9 @@ def linked_customer_accounts(data):
 
 def delivery_address_resolution(data):
     counts = Counter(present(read.deliveries(data), "address"))
-    forms = {text: re.sub(r"[ \t\n\r\f\v]+", " ", unicodedata.normalize("NFC", text).lower()).strip(" ") for text in counts}
+    forms = {
+        text: re.sub(r"[ \t\n\r\f\v]+", " ", unicodedata.normalize("NFC", text).lower()).strip(" ") for text in counts
+    }
     by_numbers = grouped([(tuple(re.findall("[0-9]+", form)), text) for text, form in forms.items()], 0)
     links = [
         (one, other)
@@ -331,7 +372,10 @@ def order_stage_durations(data):
     key = ("restaurant_key", "from_status", "to_status")
     return [
         pick(rows[0], *key, moves=len(rows), mean_seconds=sum(seconds) / len(rows), max_seconds=seconds[-1])
-        | {f"{name}_seconds": seconds[math.ceil(len(rows) * percent / 100) - 1] for name, percent in (("median", 50), ("p95", 95))}
+        | {
+            f"{name}_seconds": seconds[math.ceil(len(rows) * percent / 100) - 1]
+            for name, percent in (("median", 50), ("p95", 95))
+        }
         for rows in grouped(moves, *key).values()
         for seconds in [sorted(present(rows, "seconds"))]
     ]

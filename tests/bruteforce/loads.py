@@ -91,7 +91,9 @@ class Store:
         self._upsert("dm_restaurants", [row for row in read.restaurants(data) if filled(row, *row)], "id")
         items = [item for item in read.menu_items(data) if is_valid_item(item, self.tables["dm_restaurants"])]
         key = ("restaurant_id", "product_id")
-        self._upsert("dm_products", [without(item, "position") for item in greatest_per_key(items, key, "position")], *key)
+        self._upsert(
+            "dm_products", [without(item, "position") for item in greatest_per_key(items, key, "position")], *key
+        )
 
     def _load_deliveries(self, data):
         named = [row for row in read.couriers(data) if filled(row, "id_courier", "name")]
@@ -99,7 +101,9 @@ class Store:
         self._upsert("dm_courier", [pick(row, "id_courier", "name") for row in newest], "id_courier")
 
         versions = read.deliveries(data)
-        self._upsert("dm_delivery_address", [{"address": text} for text in set(read.present(versions, "address"))], "address")
+        self._upsert(
+            "dm_delivery_address", [{"address": text} for text in set(read.present(versions, "address"))], "address"
+        )
         times = sorted({row["delivery_ts"] for row in versions}, key=lambda moment: (moment is None, moment))
         self._upsert("dm_delivery_ts", [{"delivery_ts": moment} for moment in times], "delivery_ts")
 
@@ -285,7 +289,9 @@ def detail_layer_run(data):
     for name, source in SOURCES.items():
         latest = max(read.present(data[source], "event_ts" if source == "bonus_events" else "update_ts"), default=None)
         key = "dm_product" if name == "dm_products" else name
-        result.append({"workflow_key": key, "row_count": len(store[name]), "update_ts": latest and read.nearest_second(latest)})
+        result.append(
+            {"workflow_key": key, "row_count": len(store[name]), "update_ts": latest and read.nearest_second(latest)}
+        )
     return result
 
 
@@ -302,7 +308,9 @@ def warehouse_hourly_run(data):
 def warehouse_restart_after_stop(data):
     store = second_load(data)
     rows = [
-        (read.month_of(row["settlement_date"]) if "settlement_date" in row else {}) | row | {"mart": mart, "reward": row[reward]}
+        (read.month_of(row["settlement_date"]) if "settlement_date" in row else {})
+        | row
+        | {"mart": mart, "reward": row[reward]}
         for mart, reward in REWARDS.items()
         for row in store[mart]
     ]

@@ -199,7 +199,12 @@ def menu_items(data):
 
 def couriers(data):
     return [
-        {"source_id": row["id"], "id_courier": text(doc.get("_id")), "name": text(doc.get("name")), "seen": row["update_ts"]}
+        {
+            "source_id": row["id"],
+            "id_courier": text(doc.get("_id")),
+            "name": text(doc.get("name")),
+            "seen": row["update_ts"],
+        }
         for row in data["courier_docs"]
         for doc in [document(row["data"])]
     ]

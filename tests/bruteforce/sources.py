@@ -105,10 +105,14 @@ def stg_api_load(data):
             is_valid = read.loads(row["data"]) is not None or row["data"].strip() == "null"
             value = read.dumps(read.loads(row["data"])) if is_valid else None
             known.add(value)
-            rows.append(row | ({"update_ts": seen[value], "action": "touched"} if value in seen else {"action": "kept"}))
+            rows.append(
+                row | ({"update_ts": seen[value], "action": "touched"} if value in seen else {"action": "kept"})
+            )
         for number, value in enumerate((value for value in seen if value not in known), next_id(data[table])):
             rows.append({"id": number, "data": value, "update_ts": seen[value], "action": "inserted"})
-        result += [row | {"resource": resource, "record_key": record_key(resource, read.loads(row["data"]))} for row in rows]
+        result += [
+            row | {"resource": resource, "record_key": record_key(resource, read.loads(row["data"]))} for row in rows
+        ]
     return result
 
 
@@ -137,17 +141,23 @@ def accepted_reads(data):
 def stg_bonus_events_load(data):
     bound = id_cursor(data, "example_events", default=0)
     rows = {row["id"]: row | {"action": "kept"} for row in data["bonus_events"]}
-    for winner in read.greatest_per_key(accepted_reads(data), ["id"], "read_ts", "event_value", "event_ts", "event_type"):
+    for winner in read.greatest_per_key(
+        accepted_reads(data), ["id"], "read_ts", "event_value", "event_ts", "event_type"
+    ):
         if winner["id"] in rows and winner["id"] <= bound:
             rows[winner["id"]]["action"] = "frozen"
         else:
-            rows[winner["id"]] = pick(winner, "id", *EVENT_VALUES, action="updated" if winner["id"] in rows else "inserted")
+            rows[winner["id"]] = pick(
+                winner, "id", *EVENT_VALUES, action="updated" if winner["id"] in rows else "inserted"
+            )
     return list(rows.values())
 
 
 def after_staging(data):
     """The tables once all three sources have been loaded."""
-    documents, records = grouped(stg_order_system_load(data), "collection_name"), grouped(stg_api_load(data), "resource")
+    documents, records = grouped(stg_order_system_load(data), "collection_name"), grouped(
+        stg_api_load(data), "resource"
+    )
     return {
         **data,
         **{table: documents.get(name, []) for name, table in COLLECTIONS.items()},

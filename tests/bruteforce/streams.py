@@ -25,7 +25,8 @@ def stream_document_upsert(data):
 def stream_api_page_ingest(data):
     records = [row for page in data["api_pages"] if not sources.page_problem(page) for row in sources.records_on(page)]
     return [
-        without(first, "fetched_at") | {"first_seen": first["fetched_at"], "last_seen": max(present(rows, "fetched_at"))}
+        without(first, "fetched_at")
+        | {"first_seen": first["fetched_at"], "last_seen": max(present(rows, "fetched_at"))}
         for rows in grouped(records, "resource", "data").values()
         for first in [min(rows, key=sources.APPEARANCE)]
     ]
@@ -45,7 +46,9 @@ def transactions(data):
 
 def stream_hourly_bonus_totals(data):
     events = read.greatest_per_key(transactions(data), ["event_ts", "event_value"], "id")
-    hours = grouped([event | {"hour": event["event_ts"].replace(minute=0, second=0, microsecond=0)} for event in events], "hour")
+    hours = grouped(
+        [event | {"hour": event["event_ts"].replace(minute=0, second=0, microsecond=0)} for event in events], "hour"
+    )
     return [
         {"window_start": hour, "transactions": len(events), "line_count": len(lines)}
         | {name: total(lines, name) for name in ("total_sum", "bonus_payment", "bonus_grant")}
@@ -55,12 +58,18 @@ def stream_hourly_bonus_totals(data):
 
 
 def stream_order_payment_match(data):
-    keyed = [event | {"key": read.text(read.document(event["event_value"]).get("order_id"))} for event in transactions(data)]
+    keyed = [
+        event | {"key": read.text(read.document(event["event_value"]).get("order_id"))} for event in transactions(data)
+    ]
     payments = grouped(keyed, "key")
     result = []
     for order in read.orders(data):
         if closed := read.first_time(order, "CLOSED"):
-            near = [row for row in payments.get(order["object_id"], []) if abs(row["event_ts"] - closed) <= timedelta(minutes=30)]
+            near = [
+                row
+                for row in payments.get(order["object_id"], [])
+                if abs(row["event_ts"] - closed) <= timedelta(minutes=30)
+            ]
             for row in near or [{"id": None, "event_ts": None}]:
                 result.append(pick(row, "event_ts", event_id=row["id"], order_key=order["object_id"], closed_ts=closed))
     return result

@@ -37,7 +37,9 @@ def assert_same_rows(actual, expected):
     got, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
     missing, surplus = list((wanted - got).elements()), list((got - wanted).elements())
     if missing or surplus:
-        raise AssertionError(f"{exact}: {len(missing)} missing, as {missing[:3]}; {len(surplus)} surplus, as {surplus[:3]}")
+        raise AssertionError(
+            f"{exact}: {len(missing)} missing, as {missing[:3]}; {len(surplus)} surplus, as {surplus[:3]}"
+        )
     in_order = [sorted(rows, key=lambda row: _null_first(exact_part(row))) for rows in (actual, expected)]
     for one, other in zip(*in_order, strict=True):
         for name in inexact:

@@ -8,7 +8,15 @@ import pyarrow.parquet as pq
 
 from tiffinhouse.catalog import src, stg
 
-TABLES = (*stg.JSON_TABLES, stg.LOAD_STATE, src.DOC_FEED, src.OUTBOX_FEED, src.API_PAGES, src.BONUS_USERS, src.BONUS_RANKS)
+TABLES = (
+    *stg.JSON_TABLES,
+    stg.LOAD_STATE,
+    src.DOC_FEED,
+    src.OUTBOX_FEED,
+    src.API_PAGES,
+    src.BONUS_USERS,
+    src.BONUS_RANKS,
+)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,4 +47,6 @@ def write_dataset(folder, **data):
 
 
 def read_dataset(folder):
-    return Dataset(str(folder), {table.name: pq.read_table(f"{folder}/{table.name}.parquet").to_pylist() for table in TABLES})
+    return Dataset(
+        str(folder), {table.name: pq.read_table(f"{folder}/{table.name}.parquet").to_pylist() for table in TABLES}
+    )

@@ -20,7 +20,10 @@ def given(request, dataset):
 
 def test_customer_counts(spark, given):
     truth = {
-        (key["rollup_level"], key["restaurant_id"], key["month_start"]): (len(rows), len(reading.grouped(rows, "user_id")))
+        (key["rollup_level"], key["restaurant_id"], key["month_start"]): (
+            len(rows),
+            len(reading.grouped(rows, "user_id")),
+        )
         for key, rows in four_levels(Store(given.data).closed_orders())
     }
     rows = approx_restaurant_customers(spark, given.folder).collect()
@@ -37,7 +40,9 @@ def test_waiting_time_percentiles(spark, given):
         if delivery["delivery_key"] is not None and opened and arrived and arrived >= opened:
             waits.setdefault(opened.hour, []).append((arrived - opened) // reading.SECOND)
     rows = approx_delivery_time_quantiles(spark, given.folder).collect()
-    assert sorted(row[:3] for row in rows) == [(hour, share, len(waits[hour])) for hour in sorted(waits) for share in (50, 90, 99)]
+    assert sorted(row[:3] for row in rows) == [
+        (hour, share, len(waits[hour])) for hour in sorted(waits) for share in (50, 90, 99)
+    ]
     for hour, percentile, count, wait in rows:
         in_order, wanted, slack = sorted(waits[hour]), count * percentile / 100, 0.005 * count + 1
         assert wait in in_order

@@ -90,7 +90,10 @@ def test_low_ratings_are_told_apart(spark, given, record_property):
 
 
 def test_forecasts_beat_last_week(spark, given, record_property):
-    series = {(row["restaurant_id"], row["settlement_date"]): row["orders_count"] for row in Store(given.data)["settlement_report"]}
+    series = {
+        (row["restaurant_id"], row["settlement_date"]): row["orders_count"]
+        for row in Store(given.data)["settlement_report"]
+    }
     training = [restaurant for restaurant, day in series if day < HOLDOUT.date()]
     expected = [
         {
@@ -105,7 +108,9 @@ def test_forecasts_beat_last_week(spark, given, record_property):
     rows = as_dicts(restaurant_demand_forecast(spark, given.folder))
     assert_same_rows(rows, expected)
     assert all(0 <= row["forecast_orders"] < math.inf for row in rows)
-    own, naive = (math.dist(present(rows, name), present(rows, "actual_orders")) for name in ("forecast_orders", "naive_orders"))
+    own, naive = (
+        math.dist(present(rows, name), present(rows, "actual_orders")) for name in ("forecast_orders", "naive_orders")
+    )
     record_property("error_ratio", own / naive)
     assert len(training) < 1000 or own <= 0.92 * naive
 
@@ -159,7 +164,8 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, dataset, tmp_path):
     given = dataset("sf0.01")
     held_out = {row["order_key"] for _, row in opened_orders(given.data) if row["opened_ts"] >= HOLDOUT}
     all_cancelled = [
-        row | {"object_value": row["object_value"].replace("CLOSED", "CANCELLED")} if row["object_id"] in held_out else row
+        row
+        | {"object_value": row["object_value"].replace("CLOSED", "CANCELLED")} if row["object_id"] in held_out else row
         for row in given.data["order_docs"]
     ]
     first, second = (

@@ -78,7 +78,9 @@ def test_accepted_and_rejected_rows_add_up_to_the_input(given, built):
 
 
 def test_the_quarantine_summary_counts_what_the_loads_reject(spark, given):
-    summary = {(table, rule): rows for table, rule, rows in maintenance.quarantine_summary(spark, given.folder).collect()}
+    summary = {
+        (table, rule): rows for table, rule, rows in maintenance.quarantine_summary(spark, given.folder).collect()
+    }
     for row in expected("not_null_violations", given.data):
         if row["table_name"].startswith("dm_"):
             assert summary.get((f"dds.{row['table_name']}", f"{row['column_name']}_not_null"), 0) == row["null_rows"]
@@ -129,7 +131,9 @@ def test_a_stopped_run_shows_only_what_it_committed_and_resumes_there(spark, giv
 
     with pytest.raises(PlannedStop):
         run_hourly(StoppingWarehouse(spark, built.root, dds.FCT_PRODUCT_SALES), sources, "noon")
-    assert [built.files(table) == files for table, files in zip(untouched, before, strict=True)] == [False, False, True, True]
+    assert [
+        built.files(table) == files for table, files in zip(untouched, before, strict=True)
+    ] == [False, False, True, True]
 
     committed_orders = built.files(dds.DM_ORDERS)
     run_hourly(Warehouse(spark, built.root), sources, "noon")
@@ -143,7 +147,9 @@ def test_restating_drops_a_cancelled_day_and_leaves_other_months_alone(built):
     mart = cdm.SETTLEMENT_REPORT
     files, rows = set(built.files(mart)), built.read(mart).collect()
     leap_day = built.read(dds.DM_TIMESTAMPS).where("date = '2024-02-29'").selectExpr("id AS timestamp_id")
-    cancelled = built.read(dds.DM_ORDERS).join(leap_day, "timestamp_id").selectExpr("order_key", "'CANCELLED' AS order_status")
+    cancelled = built.read(dds.DM_ORDERS).join(leap_day, "timestamp_id").selectExpr(
+        "order_key", "'CANCELLED' AS order_status"
+    )
     with built.transaction() as transaction:
         upsert(transaction, dds.DM_ORDERS, cancelled)
     for _ in range(2):
@@ -173,12 +179,17 @@ def test_a_bad_rank_ends_the_bonus_run_and_the_hour(spark, given, tmp_path):
 
 
 def test_ranks_load_in_batches_of_the_given_size(spark, given):
-    assert as_tuples(stg_ranks_load(spark, given.folder, batch_size=2).select("id", "run_number")) == [(2, 1), (4, 1), (5, 2)]
+    assert as_tuples(
+        stg_ranks_load(spark, given.folder, batch_size=2).select("id", "run_number")
+    ) == [(2, 1), (4, 1), (5, 2)]
 
 
 @pytest.mark.parametrize("second_name", ["Dock", None])
 def test_the_strict_gate_opens_only_for_clean_batches(spark, tmp_path, second_name):
-    documents = [{"_id": "a", "name": "Mill", "menu": [{"_id": "p", "name": "Tea", "price": 0}]}, {"_id": "b", "name": second_name}]
+    documents = [
+        {"_id": "a", "name": "Mill", "menu": [{"_id": "p", "name": "Tea", "price": 0}]},
+        {"_id": "b", "name": second_name},
+    ]
     staged = [
         {"id": number, "object_id": doc["_id"], "object_value": json.dumps(doc), "update_ts": datetime(2024, 1, 1)}
         for number, doc in enumerate(documents)

@@ -19,7 +19,8 @@ def assert_dense_ids(rows):
 
 @pytest.mark.parametrize("name", sorted(RESULTS))
 @pytest.mark.parametrize(
-    "tables", ["awkward-1", pytest.param("empty", marks=pytest.mark.slow), pytest.param("sf0.01", marks=pytest.mark.slow)]
+    "tables",
+    ["awkward-1", pytest.param("empty", marks=pytest.mark.slow), pytest.param("sf0.01", marks=pytest.mark.slow)],
 )
 def test_job_agrees_with_brute_force(spark, dataset, tables, name):
     given = dataset(tables)

@@ -45,7 +45,12 @@ def test_upsert_keeps_ids_and_columns_that_the_batch_lacks(warehouse, monkeypatc
     monkeypatch.setattr(merge, "LARGE_TABLE_BYTES", large_from)
     upsert(warehouse, [("soup", 5, 7), ("pie", 3, 8), ("tea", 1, 9)], "name price stock")
     assert upsert(warehouse, [("soup", 6), ("pie", 3), ("bun", 2)]) == [(1, "same"), (2, "changed"), (4, "inserted")]
-    assert as_tuples(warehouse.read(DISHES)) == [(1, "pie", 3, 8), (2, "soup", 6, 7), (3, "tea", 1, 9), (4, "bun", 2, 0)]
+    assert as_tuples(warehouse.read(DISHES)) == [
+        (1, "pie", 3, 8),
+        (2, "soup", 6, 7),
+        (3, "tea", 1, 9),
+        (4, "bun", 2, 0),
+    ]
 
 
 def test_a_null_key_is_inserted_every_time(warehouse):
@@ -57,7 +62,11 @@ def test_a_null_key_is_inserted_every_time(warehouse):
 def test_a_condition_freezes_stored_rows_but_not_inserts(warehouse):
     upsert(warehouse, [("pie", 3), ("soup", 5)])
     options = {"only_if": "stored.id > 1", "assign": {"price": "stored.price + incoming.price"}}
-    assert upsert(warehouse, [("pie", 1), ("soup", 1), ("bun", 1)], **options) == [(1, "frozen"), (2, "changed"), (3, "inserted")]
+    assert upsert(warehouse, [("pie", 1), ("soup", 1), ("bun", 1)], **options) == [
+        (1, "frozen"),
+        (2, "changed"),
+        (3, "inserted"),
+    ]
     assert dict(warehouse.read(DISHES).select("name", "price").collect()) == {"pie": 3, "soup": 6, "bun": 1}
 
 
@@ -98,7 +107,9 @@ def test_rows_and_cursor_appear_together_or_not_at_all(warehouse):
 
 def test_a_failed_background_write_fails_the_commit(warehouse):
     with pytest.raises(Exception, match="disk full"), warehouse.transaction() as transaction:
-        transaction.write(DISHES, warehouse.spark.range(1).selectExpr("id", "raise_error('disk full') name", "1 price", "1 stock"))
+        transaction.write(
+            DISHES, warehouse.spark.range(1).selectExpr("id", "raise_error('disk full') name", "1 price", "1 stock")
+        )
         transaction.set_mark("done", 1)
     assert warehouse.mark("done") is None
 

@@ -12,20 +12,23 @@ SELECT delivery_key, courier_key, delivery_ts, sum, rate, tip_sum, [5, 7, 8, 10]
 FROM payable WINDOW so_far AS (PARTITION BY {_COURIER_MONTH} ORDER BY delivery_ts, delivery_key)"""
 
 COURIER_SHIFTS = f"""{MARTS}, pauses AS (
-    SELECT *, delivery_ts > lag(delivery_ts) OVER (PARTITION BY courier_key ORDER BY delivery_ts) + INTERVAL 2 HOUR AS paused
+    SELECT *, delivery_ts > lag(delivery_ts) OVER (PARTITION BY courier_key ORDER BY delivery_ts) + INTERVAL 2 HOUR
+        AS paused
     FROM payable
 ), numbered AS (
-    SELECT *, (1 + count(*) FILTER (paused) OVER (PARTITION BY courier_key ORDER BY delivery_ts))::INTEGER AS shift_number
+    SELECT *, (1 + count(*) FILTER (paused) OVER (PARTITION BY courier_key ORDER BY delivery_ts))::INTEGER
+        AS shift_number
     FROM pauses
 )
-SELECT courier_key, shift_number, min(delivery_ts) AS shift_start, max(delivery_ts) AS shift_end, count(*) AS deliveries,
+SELECT courier_key, shift_number, min(delivery_ts) AS shift_start, max(delivery_ts) AS shift_end,
+    count(*) AS deliveries,
     sum(order_pay)::DECIMAL(18,2) AS order_pay, sum(tip_pay)::DECIMAL(18,2) AS tip_pay
 FROM numbered GROUP BY ALL"""
 
 COURIER_TIER_RULE_COMPARISON = f"""{MARTS}, months AS (
     SELECT {_COURIER_MONTH},
-        1 + (sum(raw_rate - 4) >= 0)::INTEGER + (sum(raw_rate - 4.5) >= 0)::INTEGER + (sum(raw_rate - 4.9) >= 0)::INTEGER
-            AS mean_tier
+        1 + (sum(raw_rate - 4) >= 0)::INTEGER + (sum(raw_rate - 4.5) >= 0)::INTEGER
+            + (sum(raw_rate - 4.9) >= 0)::INTEGER AS mean_tier
     FROM payable SEMI JOIN payouts USING ({_COURIER_MONTH}) GROUP BY ALL
 )
 SELECT {_COURIER_MONTH}, sum(order_pay)::DECIMAL(18,2) AS pay_stored_rate,
@@ -35,7 +38,8 @@ SELECT {_COURIER_MONTH}, sum(order_pay)::DECIMAL(18,2) AS pay_stored_rate,
 FROM payable JOIN months USING ({_COURIER_MONTH}) GROUP BY ALL"""
 
 PAYOUT_AUDIT_SAMPLE = f"""{MARTS}
-SELECT delivery_key, {_COURIER_MONTH}, (row_number() OVER (stratum ORDER BY sha256(delivery_key)))::INTEGER AS sample_rank,
+SELECT delivery_key, {_COURIER_MONTH}, (row_number() OVER (stratum ORDER BY sha256(delivery_key)))::INTEGER
+    AS sample_rank,
     sum, count(*) OVER stratum AS stratum_rows, stratum_rows / least(stratum_rows, 3) AS sample_weight
 FROM payable WINDOW stratum AS (PARTITION BY {_COURIER_MONTH}) QUALIFY sample_rank <= 3"""
 
@@ -53,7 +57,8 @@ PLATFORM_MARGIN_MONTHLY = f"""{MARTS}, both_marts AS (
     FROM settlements
     UNION ALL BY NAME SELECT {_COURIER_MONTH}, courier_order_sum, courier_reward_sum FROM payouts
 ), months AS (
-    SELECT settlement_year, settlement_month, count(DISTINCT restaurant_id) AS restaurants, count(courier_key) AS couriers,
+    SELECT settlement_year, settlement_month, count(DISTINCT restaurant_id) AS restaurants,
+        count(courier_key) AS couriers,
         coalesce(sum(orders_total_sum), 0)::DECIMAL(18,2) AS sales_sum,
         coalesce(sum(order_processing_fee), 0)::DECIMAL(18,2) AS fee_sum,
         coalesce(sum(restaurant_reward_sum), 0)::DECIMAL(18,2) AS restaurant_reward_sum,
@@ -69,7 +74,8 @@ TOP_PRODUCTS_PER_RESTAURANT = f"""{MARTS}, revenues AS (
     FROM sales JOIN products USING (restaurant_id, product_id) WHERE order_status = 'CLOSED' GROUP BY ALL
 )
 SELECT restaurant_id, month_start, (row_number() OVER (own ORDER BY revenue DESC, product_id))::INTEGER AS sales_rank,
-    product_id, product_name, units, revenue, revenue::DOUBLE / nullif(sum(revenue) OVER own, 0)::DOUBLE AS revenue_share
+    product_id, product_name, units, revenue, revenue::DOUBLE / nullif(sum(revenue) OVER own, 0)::DOUBLE
+        AS revenue_share
 FROM revenues WINDOW own AS (PARTITION BY restaurant_id, month_start) QUALIFY sales_rank <= 5"""
 
 PRODUCT_BASKET_RULES = f"""{MARTS}, members AS (

@@ -58,7 +58,9 @@ def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFram
     hours = (
         delivered.where("delivery_ts >= opened_ts")
         .groupBy(*named(opening_hour="hour(opened_ts)"))
-        .agg(*named(deliveries="count(*)", waits=f"percentile_approx({wait}, array({fractions}), {_QUANTILE_ACCURACY})"))
+        .agg(
+            *named(deliveries="count(*)", waits=f"percentile_approx({wait}, array({fractions}), {_QUANTILE_ACCURACY})")
+        )
     )
     labelled = f"inline(arrays_zip(array{WAIT_PERCENTILES}, waits)) AS (percentile, wait_seconds)"
     return hours.selectExpr("*", labelled).select("opening_hour", "percentile", "deliveries", "wait_seconds")

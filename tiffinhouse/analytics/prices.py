@@ -84,7 +84,9 @@ def store_price_history(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def compare_with_menu(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Set each line's price against the lowest price at which any menu listed its product at that time."""
-    intervals = history.selectExpr("product_id AS key", "active_from AS start", "active_to AS end", "product_price AS value")
+    intervals = history.selectExpr(
+        "product_id AS key", "active_from AS start", "active_to AS end", "product_price AS value"
+    )
     timeline = lowest_over_time(intervals).selectExpr("key AS product_id", "time AS event_ts", "value AS menu_price")
     paid = lines.where("product_id IS NOT NULL AND price IS NOT NULL").select(
         "event_id", "position", "product_id", "event_ts", "price"

@@ -88,7 +88,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _show(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Read a stored table, or the rows that were rejected from it."""
     table = _TABLES[arguments.table]
-    _deliver(Warehouse(spark, arguments.warehouse).read(quarantine_of(table) if arguments.rejected else table), arguments.output)
+    shown = quarantine_of(table) if arguments.rejected else table
+    _deliver(Warehouse(spark, arguments.warehouse).read(shown), arguments.output)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -24,7 +24,8 @@ DETAIL = f"""{RECORDS}, users AS (
     QUALIFY delivery_key IS NULL
         OR row_number() OVER (PARTITION BY delivery_key ORDER BY update_ts DESC NULLS LAST, source_id DESC) = 1
 ), delivery_facts AS (
-    SELECT * FROM deliveries WHERE delivery_key IS NOT NULL AND sum IS NOT NULL AND rate IS NOT NULL AND tip_sum IS NOT NULL
+    SELECT * FROM deliveries WHERE delivery_key IS NOT NULL AND sum IS NOT NULL AND rate IS NOT NULL
+        AND tip_sum IS NOT NULL
 ), last_entries AS (
     SELECT source_id, order_status, date_trunc('second', dttm + INTERVAL 500 MILLISECOND) AS rounded_ts
     FROM latest_entries QUALIFY position = max(position) OVER (PARTITION BY source_id)
@@ -32,7 +33,8 @@ DETAIL = f"""{RECORDS}, users AS (
     SELECT * FROM order_records
     JOIN last_entries USING (source_id)
     JOIN (SELECT user_id AS user_key, min(id) AS user_id FROM users GROUP BY 1) USING (user_key)
-    JOIN (SELECT restaurant_id AS restaurant_key, min(id) AS restaurant_id FROM restaurants GROUP BY 1) USING (restaurant_key)
+    JOIN (SELECT restaurant_id AS restaurant_key, min(id) AS restaurant_id FROM restaurants GROUP BY 1)
+        USING (restaurant_key)
     JOIN (
         SELECT date_trunc('second', ts + INTERVAL 500 MILLISECOND) AS rounded_ts, min(id) AS timestamp_id,
             arg_min(ts, id)::DATE AS order_date
@@ -45,7 +47,8 @@ DETAIL = f"""{RECORDS}, users AS (
     WHERE order_key IS NOT NULL AND order_status IS NOT NULL
     QUALIFY source_id = max(source_id) OVER (PARTITION BY order_key)
 ), sales AS (
-    SELECT order_key, products.restaurant_id, product_id, quantity AS count, price, total_sum, bonus_payment, bonus_grant,
+    SELECT order_key, products.restaurant_id, product_id, quantity AS count, price, total_sum, bonus_payment,
+        bonus_grant,
         order_status, order_date
     FROM sound_lines JOIN loaded_orders USING (order_key) JOIN products USING (product_id)
     QUALIFY rank() OVER (PARTITION BY order_key, product_id ORDER BY event_id DESC, position DESC) = 1
@@ -63,10 +66,12 @@ FROM order_times"""
 DM_PRODUCTS = f"{DETAIL} SELECT row_number() OVER (ORDER BY restaurant_id, product_id) AS id, * FROM products"
 
 DM_DELIVERY_ADDRESS = f"""{RECORDS}
-SELECT row_number() OVER (ORDER BY address) AS id, address FROM delivery_records WHERE address IS NOT NULL GROUP BY address"""
+SELECT row_number() OVER (ORDER BY address) AS id, address FROM delivery_records WHERE address IS NOT NULL
+GROUP BY address"""
 
 DM_DELIVERY_TS = f"""{RECORDS}
-SELECT row_number() OVER (ORDER BY delivery_ts NULLS LAST) AS id, delivery_ts FROM delivery_records GROUP BY delivery_ts"""
+SELECT row_number() OVER (ORDER BY delivery_ts NULLS LAST) AS id, delivery_ts FROM delivery_records
+GROUP BY delivery_ts"""
 
 DM_DELIVERIES = f"""{DETAIL}
 SELECT row_number() OVER (ORDER BY source_id) AS id, source_id, delivery_key, courier_key, address, delivery_ts

@@ -100,7 +100,9 @@ class Views:
     @cached_property
     def closed_sales(self) -> DataFrame:
         """The sales of closed orders, with the order's `user_id`, `order_date` and a numeric `order_id`."""
-        return self.sales_of(self.closed_orders.selectExpr("order_key", "source_id AS order_id", "user_id", "order_date"))
+        return self.sales_of(
+            self.closed_orders.selectExpr("order_key", "source_id AS order_id", "user_id", "order_date")
+        )
 
     def deliveries(self, *columns: str) -> DataFrame:
         """The winning version of each delivery that has a key, with `source_id` and the given columns."""

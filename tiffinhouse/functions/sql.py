@@ -40,7 +40,8 @@ def with_fenced(frame: DataFrame, name: str, sql: str) -> DataFrame:
     The value is made in a projection, not in the generator: Spark's size estimate ignores what a generator adds,
     and would come out so low that large inputs get broadcast.
     """
-    return frame.selectExpr("*", f"{sql} AS _value").selectExpr("* EXCEPT (_value)", f"explode(array(_value)) AS {name}")
+    computed = frame.selectExpr("*", f"{sql} AS _value")
+    return computed.selectExpr("* EXCEPT (_value)", f"explode(array(_value)) AS {name}")
 
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:

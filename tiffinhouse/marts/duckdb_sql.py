@@ -26,13 +26,14 @@ MARTS = f"""{DETAIL}, settlements AS (
     HAVING restaurant_reward_sum >= 0 AND orders_total_sum IS NOT NULL AND orders_bonus_granted_sum IS NOT NULL
 ), payable AS (
     SELECT *, year(delivery_ts)::INTEGER AS settlement_year, month(delivery_ts)::INTEGER AS settlement_month,
-        {tier_of("rate")} AS tier, {pay_in("tier")}::DECIMAL(18,2) AS order_pay, (tip_sum * 0.95)::DECIMAL(18,2) AS tip_pay
+        {tier_of("rate")} AS tier, {pay_in("tier")}::DECIMAL(18,2) AS order_pay,
+        (tip_sum * 0.95)::DECIMAL(18,2) AS tip_pay
     FROM delivery_facts WHERE courier_key IS NOT NULL AND delivery_ts IS NOT NULL
 ), payouts AS (
     SELECT courier_key, courier_name, settlement_year, settlement_month, count(*) AS orders_count,
         sum(sum)::DECIMAL(18,2) AS orders_total_sum,
-        TRY_CAST((sign(sum(rate)) * ((200 * abs(sum(rate)) + count(*)) // (2 * count(*))))::BIGINT * 0.01 AS DECIMAL(3,2))
-            AS rate_avg,
+        TRY_CAST((sign(sum(rate)) * ((200 * abs(sum(rate)) + count(*)) // (2 * count(*))))::BIGINT * 0.01
+            AS DECIMAL(3,2)) AS rate_avg,
         sum(sum * 0.25)::DECIMAL(18,2) AS order_processing_fee, sum(order_pay)::DECIMAL(18,2) AS courier_order_sum,
         sum(tip_sum)::DECIMAL(18,2) AS courier_tips_sum, sum(order_pay + tip_pay)::DECIMAL(18,2) AS courier_reward_sum
     FROM payable GROUP BY ALL HAVING rate_avg IS NOT NULL

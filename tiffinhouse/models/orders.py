@@ -28,7 +28,8 @@ CANCELLATION = LinearModel("cancelled", _AT_OPENING, shrinkage=5.0)
 def _opened_orders(spark: SparkSession, folder: str, **outcome: str) -> DataFrame:
     orders = records.orders(open_tables(spark, folder).read(stg.ORDER_DOCS))
     opening = named(order_key="object_id", opened_ts=records.first_time_of("OPEN"), **outcome)
-    return fence(orders.select(*opening, "restaurant_key", "user_key", "channel", "cost")).where("opened_ts IS NOT NULL")
+    known = fence(orders.select(*opening, "restaurant_key", "user_key", "channel", "cost"))
+    return known.where("opened_ts IS NOT NULL")
 
 
 def delivery_time_model(spark: SparkSession, folder: str, holdout_start: str = HOLDOUT_START) -> DataFrame:

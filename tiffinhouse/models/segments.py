@@ -22,11 +22,15 @@ CENTRES = Table("models", "segment_centres", {"segment": "int", **dict.fromkeys(
 def customer_traits(closed_sales: DataFrame) -> DataFrame:
     """Each customer's `TRAITS`; recency counts back from the latest order of anyone."""
     totals = named(
-        last_date="max(order_date)", orders_count="count(DISTINCT order_id)", total_sum=f"CAST(sum(total_sum) AS {TOTAL})"
+        last_date="max(order_date)",
+        orders_count="count(DISTINCT order_id)",
+        total_sum=f"CAST(sum(total_sum) AS {TOTAL})",
     )
     customers = checkpoint(closed_sales.groupBy("user_id").agg(*totals))
     today = F.lit(customers.selectExpr("max(last_date)").first()[0]).cast("date")
-    return customers.select("user_id", F.datediff(today, "last_date").alias("recency_days"), "orders_count", "total_sum")
+    return customers.select(
+        "user_id", F.datediff(today, "last_date").alias("recency_days"), "orders_count", "total_sum"
+    )
 
 
 def _coordinates(tables: Tables) -> list[str]:
@@ -40,7 +44,9 @@ def _coordinates(tables: Tables) -> list[str]:
 
 def learn_segments(warehouse: Warehouse, customers: DataFrame) -> None:
     """Fit the scaling and the k-means centres to at least one customer, and store the two together."""
-    moments = customers.selectExpr(*(f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in TRAITS)).first()
+    moments = customers.selectExpr(
+        *(f"array(avg(log1p({name})), stddev_pop(log1p({name})))" for name in TRAITS)
+    ).first()
     scaling = [(trait, *values) for trait, values in zip(TRAITS, moments, strict=True)]
     with warehouse.transaction() as transaction:
         transaction.overwrite(SCALING, literal_rows(warehouse.spark, SCALING.columns, scaling))

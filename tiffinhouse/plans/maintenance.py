@@ -56,7 +56,9 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
         if len(small) < 2:
             return 0
         order = table.key or tuple(table.columns)[:1]
-        merged = read_files(warehouse.spark, table, small).repartitionByRange(sum(small.values()) // target_bytes + 1, *order)
+        merged = read_files(warehouse.spark, table, small).repartitionByRange(
+            sum(small.values()) // target_bytes + 1, *order
+        )
         transaction.write(table, merged.sortWithinPartitions(*order), replacing=small)
     return len(small)
 

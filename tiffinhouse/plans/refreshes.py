@@ -103,7 +103,9 @@ def courier_payouts_refresh(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, changes = _refresh(spark, folder, table, PAYOUT_LOADS, load_courier_service)
     raises = changes.selectExpr("id", "after.courier_reward_sum - coalesce(before.courier_reward_sum, 0) AS raise")
     payouts = _with_row_state(warehouse.read(table), changes).join(raises, "id", "left")
-    return payouts.selectExpr("* EXCEPT (id, courier_id, raise)", f"CAST(coalesce(raise, 0) AS {TOTAL}) AS reward_change")
+    return payouts.selectExpr(
+        "* EXCEPT (id, courier_id, raise)", f"CAST(coalesce(raise, 0) AS {TOTAL}) AS reward_change"
+    )
 
 
 def settlement_restatement(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,5 +39,11 @@ def warehouse_schema_init(spark: SparkSession, folder: str) -> DataFrame:
         created = create_missing_tables(warehouse)
         counts = row_counts(warehouse)
         report += [(run_number, table.layer, table.name, table in created, rows) for table, rows in counts.items()]
-    columns = {"run_number": "int", "layer": "string", "table_name": "string", "created": "boolean", "row_count": "bigint"}
+    columns = {
+        "run_number": "int",
+        "layer": "string",
+        "table_name": "string",
+        "created": "boolean",
+        "row_count": "bigint",
+    }
     return literal_rows(spark, columns, report)

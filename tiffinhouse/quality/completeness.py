@@ -41,7 +41,9 @@ def id_gaps(events: DataFrame, outbox: DataFrame) -> DataFrame:
     """
     ids = union_all([events.select("id", "event_ts"), outbox.select("id")])
     distinct = ids.groupBy("id").agg(*named(event_ts="max(event_ts)"))
-    marked = scan_groups(distinct, [], ["id"], before=previous_known("IF(event_ts IS NULL, NULL, struct(id, event_ts))"))
+    marked = scan_groups(
+        distinct, [], ["id"], before=previous_known("IF(event_ts IS NULL, NULL, struct(id, event_ts))")
+    )
     ends = named(
         next_id="min(id) FILTER (WHERE event_ts IS NOT NULL)",
         after_ts="max(event_ts)",

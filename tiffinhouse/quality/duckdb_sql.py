@@ -26,7 +26,8 @@ NOT_NULL_VIOLATIONS = RECORDS + " UNION ALL ".join(
 
 CHECK_VIOLATIONS = f"""{RECORDS}, found(rule_name, source_id, position, bad_value) AS (
     SELECT 'year_range', source_id, 0, year(ts) FROM order_records WHERE year(ts) NOT BETWEEN 2022 AND 2499
-    UNION ALL SELECT 'delivery_key_length', source_id, 0, length(delivery_key) AS size FROM delivery_records WHERE size > 50
+    UNION ALL SELECT 'delivery_key_length', source_id, 0, length(delivery_key) AS size FROM delivery_records
+    WHERE size > 50
     UNION ALL SELECT 'bonus_percent', id, 0, bonus_percent FROM bonus_ranks WHERE bonus_percent < 0
     UNION ALL SELECT 'rank_name_length', id, 0, length(name) FROM bonus_ranks WHERE length(name) > 2048
     UNION ALL SELECT 'product_price', source_id, position, product_price FROM menu_items WHERE product_price < 0
@@ -42,7 +43,8 @@ DUPLICATE_MERGE_KEYS = f"""{RECORDS}, candidates(table_name, key_1, key_2, sourc
     UNION ALL SELECT 'dm_products', source_id::VARCHAR, product_id, source_id FROM menu_items
     UNION ALL SELECT 'fct_product_sales', order_key, product_id, event_id FROM lines
 )
-SELECT table_name, key_1, key_2, count(*) AS row_count, min(source_id) AS first_source_id, max(source_id) AS last_source_id
+SELECT table_name, key_1, key_2, count(*) AS row_count, min(source_id) AS first_source_id,
+    max(source_id) AS last_source_id
 FROM candidates WHERE key_1 IS NOT NULL AND key_2 IS NOT NULL GROUP BY ALL HAVING row_count > 1"""
 
 _RELATIONS = (

@@ -32,4 +32,6 @@ def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         .agg(*named(delivery_sum=f"max_by({stored_sum}, source_id)"))
     )
     compared = lookup(views.closed_orders.join(sales, "order_key", "left"), deliveries, "object_id")
-    return compared.selectExpr("order_key", "cost AS order_cost", "sales_total", "delivery_sum", f"{_VERDICT} AS verdict")
+    return compared.selectExpr(
+        "order_key", "cost AS order_cost", "sales_total", "delivery_sum", f"{_VERDICT} AS verdict"
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import Table, dds, stg
 from tiffinhouse.detail.views import Views
-from tiffinhouse.functions.sql import fence, named, union_all
+from tiffinhouse.functions.sql import named, union_all
 from tiffinhouse.operators.constraints import repeated_keys
 from tiffinhouse.sources.folder import open_tables
 from tiffinhouse.staging import records
@@ -63,13 +63,15 @@ def check_violations(spark: SparkSession, folder: str) -> DataFrame:
     def not_negative(*columns: str) -> dict[str, tuple[str, int, None]]:
         return {name: (name, 0, None) for name in columns}
 
+    deliveries = records.deliveries(read(stg.DELIVERY_DOCS))
+    ranks = read(stg.BONUS_RANKS)
     menu_items = records.menu_items(read(stg.RESTAURANT_DOCS))
     lines = records.lines(read(stg.BONUS_EVENTS))
     return union_all(
         [
             _out_of_range(records.orders(read(stg.ORDER_DOCS)), "source_id", "0", year_range=year_range),
-            _out_of_range(records.deliveries(read(stg.DELIVERY_DOCS)), "source_id", "0", delivery_key_length=key_length),
-            _out_of_range(read(stg.BONUS_RANKS), "id", "0", rank_name_length=name_length, **not_negative("bonus_percent")),
+            _out_of_range(deliveries, "source_id", "0", delivery_key_length=key_length),
+            _out_of_range(ranks, "id", "0", rank_name_length=name_length, **not_negative("bonus_percent")),
             _out_of_range(menu_items, "source_id", "position", **not_negative("product_price")),
             _out_of_range(lines, "event_id", "position", **not_negative(*records.LINE_MEASURES)),
         ]
@@ -100,7 +102,9 @@ def duplicate_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
 def _references(rows: DataFrame, source_id: str, **columns: str) -> DataFrame:
     """One row per relation and source row, with the key in that relation's column."""
     cases = ", ".join(f"'{relation}', {column}" for relation, column in columns.items())
-    return rows.selectExpr(f"stack({len(columns)}, {cases}) AS (relation_name, missing_key)", f"{source_id} AS source_id")
+    return rows.selectExpr(
+        f"stack({len(columns)}, {cases}) AS (relation_name, missing_key)", f"{source_id} AS source_id"
+    )
 
 
 def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:

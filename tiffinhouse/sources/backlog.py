@@ -123,8 +123,8 @@ def catch_up_runs(feed: DataFrame, cursors: Cursors, size: int = BATCH_SIZE) ->
     first_cursor = cursor_of_collection(cursors)
     possible = checkpoint(_possible_runs(feed, first_cursor, size))
     links = possible.selectExpr("*", "greatest(next_node - last_read, 0) AS cost")
-    reached = follow_links(possible.where("node = first_node"), links, ["collection_name"]).withColumnRenamed("cost", "lost")
-    runs = reached.join(possible, ["collection_name", "node"])
+    reached = follow_links(possible.where("node = first_node"), links, ["collection_name"])
+    runs = reached.withColumnRenamed("cost", "lost").join(possible, ["collection_name", "node"])
     previous = runs.selectExpr("collection_name", "step + 1 AS step", "struct(node, last_read, cursor_after) AS prior")
     read_again = "IF(prior IS NULL, 0, greatest(least(last_read, prior.last_read) - greatest(node, prior.node), 0))"
     report = runs.join(previous, ["collection_name", "step"], "left").selectExpr(

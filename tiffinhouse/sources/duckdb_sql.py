@@ -14,7 +14,8 @@ WITH cursors AS (
 
 DOCUMENT_NEXT_BATCH = f"""{CURSORS}
 SELECT collection_name,
-    (row_number() OVER (PARTITION BY collection_name ORDER BY update_ts, object_id, document))::INTEGER AS batch_position,
+    (row_number() OVER (PARTITION BY collection_name ORDER BY update_ts, object_id, document))::INTEGER
+        AS batch_position,
     object_id, update_ts, document
 FROM pending QUALIFY batch_position <= 10000"""
 

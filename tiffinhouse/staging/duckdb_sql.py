@@ -48,7 +48,8 @@ WITH user_records AS (
         {number_at("element", "bonus_payment")} AS bonus_payment, {number_at("element", "bonus_grant")} AS bonus_grant
     FROM (SELECT *, {elements("payments")} FROM event_records WHERE event_type = 'bonus_transaction')
 ), sound_lines AS (
-    SELECT * FROM lines WHERE quantity >= 0 AND price >= 0 AND total_sum >= 0 AND bonus_payment >= 0 AND bonus_grant >= 0
+    SELECT * FROM lines WHERE quantity >= 0 AND price >= 0 AND total_sum >= 0 AND bonus_payment >= 0
+        AND bonus_grant >= 0
 )"""
 
 PAYMENT_LINES = f"{RECORDS} SELECT * FROM lines"
@@ -76,11 +77,13 @@ FROM typed"""
 
 def _id_cursor(stem: str, default: int) -> str:
     last_id = whole_at(parsed("workflow_settings"), "last_loaded_id")
-    return f"coalesce((SELECT {last_id} FROM load_state WHERE workflow_key = '{stem}_origin_to_stg_workflow'), {default})"
+    stored = f"SELECT {last_id} FROM load_state WHERE workflow_key = '{stem}_origin_to_stg_workflow'"
+    return f"coalesce(({stored}), {default})"
 
 
 STG_BONUS_USERS_LOAD = f"""
-SELECT row_number() OVER (ORDER BY id) AS id, order_user_id FROM bonus_users WHERE id > {_id_cursor("example_users", -1)}"""
+SELECT row_number() OVER (ORDER BY id) AS id, order_user_id FROM bonus_users
+WHERE id > {_id_cursor("example_users", -1)}"""
 
 STG_RANKS_LOAD = f"""
 SELECT id, name, bonus_percent, min_payment_threshold, (row_number() OVER by_id)::INTEGER AS run_number
@@ -93,7 +96,8 @@ WITH winners AS (
         CASE WHEN id NOT IN (SELECT id FROM bonus_events) THEN 'inserted'
             WHEN id > {_id_cursor("example_events", 0)} THEN 'updated' ELSE 'frozen' END AS action
     FROM outbox_feed WHERE event_ts IS NOT NULL AND event_type IS NOT NULL AND event_value IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY read_ts DESC, event_value DESC, event_ts DESC, event_type DESC) = 1
+    WINDOW best_first AS (PARTITION BY id ORDER BY read_ts DESC, event_value DESC, event_ts DESC, event_type DESC)
+    QUALIFY row_number() OVER best_first = 1
 )
 SELECT * FROM winners WHERE action != 'frozen'
 UNION ALL
@@ -111,7 +115,8 @@ WITH landed AS (
     SELECT * FROM landed WHERE state = 'good' AND page_offset >= 0 AND page_offset % 50 = 0
     QUALIFY page_offset = 50 * (row_number() OVER (PARTITION BY run_id, resource ORDER BY page_offset) - 1)
 ), runs AS (
-    SELECT run_id, resource, count(in_step.state) AS pages_read, coalesce(sum(in_step.records), 0)::BIGINT AS records_read,
+    SELECT run_id, resource, count(in_step.state) AS pages_read,
+        coalesce(sum(in_step.records), 0)::BIGINT AS records_read,
         row_number() OVER (PARTITION BY resource ORDER BY max(landed.fetched_at) DESC, run_id DESC) = 1 AS is_stored
     FROM landed LEFT JOIN in_step USING (run_id, resource, page_offset) GROUP BY run_id, resource
 )

@@ -222,4 +222,6 @@ def delivery_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
         f"IF({name} IS NULL AND string(doc.{name}) IS NOT NULL, '{name}', NULL)"
         for name in ("delivery_ts", "rate", "sum", "tip_sum")
     )
-    return typed.selectExpr("* EXCEPT (doc)", f"IF(doc IS NULL, 'data', concat_ws(',', {unreadable})) AS unreadable_fields")
+    return typed.selectExpr(
+        "* EXCEPT (doc)", f"IF(doc IS NULL, 'data', concat_ws(',', {unreadable})) AS unreadable_fields"
+    )

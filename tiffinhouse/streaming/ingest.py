@@ -69,7 +69,8 @@ class OutboxIngest(StreamJob):
             transaction.set_mark(bound_mark, bound)
         add_rejects(transaction, stg.BONUS_EVENTS, batch)
         reads = keep_greatest(accepted(batch), ["id"], READ_ORDER).withColumnRenamed("read_ts", "stream_read_ts")
-        replaces = f"IF(stored.stream_read_ts IS NULL, stored.id > {bound}, {is_newer('stream_read_ts', *READ_ORDER[1:])})"
+        is_better = is_newer("stream_read_ts", *READ_ORDER[1:])
+        replaces = f"IF(stored.stream_read_ts IS NULL, stored.id > {bound}, {is_better})"
         upsert(transaction, stg.BONUS_EVENTS, reads, only_if=replaces)
 
     def result(self) -> DataFrame:
@@ -91,7 +92,9 @@ class DocumentUpsert(StreamJob):
         """Take newer versions over; an older one can only move `first_update_ts` back."""
         add_rejects(transaction, DOCUMENTS, batch)
         newer = is_newer("update_ts", "document")
-        assign = {name: f"IF({newer}, incoming.{name}, stored.{name})" for name in ("update_ts", "document", "object_value")}
+        assign = {
+            name: f"IF({newer}, incoming.{name}, stored.{name})" for name in ("update_ts", "document", "object_value")
+        }
         assign["first_update_ts"] = "least(incoming.first_update_ts, stored.first_update_ts)"
         upsert(transaction, DOCUMENTS, newest_versions(accepted(batch)), assign=assign)
 

@@ -62,12 +62,9 @@ class StreamJob(ABC):
 
         With an `interval` such as '1 minute' it keeps polling; without, it stops when it has caught up.
         """
-        spark = self.warehouse.spark
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        streams = [
-            spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **limit).parquet(f"{inbox}/{table.name}")
-            for table in self.inputs
-        ]
+        reader = self.warehouse.spark.readStream.options(recursiveFileLookup=True, **limit)
+        streams = [reader.schema(table.schema).parquet(f"{inbox}/{table.name}") for table in self.inputs]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.commit_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}").start()

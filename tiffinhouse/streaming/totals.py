@@ -171,7 +171,8 @@ class LiveSettlements(StreamJob):
         """Count each sale's newest line, and an order when it first has a sale of a restaurant."""
         transaction.lock(COUNTED_SALES)
         earlier = rows_near(transaction, COUNTED_SALES, batch, ["order_key"])
-        sales = orders.sales_by_natural_key(lookup(batch, self._closed_orders, "order_key", "inner"), self._product_keys)
+        of_closed_orders = lookup(batch, self._closed_orders, "order_key", "inner")
+        sales = orders.sales_by_natural_key(of_closed_orders, self._product_keys)
         changes = upsert(transaction, COUNTED_SALES, sales, only_if=is_newer(*orders.NEWEST_LINE))
 
         visit = ["order_key", "restaurant_id"]
@@ -221,7 +222,8 @@ class HourlyBonusTotals(StreamJob):
         hours = unseen.groupBy(*named(window_start=hour)).agg(
             *named(transactions="count(*)"), *sums("line_count", *records.LINE_SUMS)
         )
-        upsert(transaction, HOURLY_TOTALS, hours, assign={name: f"stored.{name} + incoming.{name}" for name in hours.columns})
+        added = {name: f"stored.{name} + incoming.{name}" for name in hours.columns}
+        upsert(transaction, HOURLY_TOTALS, hours, assign=added)
 
     def result(self) -> DataFrame:
         """One row per hour with a transaction."""
