@@ -13,6 +13,8 @@ from tests.compare import as_dicts, as_tuples, assert_same_rows
 from tests.datasets import write_dataset
 from tiffinhouse.catalog import WAREHOUSE_TABLES, cdm, dds, stg
 from tiffinhouse.detail import deliveries, orders
+from tiffinhouse.detail.parsed import KeptInputs
+from tiffinhouse.functions.sql import literal_rows
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.operators.merge import upsert
@@ -70,6 +72,27 @@ def test_loading_the_sources_again_changes_nothing(spark, given, built):
         assert state[key] == {"last_loaded_ts": str(cursor["cursor_after"])}
 
 
+def test_only_new_staging_files_are_parsed(warehouse):
+    parsed_files = []
+
+    def parse(docs):
+        parsed_files.append(len(docs.inputFiles()))
+        return orders.USER_RECORDS.parse(docs)
+
+    def stage_and_read(**names):
+        rows = [(key, json.dumps({"_id": key, "name": name}), "2024-01-01T00:00:00") for key, name in names.items()]
+        columns = {name: kind for name, kind in stg.USER_DOCS.columns.items() if name != "id"}
+        with warehouse.transaction() as transaction:
+            upsert(transaction, stg.USER_DOCS, literal_rows(warehouse.spark, columns, rows))
+        records = KeptInputs(warehouse).records(replace(orders.USER_RECORDS, parse=parse))
+        return as_tuples(records.select("user_id", "user_name"))
+
+    stage_and_read(a="Ada", b="Bo")
+    assert stage_and_read(c="Cy") == [("a", "Ada"), ("b", "Bo"), ("c", "Cy")]
+    assert stage_and_read(b="Bea") == stage_and_read() == [("a", "Ada"), ("b", "Bea"), ("c", "Cy")]
+    assert parsed_files == [1, 1, 1, 0]
+
+
 def test_accepted_and_rejected_rows_add_up_to_the_input(given, built):
     for table, source in ((dds.DM_USERS, "user_docs"), (dds.DM_TIMESTAMPS, "order_docs")):
         rejected = [json.loads(row.record)["id"] for row in built.read(quarantine_of(table)).collect()]

@@ -12,9 +12,20 @@ def _document_table(name: str) -> Table:
 
 
 def _record_table(name: str, nullable: tuple[str, ...] = ()) -> Table:
-    """Every distinct record that a resource of the courier service has returned, and when it last did."""
-    columns = {"id": "bigint", "data": "string", "update_ts": TIME}
-    return Table("stg", name, columns, key=("data",), generated_id=True, nullable=nullable, defaults={"update_ts": NOW})
+    """Every distinct record that a resource of the courier service has returned, and when it last did.
+
+    `digest` is the SHA-256 of the canonical JSON. Rows that were taken over from elsewhere may lack it.
+    """
+    return Table(
+        "stg",
+        name,
+        {"id": "bigint", "data": "string", "update_ts": TIME, "digest": "string"},
+        key=("digest",),
+        generated_id=True,
+        nullable=(*nullable, "digest"),
+        defaults={"update_ts": NOW},
+        lineage=("digest",),
+    )
 
 
 ORDER_DOCS = _document_table("order_docs")

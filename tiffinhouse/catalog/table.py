@@ -23,7 +23,7 @@ class Table:
         checks: SQL conditions by rule name. As in SQL, a null result passes.
         foreign_keys: The table whose `id` a column points at.
         defaults: SQL values for columns that a batch does not have. They never replace a null.
-        lineage: Columns that only say where a row came from. A new value in them is not reported as a change.
+        lineage: Columns that the loads add for their own use. A new value in them is not reported as a change.
         partition_by: SQL expression whose values are kept in separate files.
     """
 

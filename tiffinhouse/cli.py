@@ -38,7 +38,8 @@ _STREAMS = {
         StalledOrders,
     )
 }
-_TABLES = {table.full_name: table for table in (*WAREHOUSE_TABLES, ADJUSTMENTS)}
+_STREAM_TABLES = [table for job in _STREAMS.values() for table in job.outputs]
+_TABLES = {table.full_name: table for table in (*WAREHOUSE_TABLES, ADJUSTMENTS, *_STREAM_TABLES)}
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -104,9 +105,9 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge each table's small files."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    for name, table in _TABLES.items():
+    for table in (*_TABLES.values(), *map(quarantine_of, _TABLES.values())):
         if merged := compact(warehouse, table):
-            print(f"merged {merged} files of {name}")
+            print(f"merged {merged} files of {table.full_name}")
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -13,8 +13,8 @@ from tiffinhouse.staging import records
 # Of a record's versions, the one seen last counts, and of those seen together, the one staged last.
 NEWEST_VERSION = ("seen_ts", "source_id")
 
-COURIER_RECORDS = Source(stg.COURIER_DOCS, records.couriers)
-DELIVERY_RECORDS = Source(stg.DELIVERY_DOCS, lambda docs: records.deliveries(docs).drop("raw_rate"))
+COURIER_RECORDS = Source("couriers", stg.COURIER_DOCS, records.couriers)
+DELIVERY_RECORDS = Source("deliveries", stg.DELIVERY_DOCS, lambda docs: records.deliveries(docs).drop("raw_rate"))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

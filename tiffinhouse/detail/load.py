@@ -20,10 +20,12 @@ from tiffinhouse.storage.warehouse import Tables, Transaction
 
 @dataclass(frozen=True)
 class Source:
-    """A staging table and the function that turns its JSON into typed records."""
+    """A kind of typed record: its staging table, its parser, and the column in which it carries the staging id."""
 
+    name: str
     table: Table
     parse: Callable[[DataFrame], DataFrame]
+    id_column: str = "source_id"
 
     def read(self, tables: Tables) -> DataFrame:
         """The typed records."""
@@ -87,6 +89,7 @@ class Inputs:
     """What the loads of one run read. JSON that several of them need is parsed only once."""
 
     def __init__(self, tables: Tables, loads: Sequence[Load] = (), staging: Tables | None = None) -> None:
+        """Read from `tables`, but the staged records from `staging` if it is given."""
         self._tables = tables
         self._staging = staging or tables
         readers = Counter(load.source for load in loads if load.source)

@@ -28,11 +28,11 @@ def _order_heads(docs: DataFrame) -> DataFrame:
     )
 
 
-USER_RECORDS = Source(stg.USER_DOCS, records.users)
-RESTAURANT_RECORDS = Source(stg.RESTAURANT_DOCS, records.restaurants)
-MENU_ITEMS = Source(stg.RESTAURANT_DOCS, records.menu_items)
-ORDER_HEADS = Source(stg.ORDER_DOCS, _order_heads)
-PAYMENT_LINES = Source(stg.BONUS_EVENTS, records.lines)
+USER_RECORDS = Source("users", stg.USER_DOCS, records.users, id_column="id")
+RESTAURANT_RECORDS = Source("restaurants", stg.RESTAURANT_DOCS, records.restaurants, id_column="id")
+MENU_ITEMS = Source("menu_items", stg.RESTAURANT_DOCS, records.menu_items)
+ORDER_HEADS = Source("orders", stg.ORDER_DOCS, _order_heads)
+PAYMENT_LINES = Source("payment_lines", stg.BONUS_EVENTS, records.lines, id_column="event_id")
 
 
 def _restaurant_rows(inputs: Inputs) -> DataFrame:

@@ -29,8 +29,8 @@ def broadcast_if_small(rows: DataFrame, at_most_bytes: int) -> DataFrame:
 def narrow_to(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows of `large` whose keys are not in `batch`, during the scan and without a shuffle.
 
-    The batch's range in the first key reaches the Parquet reader. If the batch is small enough, eight-byte
-    hashes of its keys are broadcast as well. Some other rows may remain, so an exact join has to follow.
+    The batch's range in the first key is pushed to the scan, and if the batch is small enough, hashes of its keys
+    are broadcast as well. Some other rows may remain, so an exact join has to follow.
     """
     first = keys[0]
     size, low, high = batch.selectExpr("count(*)", f"string(min(`{first}`))", f"string(max(`{first}`))").first()
@@ -38,5 +38,15 @@ def narrow_to(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     in_range = large.where(F.col(first).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type)))
     if size > MAX_BROADCAST_KEYS:
         return in_range
-    hashes = batch.select(F.xxhash64(*(F.col(key).cast(large.schema[key].dataType) for key in keys)).alias("_hash"))
-    return in_range.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return split_by_keys(in_range, batch, keys)[0]
+
+
+def split_by_keys(large: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `large`, without a shuffle, into the rows that may have one of the keys in `few` and those that cannot.
+
+    `few` must have been counted: it may have up to `MAX_BROADCAST_KEYS` rows, of which eight bytes each are broadcast.
+    """
+    typed_keys = (F.col(key).cast(large.schema[key].dataType) for key in keys)
+    hashes = F.broadcast(few.select(F.xxhash64(*typed_keys).alias("_hash")))
+    same_hash = F.xxhash64(*keys) == F.col("_hash")
+    return large.join(hashes, same_hash, "left_semi"), large.join(hashes, same_hash, "left_anti")

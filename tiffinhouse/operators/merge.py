@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffinhouse.catalog import Table
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.operators.constraints import with_defaults
-from tiffinhouse.operators.joins import lookup, narrow_to
+from tiffinhouse.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to, split_by_keys
 from tiffinhouse.operators.ordered import number_rows
 from tiffinhouse.storage.files import path_of_uri
 from tiffinhouse.storage.scratch import checkpoint
@@ -39,6 +39,7 @@ def upsert(
     batch: DataFrame,
     *,
     assign: Mapping[str, str] | None = None,
+    keep: Sequence[str] = (),
     only_if: str = "true",
     id_order: Sequence[str] = (),
     stored_key: Column | None = None,
@@ -50,7 +51,8 @@ def upsert(
 
     Args:
         assign: New values as SQL over `stored.*` and `incoming.*`, for columns not simply taken from the batch.
-        only_if: Such a condition; where it does not hold, the stored row stays as it is.
+        keep: Columns of the batch that only inserted rows take.
+        only_if: A condition like those values; where it does not hold, the stored row stays as it is.
         id_order: As for `insert`.
         stored_key: What to compare in place of the stored value of a one-column key.
 
@@ -59,23 +61,26 @@ def upsert(
         'frozen'), and, where it was written, the updatable columns as the structs `before` and `after`.
     """
     transaction.lock(table)
-    updatable = [name for name in batch.columns if name in table.columns and name not in (*table.key, "id")]
+    updatable = [name for name in batch.columns if name in table.columns and name not in (*table.key, "id", *keep)]
     if not transaction.files(table):
         return _as_changes(table, insert(transaction, table, batch, id_order), updatable)
 
     incoming = with_defaults(table, batch)
-    if stored_key is None:
-        incoming = checkpoint(incoming) if _is_large(transaction, table) else incoming
-        stored = rows_near(transaction, table, incoming, table.key)
-    else:
-        stored = _with_file(transaction, table).withColumn(table.key[0], stored_key)
+    stored = _with_file(transaction, table)
+    if stored_key is not None:
+        stored = stored.withColumn(table.key[0], stored_key)
+    if is_large := _is_large(transaction, table):
+        incoming = checkpoint(incoming)
+        stored = narrow_to(stored, incoming, table.key)
     values = {name: (assign or {}).get(name, f"incoming.`{name}`") for name in updatable}
     compared = checkpoint(_compare(table, incoming, stored, values, only_if))
 
     changes = compared.where("_file IS NOT NULL").drop("_file", "_new_row")
-    targets = _distinct_files(compared.where("after IS NOT NULL OR _file IS NULL"))
-    outdated = targets - {None}
-    written = [_updated(table, read_files(transaction.spark, table, outdated), changes, updatable)] if outdated else []
+    targets = _rows_per_file(compared.where("after IS NOT NULL OR _file IS NULL"))
+    written = []
+    if outdated := targets.keys() - {None}:
+        are_few = is_large and sum(targets[path] for path in outdated) <= MAX_BROADCAST_KEYS
+        written.append(_updated(table, read_files(transaction.spark, table, outdated), changes, are_few))
     if None in targets:
         new_rows = _with_ids(transaction, table, compared.where("_file IS NULL").select("_new_row.*"), id_order)
         written.append(new_rows)
@@ -95,7 +100,7 @@ def replace_groups(transaction: Transaction, table: Table, groups: DataFrame, ro
     """Delete the stored rows that equal one of the distinct `groups` in all its columns, and add `rows`."""
     transaction.lock(table)
     keys = groups.columns
-    outdated = _distinct_files(lookup(rows_near(transaction, table, groups, keys), groups, keys, "left_semi"))
+    outdated = _rows_per_file(lookup(rows_near(transaction, table, groups, keys), groups, keys, "left_semi"))
     kept = lookup(read_files(transaction.spark, table, outdated), groups, keys, "left_anti")
     transaction.write(table, union_all([kept, rows]), replacing=outdated)
 
@@ -109,7 +114,7 @@ def replace_periods(transaction: Transaction, table: Table, affected: DataFrame,
     period = F.expr(f"string({table.partition_by})")
     periods = [value for (value,) in affected.select(period).distinct().collect()]
     if periods:
-        outdated = _distinct_files(_with_file(transaction, table).where(period.isin(periods)))
+        outdated = _rows_per_file(_with_file(transaction, table).where(period.isin(periods)))
         wanted = rows.where(period.isin(periods))
         numbered = _with_ids(transaction, table, wanted.where("id IS NULL"), id_order=())
         transaction.write(table, wanted.where("id IS NOT NULL").unionByName(numbered), replacing=outdated)
@@ -140,8 +145,8 @@ def _with_file(transaction: Transaction, table: Table) -> DataFrame:
     return transaction.read(table).selectExpr("*", f"{file} AS _file")
 
 
-def _distinct_files(rows: DataFrame) -> set[str | None]:
-    return {uri and path_of_uri(uri) for (uri,) in rows.select("_file").distinct().collect()}
+def _rows_per_file(rows: DataFrame) -> dict[str | None, int]:
+    return {uri and path_of_uri(uri): count for uri, count in rows.groupBy("_file").count().collect()}
 
 
 def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, id_order: Sequence[str]) -> DataFrame:
@@ -180,13 +185,17 @@ def _compare(
     )
 
 
-def _updated(table: Table, stored: DataFrame, changes: DataFrame, updatable: Sequence[str]) -> DataFrame:
-    updates = changes.where("after IS NOT NULL").select(*table.primary_key, "after")
+def _updated(table: Table, stored: DataFrame, changes: DataFrame, are_few: bool) -> DataFrame:
+    """The stored rows with their new values. Beside few changes, the other rows are copied without a shuffle."""
+    key = list(table.primary_key)
+    updates = changes.where("after IS NOT NULL").select(*key, "after")
+    updatable = updates.schema["after"].dataType.names
     columns = [
         f"IF(after IS NULL, `{name}`, after.`{name}`) AS `{name}`" if name in updatable else f"`{name}`"
         for name in table.columns
     ]
-    return stored.join(updates, list(table.primary_key), "left").selectExpr(*columns)
+    affected, *copied = split_by_keys(stored, updates, key) if are_few else [stored]
+    return union_all([affected.join(updates, key, "left").selectExpr(*columns), *copied])
 
 
 def _as_changes(table: Table, new_rows: DataFrame, updatable: Sequence[str]) -> DataFrame:

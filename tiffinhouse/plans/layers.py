@@ -13,6 +13,7 @@ from tiffinhouse.catalog.table import NOW
 from tiffinhouse.concurrency import submit
 from tiffinhouse.detail import deliveries, orders
 from tiffinhouse.detail.load import Inputs, Load
+from tiffinhouse.detail.parsed import KeptInputs
 from tiffinhouse.functions.json_fields import as_time, shred
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.functions.times import nearest_second
@@ -21,7 +22,7 @@ from tiffinhouse.marts.settlement import SETTLEMENT
 from tiffinhouse.operators.constraints import enforce
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.storage.state import save_state
-from tiffinhouse.storage.warehouse import Tables, Warehouse
+from tiffinhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ def run_loads(
     warehouse: Warehouse,
     loads: Sequence[Load],
     *,
-    staging: Tables | None = None,
+    inputs: Inputs | None = None,
     audit: bool = False,
     run_id: str | None = None,
     afterwards: Callable[[Load], None] | None = None,
@@ -46,7 +47,7 @@ def run_loads(
     A failed load keeps its dependants from starting but not the others, and is raised when these have ended.
 
     Args:
-        staging: The staged records to load; by default those committed when the run begins.
+        inputs: What the loads read; by default the warehouse, with staging as it is when the run begins.
         audit: Check all constraints, also keys and references, on the written files before each commit.
         run_id: Names the run, so that a restart skips the loads that it has already committed.
         afterwards: Called for each committed load, while its dependants go ahead.
@@ -54,7 +55,7 @@ def run_loads(
     Returns:
         What each upsert changed, or None for a load that was skipped.
     """
-    inputs = Inputs(warehouse, loads, staging or warehouse.snapshot())
+    inputs = inputs or Inputs(warehouse, loads, staging=warehouse.snapshot())
     by_table = {load.table: load for load in loads}
     needs = {table: load.needs & by_table.keys() for table, load in by_table.items()}
     running: dict[Table, Future] = {}
@@ -112,7 +113,8 @@ def record_progress(warehouse: Warehouse, load: Load) -> None:
 
 def run_detail_layer(warehouse: Warehouse, run_id: str | None = None) -> None:
     """Merge the whole staging layer into the eleven detail tables, recording each load's progress."""
-    run_loads(warehouse, DETAIL_LOADS, audit=True, run_id=run_id, afterwards=partial(record_progress, warehouse))
+    progress = partial(record_progress, warehouse)
+    run_loads(warehouse, DETAIL_LOADS, inputs=KeptInputs(warehouse), audit=True, run_id=run_id, afterwards=progress)
 
 
 def run_marts(warehouse: Warehouse, run_id: str | None = None) -> None:

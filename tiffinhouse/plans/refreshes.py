@@ -14,7 +14,7 @@ from tiffinhouse.catalog import Table, cdm, dds
 from tiffinhouse.catalog.table import TOTAL
 from tiffinhouse.concurrency import side_by_side
 from tiffinhouse.detail import deliveries, listings, orders
-from tiffinhouse.detail.load import Load
+from tiffinhouse.detail.load import Inputs, Load
 from tiffinhouse.marts.payouts import PAYOUT_LOADS
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.marts.settlement import SETTLEMENT_LOADS
@@ -37,7 +37,7 @@ def _build_and_stage(spark: SparkSession, folder: str, loads: Sequence[Load], *s
     """
     given = Folder(spark, folder)
     warehouse = given.as_warehouse()
-    first_run = partial(run_loads, warehouse, loads, staging=given)
+    first_run = partial(run_loads, warehouse, loads, inputs=Inputs(warehouse, loads, staging=given))
     side_by_side(spark, [first_run, *(partial(load, warehouse, given) for load in staging)])
     return warehouse
 

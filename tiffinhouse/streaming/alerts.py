@@ -58,6 +58,7 @@ class PaymentMatch(StreamJob):
 
     name = "payment_match"
     inputs = (stg.ORDER_DOCS, stg.BONUS_EVENTS)
+    outputs = (CLOSINGS_AND_PAYMENTS, PAYMENT_MATCHES)
 
     def prepare(self, order_docs: DataFrame, events: DataFrame) -> DataFrame:
         """Merge both streams into one of closings and payments."""
@@ -118,6 +119,7 @@ class StalledOrders(StreamJob):
 
     name = "stalled_orders"
     inputs = (src.DOC_FEED,)
+    outputs = (STATUS_HISTORY, STALLED_ORDERS)
 
     def prepare(self, versions: DataFrame) -> DataFrame:
         """Read the statuses of the order versions."""

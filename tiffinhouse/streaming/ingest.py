@@ -56,6 +56,7 @@ class OutboxIngest(StreamJob):
 
     name = "outbox_ingest"
     inputs = (src.OUTBOX_FEED,)
+    outputs = (stg.BONUS_EVENTS,)
 
     def prepare(self, reads: DataFrame) -> DataFrame:
         """Mark incomplete reads."""
@@ -83,6 +84,7 @@ class DocumentUpsert(StreamJob):
 
     name = "document_upsert"
     inputs = (src.DOC_FEED,)
+    outputs = (DOCUMENTS,)
 
     def prepare(self, versions: DataFrame) -> DataFrame:
         """Mark versions without time or valid JSON."""
@@ -108,6 +110,7 @@ class PageIngest(StreamJob):
 
     name = "page_ingest"
     inputs = (src.API_PAGES,)
+    outputs = (API_RECORDS,)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         """Parse the pages, and keep the body only of those that failed or are malformed."""

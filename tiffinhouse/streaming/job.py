@@ -20,10 +20,12 @@ class StreamJob(ABC):
     Attributes:
         name: Names the job's checkpoint and its mark in the warehouse.
         inputs: The tables whose rows arrive as streams.
+        outputs: The tables that the job writes.
     """
 
     name: str
     inputs: Sequence[Table]
+    outputs: Sequence[Table]
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse

@@ -115,6 +115,7 @@ class LivePayouts(StreamJob):
 
     name = "courier_payouts"
     inputs = (stg.DELIVERY_DOCS,)
+    outputs = (COUNTED_DELIVERIES, LIVE_PAYOUTS)
 
     def __init__(self, warehouse: Warehouse, staging: Tables | None = None) -> None:
         """Take the couriers, as they are now, from `staging` or else from the warehouse's own staging layer."""
@@ -151,6 +152,7 @@ class LiveSettlements(StreamJob):
 
     name = "settlement_report"
     inputs = (stg.BONUS_EVENTS,)
+    outputs = (COUNTED_SALES, LIVE_SETTLEMENTS)
 
     def __init__(self, warehouse: Warehouse, staging: Tables | None = None) -> None:
         """Take orders and products, as they are now, from `staging` or else from the warehouse's own staging layer."""
@@ -204,6 +206,7 @@ class HourlyBonusTotals(StreamJob):
 
     name = "hourly_bonus_totals"
     inputs = (stg.BONUS_EVENTS,)
+    outputs = (COUNTED_EVENTS, HOURLY_TOTALS)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         """Total each transaction, and replace its text by a digest."""
