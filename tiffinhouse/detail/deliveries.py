@@ -32,7 +32,7 @@ def _time_rows(inputs: Inputs) -> DataFrame:
 
 
 def _delivery_rows(inputs: Inputs) -> DataFrame:
-    """Every staged version with its three references; one that finds nothing is null, and the delivery stays."""
+    """Every staged version with its three links; one that finds nothing is null, and the delivery stays."""
     rows = inputs.records(DELIVERY_RECORDS).drop(*dds.DELIVERY_MEASURES)
     couriers = inputs.read(dds.DM_COURIER).selectExpr("id_courier AS courier_key", "id AS courier_id")
     addresses = inputs.read(dds.DM_DELIVERY_ADDRESS).selectExpr("address", "id AS address_id")

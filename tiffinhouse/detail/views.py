@@ -10,7 +10,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import Table, dds, stg
-from tiffinhouse.detail import deliveries, orders
+from tiffinhouse.detail import deliveries as courier_side
+from tiffinhouse.detail import orders as order_side
 from tiffinhouse.detail.load import Inputs, Load
 from tiffinhouse.functions.sql import fence
 from tiffinhouse.operators.constraints import valid_rows
@@ -24,7 +25,7 @@ class Views:
     """What a first load of the detail layer would hold, over the given staging tables."""
 
     def __init__(self, tables: Tables) -> None:
-        self._inputs = Inputs(tables, orders.ORDER_LOADS)
+        self._inputs = Inputs(tables, order_side.ORDER_LOADS)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -41,17 +42,17 @@ class Views:
     @cached_property
     def users(self) -> DataFrame:
         """The rows of `dm_users`."""
-        return self._loaded(orders.USERS)
+        return self._loaded(order_side.USERS)
 
     @cached_property
     def restaurants(self) -> DataFrame:
         """The rows of `dm_restaurants`."""
-        return self._loaded(orders.RESTAURANTS)
+        return self._loaded(order_side.RESTAURANTS)
 
     @cached_property
     def menu(self) -> DataFrame:
         """The accepted menu items; a product may be on one menu more than once."""
-        items = orders.link_products(self._inputs.records(orders.MENU_ITEMS), self.restaurants)
+        items = order_side.link_products(self._inputs.records(order_side.MENU_ITEMS), self.restaurants)
         return valid_rows(dds.DM_PRODUCTS, items)
 
     @cached_property
@@ -63,39 +64,40 @@ class Views:
     def product_names(self) -> DataFrame:
         """`product_keys` with the `product_name`."""
         named_items = self.menu.select(*dds.DM_PRODUCTS.key, "position", "product_name")
-        return orders.PRODUCTS.winners(named_items).drop("position")
+        return order_side.PRODUCTS.winners(named_items).drop("position")
 
     @cached_property
     def couriers(self) -> DataFrame:
         """Each `courier_key` with its current `courier_name`."""
-        return self._loaded(deliveries.COURIERS).selectExpr("id_courier AS courier_key", "name AS courier_name")
+        return self._loaded(courier_side.COURIERS).selectExpr("id_courier AS courier_key", "name AS courier_name")
 
     @property
     def order_heads(self) -> DataFrame:
         """All staged orders with their latest status, before any lookup."""
-        return self._inputs.records(orders.ORDER_HEADS)
+        return self._inputs.records(order_side.ORDER_HEADS)
 
     @cached_property
     def orders(self) -> DataFrame:
         """The orders of `dm_orders`, with `order_date` and their document's `source_id`, `object_id` and `cost`."""
-        linked = orders.link_orders(self.order_heads, self.users, self.restaurants, self._loaded(orders.TIMESTAMPS))
+        times = self._loaded(order_side.TIMESTAMPS)
+        linked = order_side.link_orders(self.order_heads, self.users, self.restaurants, times)
         valid = valid_rows(dds.DM_ORDERS, linked).drop("user_key", "restaurant_key", "status_ts", "timestamp_id")
-        return orders.ORDERS.winners(valid)
+        return order_side.ORDERS.winners(valid)
 
     @cached_property
     def closed_orders(self) -> DataFrame:
         """The orders that are settled."""
-        return self.orders.where(orders.IS_CLOSED)
+        return self.orders.where(order_side.IS_CLOSED)
 
     def sales_of(self, some_orders: DataFrame | None = None) -> DataFrame:
         """The sales facts by `order_key`, natural `product_id` and the product's `restaurant_id`.
 
         They are those of `some_orders`, whose columns are carried along, or else of any order, known or not.
         """
-        lines = valid_rows(dds.FCT_PRODUCT_SALES, orders.sale_lines(self._inputs.records(orders.PAYMENT_LINES)))
+        lines = valid_rows(dds.FCT_PRODUCT_SALES, order_side.sale_lines(self._inputs.records(order_side.PAYMENT_LINES)))
         if some_orders is not None:
             lines = lookup(lines, some_orders, "order_key", "inner")
-        return orders.sales_by_natural_key(lines, self.product_keys)
+        return order_side.sales_by_natural_key(lines, self.product_keys)
 
     @cached_property
     def closed_sales(self) -> DataFrame:
@@ -107,7 +109,8 @@ class Views:
     def deliveries(self, *columns: str) -> DataFrame:
         """The winning version of each delivery that has a key, with `source_id` and the given columns."""
         versions = records.deliveries(self.read(stg.DELIVERY_DOCS))
-        return deliveries.newest_versions(fence(versions.select("delivery_key", *deliveries.NEWEST_VERSION, *columns)))
+        narrow = versions.select("delivery_key", *courier_side.NEWEST_VERSION, *columns)
+        return courier_side.newest_versions(fence(narrow))
 
     def delivery_facts(self, *columns: str) -> DataFrame:
         """Those `deliveries` that have all of `sum`, `rate` and `tip_sum`."""

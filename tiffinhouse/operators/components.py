@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components by repeatedly merging neighbours."""
 
 from collections.abc import Iterator
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     merges = []
     while True:
         merges.append(spill(_lowest_neighbours(remaining, seed=len(merges))))
-        remaining = spill(_contracted(remaining, merges[-1]))
+        remaining = spill(_edges_between(remaining, merges[-1]))
         if (size := remaining.count()) <= max_edges_in_one_task:
             break
     labels = spill(_union_find(remaining)) if size else merges.pop()
@@ -45,7 +45,7 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return both_ways.groupBy("node").agg(*named(component=f"least(min({ranked('neighbour')}), {ranked('node')}).node"))
 
 
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merges.selectExpr(f"node AS {end}", f"component AS new_{end}"), end, "inner")
     between = edges.where("new_a != new_b")

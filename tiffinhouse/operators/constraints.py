@@ -1,4 +1,4 @@
-"""Judge rows by the constraints that their table declares."""
+"""Check rows against the constraints that their table declares."""
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence

@@ -29,9 +29,9 @@ def near_pairs(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     entries = _by_length(texts)
     pairs = []
     while True:
-        judged = spill(lookup(entries, _promising_buckets(entries, crowded), "bucket", "inner"))
-        pairs.append(_compare_within_buckets(judged.where("NOT is_crowded")))
-        too_many = judged.where("is_crowded")
+        sized = spill(lookup(entries, _promising_buckets(entries, crowded), "bucket", "inner"))
+        pairs.append(_compare_within_buckets(sized.where("NOT is_crowded")))
+        too_many = sized.where("is_crowded")
         if too_many.isEmpty():
             return union_all(pairs)
         entries = spill(_by_segment(_without_shared_ends(too_many)))

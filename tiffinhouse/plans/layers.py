@@ -48,7 +48,7 @@ def run_loads(
 
     Args:
         inputs: What the loads read; by default the warehouse, with staging as it is when the run begins.
-        audit: Check all constraints, also keys and references, on the written files before each commit.
+        audit: Check all constraints, also unique and foreign keys, on the written files before each commit.
         run_id: Names the run, so that a restart skips the loads that it has already committed.
         afterwards: Called for each committed load, while its dependants go ahead.
 

@@ -30,8 +30,8 @@ def missed_changes(feed: DataFrame, staging: Tables) -> DataFrame:
         WHEN has_undated THEN 'undated'
     END"""
     behind = offered.where(f"(source_ts > {cursor}) IS NOT TRUE").join(staged, ["collection_name", "object_id"], "left")
-    judged = behind.selectExpr("collection_name", "object_id", f"{problem} AS problem", "source_ts", "staged_ts")
-    return judged.where("problem IS NOT NULL")
+    compared = behind.selectExpr("collection_name", "object_id", f"{problem} AS problem", "source_ts", "staged_ts")
+    return compared.where("problem IS NOT NULL")
 
 
 def id_gaps(events: DataFrame, outbox: DataFrame) -> DataFrame:

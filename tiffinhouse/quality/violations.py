@@ -1,4 +1,4 @@
-"""Which staged records would break which constraint, judged before any load rejects or supersedes them."""
+"""Which staged records would break which constraint, counted before any load rejects or supersedes them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,7 +99,7 @@ def duplicate_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _references(rows: DataFrame, source_id: str, **columns: str) -> DataFrame:
+def _keys_by_relation(rows: DataFrame, source_id: str, **columns: str) -> DataFrame:
     """One row per relation and source row, with the key in that relation's column."""
     cases = ", ".join(f"'{relation}', {column}" for relation, column in columns.items())
     return rows.selectExpr(
@@ -117,17 +117,17 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
     lines = records.lines(views.read(stg.BONUS_EVENTS))
     no_source = "bigint(NULL)"
     children = [
-        _references(views.order_heads, "source_id", order_user="user_key", order_restaurant="restaurant_key"),
-        _references(deliveries, "source_id", delivery_courier="courier_key", delivery_order="order_key"),
-        _references(lines, "event_id", line_order="order_key", line_product="product_id"),
-        _references(views.read(stg.BONUS_USERS), "id", account_user="order_user_id"),
+        _keys_by_relation(views.order_heads, "source_id", order_user="user_key", order_restaurant="restaurant_key"),
+        _keys_by_relation(deliveries, "source_id", delivery_courier="courier_key", delivery_order="order_key"),
+        _keys_by_relation(lines, "event_id", line_order="order_key", line_product="product_id"),
+        _keys_by_relation(views.read(stg.BONUS_USERS), "id", account_user="order_user_id"),
     ]
     parents = [
-        _references(views.users, no_source, order_user="user_id", account_user="user_id"),
-        _references(views.restaurants, no_source, order_restaurant="restaurant_id"),
-        _references(views.couriers, no_source, delivery_courier="courier_key"),
-        _references(views.orders, no_source, delivery_order="order_key", line_order="order_key"),
-        _references(views.menu, no_source, line_product="product_id"),
+        _keys_by_relation(views.users, no_source, order_user="user_id", account_user="user_id"),
+        _keys_by_relation(views.restaurants, no_source, order_restaurant="restaurant_id"),
+        _keys_by_relation(views.couriers, no_source, delivery_courier="courier_key"),
+        _keys_by_relation(views.orders, no_source, delivery_order="order_key", line_order="order_key"),
+        _keys_by_relation(views.menu, no_source, line_product="product_id"),
     ]
     keys = union_all(children + parents).where("missing_key IS NOT NULL").groupBy("relation_name", "missing_key")
     counted = keys.agg(*named(child_rows="count(source_id)", first_source_id="min(source_id)", all_rows="count(*)"))

@@ -19,7 +19,7 @@ from tiffinhouse.storage.warehouse import Tables, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-RANK_BATCH_SIZE = 1
+RANK_BATCH_SIZE = 1_000
 # Of several reads of one event the latest counts; the rest of this order only makes the choice repeatable.
 READ_ORDER = ("read_ts", "event_value", "event_ts", "event_type")
 
@@ -34,7 +34,7 @@ def _save_cursor(transaction: Transaction, workflow: str, last_id: int | None) -
         save_state(transaction, {workflow: {"last_loaded_id": last_id}})
 
 
-def load_rank_batch(transaction: Transaction, ranks: DataFrame, batch_size: int = RANK_BATCH_SIZE) -> int | None:
+def load_rank_batch(transaction: Transaction, ranks: DataFrame, batch_size: int) -> int | None:
     """Upsert the next ranks past the stored cursor and return the new cursor, or None if there were none.
 
     Ranks decide what every customer is granted, so a bad one raises `ConstraintViolation` and is not set aside.
@@ -51,7 +51,7 @@ def load_rank_batch(transaction: Transaction, ranks: DataFrame, batch_size: int
     return last_id
 
 
-def rank_runs(warehouse: Warehouse, ranks: DataFrame, batch_size: int = RANK_BATCH_SIZE) -> Iterator[int]:
+def rank_runs(warehouse: Warehouse, ranks: DataFrame, batch_size: int) -> Iterator[int]:
     """Load batch after batch of ranks until none is left, yielding the cursor after each commit."""
     while True:
         with warehouse.transaction() as transaction:
@@ -61,6 +61,15 @@ def rank_runs(warehouse: Warehouse, ranks: DataFrame, batch_size: int = RANK_BAT
         yield cursor
 
 
+def load_ranks(warehouse: Warehouse, ranks: DataFrame) -> None:
+    """Load all new ranks. A batch that fails is repeated row by row, so that the cursor stops at the bad rank."""
+    try:
+        cursors = list(rank_runs(warehouse, ranks, RANK_BATCH_SIZE))
+    except ConstraintViolation:
+        cursors = list(rank_runs(warehouse, ranks, batch_size=1))
+    log.info("Loaded %d batches of ranks", len(cursors))
+
+
 def load_accounts(transaction: Transaction, accounts: DataFrame) -> None:
     """Append the accounts past the cursor under new ids. The table has no key, so only the cursor prevents doubles."""
     transaction.lock(stg.BONUS_USERS)
@@ -104,14 +113,13 @@ def load_outbox(warehouse: Warehouse, sources: Tables, strict: bool = False) ->
 
 def load_bonus_system(warehouse: Warehouse, sources: Tables) -> None:
     """Load ranks, then accounts, then events. A failure keeps the later loads from starting."""
-    for cursor in rank_runs(warehouse, sources.read(src.BONUS_RANKS)):
-        log.info("Ranks are loaded up to id %d", cursor)
+    load_ranks(warehouse, sources.read(src.BONUS_RANKS))
     with warehouse.transaction() as transaction:
         load_accounts(transaction, sources.read(src.BONUS_USERS))
     load_outbox(warehouse, sources)
 
 
-def stg_ranks_load(spark: SparkSession, folder: str, batch_size: int = RANK_BATCH_SIZE) -> DataFrame:
+def stg_ranks_load(spark: SparkSession, folder: str, batch_size: int = 1) -> DataFrame:
     """Copy the bonus ranks in batches up to the first bad one, and list each with the run that loaded it."""
     sources = Folder(spark, folder)
     warehouse = sources.as_warehouse()

@@ -21,7 +21,7 @@ def _records(screened: DataFrame) -> DataFrame:
 
 
 def replace_rejects(transaction: Transaction, table: Table, screened: DataFrame) -> None:
-    """Store the rejects of a load that has judged its whole source; rows mended since drop out."""
+    """Store the rejects of a load that has checked its whole source; rows mended since drop out."""
     transaction.overwrite(quarantine_of(table), _records(screened))
 
 

@@ -130,7 +130,7 @@ class StalledOrders(StreamJob):
         )
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
-        """Judge the orders that sent a status, and those for which two hours have run out since the last batch."""
+        """Recheck the orders that sent a status, and those for which two hours have run out since the last batch."""
         old_clock, clock = self._advance_clock(transaction, batch)
         statuses = checkpoint(batch.selectExpr("order_key", "inline(statuses)").dropna().distinct())
         expired = transaction.read(STATUS_HISTORY).where(

@@ -51,7 +51,7 @@ class OutboxIngest(StreamJob):
     """Upserts outbox reads into the staged events.
 
     Events that were staged at or below the cursor when the job first started stay frozen. Every other event
-    takes its latest read, whose time is kept in `stream_read_ts` to judge reads that arrive later.
+    takes its latest read, whose time is kept in `stream_read_ts` to rank reads that arrive later.
     """
 
     name = "outbox_ingest"
@@ -114,8 +114,8 @@ class PageIngest(StreamJob):
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         """Parse the pages, and keep the body only of those that failed or are malformed."""
-        judged = parsed_pages(pages).selectExpr("* EXCEPT (problem)", f"nullif(problem, 'end') AS {REJECTION}")
-        return judged.selectExpr("* EXCEPT (body)", f"IF({REJECTION} IS NULL, NULL, body) AS body")
+        screened = parsed_pages(pages).selectExpr("* EXCEPT (problem)", f"nullif(problem, 'end') AS {REJECTION}")
+        return screened.selectExpr("* EXCEPT (body)", f"IF({REJECTION} IS NULL, NULL, body) AS body")
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         """Widen the span over which each record has been seen."""
