@@ -126,7 +126,7 @@ def test_the_audit_finds_damage(built):
 
 def test_a_renamed_courier_keeps_id_and_first_load_time(built):
     before = as_tuples(built.read(dds.DM_COURIER).drop("name"))
-    docs = built.read(stg.COURIER_DOCS).selectExpr("id", "regexp_replace(data, 'Ada|Bo', 'Cy') AS data", "update_ts")
+    docs = built.read(stg.COURIER_DOCS).selectExpr("* EXCEPT (data)", "regexp_replace(data, 'Ada|Bo', 'Cy') AS data")
     built.publish(stg.COURIER_DOCS, docs)
     run_loads(built, [deliveries.COURIERS])
     assert built.read(dds.DM_COURIER).where("name = 'Cy'").count() > 0

@@ -34,5 +34,5 @@ def resolve_addresses(uses: DataFrame) -> DataFrame:
 
 
 def delivery_address_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the spellings of each delivery address and choose its usual form."""
+    """Map every staged address to the spelling most used for its place, so that reports can count places."""
     return resolve_addresses(records.deliveries(open_tables(spark, folder).read(stg.DELIVERY_DOCS)))

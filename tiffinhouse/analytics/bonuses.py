@@ -31,7 +31,10 @@ def counted_payments(events: DataFrame) -> DataFrame:
 
 
 def bonus_balance_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a running bonus balance per account, and flag payments that spend more than it held before."""
+    """Replay each account's bonuses in time order, to find payments that spent more than the account held.
+
+    Balances start at zero and may go negative.
+    """
     payments = counted_payments(open_tables(spark, folder).read(stg.BONUS_EVENTS))
     ledger = scan_groups(payments, ["user_id"], ["event_ts", "event_id"], balance=running_sum("granted - spent"))
     return ledger.selectExpr(
@@ -42,7 +45,7 @@ def bonus_balance_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bonus_rank_by_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Place every bonus account in the rank that its spending has earned, and show the distance to the next.
+    """Work out which rank each bonus account deserves for the money it has paid, and how much the next would take.
 
     Accounts and ranks are sorted together by amount, so an account's rank is the one before it.
     """
@@ -73,7 +76,10 @@ def bonus_rank_by_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bonus_grants_by_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare, per rank and month, the bonuses granted with those due under the rank held at the time of paying."""
+    """Check the bonus system's arithmetic: per rank and month, what it granted beside what the percentage implies.
+
+    A payment counts under the rank last announced for its account, or under none.
+    """
     tables = open_tables(spark, folder)
     events = tables.read(stg.BONUS_EVENTS)
     promotions = records.rank_changes(events).selectExpr("user_id", "event_ts", "struct(event_id, rank_id) AS held")

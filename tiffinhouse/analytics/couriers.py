@@ -45,7 +45,10 @@ def _priced(deliveries: DataFrame) -> DataFrame:
 
 
 def courier_payout_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Itemise each courier's month, delivery by delivery, with the tier applied and the reward accrued so far."""
+    """Explain a payout to its courier: one line per delivery, with its tier, pay, tip and the month's running total.
+
+    The last running total of a month is the reward in the payout mart.
+    """
     priced = _priced(Views.open(spark, folder).payable_deliveries())
     accrued = scan_groups(
         priced.select("*", *named(**MONTH)),
@@ -152,7 +155,10 @@ def adjusted_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def courier_adjusted_rating(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate couriers fairly by separating their own effect on ratings from that of the restaurants they serve."""
+    """Give each courier a rating that does not blame them for the food, beside their plain average.
+
+    Only ratings from 1 to 5 count, and only where both courier and restaurant are known.
+    """
     views = Views.open(spark, folder)
     rated = views.delivery_facts("courier_key", "order_key").where("rate BETWEEN 1 AND 5")
     orders = records.orders(views.read(stg.ORDER_DOCS)).selectExpr("object_id AS order_key", "restaurant_key")

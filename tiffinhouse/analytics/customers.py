@@ -26,9 +26,9 @@ CUSTOMER_SKETCHES = Table(
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow weekly cohorts of customers from their first closed order, to see how many order in each later week.
+    """Show how well customers are kept: of those who first bought in one week, the share who buy in each later week.
 
-    Both windows run over weekly totals, so neither sees more than one row per week.
+    Only closed orders count. Both windows run over weekly totals, so neither sees more than one row per week.
     """
     orders = Views.open(spark, folder).closed_orders
     weeks = orders.groupBy("user_id", *named(week="trunc(order_date, 'WEEK')")).count()
@@ -79,7 +79,10 @@ def account_groups(users: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Group customers connected through shared delivery addresses, to review households and bonus abuse."""
+    """Find households and possible bonus abuse: customers whom a chain of shared delivery addresses connects.
+
+    Addresses must match exactly. A group is named after its least customer key, and may have just one member.
+    """
     tables = open_tables(spark, folder)
     orders = records.orders(tables.read(stg.ORDER_DOCS)).selectExpr("object_id AS order_key", "user_key")
     buyers = checkpoint(orders.where("user_key IS NOT NULL"))

@@ -47,7 +47,10 @@ def order_stage_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate typical and worst waits from opening an order to the doorstep, by the hour in which it was opened."""
+    """Show when in the day customers wait longest: the 50th, 90th and 99th percentile by the order's opening hour.
+
+    The wait runs from opening to the doorstep. Each value is a real wait, picked by a sketch of bounded size.
+    """
     views = Views.open(spark, folder)
     openings = records.orders(views.read(stg.ORDER_DOCS)).selectExpr(
         "object_id AS order_key", f"{records.first_time_of('OPEN')} AS opened_ts"

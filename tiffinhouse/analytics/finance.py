@@ -23,7 +23,7 @@ def by_restaurant_and_month(rows: DataFrame, **measures: str) -> DataFrame:
 
 
 def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll daily settlements up into monthly restaurant statements with subtotals and a grand total."""
+    """Total the settlement mart for accounting: by restaurant and month, by each of the two, and overall."""
     days = settlements_from_staging(Views.open(spark, folder))
     return by_restaurant_and_month(
         days.selectExpr("*", f"{month_start('settlement_date')} AS month_start"),
@@ -34,7 +34,10 @@ def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Set the fees kept from restaurants against courier pay, month by month. Tips and bonuses are not margin."""
+    """Show whether the platform earns money: per month, its fees from restaurants less what it pays couriers.
+
+    Tips and bonuses only pass through, so they are not part of the margin.
+    """
     views = Views.open(spark, folder)
     settlements = settlements_from_staging(views).selectExpr(
         "*", "year(settlement_date) AS settlement_year", "month(settlement_date) AS settlement_month"

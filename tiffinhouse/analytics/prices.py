@@ -109,7 +109,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_at_menu_price(spark: SparkSession, folder: str) -> DataFrame:
-    """After loading the outbox, compare each paid price with the menu price that was valid at the payment."""
+    """Find over- and undercharging: load the outbox, and mark each paid line against the menu price of its moment."""
     sources = Folder(spark, folder)
     warehouse = sources.as_warehouse()
     history, _ = side_by_side(

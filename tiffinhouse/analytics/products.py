@@ -25,7 +25,7 @@ _SKETCH_ANSWERS = 1_000
 
 
 def top_products_per_restaurant(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank each restaurant's five best-selling products per month by revenue, with their share of its revenue."""
+    """Show what carries each restaurant's month: its five products with most revenue from closed orders."""
     views = Views.open(spark, folder)
     month = ["restaurant_id", "month_start"]
     sales = views.closed_sales.groupBy("restaurant_id", *named(month_start=month_start("order_date")), "product_id")

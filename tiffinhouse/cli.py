@@ -3,7 +3,8 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinhouse.catalog import WAREHOUSE_TABLES
 from tiffinhouse.jobs import find_jobs
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
-from tiffinhouse.plans.hourly import run_hourly
+from tiffinhouse.plans.hourly import ALL_LOADS, SOURCE_LOADS, load_sources, run_hourly
+from tiffinhouse.plans.layers import run_loads
 from tiffinhouse.plans.maintenance import audit, compact, rejects_by_rule
 from tiffinhouse.plans.schema import create_missing_tables
 from tiffinhouse.session import build_session
@@ -38,6 +40,7 @@ _STREAMS = {
         StalledOrders,
     )
 }
+_LOADS = {load.table.full_name: load for load in ALL_LOADS}
 _STREAM_TABLES = [table for job in _STREAMS.values() for table in job.outputs]
 _TABLES = {table.full_name: table for table in (*WAREHOUSE_TABLES, ADJUSTMENTS, *_STREAM_TABLES)}
 
@@ -72,6 +75,17 @@ def _hourly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_hourly(warehouse, _sources(warehouse, arguments), arguments.run_id)
 
 
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load only some of the source systems into staging."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    load_sources(warehouse, _sources(warehouse, arguments), uuid.uuid4().hex, arguments.systems)
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load only some of the dimensions, facts and marts, from what is stored now."""
+    run_loads(Warehouse(spark, arguments.warehouse), [_LOADS[name] for name in arguments.tables], audit=True)
+
+
 def _restate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rebuild the settlement months that no longer match the detail layer."""
     restate_settlement(Warehouse(spark, arguments.warehouse))
@@ -119,36 +133,54 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tiffinhouse", description="A food-delivery warehouse on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    parsers = {}
-    for action in (_init, _hourly, _restate, _stream, _show, _audit, _compact, _job):
-        parsers[action] = commands.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
-        parsers[action].set_defaults(action=action)
-        if action is not _job:
-            parsers[action].add_argument("warehouse", help="the warehouse's root folder")
-        if action in (_stream, _show, _job):
-            parsers[action].add_argument("--output", help="a new folder for the result as Parquet; else rows are shown")
-
-    parsers[_init].add_argument("--seed", metavar="FOLDER", help="start from the staging tables in this folder")
-
-    sources = parsers[_hourly].add_mutually_exclusive_group(required=True)
-    sources.add_argument("--exports", metavar="FOLDER", help="read the sources from exported Parquet tables")
-    sources.add_argument("--live", metavar="FILE", help="read the sources that this JSON file describes")
-    parsers[_hourly].add_argument("--run-id", help="repeat the id of a stopped run to resume it")
-
-    parsers[_stream].add_argument("name", choices=_STREAMS)
-    parsers[_stream].add_argument("inbox", help="holds a folder of Parquet files for each input table")
-    parsers[_stream].add_argument("--interval", help="keep polling, such as every '1 minute'; else stop when caught up")
-    parsers[_stream].add_argument("--files-per-batch", type=int)
-    parsers[_stream].add_argument("--backfill", metavar="FOLDER", help="first stream the tables in this folder")
-
-    parsers[_show].add_argument("table", choices=_TABLES, metavar="table", help="such as cdm.settlement_report")
-    parsers[_show].add_argument("--rejected", action="store_true")
+
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("warehouse", help="the warehouse's root folder")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")
+    sources = argparse.ArgumentParser(add_help=False)
+    either = sources.add_mutually_exclusive_group(required=True)
+    either.add_argument("--exports", metavar="FOLDER", help="read the sources from exported Parquet tables")
+    either.add_argument("--live", metavar="FILE", help="read the sources that this JSON file describes")
+
+    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__[1:], parents=shared, help=action.__doc__)
+        added.description = action.__doc__
+        added.set_defaults(action=action)
+        return added
+
+    init = command(_init, warehouse)
+    init.add_argument("--seed", metavar="FOLDER", help="start from the staging tables in this folder, left in place")
+
+    hourly = command(_hourly, warehouse, sources)
+    hourly.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
+
+    stage = command(_stage, warehouse, sources)
+    stage.add_argument("systems", nargs="+", choices=SOURCE_LOADS)
+
+    load = command(_load, warehouse)
+    load.add_argument("tables", nargs="+", choices=_LOADS, metavar="table", help="such as dds.dm_orders")
+
+    stream = command(_stream, warehouse, output)
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("inbox", help="holds a folder of Parquet files for each input table")
+    stream.add_argument("--interval", help="keep polling, such as every '1 minute'; else stop when caught up")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--backfill", metavar="FOLDER", help="first stream the tables in this folder")
+
+    show = command(_show, warehouse, output)
+    show.add_argument("table", choices=_TABLES, metavar="table", help="such as cdm.settlement_report")
+    show.add_argument("--rejected", action="store_true")
+
+    for action in (_restate, _audit, _compact):
+        command(action, warehouse)
 
     jobs = find_jobs()
-    parsers[_job].formatter_class = argparse.RawDescriptionHelpFormatter
-    parsers[_job].epilog = "\n".join(f"{name}\n    {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
-    parsers[_job].add_argument("name", choices=jobs, metavar="name", help="one of the jobs below")
-    parsers[_job].add_argument("folder", help="a folder of Parquet tables; reports also take a warehouse")
+    job = command(_job, output)
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
+    job.add_argument("name", choices=jobs, metavar="name", help="one of the jobs below")
+    job.add_argument("folder", help="a folder of Parquet tables; reports also take a warehouse")
     return parser
 
 

@@ -55,7 +55,7 @@ def _with_row_state(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def dm_products_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge changed menus into the product dimension: prices are overwritten, withdrawn products stay."""
+    """Show how pending menus change the stored products: prices are overwritten, and withdrawn products go stale."""
     loads = (orders.RESTAURANTS, orders.PRODUCTS)
     load_menus = partial(load_order_system, collections=[RESTAURANTS])
     warehouse, changes = _refresh(spark, folder, dds.DM_PRODUCTS, loads, load_menus)
@@ -63,14 +63,14 @@ def dm_products_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dm_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge new statuses, late deliveries and orders whose user or restaurant came late into the order dimension."""
+    """Show how pending documents and pages change the stored orders; one rejected before may now find its links."""
     loads = (deliveries.DELIVERIES, *orders.ORDER_LOADS)
     warehouse, changes = _refresh(spark, folder, dds.DM_ORDERS, loads, load_order_system, load_courier_service)
     return _with_row_state(listings.list_orders(warehouse), changes)
 
 
 def fct_product_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge new and corrected payments, and those whose order came late, into the sales facts."""
+    """Show how pending events and documents change the sales facts; a payment may only now find its order."""
     table = dds.FCT_PRODUCT_SALES
     warehouse, changes = _refresh(spark, folder, table, orders.SALES_LOADS, load_order_system, load_outbox)
     return _with_row_state(listings.list_sales(warehouse), changes)
@@ -91,14 +91,14 @@ def dm_delivery_ts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settlement_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the settlement mart after new, late and changed orders, menus and payments have arrived."""
+    """Show which settlement days the order system's and the outbox's pending changes add, correct or leave behind."""
     table = cdm.SETTLEMENT_REPORT
     warehouse, changes = _refresh(spark, folder, table, SETTLEMENT_LOADS, load_order_system, load_outbox)
     return _with_row_state(warehouse.read(table), changes).drop("id")
 
 
 def courier_payouts_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the payout mart after new deliveries, late tips and renamings, with each row's `reward_change`."""
+    """Show which payouts the courier service's pending pages add or correct, and each one's `reward_change`."""
     table = cdm.COURIER_PAYOUTS
     warehouse, changes = _refresh(spark, folder, table, PAYOUT_LOADS, load_courier_service)
     raises = changes.selectExpr("id", "after.courier_reward_sum - coalesce(before.courier_reward_sum, 0) AS raise")
@@ -109,7 +109,7 @@ def courier_payouts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settlement_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the settlement months that late data changed, and list the adjustments owed to restaurants."""
+    """Work out what restaurants are owed, or owe back, once pending data is in and the changed months are restated."""
     warehouse = _build_and_stage(spark, folder, SETTLEMENT_LOADS, load_order_system, load_outbox)
     run_loads(warehouse, orders.SALES_LOADS)
     restate_settlement(warehouse)

@@ -78,17 +78,20 @@ def event_lags(events: DataFrame) -> DataFrame:
 
 
 def changes_missed_by_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """Find source documents that the time cursor will never load although staging lacks them or is behind."""
+    """List the documents that need a manual reload, because their changes lie behind the cursor or have no time."""
     tables = Folder(spark, folder)
     return missed_changes(tables.read(src.DOC_FEED), tables)
 
 
 def outbox_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """List the holes in the staged outbox ids and how many of the missing events the source can still supply."""
+    """Check staging for lost events: each run of missing ids, and how many of them another outbox load would bring."""
     tables = Folder(spark, folder)
     return id_gaps(tables.read(stg.BONUS_EVENTS), tables.read(src.OUTBOX_FEED))
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how far event times lag behind outbox order, to choose how long settlement days stay open."""
+    """Count the events that were over an hour or a day late, which tells how long to wait before closing a day.
+
+    An event is as late as its time lies behind the latest time of any event before it in the outbox.
+    """
     return event_lags(open_tables(spark, folder).read(stg.BONUS_EVENTS))

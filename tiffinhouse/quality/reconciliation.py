@@ -18,7 +18,7 @@ END"""
 
 
 def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare what the order, bonus and courier systems each say a closed order was worth.
+    """Line up each closed order's cost with its payments and its delivery's value, to see which system is off.
 
     The verdict names the first amount that is missing, else the first that differs from the order's own cost.
     """

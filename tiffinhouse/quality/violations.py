@@ -54,7 +54,10 @@ def _out_of_range(rows: DataFrame, source_id: str, position: str, **rules: tuple
 
 
 def check_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """List every staged value that would break a range or length check, with its source row and array position."""
+    """Point to each negative amount, overlong text and impossible year in staging, by row and array position.
+
+    Missing and unreadable values are left to `not_null_violations`.
+    """
     read = open_tables(spark, folder).read
     year_range = ("year(ts)", dds.FIRST_YEAR, dds.LAST_YEAR)
     key_length = ("length(delivery_key)", 0, dds.MAX_DELIVERY_KEY_LENGTH)
@@ -79,7 +82,7 @@ def check_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_merge_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the keys that come more than once in a load's batch, with the first and last staging id that has them."""
+    """Show where a load has to choose among versions: each key with several candidates, and their staging id range."""
     read = open_tables(spark, folder).read
 
     def keys(table: Table, rows: DataFrame, first: str, second: str = "''", source_id: str = "source_id") -> DataFrame:

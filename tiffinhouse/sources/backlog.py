@@ -140,7 +140,7 @@ def catch_up_runs(feed: DataFrame, cursors: Cursors, size: int = BATCH_SIZE) ->
 
 
 def document_next_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Pick each collection's next batch: the 10,000 oldest document versions past its cursor."""
+    """Show what a load limited to 10,000 versions per collection would take next, in the order it would take them."""
     tables = Folder(spark, folder)
     feed, cursors = tables.read(src.DOC_FEED), Cursors(tables)
     picks = [lambda each=each: next_batch(feed, each, cursors.time(each.workflow)) for each in COLLECTIONS]

@@ -191,7 +191,7 @@ def rank_changes(events: DataFrame) -> DataFrame:
 
 
 def payment_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Unnest the product payments of bonus transactions into typed lines with line totals."""
+    """List what was paid for: each line of each bonus transaction, typed and totalled, before anything is rejected."""
     return lines(open_tables(spark, folder).read(stg.BONUS_EVENTS))
 
 
@@ -208,12 +208,12 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_latest_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Find each order's latest status, keeping ties so that ambiguous orders can be seen."""
+    """Show the status that each order ends in. Where several share the last time, all are listed, for review."""
     return latest_statuses(open_tables(spark, folder).read(stg.ORDER_DOCS))
 
 
 def delivery_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Type the fields of every staged delivery record, and name those that hold something unreadable."""
+    """Show how each staged delivery record is read, with a list of its fields whose values had to be discarded."""
     docs = open_tables(spark, folder).read(stg.DELIVERY_DOCS)
     parsed = shred(spread(docs, "id"), "data", _DELIVERY_FIELDS)
     amounts = (f"{as_decimal(f'doc.{name}')} AS {name}" for name in dds.DELIVERY_MEASURES)

@@ -155,10 +155,10 @@ class StalledOrders(StreamJob):
 
 
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Join the order and payment streams to find closed orders without a payment within half an hour."""
+    """Run `PaymentMatch` over the folder's orders and events: each closed order with its timely payments, or none."""
     return backfill(PaymentMatch(Warehouse.scratch(spark)), Folder(spark, folder))
 
 
 def stream_stalled_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Raise an alert for every order that stays in an unfinished status for more than two hours."""
+    """Run `StalledOrders` over the folder's change feed: where orders hung for over two hours, and until when."""
     return backfill(StalledOrders(Warehouse.scratch(spark)), Folder(spark, folder))

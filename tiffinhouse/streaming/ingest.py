@@ -147,16 +147,16 @@ class PageIngest(StreamJob):
 
 
 def stream_outbox_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the bonus outbox into staging: delivered at least once, stored once per id."""
+    """Run `OutboxIngest` over the folder's outbox reads; it ends at the same staged events as the batch load."""
     tables = Folder(spark, folder)
     return backfill(OutboxIngest(tables.as_warehouse()), tables)
 
 
 def stream_document_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the newest version of every order-system document from an out-of-order change stream."""
+    """Run `DocumentUpsert` over the folder's change feed: each object's latest document, however they arrived."""
     return backfill(DocumentUpsert(Warehouse.scratch(spark)), Folder(spark, folder))
 
 
 def stream_api_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Take in API pages as they land and keep each distinct record once, with when it was first and last seen."""
+    """Run `PageIngest` over the folder's pages: the distinct courier-service records and the span each was seen in."""
     return backfill(PageIngest(Warehouse.scratch(spark)), Folder(spark, folder))

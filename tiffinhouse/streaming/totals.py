@@ -234,17 +234,17 @@ class HourlyBonusTotals(StreamJob):
 
 
 def stream_courier_payouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep monthly courier payouts current as deliveries and their corrections stream in."""
+    """Run `LivePayouts` over the folder's deliveries, batch by batch; it ends at the same payouts as the mart."""
     tables = Folder(spark, folder)
     return backfill(LivePayouts(Warehouse.scratch(spark), tables), tables)
 
 
 def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep daily restaurant settlements current as bonus transactions stream in."""
+    """Run `LiveSettlements` over the folder's events, batch by batch; it ends at the same settlements as the mart."""
     tables = Folder(spark, folder)
     return backfill(LiveSettlements(Warehouse.scratch(spark), tables), tables)
 
 
 def stream_hourly_bonus_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Total payments and bonuses per hour of event time from the event stream, counting resent events once."""
+    """Run `HourlyBonusTotals` over the folder's events: money and bonuses by clock hour, without resent events."""
     return backfill(HourlyBonusTotals(Warehouse.scratch(spark)), Folder(spark, folder))
