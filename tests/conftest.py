@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Cluster nodes often have no locale. An ASCII default charset exposes anything that depends on one.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Dfile.encoding=US-ASCII",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving exposes any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -23,27 +23,34 @@ def _bind(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _first_of_pair(pair: str) -> str:
-    """The value parsed from `[text, null]`, if nothing else was in the text.
+def _to_ascii(text: str) -> str:
+    """JSON with all that stands for a non-ASCII character, and `%` itself, percent-encoded.
 
-    Spark's parsers stop after the first value and overlook what follows, so texts are parsed inside this frame.
+    Spark reads the strings of a variant in the JVM's default charset, which on Java 17 need not be UTF-8.
     """
-    return _bind("pair", pair, "IF(size(pair) = 2 AND CAST(pair[1] AS string) IS NULL, pair[0], NULL)")
+    raw = f"url_decode(regexp_replace(url_encode({text}), '%(?=[89A-F]|25)', '%25'))"
+    return rf"regexp_replace(replace({raw}, r'\\', r'\u005c'), r'\\(?=u(?!00[0-7])\p{{XDigit}}{{4}})', '%5C')"
 
 
-def _pair_by_variant(text: str, shape: str) -> str:
-    return f"try_cast(try_parse_json(concat('[', {text}, ',null]')) AS array<{shape}>)"
+def _fitted(text: str, shape: str) -> str:
+    """The JSON `text` with null in place of each part that does not fit `shape`; null if it is invalid."""
+    cast = f"to_json(try_cast(try_parse_json({_to_ascii(text)}) AS {shape}))"
+    return f"url_decode(replace({cast}, '+', '%2B'))"
 
 
 def parse(text: str, shape: str) -> str:
     """Parse `text` into `shape`; null unless it is, as a whole, valid JSON of the shape's outer kind.
 
-    `from_json` is the fast way, but it drops a whole array over one element of another kind. The few texts
-    that do not fit are parsed again as variants, where only the misfitting part turns null.
+    Two habits of `from_json` are worked around. It overlooks whatever follows the first value, so the text is
+    parsed as the first of a pair `[text, null]`. And it drops a whole array over one element of another kind, so
+    the few texts that do not fit are made to fit and parsed again.
     """
     framed = f"""concat('{{"pair":[', {text}, ',null]}}')"""
-    fast = f"from_json({framed}, 'pair array<{shape}>, misfit string', {_STRICT_JSON})"
-    return _first_of_pair(_bind("fast", fast, f"IF(fast.misfit IS NULL, fast.pair, {_pair_by_variant(text, shape)})"))
+    frame_shape = f"struct<pair: array<{shape}>>"
+    attempt = f"from_json({framed}, 'pair array<{shape}>, misfit string', {_STRICT_JSON})"
+    retry = f"from_json({_fitted('attempt.misfit', frame_shape)}, '{frame_shape}')"
+    pair = _bind("attempt", attempt, f"IF(attempt.misfit IS NULL, attempt.pair, {retry}.pair)")
+    return _bind("pair", pair, "IF(size(pair) = 2 AND CAST(pair[1] AS string) IS NULL, pair[0], NULL)")
 
 
 def shred(frame: DataFrame, column: str, fields: str) -> DataFrame:
@@ -57,25 +64,26 @@ def is_object(text: str) -> str:
 
 
 def all_fields(text: str) -> str:
-    """The top-level fields of a JSON object as a map of variants; null for any other text."""
-    return _first_of_pair(_pair_by_variant(text, "map<string, variant>"))
+    """The top-level fields of a JSON object as an array of `key` and variant `value`; null for any other text.
+
+    Of a repeated key only the last counts.
+    """
+    is_last = "NOT array_contains(slice(fields.key, index + 2, size(fields)), field.key)"
+    has_no_repeats = "size(array_distinct(fields.key)) = size(fields)"
+    once_each = f"IF({has_no_repeats}, fields, filter(fields, (field, index) -> {is_last}))"
+    return _bind("fields", f"map_entries({parse(text, 'map<string, variant>')})", once_each)
 
 
 def json_type(variant: str) -> str:
     """The JSON type of a variant: 'null', 'array', 'object', 'string', 'boolean' or 'number'."""
     return f"""CASE
-        WHEN is_variant_null({variant}) THEN 'null'
+        WHEN {variant} IS NULL OR is_variant_null({variant}) THEN 'null'
         WHEN try_cast({variant} AS array<variant>) IS NOT NULL THEN 'array'
         WHEN try_cast({variant} AS struct<_: variant>) IS NOT NULL THEN 'object'
         ELSE decode(schema_of_variant({variant}), 'STRING', 'string', 'BOOLEAN', 'boolean', 'number')
     END"""
 
 
-def as_array(variant: str, shape: str) -> str:
-    """An array, or a string that holds one, in the given array shape."""
-    return f"coalesce(try_cast({variant} AS {shape}), {_first_of_pair(_pair_by_variant(f'string({variant})', shape))})"
-
-
 def as_time(text: str) -> str:
     """A `YYYY-MM-DD HH:MM:SS` leaf as a time. 'T', up to six decimals and a zone, which is dropped, are allowed."""
     return f"try_cast(regexp_extract({text}, r'{_TIME_FORM}', 1) AS timestamp_ntz)"

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,31 +63,26 @@ def _write(value: object) -> str:
         return "{" + ", ".join(f"{_write(key)}: {_write(value[key])}" for key in sorted(value)) + "}"
 
 
-def _per_text(column: str, make_rewrite: Callable[[], Callable[[str], str | bytes | None]]) -> Column:
-    """Apply a rewrite, set up once per Arrow batch, to the non-null texts of a column."""
+def _encoded(value: object) -> bytes:
+    """Canonical JSON in UTF-8. Half a surrogate pair has no such form and stays an escape."""
+    return _write(value).encode("utf-8", "backslashreplace")
 
-    def rewrite_batch(texts: pa.Array) -> pa.Array:
-        rewrite = make_rewrite()
-        return pa.array([None if text is None else rewrite(text) for text in texts.to_pylist()], pa.string())
 
-    return F.arrow_udf(rewrite_batch, "string")(F.expr(column))
+def _from_values(text: str, convert: Callable, result: DataType, object_hook: Callable | None = None) -> Column:
+    """Convert the value of each JSON text, in Arrow batches; null for invalid JSON."""
 
+    def convert_batch(texts: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(object_hook=object_hook, parse_float=_read_fraction, parse_constant=_refuse_constant)
 
-def _json_rewrite(exported: bool) -> Callable[[str], bytes | None]:
-    decoder = json.JSONDecoder(
-        object_hook=_unwrap if exported else None, parse_float=_read_fraction, parse_constant=_refuse_constant
-    )
+        def convert_one(source: str | None) -> object:
+            try:
+                return None if source is None else convert(decoder.decode(source))
+            except (ValueError, ArithmeticError, RecursionError):
+                return None
 
-    def rewrite(text: str) -> bytes | None:
-        if exported and not text.lstrip().startswith("{"):
-            return None
-        try:
-            # Half a surrogate pair has no UTF-8 form and stays an escape.
-            return _write(decoder.decode(text)).encode("utf-8", "backslashreplace")
-        except (ValueError, ArithmeticError, RecursionError):
-            return None
+        return pa.array(list(map(convert_one, texts.to_pylist())), to_arrow_type(result))
 
-    return rewrite
+    return F.arrow_udf(convert_batch, result)(F.expr(text))
 
 
 def canonical_json(text: str) -> Column:
@@ -94,7 +91,16 @@ def canonical_json(text: str) -> Column:
     Keys are sorted by code point, a space follows each comma and colon, only what JSON requires is escaped,
     and numbers are plain decimals without trailing zeros.
     """
-    return _per_text(text, lambda: _json_rewrite(exported=False))
+    return _from_values(text, _encoded, StringType())
+
+
+def canonical_elements(text: str) -> Column:
+    """The elements of a JSON array, each as canonical JSON; null for any other text."""
+
+    def each(value: object) -> list[bytes] | None:
+        return list(map(_encoded, value)) if isinstance(value, list) else None
+
+    return _from_values(text, each, ArrayType(StringType()))
 
 
 def canonical_document(text: str) -> Column:
@@ -102,10 +108,14 @@ def canonical_document(text: str) -> Column:
 
     At every depth `{"$oid": x}` becomes x, and `{"$date": ...}` becomes 'YYYY-MM-DD HH:MM:SS', cut, not rounded.
     """
-    return _per_text(text, lambda: _json_rewrite(exported=True))
+    return _from_values(rf"IF({text} RLIKE r'^\s*\{{', {text}, NULL)", _encoded, StringType(), _unwrap)
 
 
 def folded(text: str) -> Column:
     """The text in Unicode NFC and lower case, with ASCII white space trimmed and its runs made one space."""
-    lowered = _per_text(text, lambda: lambda value: unicodedata.normalize("NFC", value).lower())
-    return F.trim(F.regexp_replace(lowered, r"\s+", " "))
+
+    def lower_batch(texts: pa.Array) -> pa.Array:
+        values = texts.to_pylist()
+        return pa.array([value and unicodedata.normalize("NFC", value).lower() for value in values], pa.string())
+
+    return F.trim(F.regexp_replace(F.arrow_udf(lower_batch, StringType())(F.expr(text)), r"\s+", " "))

@@ -12,7 +12,7 @@ from tiffinhouse.concurrency import side_by_side
 from tiffinhouse.functions.sql import literal_rows, named, union_all
 from tiffinhouse.functions.times import floor_second, time_literal
 from tiffinhouse.operators.chains import follow_links
-from tiffinhouse.operators.ordered import as_of_join, group_sum, running_sum, scan_groups
+from tiffinhouse.operators.ordered import as_of_join, group_sum, number_rows, running_sum, scan_groups
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.sources.increments import COLLECTIONS, Collection, cursor_of_collection, versions_after
 from tiffinhouse.storage.scratch import checkpoint
@@ -30,7 +30,7 @@ def _distinct_versions(versions: DataFrame) -> DataFrame:
 def next_batch(feed: DataFrame, collection: Collection, cursor: str, size: int = BATCH_SIZE) -> DataFrame:
     """The `size` oldest distinct versions past the cursor, by time, object and text, with their `batch_position`.
 
-    The second in which the batch is full is found first, from counts, so that only its own documents are sorted.
+    The second in which the batch is full is found first, from counts, so that no later document is sorted.
     """
     pending = versions_after(feed, collection, cursor)
     counts = _per_second(pending.drop("document").distinct()).orderBy("second").limit(size)
@@ -40,9 +40,8 @@ def next_batch(feed: DataFrame, collection: Collection, cursor: str, size: int =
             last_second, taken = second, taken + versions
     order = ["update_ts", "object_id", "document"]
     within_reach = pending.where(f"update_ts < {time_literal(last_second)} + INTERVAL '1' SECOND")
-    batch = within_reach.distinct().orderBy(*order).limit(size)
-    position = f"row_number() OVER (PARTITION BY collection_name ORDER BY {', '.join(order)})"
-    return batch.selectExpr("collection_name", f"{position} AS batch_position", "object_id", "update_ts", "document")
+    batch = number_rows(within_reach.distinct(), order, "number").where(f"number <= {size}")
+    return batch.selectExpr("collection_name", "int(number) AS batch_position", "object_id", "update_ts", "document")
 
 
 def advance_cursors(transaction: Transaction, feed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import dds, stg
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.functions.json_fields import as_array, as_decimal, as_rounded_int, as_time, as_whole, shred
+from tiffinhouse.functions.json_fields import as_decimal, as_rounded_int, as_time, as_whole, parse, shred
 from tiffinhouse.functions.money import EXACT_PRICE, in_cents, line_total
 from tiffinhouse.functions.sql import fence, with_fenced
 from tiffinhouse.operators.spreading import spread
@@ -124,12 +124,14 @@ def deliveries(docs: DataFrame) -> DataFrame:
 
 def transactions(events: DataFrame) -> DataFrame:
     """The bonus transactions with their `user_id`, `order_key` and still untyped `lines`, beside all columns."""
-    fields = "user_id: variant, order_id: string, product_payments: variant"
+    fields = f"user_id: variant, order_id: string, product_payments: {_LINES_SHAPE}"
+    # Some producers send the array inside a string; only events without a plain array are parsed for that.
+    embedded = parse(parse("event_value", "struct<product_payments: string>") + ".product_payments", _LINES_SHAPE)
     return shred(spread(events.where(TRANSACTION), "id"), "event_value", fields).selectExpr(
         *events.columns,
         f"{as_whole('doc.user_id')} AS user_id",
         "doc.order_id AS order_key",
-        f"{as_array('doc.product_payments', _LINES_SHAPE)} AS lines",
+        f"coalesce(doc.product_payments, {embedded}) AS lines",
     )
 
 

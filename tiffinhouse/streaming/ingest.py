@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinhouse.catalog import Table, src, stg
 from tiffinhouse.catalog.table import TIME
 from tiffinhouse.functions.sql import named
-from tiffinhouse.functions.texts import canonical_json
 from tiffinhouse.operators.constraints import accepted, screen
 from tiffinhouse.operators.merge import is_newer, upsert
 from tiffinhouse.operators.ranking import keep_greatest
-from tiffinhouse.sources.api_pages import page_records, parsed_pages
+from tiffinhouse.sources.api_pages import page_records, with_problems, with_record_keys
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.staging.bonus_system import READ_ORDER, frozen_up_to
 from tiffinhouse.staging.order_system import newest_versions, screen_versions
@@ -38,12 +37,10 @@ API_RECORDS = Table(
     {
         "resource": "string",
         "data": "string",
-        "record_key": "string",
         "first": f"struct<fetched_at: {TIME}, run_id: bigint, page_offset: bigint, position: int>",
         "last_seen": TIME,
     },
     key=("resource", "data"),
-    nullable=("record_key",),
 )
 
 
@@ -113,19 +110,14 @@ class PageIngest(StreamJob):
     outputs = (API_RECORDS,)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        """Parse the pages, and keep the body only of those that failed or are malformed."""
-        screened = parsed_pages(pages).selectExpr("* EXCEPT (problem)", f"nullif(problem, 'end') AS {REJECTION}")
-        return screened.selectExpr("* EXCEPT (body)", f"IF({REJECTION} IS NULL, NULL, body) AS body")
+        """Mark failed and malformed pages; an empty one is in order."""
+        return with_problems(pages).selectExpr(*pages.columns, f"nullif(problem, 'end') AS {REJECTION}")
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         """Widen the span over which each record has been seen."""
-        add_rejects(transaction, API_RECORDS, batch.drop("elements"))
-        sightings = named(
-            record_key="min(record_key)",
-            first="min(struct(fetched_at, run_id, page_offset, position))",
-            last_seen="max(fetched_at)",
-        )
-        records = page_records(accepted(batch)).withColumn("data", canonical_json("data"))
+        add_rejects(transaction, API_RECORDS, batch)
+        sightings = named(first="min(struct(fetched_at, run_id, page_offset, position))", last_seen="max(fetched_at)")
+        records = page_records(accepted(batch))
         assign = {
             "first": "least(incoming.first, stored.first)",
             "last_seen": "greatest(incoming.last_seen, stored.last_seen)",
@@ -134,7 +126,7 @@ class PageIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per record, located at its first appearance."""
-        return self.warehouse.read(API_RECORDS).selectExpr(
+        return with_record_keys(self.warehouse.read(API_RECORDS)).selectExpr(
             "resource",
             "first.run_id",
             "first.page_offset",
