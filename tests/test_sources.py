@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -13,7 +14,7 @@ from tiffinhouse.catalog import src
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.sources.api_pages import land_pages, read_landed_pages
 from tiffinhouse.sources.backlog import catch_up_runs, next_batch
-from tiffinhouse.sources.databases import BonusDatabase, DocumentStore, source_database_extract
+from tiffinhouse.sources.databases import BonusDatabase, DocumentStore, LiveSources, extract, source_database_extract
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.sources.increments import COLLECTIONS, ORDERS
 from tiffinhouse.storage.state import Cursors
@@ -83,6 +84,19 @@ def test_a_database_read_splits_only_the_ids_past_the_cursor(spark):
     assert "swordfish" not in repr(database)
 
 
+def test_live_sources_ask_each_system_for_what_is_past_its_cursor(spark, dataset):
+    given = dataset("awkward-1")
+    exports = Folder(spark, given.folder)
+    cursors = Cursors(exports)
+    database = SimpleNamespace(read=lambda _, table, after_id: exports.read(table).where(f"id > {after_id}"))
+    feed = exports.read(src.DOC_FEED)
+    store = SimpleNamespace(
+        read=lambda _, name, after: feed.where(f"collection_name = '{name}' AND update_ts > '{after}'")
+    )
+    rows = as_dicts(extract(LiveSources(spark, cursors, database, store, page_folder=""), cursors))
+    assert_same_rows(rows, brute_force.source_database_extract(given.data))
+
+
 def test_a_document_read_filters_in_the_store_and_keeps_utc(spark):
     session = RecordingSession(
         spark.sql("SELECT 'a' AS _id, TIMESTAMP'2024-03-10 02:30:01Z' AS update_ts, '{}' AS document")

@@ -14,7 +14,7 @@ from tiffinhouse.jobs import find_jobs
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.plans.hourly import ALL_LOADS, SOURCE_LOADS, load_sources, run_hourly
 from tiffinhouse.plans.layers import run_loads
-from tiffinhouse.plans.maintenance import audit, compact, rejects_by_rule
+from tiffinhouse.plans.maintenance import audit, compact, rejects_by_rule, unused_files
 from tiffinhouse.plans.schema import create_missing_tables
 from tiffinhouse.session import build_session
 from tiffinhouse.sources.databases import BonusDatabase, DocumentStore, LiveSources
@@ -124,6 +124,12 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(f"merged {merged} files of {table.full_name}")
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the data files that can be deleted once no job is running."""
+    for path in sorted(unused_files(Warehouse(spark, arguments.warehouse))):
+        print(path)
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one report, model or trial load."""
     _deliver(find_jobs()[arguments.name](spark, arguments.folder), arguments.output)
@@ -172,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("table", choices=_TABLES, metavar="table", help="such as cdm.settlement_report")
     show.add_argument("--rejected", action="store_true")
 
-    for action in (_restate, _audit, _compact):
+    for action in (_restate, _audit, _compact, _unused):
         command(action, warehouse)
 
     jobs = find_jobs()

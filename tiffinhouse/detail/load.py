@@ -92,9 +92,9 @@ class Inputs:
         """Read from `tables`, but the staged records from `staging` if it is given."""
         self._tables = tables
         self._staging = staging or tables
-        readers = Counter(load.source for load in loads if load.source)
-        self._shared = {source: threading.Lock() for source, count in readers.items() if count > 1}
-        self._parsed: dict[Source, DataFrame] = {}
+        self._readers = Counter(load.source for load in loads if load.source)
+        self._locks = {source: threading.Lock() for source in self._readers}
+        self._records: dict[Source, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is stored now."""
@@ -102,9 +102,13 @@ class Inputs:
 
     def records(self, source: Source) -> DataFrame:
         """The typed records of a staging table."""
-        if source not in self._shared:
+        if source not in self._readers:
             return source.read(self._staging)
-        with self._shared[source]:
-            if source not in self._parsed:
-                self._parsed[source] = checkpoint(source.read(self._staging))
-            return self._parsed[source]
+        with self._locks[source]:
+            if source not in self._records:
+                self._records[source] = self._prepare(source)
+            return self._records[source]
+
+    def _prepare(self, source: Source) -> DataFrame:
+        records = source.read(self._staging)
+        return checkpoint(records) if self._readers[source] > 1 else records

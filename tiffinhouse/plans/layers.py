@@ -114,7 +114,8 @@ def record_progress(warehouse: Warehouse, load: Load) -> None:
 def run_detail_layer(warehouse: Warehouse, run_id: str | None = None) -> None:
     """Merge the whole staging layer into the eleven detail tables, recording each load's progress."""
     progress = partial(record_progress, warehouse)
-    run_loads(warehouse, DETAIL_LOADS, inputs=KeptInputs(warehouse), audit=True, run_id=run_id, afterwards=progress)
+    inputs = KeptInputs(warehouse, DETAIL_LOADS)
+    run_loads(warehouse, DETAIL_LOADS, inputs=inputs, audit=True, run_id=run_id, afterwards=progress)
 
 
 def run_marts(warehouse: Warehouse, run_id: str | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Look after a running warehouse: audit its tables, sum up its quarantine, and merge small files."""
+"""Look after a running warehouse: audit its tables, sum up its quarantine, and find small and unused files."""
 
 from collections.abc import Sequence
 
@@ -63,6 +63,18 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     return len(small)
 
 
+def unused_files(warehouse: Warehouse) -> dict[str, int]:
+    """Sizes by path of the data files under the root that were replaced, or written by a load that never committed.
+
+    Nothing is deleted here: a load that is running now has such files too, and a slow reader may still need one.
+    """
+    on_disk = warehouse.file_system.data_files(warehouse.root)
+    contents = warehouse.contents()
+    lists = [*contents.tables.values(), *(mark for mark in contents.marks.values() if isinstance(mark, list))]
+    used = {path for paths in lists for path in paths}
+    return {path: size for path, size in on_disk.items() if path not in used}
+
+
 def warehouse_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Build the detail layer and the marts, and check every declared constraint against the stored tables."""
     return audit(build(spark, folder, *ALL_LOADS), _LOADED_TABLES)

@@ -8,6 +8,7 @@ from tiffinhouse.catalog import Table, stg
 from tiffinhouse.functions.times import time_literal
 from tiffinhouse.storage.state import Cursors, workflow_key
 
+# The keys under which the state table holds the bonus system's three id cursors.
 RANKS_WORKFLOW = workflow_key("example_ranks")
 ACCOUNTS_WORKFLOW = workflow_key("example_users")
 EVENTS_WORKFLOW = workflow_key("example_events")
