@@ -220,9 +220,9 @@ def json_field_profile(data):
     for table in (*COLLECTIONS.values(), "courier_docs", "delivery_docs", "bonus_events"):
         for row in data[table]:
             doc = read.loads(next(row[name] for name in ("object_value", "data", "event_value") if name in row))
-            kinds = {
-                name: JSON_TYPES[type(value)] for name, value in doc.items()
-            } if isinstance(doc, dict) else {"": "invalid"}
+            kinds = {"": "invalid"}
+            if isinstance(doc, dict):
+                kinds = {name: JSON_TYPES[type(value)] for name, value in doc.items()}
             seen = row.get("update_ts", row.get("event_ts"))
             sightings += [
                 {"table_name": table, "field_name": name, "json_type": kind, "seen": seen}

@@ -155,9 +155,8 @@ def test_a_stopped_run_shows_only_what_it_committed_and_resumes_there(spark, giv
 
     with pytest.raises(PlannedStop):
         run_hourly(StoppingWarehouse(spark, built.root, dds.FCT_PRODUCT_SALES), sources, "noon")
-    assert [
-        built.files(table) == files for table, files in zip(untouched, before, strict=True)
-    ] == [False, False, True, True]
+    unchanged = [table for table, files in zip(untouched, before, strict=True) if built.files(table) == files]
+    assert unchanged == [dds.FCT_PRODUCT_SALES, cdm.SETTLEMENT_REPORT]
 
     committed_orders = built.files(dds.DM_ORDERS)
     run_hourly(Warehouse(spark, built.root), sources, "noon")
@@ -203,9 +202,8 @@ def test_a_bad_rank_ends_the_bonus_run_and_the_hour(spark, given, tmp_path):
 
 
 def test_ranks_load_in_batches_of_the_given_size(spark, given):
-    assert as_tuples(
-        stg_ranks_load(spark, given.folder, batch_size=2).select("id", "run_number")
-    ) == [(2, 1), (4, 1), (5, 2)]
+    ranks = stg_ranks_load(spark, given.folder, batch_size=2)
+    assert as_tuples(ranks.select("id", "run_number")) == [(2, 1), (4, 1), (5, 2)]
 
 
 @pytest.mark.parametrize("second_name", ["Dock", None])

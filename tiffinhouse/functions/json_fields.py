@@ -1,8 +1,10 @@
 """Read typed values out of untrusted JSON, inside the JVM, without ever failing a job.
 
 A text is parsed into a *shape*: a Spark type whose leaves are `string` for texts and times, and `variant` for
-numbers, which keeps every digit where a string or double leaf would not. The `as_*` functions then type a leaf.
+numbers, which keeps their digits where a string or double leaf would not. The `as_*` functions then type a leaf.
 Whatever is missing, JSON null, of the wrong form or too large for its type becomes null.
+
+One limit remains: Spark holds a number with an exponent, or with over 38 digits, as a double, good for 15 digits.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,9 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 )
 _DECIMAL_FORM = r"^-?\d+(?:\.\d+)?\z"
+_FRACTION_FORM = r"\.0*[1-9]\d*\z|E-"
 _TIME_FORM = r"^((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
+_ESCAPE_TO_HIDE = r"\\(?=u0025|u(?!00[0-7])\p{XDigit}{4})"
 _WRAPPED_TIME_FORM = r'^\{"\$date":"(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?Z"\}\z'
 
 
@@ -29,7 +33,8 @@ def _to_ascii(text: str) -> str:
     Spark reads the strings of a variant in the JVM's default charset, which on Java 17 need not be UTF-8.
     """
     raw = f"url_decode(regexp_replace(url_encode({text}), '%(?=[89A-F]|25)', '%25'))"
-    return rf"regexp_replace(replace({raw}, r'\\', r'\u005c'), r'\\(?=u(?!00[0-7])\p{{XDigit}}{{4}})', '%5C')"
+    # Once escaped backslashes are spelled by their number, every backslash starts an escape.
+    return rf"regexp_replace(replace({raw}, r'\\', r'\u005c'), r'{_ESCAPE_TO_HIDE}', '%5C')"
 
 
 def _fitted(text: str, shape: str) -> str:
@@ -110,6 +115,7 @@ def as_whole(variant: str, sql_type: str = "bigint") -> str:
     exact = as_decimal(variant, "decimal(38,19)")
     return f"""CASE
         WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast(to_json({variant}) AS {sql_type})
+        WHEN {_digits(variant)} RLIKE r'{_FRACTION_FORM}' THEN NULL
         WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
     END"""
 
