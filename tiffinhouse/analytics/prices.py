@@ -15,6 +15,7 @@ from tiffinhouse.sources.folder import Folder
 from tiffinhouse.sources.increments import RESTAURANTS
 from tiffinhouse.staging import records
 from tiffinhouse.staging.bonus_system import load_outbox
+from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.warehouse import Warehouse
 
 PRICE_HISTORY = Table(
@@ -82,15 +83,14 @@ def store_price_history(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     return warehouse.publish(PRICE_HISTORY, price_intervals(warehouse.read(stg.RESTAURANT_DOCS), feed))
 
 
-def compare_with_menu(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Set each line's price against the lowest price at which any menu listed its product at that time."""
-    intervals = history.selectExpr(
-        "product_id AS key", "active_from AS start", "active_to AS end", "product_price AS value"
-    )
-    timeline = lowest_over_time(intervals).selectExpr("key AS product_id", "time AS event_ts", "value AS menu_price")
-    paid = lines.where("product_id IS NOT NULL AND price IS NOT NULL").select(
-        "event_id", "position", "product_id", "event_ts", "price"
-    )
+def lowest_menu_prices(history: DataFrame) -> DataFrame:
+    """From each `event_ts` on, the lowest `menu_price` at which any restaurant lists a product; null for none."""
+    intervals = history.select(*named(key="product_id", start="active_from", end="active_to", value="product_price"))
+    return lowest_over_time(intervals).selectExpr("key AS product_id", "time AS event_ts", "value AS menu_price")
+
+
+def compare_with_menu(paid: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Set each paid line's `price` against the `lowest_menu_prices` of its time."""
     verdict = """CASE
         WHEN menu_price IS NULL THEN 'unlisted'
         WHEN price = menu_price THEN 'equal'
@@ -112,8 +112,13 @@ def sales_at_menu_price(spark: SparkSession, folder: str) -> DataFrame:
     """Find over- and undercharging: load the outbox, and mark each paid line against the menu price of its moment."""
     sources = Folder(spark, folder)
     warehouse = sources.as_warehouse()
-    history, _ = side_by_side(
-        spark,
-        [lambda: store_price_history(warehouse, sources.read(src.DOC_FEED)), lambda: load_outbox(warehouse, sources)],
-    )
-    return compare_with_menu(records.lines(warehouse.read(stg.BONUS_EVENTS)), history)
+
+    def paid_lines() -> DataFrame:
+        load_outbox(warehouse, sources)
+        lines = records.lines(warehouse.read(stg.BONUS_EVENTS)).where("product_id IS NOT NULL AND price IS NOT NULL")
+        return checkpoint(lines.select("event_id", "position", "product_id", "event_ts", "price"))
+
+    def timeline() -> DataFrame:
+        return checkpoint(lowest_menu_prices(store_price_history(warehouse, sources.read(src.DOC_FEED))))
+
+    return compare_with_menu(*side_by_side(spark, [paid_lines, timeline]))

@@ -52,8 +52,11 @@ class Views:
     @cached_property
     def menu(self) -> DataFrame:
         """The accepted menu items; a product may be on one menu more than once."""
-        items = order_side.link_products(self._inputs.records(order_side.MENU_ITEMS), self.restaurants)
-        return valid_rows(dds.DM_PRODUCTS, items)
+        items = valid_rows(dds.DM_RESTAURANTS, records.restaurants_with_menus(self.read(stg.RESTAURANT_DOCS)))
+        linked = items.selectExpr(
+            "source_id AS restaurant_id", "position", "product_id", "product_name", "product_price"
+        )
+        return valid_rows(dds.DM_PRODUCTS, fence(linked))
 
     @cached_property
     def product_keys(self) -> DataFrame:
@@ -79,7 +82,7 @@ class Views:
     @cached_property
     def orders(self) -> DataFrame:
         """The orders of `dm_orders`, with `order_date` and their document's `source_id`, `object_id` and `cost`."""
-        times = self._loaded(order_side.TIMESTAMPS)
+        times = valid_rows(dds.DM_TIMESTAMPS, order_side.TIMESTAMPS.candidates(self._inputs).drop("time"))
         linked = order_side.link_orders(self.order_heads, self.users, self.restaurants, times)
         valid = valid_rows(dds.DM_ORDERS, linked).drop("user_key", "restaurant_key", "status_ts", "timestamp_id")
         return order_side.ORDERS.winners(valid)

@@ -22,6 +22,7 @@ STATUSES_FIELD = "statuses: array<struct<status: string, dttm: string>>"
 _LINES_SHAPE = (
     "array<struct<product_id: string, quantity: variant, price: variant, bonus_payment: variant, bonus_grant: variant>>"
 )
+_RESTAURANT_COLUMNS = ("doc._id AS restaurant_id", "doc.name AS restaurant_name")
 _DELIVERY_FIELDS = (
     "delivery_id: string, order_id: string, courier_id: string, address: string, delivery_ts: string, "
     "sum: variant, rate: variant, tip_sum: variant"
@@ -45,21 +46,27 @@ def users(docs: DataFrame) -> DataFrame:
 def restaurants(docs: DataFrame) -> DataFrame:
     """One row per staged restaurant, under its staging `id`."""
     parsed = shred(spread(docs, "id"), "object_value", "_id: string, name: string")
-    return parsed.selectExpr("id", "doc._id AS restaurant_id", "doc.name AS restaurant_name", "update_ts")
+    return parsed.selectExpr("id", *_RESTAURANT_COLUMNS, "update_ts")
 
 
 def menu_items(docs: DataFrame) -> DataFrame:
     """One row per element of each staged restaurant's menu."""
-    items = shred(spread(docs, "id"), "object_value", MENU_FIELD).selectExpr(
-        "id AS source_id", "update_ts", "posexplode(doc.menu) AS (position, item)"
-    )
+    return restaurants_with_menus(docs).drop("restaurant_id", "restaurant_name")
+
+
+def restaurants_with_menus(docs: DataFrame) -> DataFrame:
+    """`menu_items` together with their restaurant's own `restaurant_id` and `restaurant_name`, in one pass."""
+    parsed = shred(spread(docs, "id"), "object_value", f"_id: string, name: string, {MENU_FIELD}")
+    items = parsed.selectExpr("id", "update_ts", *_RESTAURANT_COLUMNS, "posexplode(doc.menu) AS (position, item)")
     return items.selectExpr(
-        "source_id",
+        "id AS source_id",
         "position",
         "item._id AS product_id",
         "item.name AS product_name",
         f"{as_decimal('item.price')} AS product_price",
         "update_ts",
+        "restaurant_id",
+        "restaurant_name",
     )
 
 
