@@ -4,7 +4,8 @@ New rows go into new files, and only files that hold a changed row are written a
 nothing writes nothing.
 """
 
-from collections.abc import Mapping, Sequence
+import zlib
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from tiffinhouse.functions.sql import union_all
 from tiffinhouse.operators.constraints import with_defaults
 from tiffinhouse.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to, split_by_keys
 from tiffinhouse.operators.ordered import number_rows
-from tiffinhouse.storage.files import path_of_uri
 from tiffinhouse.storage.scratch import checkpoint
-from tiffinhouse.storage.warehouse import Transaction, read_files
+from tiffinhouse.storage.warehouse import Transaction, period_of_file, read_files
 
 # Below this size, joining a whole table costs less than finding out which part of it a batch needs.
 LARGE_TABLE_BYTES = 64 * 2**20
@@ -77,11 +77,12 @@ def upsert(
 
     changes = compared.where("_file IS NOT NULL").drop("_file", "_new_row")
     targets = _rows_per_file(compared.where("after IS NOT NULL OR _file IS NULL"))
+    inserts = targets.pop(None, 0)
     written = []
-    if outdated := targets.keys() - {None}:
-        are_few = is_large and sum(targets[path] for path in outdated) <= MAX_BROADCAST_KEYS
+    if outdated := _files_tagged(transaction, table, targets):
+        are_few = is_large and sum(targets.values()) <= MAX_BROADCAST_KEYS
         written.append(_updated(table, read_files(transaction.spark, table, outdated), changes, are_few))
-    if None in targets:
+    if inserts:
         new_rows = _with_ids(transaction, table, compared.where("_file IS NULL").select("_new_row.*"), id_order)
         written.append(new_rows)
         changes = changes.unionByName(_as_changes(table, new_rows, updatable))
@@ -100,7 +101,8 @@ def replace_groups(transaction: Transaction, table: Table, groups: DataFrame, ro
     """Delete the stored rows that equal one of the distinct `groups` in all its columns, and add `rows`."""
     transaction.lock(table)
     keys = groups.columns
-    outdated = _rows_per_file(lookup(rows_near(transaction, table, groups, keys), groups, keys, "left_semi"))
+    deleted = lookup(rows_near(transaction, table, groups, keys), groups, keys, "left_semi")
+    outdated = _files_tagged(transaction, table, _rows_per_file(deleted))
     kept = lookup(read_files(transaction.spark, table, outdated), groups, keys, "left_anti")
     transaction.write(table, union_all([kept, rows]), replacing=outdated)
 
@@ -114,14 +116,14 @@ def replace_periods(transaction: Transaction, table: Table, affected: DataFrame,
     period = F.expr(f"string({table.partition_by})")
     periods = [value for (value,) in affected.select(period).distinct().collect()]
     if periods:
-        outdated = _rows_per_file(_with_file(transaction, table).where(period.isin(periods)))
+        outdated = [path for path in transaction.files(table) if period_of_file(path) in periods]
         wanted = rows.where(period.isin(periods))
         numbered = _with_ids(transaction, table, wanted.where("id IS NULL"), id_order=())
         transaction.write(table, wanted.where("id IS NOT NULL").unionByName(numbered), replacing=outdated)
 
 
 def rows_near(transaction: Transaction, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with the batch's keys and perhaps others, each with the `_file` that holds it.
+    """The stored rows with the batch's keys and perhaps others, each with the tag of its `_file`.
 
     Joining to these instead of the table keeps a small batch from shuffling a large table.
     """
@@ -141,12 +143,21 @@ def _is_large(transaction: Transaction, table: Table) -> bool:
 
 
 def _with_file(transaction: Transaction, table: Table) -> DataFrame:
-    file = "_metadata.file_path" if transaction.files(table) else "string(NULL)"
-    return transaction.read(table).selectExpr("*", f"{file} AS _file")
+    """Tag each stored row with a checksum of its file's name, which would be longer than most rows."""
+    tag = "crc32(_metadata.file_path)" if transaction.files(table) else "bigint(NULL)"
+    return transaction.read(table).selectExpr("*", f"{tag} AS _file")
 
 
-def _rows_per_file(rows: DataFrame) -> dict[str | None, int]:
-    return {uri and path_of_uri(uri): count for uri, count in rows.groupBy("_file").count().collect()}
+def _rows_per_file(rows: DataFrame) -> dict[int | None, int]:
+    return dict(rows.groupBy("_file").count().collect())
+
+
+def _files_tagged(transaction: Transaction, table: Table, tags: Collection[int]) -> list[str]:
+    """The table's files with these tags. One that shares a tag by chance is merely copied along."""
+    by_tag: dict[int, list[str]] = {}
+    for path in transaction.files(table) if tags else ():
+        by_tag.setdefault(zlib.crc32(transaction.warehouse.file_system.uri(path).encode()), []).append(path)
+    return [path for tag in tags for path in by_tag[tag]]
 
 
 def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, id_order: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tiffinhouse.storage.files import FileSystem, path_of_uri
+from tiffinhouse.storage.files import FileSystem
 
 # Spark gives a task at least 4 MB of a file, and that much compressed JSON takes seconds to parse.
 _MIN_BYTES_PER_TASK = 2**18
@@ -16,7 +16,6 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     files = [] if scan.isStreaming else scan.inputFiles()
     if not 0 < len(files) <= cores // 2:
         return scan
-    file_system = FileSystem(spark)
-    size = sum(sum(file_system.data_files(path_of_uri(uri)).values()) for uri in files)
+    size = sum(map(FileSystem(spark).size_at, files))
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return scan.repartition(tasks, *by) if tasks > len(files) and size < cores * _ENOUGH_BYTES_PER_CORE else scan

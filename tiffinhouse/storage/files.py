@@ -1,7 +1,7 @@
 """The few file operations the warehouse needs, on whichever file system a path names."""
 
 import uuid
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,15 @@ class FileSystem:
         located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
+    def uri(self, path: str) -> str:
+        """A full path, spelled as in Spark's `_metadata.file_path`."""
+        return self._path(path).toUri().toString()
+
+    def size_at(self, uri: str) -> int:
+        """The size of the file at a URI."""
+        system, located = self._locate(unquote(uri))
+        return system.getFileStatus(located).getLen()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         system, located = self._locate(path)
@@ -63,10 +72,3 @@ class FileSystem:
         system.mkdirs(located.getParent())
         if system.exists(located) or not system.rename(self._path(source), located):
             raise FileExistsError(target)
-
-
-def path_of_uri(uri: str) -> str:
-    """A URI from Spark's `_metadata.file_path`, spelled as `FileSystem.data_files` spells it."""
-    parts = urlsplit(uri)
-    authority = f"//{parts.netloc}" if parts.netloc else ""
-    return f"{parts.scheme}:{authority}{unquote(parts.path)}"
