@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,10 +12,11 @@ from tests.bruteforce import expected, reading
 from tests.bruteforce.loads import Store
 from tests.compare import as_dicts, as_tuples, assert_same_rows
 from tests.datasets import write_dataset
-from tiffinhouse.catalog import WAREHOUSE_TABLES, cdm, dds, stg
+from tiffinhouse.catalog import WAREHOUSE_TABLES, cdm, dds, src, stg
 from tiffinhouse.detail import deliveries, orders
 from tiffinhouse.detail.parsed import KeptInputs
 from tiffinhouse.functions.sql import literal_rows
+from tiffinhouse.jobs import find_jobs
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.operators.merge import upsert
@@ -26,11 +28,12 @@ from tiffinhouse.plans.layers import run_loads
 from tiffinhouse.plans.schema import create_missing_tables, row_counts
 from tiffinhouse.plans.strict import strict_load_gate
 from tiffinhouse.sources.folder import Folder
-from tiffinhouse.sources.increments import ORDERS
+from tiffinhouse.sources.increments import COLLECTIONS, ORDERS
 from tiffinhouse.staging.bonus_system import stg_bonus_system_run, stg_ranks_load
+from tiffinhouse.staging.order_system import load_order_system
 from tiffinhouse.storage.quarantine import quarantine_of
 from tiffinhouse.storage.state import Cursors
-from tiffinhouse.storage.warehouse import Warehouse
+from tiffinhouse.storage.warehouse import Contents, Warehouse
 
 APPENDS_NULL_KEYS = (dds.DM_DELIVERY_TS, dds.DM_DELIVERIES)
 
@@ -94,6 +97,35 @@ def test_only_new_staging_files_are_parsed(warehouse):
     assert parsed_files == [1, 1, 1, 0]
 
 
+def test_loading_documents_in_slices_of_time_equals_one_load(spark, given, built):
+    # This holds from a whole-second cursor, as loads store it. The seeded one has a fraction, and would be cut back.
+    built.publish(stg.LOAD_STATE, built.read(stg.LOAD_STATE).limit(0))
+    feed = Folder(spark, given.folder).read(src.DOC_FEED)
+    for until in ("2024-03-10 02:30:00.75", "2024-03-10 02:30:02", "2025-01-01"):
+        so_far = feed.where(f"update_ts <= '{until}'")
+        load_order_system(built, SimpleNamespace(read=lambda _, rows=so_far: rows))
+    staged = reading.grouped(expected("stg_order_system_load", given.data | {"load_state": []}), "collection_name")
+    for name, table in COLLECTIONS:
+        assert_same_rows(as_dicts(built.read(table)), [reading.pick(row, *table.columns) for row in staged[name]])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "settlement_rollup",
+        "platform_margin_monthly",
+        "top_products_per_restaurant",
+        "product_basket_rules",
+        "customer_cohort_retention",
+        "courier_payout_statement",
+    ],
+)
+def test_reports_on_a_loaded_warehouse_need_no_staging(warehouse, given, first_build, name):
+    loaded = {table: files for table, files in first_build.tables.items() if not table.startswith("stg.")}
+    warehouse.commit(Contents(loaded), based_on={})
+    assert_same_rows(as_dicts(find_jobs()[name](warehouse.spark, warehouse.root)), expected(name, given.data))
+
+
 def test_accepted_and_rejected_rows_add_up_to_the_input(given, built):
     for table, source in ((dds.DM_USERS, "user_docs"), (dds.DM_TIMESTAMPS, "order_docs")):
         rejected = [json.loads(row.record)["id"] for row in built.read(quarantine_of(table)).collect()]
@@ -190,6 +222,11 @@ def test_created_tables_carry_their_schema_in_their_files(warehouse):
         assert dict(warehouse.spark.read.parquet(*warehouse.files(table)).dtypes) == table.columns
 
 
+def test_a_folder_without_staging_tables_is_an_error_and_not_an_empty_warehouse(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        build(spark, str(tmp_path), orders.USERS)
+
+
 def test_a_bad_rank_ends_the_bonus_run_and_the_hour(spark, given, tmp_path):
     ranks = [rank | ({"bonus_percent": Decimal(-1)} if rank["id"] == 4 else {}) for rank in given.data["bonus_ranks"]]
     broken = write_dataset(tmp_path, **given.data | {"bonus_ranks": ranks})

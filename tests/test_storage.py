@@ -121,6 +121,21 @@ def test_a_change_by_another_process_is_not_overwritten(warehouse):
     assert as_tuples(warehouse.read(DISHES).select("name")) == [("soup",)]
 
 
+def test_losing_the_race_for_a_commit_number_loses_neither_commit(warehouse, monkeypatch):
+    create_text = warehouse.file_system.create_text
+
+    def overtaken(path, text):
+        monkeypatch.undo()
+        with Warehouse(warehouse.spark, warehouse.root).transaction() as rival:
+            rival.set_mark("rival", 1)
+        create_text(path, text)
+
+    monkeypatch.setattr(warehouse.file_system, "create_text", overtaken)
+    with warehouse.transaction() as transaction:
+        transaction.set_mark("own", 2)
+    assert Warehouse(warehouse.spark, warehouse.root).contents().marks == {"rival": 1, "own": 2}
+
+
 def test_a_new_reader_finds_the_newest_of_many_commits(warehouse):
     for number in range(1, 20):
         with warehouse.transaction() as transaction:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import stg
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.money import TIERS, by_tier, order_pay, tier_pay, tier_share, tip_pay
 from tiffinhouse.functions.sql import named, sums
 from tiffinhouse.functions.times import period_number
-from tiffinhouse.marts.payouts import MONTH, payouts_from_staging
+from tiffinhouse.marts.payouts import MONTH, monthly_payouts
 from tiffinhouse.operators.joins import broadcast_if_small, lookup
 from tiffinhouse.operators.ordered import running_sum, scan_groups
 from tiffinhouse.operators.ranking import top_per_group
@@ -49,7 +49,7 @@ def courier_payout_statement(spark: SparkSession, folder: str) -> DataFrame:
 
     The last running total of a month is the reward in the payout mart.
     """
-    priced = _priced(Views.open(spark, folder).payable_deliveries())
+    priced = _priced(open_views(spark, folder).payable_deliveries())
     accrued = scan_groups(
         priced.select("*", *named(**MONTH)),
         _COURIER_MONTH,
@@ -65,7 +65,7 @@ def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
     No pause fits inside a two-hour period of the clock, so deliveries are first summed per period. The window
     then sees at most twelve rows per courier and day, however many deliveries a fleet makes.
     """
-    priced = _priced(Views.open(spark, folder).payable_deliveries())
+    priced = _priced(open_views(spark, folder).payable_deliveries())
     periods = priced.groupBy("courier_key", *named(period=period_number("delivery_ts", SHIFT_BREAK_SECONDS))).agg(
         *named(first_ts="min(delivery_ts)", last_ts="max(delivery_ts)", deliveries="count(*)"),
         *sums("order_pay", "tip_pay"),
@@ -90,8 +90,8 @@ def courier_tier_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
     The month is priced in all four tiers at once, so that the tier of the mean needs no second pass.
     """
-    months = payouts_from_staging(
-        Views.open(spark, folder),
+    months = monthly_payouts(
+        open_views(spark, folder),
         "raw_rate",
         raw_rate_sum="raw_rate",
         pay_raw_rate=order_pay("raw_rate", "sum"),
@@ -113,7 +113,7 @@ def payout_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
     The draw follows the SHA-256 digest of the delivery key, so it can be repeated and no one can steer it.
     """
-    deliveries = Views.open(spark, folder).payable_deliveries()
+    deliveries = open_views(spark, folder).payable_deliveries()
     population = checkpoint(deliveries.select("delivery_key", "courier_key", *named(**MONTH), "sum"))
     drawn = top_per_group(population, _COURIER_MONTH, "sha2(delivery_key, 256)", AUDIT_SAMPLE_SIZE, "sample_rank")
     strata = population.groupBy(*_COURIER_MONTH).agg(*named(stratum_rows="count(*)"))
@@ -159,7 +159,7 @@ def courier_adjusted_rating(spark: SparkSession, folder: str) -> DataFrame:
 
     Only ratings from 1 to 5 count, and only where both courier and restaurant are known.
     """
-    views = Views.open(spark, folder)
+    views = open_views(spark, folder)
     rated = views.delivery_facts("courier_key", "order_key").where("rate BETWEEN 1 AND 5")
     orders = records.orders(views.read(stg.ORDER_DOCS)).selectExpr("object_id AS order_key", "restaurant_key")
     served = lookup(rated, orders.where("restaurant_key IS NOT NULL"), "order_key", "inner")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.analytics.finance import by_restaurant_and_month
 from tiffinhouse.catalog import Table, stg
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import named
 from tiffinhouse.functions.times import month_start
 from tiffinhouse.operators.components import connected_components
@@ -30,7 +30,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
     Only closed orders count. Both windows run over weekly totals, so neither sees more than one row per week.
     """
-    orders = Views.open(spark, folder).closed_orders
+    orders = open_views(spark, folder).closed_orders
     weeks = orders.groupBy("user_id", *named(week="trunc(order_date, 'WEEK')")).count()
     in_cohorts = weeks.selectExpr("*", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
     activity = in_cohorts.groupBy("cohort_week", *named(week_number="int(datediff(week, cohort_week) DIV 7)")).agg(
@@ -52,7 +52,7 @@ def approx_restaurant_customers(spark: SparkSession, folder: str) -> DataFrame:
 
     Distinct counts do not add up, but sketches merge, so the wider levels never go back to the orders.
     """
-    orders = Views.open(spark, folder).closed_orders
+    orders = open_views(spark, folder).closed_orders
     sketches = orders.groupBy("restaurant_id", *named(month_start=month_start("order_date"))).agg(
         *named(orders_count="count(*)", sketch=f"hll_sketch_agg(user_id, {_SKETCH_PRECISION})")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import stg
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import named, with_fenced
 from tiffinhouse.functions.times import seconds_between
 from tiffinhouse.operators.joins import lookup
@@ -51,7 +51,7 @@ def approx_delivery_time_quantiles(spark: SparkSession, folder: str) -> DataFram
 
     The wait runs from opening to the doorstep. Each value is a real wait, picked by a sketch of bounded size.
     """
-    views = Views.open(spark, folder)
+    views = open_views(spark, folder)
     openings = records.orders(views.read(stg.ORDER_DOCS)).selectExpr(
         "object_id AS order_key", f"{records.first_time_of('OPEN')} AS opened_ts"
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import named, union_all
 from tiffinhouse.functions.times import month_start
-from tiffinhouse.marts.payouts import payouts_from_staging
-from tiffinhouse.marts.settlement import settlements_from_staging
+from tiffinhouse.marts.payouts import monthly_payouts
+from tiffinhouse.marts.settlement import daily_settlements
 
 _LEVEL = "array('restaurant_month', 'restaurant', 'month', 'all')[int(grouping_id())]"
 
@@ -24,7 +24,7 @@ def by_restaurant_and_month(rows: DataFrame, **measures: str) -> DataFrame:
 
 def settlement_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Total the settlement mart for accounting: by restaurant and month, by each of the two, and overall."""
-    days = settlements_from_staging(Views.open(spark, folder))
+    days = daily_settlements(open_views(spark, folder))
     return by_restaurant_and_month(
         days.selectExpr("*", f"{month_start('settlement_date')} AS month_start"),
         mart_rows="count(*)",
@@ -38,11 +38,11 @@ def platform_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
     Tips and bonuses only pass through, so they are not part of the margin.
     """
-    views = Views.open(spark, folder)
-    settlements = settlements_from_staging(views).selectExpr(
+    views = open_views(spark, folder)
+    settlements = daily_settlements(views).selectExpr(
         "*", "year(settlement_date) AS settlement_year", "month(settlement_date) AS settlement_month"
     )
-    payouts = payouts_from_staging(views).select(
+    payouts = monthly_payouts(views).select(
         "settlement_year", "settlement_month", "courier_key", "courier_order_sum", "courier_reward_sum"
     )
     months = union_all([settlements, payouts]).groupBy("settlement_year", "settlement_month")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import stg
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import named
 from tiffinhouse.functions.times import month_start
 from tiffinhouse.operators.cooccurrence import frequent_pairs
@@ -26,7 +26,7 @@ _SKETCH_ANSWERS = 1_000
 
 def top_products_per_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     """Show what carries each restaurant's month: its five products with most revenue from closed orders."""
-    views = Views.open(spark, folder)
+    views = open_views(spark, folder)
     month = ["restaurant_id", "month_start"]
     sales = views.closed_sales.groupBy("restaurant_id", *named(month_start=month_start("order_date")), "product_id")
     revenues = checkpoint(sales.agg(*named(units="sum(count)", revenue=f"CAST(sum(total_sum) AS {TOTAL})")))
@@ -45,7 +45,7 @@ def top_products_per_restaurant(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_basket_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Find products that share at least three closed orders, in both directions, with confidence and lift."""
-    sales = Views.open(spark, folder).closed_sales
+    sales = open_views(spark, folder).closed_sales
     members = checkpoint(sales.selectExpr("order_id AS basket", "product_id AS item").distinct())
     all_baskets = members.select("basket").distinct().count()
     item_counts = members.groupBy("item").count()

@@ -28,14 +28,18 @@ class Views:
         self._inputs = Inputs(tables, order_side.ORDER_LOADS)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """The views over a warehouse or a folder of staging tables."""
+    def of_staging(cls, spark: SparkSession, path: str) -> Self:
+        """The views over the staging tables of a warehouse or a folder."""
         return cls(open_tables(spark, path))
 
     def read(self, table: Table) -> DataFrame:
         """One of the underlying tables."""
         return self._inputs.read(table)
 
+    def mart(self, table: Table) -> DataFrame | None:
+        """The mart, if it can be read instead of computed."""
+        return None
+
     def _loaded(self, load: Load) -> DataFrame:
         return load.winners(valid_rows(load.table, load.candidates(self._inputs)))
 

@@ -8,9 +8,9 @@ from the whole platform.
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import Table
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import named
-from tiffinhouse.marts.settlement import settlements_from_staging
+from tiffinhouse.marts.settlement import daily_settlements
 from tiffinhouse.models import HOLDOUT_START
 from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.warehouse import Warehouse
@@ -47,7 +47,7 @@ def forecast_orders(days: DataFrame, start: str) -> DataFrame:
 
 def restaurant_demand_forecast(spark: SparkSession, folder: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Forecast fourteen days of settled orders per restaurant, beside what happened and what last week suggested."""
-    mart = settlements_from_staging(Views.open(spark, folder))
+    mart = daily_settlements(open_views(spark, folder))
     days = checkpoint(mart.select("restaurant_id", "settlement_date", "orders_count"))
     forecasts = Warehouse.scratch(spark).publish(FORECASTS, forecast_orders(days, holdout_start))
     start = f"DATE'{holdout_start}'"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import stg
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.money import TIERS
 from tiffinhouse.functions.sql import named
 from tiffinhouse.functions.times import minutes_between
@@ -34,7 +34,7 @@ LOW_RATING = LinearModel(
 
 def low_rating_model(spark: SparkSession, folder: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Learn from courier, restaurant and waiting time which deliveries are rated below 4, and score held-out ones."""
-    views = Views.open(spark, folder)
+    views = open_views(spark, folder)
     facts = views.delivery_facts("courier_key", "order_key", "delivery_ts")
     rated = facts.where("rate BETWEEN 1 AND 5 AND delivery_ts IS NOT NULL").selectExpr(
         "delivery_key", "delivery_ts", "courier_key", "order_key", f"rate < {TIERS[0].below} AS low_rating"

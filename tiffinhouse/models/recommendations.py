@@ -11,7 +11,7 @@ its top or just below something they have bought, and only those places are look
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import Table
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import named, union_all
 from tiffinhouse.models import HOLDOUT_START
 from tiffinhouse.operators.joins import lookup
@@ -67,5 +67,5 @@ def recommend(purchases: DataFrame) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Learn from the closed orders before a date which five products to suggest next to each customer."""
-    purchases = Views.open(spark, folder).closed_sales.where(f"order_date < DATE'{holdout_start}'")
+    purchases = open_views(spark, folder).closed_sales.where(f"order_date < DATE'{holdout_start}'")
     return Warehouse.scratch(spark).publish(RECOMMENDATIONS, recommend(purchases))

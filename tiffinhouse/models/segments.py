@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.catalog import Table
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.detail.views import Views
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.functions.sql import literal_rows, named
 from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.warehouse import Tables, Warehouse
@@ -72,7 +72,7 @@ def assign_segments(tables: Tables, customers: DataFrame) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the customers who have closed, paid orders into five segments."""
-    customers = customer_traits(Views.open(spark, folder).closed_sales)
+    customers = customer_traits(open_views(spark, folder).closed_sales)
     if customers.isEmpty():
         return customers.selectExpr("*", "0 AS segment")
     warehouse = Warehouse.scratch(spark)

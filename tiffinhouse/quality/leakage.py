@@ -34,7 +34,7 @@ def unpaid_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     A superseded version is not listed; a record without key is a delivery of its own.
     """
-    views = Views.open(spark, folder)
+    views = Views.of_staging(spark, folder)
     versions = records.deliveries(views.read(stg.DELIVERY_DOCS)).selectExpr(
         "* EXCEPT (address, order_key, raw_rate)", "IF(delivery_key IS NULL, source_id, NULL) AS keyless"
     )
@@ -54,7 +54,7 @@ def payment_settlement_bridge(spark: SparkSession, folder: str) -> DataFrame:
     A line is 'invalid' if a value is missing or negative, and 'superseded' if a later valid one has its order and
     product. The rest are 'unknown_order', 'unknown_product', 'order_not_closed' or 'settled'.
     """
-    views = Views.open(spark, folder)
+    views = Views.of_staging(spark, folder)
     is_valid = " AND ".join(
         ["order_key IS NOT NULL", "product_id IS NOT NULL", *(f"{name} >= 0" for name in records.LINE_MEASURES)]
     )

@@ -22,7 +22,7 @@ def order_amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     The verdict names the first amount that is missing, else the first that differs from the order's own cost.
     """
-    views = Views.open(spark, folder)
+    views = Views.of_staging(spark, folder)
     sales = views.sales_of().groupBy("order_key").agg(*named(sales_total=f"CAST(sum(total_sum) AS {TOTAL})"))
     # An order points at its latest delivery even if that one's measures were rejected.
     stored_sum = "IF(rate IS NULL OR tip_sum IS NULL, NULL, sum)"

@@ -115,7 +115,7 @@ def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
     Children and parents of all seven relations meet in one aggregation, which a hot key cannot unbalance.
     """
-    views = Views.open(spark, folder)
+    views = Views.of_staging(spark, folder)
     deliveries = records.deliveries(views.read(stg.DELIVERY_DOCS))
     lines = records.lines(views.read(stg.BONUS_EVENTS))
     no_source = "bigint(NULL)"

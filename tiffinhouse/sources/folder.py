@@ -6,6 +6,8 @@ from tiffinhouse.catalog import Table, stg
 from tiffinhouse.session import configure
 from tiffinhouse.storage.warehouse import Tables, Warehouse
 
+_SEEDED = (*stg.JSON_TABLES, stg.LOAD_STATE)
+
 
 class Folder:
     """Exported source and staging tables."""
@@ -30,9 +32,12 @@ class Folder:
 
     def seed(self, warehouse: Warehouse) -> None:
         """Let the warehouse take over the staged records and cursors that this folder has and it lacks."""
+        found = [table for table in _SEEDED if warehouse.file_system.exists(self.path(table))]
+        if not found:
+            raise FileNotFoundError(f"There are no staging tables in {self._path}")
         with warehouse.transaction() as transaction:
-            for table in (*stg.JSON_TABLES, stg.LOAD_STATE):
-                if not warehouse.exists(table) and warehouse.file_system.exists(self.path(table)):
+            for table in found:
+                if not warehouse.exists(table):
                     transaction.adopt(table, self.path(table))
 
 

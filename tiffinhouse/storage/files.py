@@ -71,4 +71,4 @@ class FileSystem:
         system, located = self._locate(target)
         system.mkdirs(located.getParent())
         if system.exists(located) or not system.rename(self._path(source), located):
-            raise FileExistsError(target)
+            raise FileExistsError(target) if system.exists(located) else OSError(f"Cannot move {source} to {target}")

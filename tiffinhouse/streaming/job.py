@@ -29,6 +29,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self._batch_mark = f"stream.{self.name}"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ class StreamJob(ABC):
         Spark delivers a batch again if it stopped before noting it in the checkpoint. The batch id is committed
         together with the rows, so that such a replay is recognised.
         """
-        mark = f"stream.{self.name}"
-        committed = self.warehouse.mark(mark)
+        committed = self.warehouse.mark(self._batch_mark)
         if committed == batch_id:
             log.info("%s skips the replay of batch %d", self.name, batch_id)
             return
@@ -57,16 +57,19 @@ class StreamJob(ABC):
             raise RuntimeError(f"The checkpoint of {self.name} is at batch {batch_id}, but its tables at {committed}.")
         with self.warehouse.transaction() as transaction:
             self.apply(transaction, checkpoint(batch))
-            transaction.set_mark(mark, batch_id)
+            transaction.set_mark(self._batch_mark, batch_id)
 
     def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Start reading `<inbox>/<input name>`, from where the job's checkpoint left off.
 
         With an `interval` such as '1 minute' it keeps polling; without, it stops when it has caught up.
         """
+        location = f"{self.warehouse.root}/_streams/{self.name}"
+        if self.warehouse.mark(self._batch_mark) is not None and not self.warehouse.file_system.exists(location):
+            raise RuntimeError(f"{self.name} has committed batches, but its checkpoint at {location} is gone.")
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.warehouse.spark.readStream.options(recursiveFileLookup=True, **limit)
         streams = [reader.schema(table.schema).parquet(f"{inbox}/{table.name}") for table in self.inputs]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.commit_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}").start()
+        return writer.option("checkpointLocation", location).start()
