@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tiffinhouse
-
 type Job = Callable[[SparkSession, str], DataFrame]
 
+_JOB_PACKAGES = ("sources", "staging", "plans", "quality", "analytics", "models", "streaming")
+
 
 def _is_job(name: str, function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -19,9 +19,12 @@ def _is_job(name: str, function: Callable) -> bool:
 
 
 def find_jobs() -> dict[str, Job]:
-    """By name, every public function of the package that takes `(spark, folder)` and returns a DataFrame."""
+    """By name, every public function of the warehouse that takes `(spark, folder)` and returns a DataFrame."""
+    packages = (importlib.import_module(f"tiffinhouse.{name}") for name in _JOB_PACKAGES)
     modules = (
-        importlib.import_module(found.name) for found in pkgutil.walk_packages(tiffinhouse.__path__, "tiffinhouse.")
+        importlib.import_module(found.name)
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
     return {
         name: function
