@@ -1,5 +1,7 @@
 """Arrow columns of lists or strings as two NumPy arrays: all values end to end, and the offsets between rows."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -63,3 +65,8 @@ def to_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """A binary column from its bytes and offsets."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def slices_by_size(strings: pa.Array, size: int = 2**20) -> list[slice]:
+    """Cut a column into runs of whole rows with about `size` bytes, for work that needs many times its input."""
+    return [slice(*bounds) for bounds in pairwise(runs_of(from_bytes(strings)[1][:-1] // size)[1])]
