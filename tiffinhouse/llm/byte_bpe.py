@@ -6,6 +6,7 @@ over those together (see `merge_replay`), and puts the documents' ids together f
 
 import base64
 from collections.abc import Mapping
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -48,9 +49,9 @@ class Vocabulary:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         split = regex.compile(SPLIT_PATTERN).findall
-        pieces = pa.array(map(split, words.cast(pa.string()).to_numpy(False)), pa.list_(pa.string()), size=len(words))
-        coded = pieces.flatten().dictionary_encode()
-        return join_lists(replay(coded.dictionary, self._merges).take(coded.indices), list_offsets(pieces))
+        pieces = pa.array(chain.from_iterable(map(split, words.cast(pa.string()).to_numpy(False))), pa.string())
+        coded, word_offsets = pieces.dictionary_encode(), from_bytes(pieces)[1].searchsorted(from_bytes(words)[1])
+        return join_lists(replay(coded.dictionary, self._merges).take(coded.indices), word_offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids, or null if one of them is no token."""
@@ -107,13 +108,24 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
     return in_small_batches(docs).withColumn(output, decoded(ids))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "coded") -> DataFrame:
+    """`encode` and then `decode` in one Python worker instead of two, giving a struct of `ids` and `decoded`."""
+    lexicon = Lexicon(docs.sparkSession)
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts, lexicon)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    return in_small_batches(docs).withColumn(output, coded(valid_text(text)))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its token count and digests of its ids and decoded bytes."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = encode(read_documents(spark, folder), vocabulary).select("doc_id", "ids")
-    return decode(encoded, vocabulary).select(
+    coded = encode_and_decode(read_documents(spark, folder), standard_vocabulary(tokenizer_dir))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

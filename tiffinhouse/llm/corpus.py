@@ -9,7 +9,7 @@ from tiffinhouse.operators.spreading import spread
 from tiffinhouse.session import configure
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,7 +28,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the session send Python about 8 MB at a time, however long the rows, unless its owner chose a size."""
+    """Have the session send Python about 4 MB at a time, however long the rows, unless its owner chose a size."""
     conf = rows.sparkSession.conf
     if conf.get(_BATCH_SETTING, None) is None:
         conf.set(_BATCH_SETTING, str(_BATCH_BYTES))

@@ -26,6 +26,7 @@ class Lexicon:
         """The ids of texts that are given as lists of words. `encode_new` gets the words not met before."""
         coded = texts.flatten().dictionary_encode()
         ids = self._look_up(coded.dictionary, encode_new)
+        pa.default_memory_pool().release_unused()
         return join_lists(ids.take(coded.indices), list_offsets(texts))
 
     def _look_up(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
