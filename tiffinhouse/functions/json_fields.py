@@ -1,24 +1,37 @@
 """Read typed values out of untrusted JSON, inside the JVM, without ever failing a job.
 
-A text is parsed into a *shape*: a Spark type whose leaves are `string` for texts and times, and `variant` for
-numbers, which keeps their digits where a string or double leaf would not. The `as_*` functions then type a leaf.
-Whatever is missing, JSON null, of the wrong form or too large for its type becomes null.
+A text is parsed into a *shape*: a dict of the wanted fields, a list with the shape of all elements, or a leaf. A
+`TEXT` leaf is a string as it stands, or the JSON text of any other value. A `RAW` leaf is for the functions below that
+read numbers. Whatever is missing, JSON null, of the wrong form or too large for its type becomes null.
 
-One limit remains: Spark holds a number with an exponent, or with over 38 digits, as a double, good for 15 digits.
+Spark would read a number through a double, so every number is first put in quotes between two marks, and keeps its
+digits. The marks are drawn at random when the library is loaded, so that no document can imitate them.
 """
 
+import secrets
+import string
+
 from pyspark.sql import DataFrame
 
 from tiffinhouse.catalog.table import AMOUNT
 from tiffinhouse.functions.sql import with_fenced
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
-)
+type Shape = str | list[Shape] | dict[str, Shape]
+
+TEXT, RAW = "text", "raw"
+
+_MARK_LETTERS = sorted(set(string.ascii_letters) - set("eE"))
+_NUMBER, _STRING, _FRAME = ("".join(secrets.choice(_MARK_LETTERS) for _ in range(12)) for _ in range(3))
+
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit',
+    {", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxStringLen"))}
+)"""
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING = rf'\G([^"]*+")({_REST_OF_STRING})'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?!\s*:)'
 _DECIMAL_FORM = r"^-?\d+(?:\.\d+)?\z"
-_FRACTION_FORM = r"\.0*[1-9]\d*\z|E-"
 _TIME_FORM = r"^((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
-_ESCAPE_TO_HIDE = r"\\(?=u0025|u(?!00[0-7])\p{XDigit}{4})"
 _WRAPPED_TIME_FORM = r'^\{"\$date":"(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?Z"\}\z'
 
 
@@ -27,66 +40,110 @@ def _bind(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _to_ascii(text: str) -> str:
-    """JSON with all that stands for a non-ASCII character, and `%` itself, percent-encoded.
+def _sql_type(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return f"struct<{', '.join(f'`{name}`: {_sql_type(part)}' for name, part in shape.items())}>"
+    return f"array<{_sql_type(shape[0])}>" if isinstance(shape, list) else "string"
+
+
+def _sentinel(shape: Shape) -> str:
+    """JSON of this shape that holds the frame's mark."""
+    if isinstance(shape, dict):
+        return next(f'{{"{name}":{_sentinel(part)}}}' for name, part in shape.items())
+    return f"[{_sentinel(shape[0])}]" if isinstance(shape, list) else f'"{_FRAME}"'
+
 
-    Spark reads the strings of a variant in the JVM's default charset, which on Java 17 need not be UTF-8.
+def _framed(text: str, shape: Shape) -> str:
+    """The text, with its numbers marked, as the first of a pair whose second is a sentinel.
+
+    `from_json` overlooks whatever follows a value. The sentinel comes out second only if the text is just one value.
     """
-    raw = f"url_decode(regexp_replace(url_encode({text}), '%(?=[89A-F]|25)', '%25'))"
-    # Once escaped backslashes are spelled by their number, every backslash starts an escape.
-    return rf"regexp_replace(replace({raw}, r'\\', r'\u005c'), r'{_ESCAPE_TO_HIDE}', '%5C')"
+    marked = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"{_NUMBER}$2{_NUMBER}"')"""
+    return f"""concat('{{"{_FRAME}":[', {marked}, ',{_sentinel(shape)}]}}')"""
+
+
+def _unframed(pair: str) -> str:
+    return _bind("pair", pair, f"IF(size(pair) = 2 AND contains(string(pair[1]), '{_FRAME}'), pair[0], NULL)")
+
+
+def _with_marked_strings(framed: str) -> str:
+    """The text in a frame, with a mark at the start of each key and string, so that none can pass for an object."""
+    marked = f"regexp_replace({framed}, r'{_NEXT_STRING}', '$1{_STRING}$2')"
+    return _unframed(f"from_json({marked}, '{_STRING}{_FRAME} array<string>', {_OPTIONS}).{_STRING}{_FRAME}")
+
 
+def _level_by_level(marked: str, shape: Shape) -> str:
+    """Parse each part of a text on its own, so that one of another kind is null and leaves its neighbours alone."""
+    if isinstance(shape, list):
+        elements = f"IF(startswith({marked}, '['), from_json({marked}, 'array<string>', {_OPTIONS}), NULL)"
+        return f"transform({elements}, element -> {_level_by_level('element', shape[0])})"
+    if isinstance(shape, dict):
+        flat = _sql_type({f"{_STRING}{name}": RAW for name in shape})
+        fields = f"IF(startswith({marked}, '{{'), from_json({marked}, '{flat}', {_OPTIONS}), NULL)"
+        parts = {name: _level_by_level(f"fields.`{_STRING}{name}`", part) for name, part in shape.items()}
+        return _bind("fields", fields, _struct("fields", parts))
+    return f"replace({marked}, '{_STRING}')"
 
-def _fitted(text: str, shape: str) -> str:
-    """The JSON `text` with null in place of each part that does not fit `shape`; null if it is invalid."""
-    cast = f"to_json(try_cast(try_parse_json({_to_ascii(text)}) AS {shape}))"
-    return f"url_decode(replace({cast}, '+', '%2B'))"
 
+def _struct(unless_null: str, parts: dict[str, str]) -> str:
+    fields = ", ".join(f"{value} AS `{name}`" for name, value in parts.items())
+    return f"IF({unless_null} IS NULL, NULL, struct({fields}))"
 
-def parse(text: str, shape: str) -> str:
+
+def _with_plain_texts(value: str, shape: Shape) -> str:
+    """Give the numbers in all `TEXT` leaves their own spelling back."""
+    if isinstance(shape, list):
+        return f"transform({value}, element -> {_with_plain_texts('element', shape[0])})"
+    if isinstance(shape, dict):
+        return _struct(value, {name: _with_plain_texts(f"{value}.`{name}`", part) for name, part in shape.items()})
+    plain = f"""regexp_replace({value}, '"?{_NUMBER}"?', '')"""
+    return f"IF(contains({value}, '{_NUMBER}'), {plain}, {value})" if shape == TEXT else value
+
+
+def parse(text: str, shape: Shape) -> str:
     """Parse `text` into `shape`; null unless it is, as a whole, valid JSON of the shape's outer kind.
 
-    Two habits of `from_json` are worked around. It overlooks whatever follows the first value, so the text is
-    parsed as the first of a pair `[text, null]`. And it drops a whole array over one element of another kind, so
-    the few texts that do not fit are made to fit and parsed again.
+    `from_json` drops a whole array over one element of another kind, so the few texts that do not fit are read again.
     """
-    framed = f"""concat('{{"pair":[', {text}, ',null]}}')"""
-    frame_shape = f"struct<pair: array<{shape}>>"
-    attempt = f"from_json({framed}, 'pair array<{shape}>, misfit string', {_STRICT_JSON})"
-    retry = f"from_json({_fitted('attempt.misfit', frame_shape)}, '{frame_shape}')"
-    pair = _bind("attempt", attempt, f"IF(attempt.misfit IS NULL, attempt.pair, {retry}.pair)")
-    return _bind("pair", pair, "IF(size(pair) = 2 AND CAST(pair[1] AS string) IS NULL, pair[0], NULL)")
+    schema = f"{_FRAME} array<{_sql_type(shape)}>, misfit string"
+    attempt = f"from_json({_framed(text, shape)}, '{schema}', {_OPTIONS})"
+    retry = _bind("marked", _with_marked_strings("attempt.misfit"), _level_by_level("marked", shape))
+    parsed = _bind("attempt", attempt, f"IF(attempt.misfit IS NULL, {_unframed(f'attempt.{_FRAME}')}, {retry})")
+    return _bind("parsed", parsed, _with_plain_texts("parsed", shape))
 
 
-def shred(frame: DataFrame, column: str, fields: str) -> DataFrame:
-    """Add the struct `doc` with the given `name: shape` fields of the JSON object in `column`, parsed once."""
-    return with_fenced(frame, "doc", parse(column, f"struct<{fields}>"))
+def shred(frame: DataFrame, column: str, fields: dict[str, Shape]) -> DataFrame:
+    """Add the struct `doc` with the given fields of the JSON object in `column`, parsed once."""
+    return with_fenced(frame, "doc", parse(column, fields))
 
 
 def is_object(text: str) -> str:
     """Whether `text` is, as a whole, a valid JSON object."""
-    return f"({parse(text, 'struct<_: string>')} IS NOT NULL)"
+    return f"({parse(text, {_FRAME: RAW})} IS NOT NULL)"
+
 
+def array_length(text: str) -> str:
+    """The number of elements; null unless `text` is, as a whole, a valid JSON array."""
+    return f"array_size({parse(text, [{_FRAME: RAW}])})"
 
-def all_fields(text: str) -> str:
-    """The top-level fields of a JSON object as an array of `key` and variant `value`; null for any other text.
 
-    Of a repeated key only the last counts.
+def field_types(text: str) -> str:
+    """The top-level fields of a JSON object as an array of `key` and `json_type`; null for any other text.
+
+    A type is 'null', 'array', 'object', 'string', 'boolean' or 'number'. Of a repeated key only the last counts.
     """
+    entries = f"map_entries(IF(startswith(marked, '{{'), from_json(marked, 'map<string, string>', {_OPTIONS}), NULL))"
     is_last = "NOT array_contains(slice(fields.key, index + 2, size(fields)), field.key)"
     has_no_repeats = "size(array_distinct(fields.key)) = size(fields)"
     once_each = f"IF({has_no_repeats}, fields, filter(fields, (field, index) -> {is_last}))"
-    return _bind("fields", f"map_entries({parse(text, 'map<string, variant>')})", once_each)
-
-
-def json_type(variant: str) -> str:
-    """The JSON type of a variant: 'null', 'array', 'object', 'string', 'boolean' or 'number'."""
-    return f"""CASE
-        WHEN {variant} IS NULL OR is_variant_null({variant}) THEN 'null'
-        WHEN try_cast({variant} AS array<variant>) IS NOT NULL THEN 'array'
-        WHEN try_cast({variant} AS struct<_: variant>) IS NOT NULL THEN 'object'
-        ELSE decode(schema_of_variant({variant}), 'STRING', 'string', 'BOOLEAN', 'boolean', 'number')
+    json_type = f"""CASE
+        WHEN field.value IS NULL THEN 'null'
+        WHEN startswith(field.value, '{_STRING}{_NUMBER}') THEN 'number'
+        WHEN startswith(field.value, '{_STRING}') THEN 'string'
+        ELSE decode(left(field.value, 1), '[', 'array', '{{', 'object', 'boolean')
     END"""
+    typed = f"transform({once_each}, field -> struct(replace(field.key, '{_STRING}') AS key, {json_type} AS json_type))"
+    return _bind("fields", _bind("marked", _with_marked_strings(_framed(text, RAW)), entries), typed)
 
 
 def as_time(text: str) -> str:
@@ -94,36 +151,45 @@ def as_time(text: str) -> str:
     return f"try_cast(regexp_extract({text}, r'{_TIME_FORM}', 1) AS timestamp_ntz)"
 
 
-def _digits(variant: str) -> str:
-    """The text to read a number from. Casting the variant itself would also take `true`, ' 5' and '1e2'."""
-    quoted = f"regexp_extract(string({variant}), r'{_DECIMAL_FORM}', 0)"
-    return f"IF(schema_of_variant({variant}) = 'STRING', {quoted}, to_json({variant}))"
+def _exponent(raw: str) -> str:
+    return rf"coalesce(try_cast(regexp_extract({raw}, r'[eE]([-+]?\d+)', 1) AS double), 0)"
 
 
-def as_decimal(variant: str, sql_type: str = AMOUNT) -> str:
-    """A JSON number, or a string like '-12.50', rounded half away from zero to the decimal type."""
-    return f"try_cast({_digits(variant)} AS {sql_type})"
+def _is_zero(raw: str) -> str:
+    return f"{raw} NOT RLIKE '^[^eE]*[1-9]'"
 
 
-def as_rounded_int(variant: str) -> str:
+def as_decimal(raw: str, sql_type: str = AMOUNT) -> str:
+    """A JSON number, or a string like '-12.50', rounded half away from zero to the decimal type.
+
+    A number that every decimal type rounds to zero is not handed to the cast, which would write out its exponent.
+    """
+    digits = f"""CASE
+        WHEN NOT startswith({raw}, '{_NUMBER}') THEN regexp_extract({raw}, r'{_DECIMAL_FORM}', 0)
+        WHEN (contains({raw}, 'e') OR contains({raw}, 'E'))
+            AND ({_is_zero(raw)} OR {_exponent(raw)} < -40 - length({raw})) THEN '0'
+        ELSE replace({raw}, '{_NUMBER}')
+    END"""
+    return f"try_cast({digits} AS {sql_type})"
+
+
+def as_rounded_int(raw: str) -> str:
     """A number rounded half away from zero to a 32-bit integer; a plain cast would cut the fraction off."""
-    return f"try_cast({as_decimal(variant, 'decimal(10,0)')} AS int)"
+    return f"try_cast({as_decimal(raw, 'decimal(10,0)')} AS int)"
 
 
-def as_whole(variant: str, sql_type: str = "bigint") -> str:
-    """A number that has to be whole: 3.0 reads as 3, and 3.5 as null."""
-    exact = as_decimal(variant, "decimal(38,19)")
-    return f"""CASE
-        WHEN schema_of_variant({variant}) = 'BIGINT' THEN try_cast(to_json({variant}) AS {sql_type})
-        WHEN {_digits(variant)} RLIKE r'{_FRACTION_FORM}' THEN NULL
-        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
-    END"""
+def as_whole(raw: str, sql_type: str = "bigint") -> str:
+    """A number that has to be whole: 3.0 and 0.3e1 read as 3, and 3.5 as null."""
+    decimals = rf"length(regexp_extract({raw}, r'\.(\d+)', 1))"
+    last_zeros = rf"length(regexp_extract(replace({raw}, '.'), r'^\D*\d*[1-9](0*)', 1))"
+    is_whole = f"{raw} NOT RLIKE '[.eE]' OR {_is_zero(raw)} OR {decimals} - {last_zeros} <= {_exponent(raw)}"
+    return f"IF({is_whole}, try_cast({as_decimal(raw, 'decimal(19,0)')} AS {sql_type}), NULL)"
 
 
 def unwrap_id(text: str) -> str:
     """A text leaf of an exported document, where an id may stand as `{"$oid": id}`."""
     wrapped = f"""startswith({text}, '{{"$oid":') AND size(json_object_keys({text})) = 1"""
-    return f"IF({wrapped}, from_json({text}, '`$oid` string').`$oid`, {text})"
+    return f"IF({wrapped}, {parse(text, {'$oid': TEXT})}.`$oid`, {text})"
 
 
 def unwrap_time(text: str) -> str:

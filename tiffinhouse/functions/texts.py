@@ -2,6 +2,7 @@
 
 import json
 import re
+import secrets
 import sys
 import unicodedata
 from collections.abc import Callable
@@ -18,24 +19,36 @@ from pyspark.sql.types import ArrayType, DataType, StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EXPORTED_TIME = re.compile(r"(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?Z", re.ASCII)
-_MAX_EXPONENT = 1000
+_NUMBER = re.compile(r"(-?)(\d+)\.?(\d*)[eE]?(.*)")
 
+# The encoder cannot write exact numbers, so they pass through it as strings between two of these marks.
+_VERBATIM = secrets.token_hex(16)
 
-def _plain(number: Decimal) -> str:
-    """A number without exponent and trailing zeros, unless writing it out would take thousands of digits."""
-    if abs(number.adjusted()) > _MAX_EXPONENT:
-        return str(number)
-    text = format(number, "f")
-    return text.rstrip("0").rstrip(".") if "." in text else text
+# A dozen characters of exponent can stand for more zeros than any row holds.
+_ZEROS_IN_A_ROW = 2**24
 
 
-def _read_fraction(text: str) -> int | float | Decimal:
-    """The cheapest Python value that is written back as the exact, plain form of `text`."""
-    exact = Decimal(text)
-    plain = _plain(exact)
-    if plain.lstrip("-").isdigit():
-        return int(plain)
-    return float(plain) if repr(float(plain)) == plain else exact
+def _canonical_number(text: str) -> str:
+    """The plain decimal that a JSON number stands for. One too long to be stored keeps a normalised exponent."""
+    sign, whole, fraction, exponent = _NUMBER.fullmatch(text).groups()
+    padded = (whole + fraction).lstrip("0")
+    if not (digits := padded.rstrip("0")):
+        return "0"
+    power = (int(Decimal(exponent)) if exponent else 0) - len(fraction) + len(padded) - len(digits)
+    if max(power, -power - len(digits)) > _ZEROS_IN_A_ROW:
+        return f"{sign}{digits}e{Decimal(power)}"
+    if power >= 0:
+        return sign + digits + "0" * power
+    digits = digits.rjust(1 - power, "0")
+    return f"{sign}{digits[:power]}.{digits[power:]}"
+
+
+def _read_number(text: str) -> str:
+    return f"{_VERBATIM}{_canonical_number(text)}{_VERBATIM}"
+
+
+def _read_integer(text: str) -> int | str:
+    return int(text) if len(text) < 20 else _read_number(text)
 
 
 def _refuse_constant(name: str) -> None:
@@ -51,33 +64,24 @@ def _unwrap(fields: dict) -> object:
     return fields.get("$oid", fields)
 
 
-def _write(value: object) -> str:
-    """Write with the standard encoder, and by hand only on the way to a Decimal, which it refuses."""
-    if isinstance(value, Decimal):
-        return _plain(value)
-    try:
-        return json.dumps(value, ensure_ascii=False, sort_keys=True, check_circular=False)
-    except TypeError:
-        if isinstance(value, list):
-            return "[" + ", ".join(map(_write, value)) + "]"
-        return "{" + ", ".join(f"{_write(key)}: {_write(value[key])}" for key in sorted(value)) + "}"
-
-
 def _encoded(value: object) -> bytes:
     """Canonical JSON in UTF-8. Half a surrogate pair has no such form and stays an escape."""
-    return _write(value).encode("utf-8", "backslashreplace")
+    text = json.dumps(value, ensure_ascii=False, sort_keys=True, check_circular=False)
+    return text.replace(f'"{_VERBATIM}', "").replace(f'{_VERBATIM}"', "").encode("utf-8", "backslashreplace")
 
 
 def _from_values(text: str, convert: Callable, result: DataType, object_hook: Callable | None = None) -> Column:
-    """Convert the value of each JSON text, in Arrow batches; null for invalid JSON."""
+    """Convert the value of each JSON text, in Arrow batches; null if it is invalid or thousands of levels deep."""
 
     def convert_batch(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(object_hook=object_hook, parse_float=_read_fraction, parse_constant=_refuse_constant)
+        decoder = json.JSONDecoder(
+            object_hook=object_hook, parse_float=_read_number, parse_int=_read_integer, parse_constant=_refuse_constant
+        )
 
         def convert_one(source: str | None) -> object:
             try:
                 return None if source is None else convert(decoder.decode(source))
-            except (ValueError, ArithmeticError, RecursionError):
+            except (ValueError, RecursionError):
                 return None
 
         return pa.array(list(map(convert_one, texts.to_pylist())), to_arrow_type(result))

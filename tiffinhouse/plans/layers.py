@@ -14,7 +14,7 @@ from tiffinhouse.concurrency import submit
 from tiffinhouse.detail import deliveries, orders
 from tiffinhouse.detail.load import Inputs, Load
 from tiffinhouse.detail.parsed import KeptInputs
-from tiffinhouse.functions.json_fields import as_time, shred
+from tiffinhouse.functions.json_fields import TEXT, as_time, shred
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.functions.times import nearest_second
 from tiffinhouse.marts.payouts import PAYOUTS
@@ -130,7 +130,7 @@ def detail_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     rows = union_all(
         warehouse.read(load.table).selectExpr(f"'{progress_key(load.table)}' AS workflow_key") for load in DETAIL_LOADS
     )
-    progress = shred(warehouse.read(dds.LOAD_STATE), "workflow_settings", "update_ts: string")
+    progress = shred(warehouse.read(dds.LOAD_STATE), "workflow_settings", {"update_ts": TEXT})
     return progress.join(rows.groupBy("workflow_key").count(), "workflow_key", "left").selectExpr(
         "workflow_key",
         "coalesce(count, 0) AS row_count",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import stg
-from tiffinhouse.functions.json_fields import all_fields, json_type
+from tiffinhouse.functions.json_fields import field_types
 from tiffinhouse.functions.sql import named, union_all, with_fenced
 from tiffinhouse.operators.spreading import spread
 from tiffinhouse.sources.folder import open_tables
@@ -14,9 +14,9 @@ def profile_fields(texts: DataFrame) -> DataFrame:
 
     Texts that are no JSON object count under an empty field name, with the type 'invalid'.
     """
-    fields = with_fenced(texts, "fields", all_fields("text")).where("fields IS NULL OR size(fields) > 0")
+    fields = with_fenced(texts, "fields", field_types("text")).where("fields IS NULL OR size(fields) > 0")
     values = fields.selectExpr("table_name", "seen_ts", "inline_outer(fields)")
-    kind = named(field_name="coalesce(key, '')", json_type=f"IF(key IS NULL, 'invalid', {json_type('value')})")
+    kind = named(field_name="coalesce(key, '')", json_type="coalesce(json_type, 'invalid')")
     return values.groupBy("table_name", *kind).agg(
         *named(doc_count="count(*)", first_seen="min(seen_ts)", last_seen="max(seen_ts)")
     )

@@ -12,8 +12,6 @@ RUNTIME_SETTINGS = {
     # The rows of one key compress so well that their partition looks smaller than the work it holds.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # An object that repeats a key is valid JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_SETTINGS = {

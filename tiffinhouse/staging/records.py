@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import dds, stg
 from tiffinhouse.catalog.table import TOTAL
-from tiffinhouse.functions.json_fields import as_decimal, as_rounded_int, as_time, as_whole, parse, shred
+from tiffinhouse.functions.json_fields import RAW, TEXT, as_decimal, as_rounded_int, as_time, as_whole, parse, shred
 from tiffinhouse.functions.money import EXACT_PRICE, in_cents, line_total
 from tiffinhouse.functions.sql import fence, with_fenced
 from tiffinhouse.operators.spreading import spread
@@ -16,17 +16,16 @@ from tiffinhouse.sources.folder import open_tables
 TRANSACTION = "event_type = 'bonus_transaction'"
 LINE_MEASURES = ("quantity", *dds.SALE_AMOUNTS)
 LINE_SUMS = ("total_sum", "bonus_payment", "bonus_grant")
-MENU_FIELD = "menu: array<struct<_id: string, name: string, price: variant>>"
-STATUSES_FIELD = "statuses: array<struct<status: string, dttm: string>>"
+MENU_FIELD = {"menu": [{"_id": TEXT, "name": TEXT, "price": RAW}]}
+STATUSES_FIELD = {"statuses": [{"status": TEXT, "dttm": TEXT}]}
 
-_LINES_SHAPE = (
-    "array<struct<product_id: string, quantity: variant, price: variant, bonus_payment: variant, bonus_grant: variant>>"
-)
+_NAMED = {"_id": TEXT, "name": TEXT}
+_LINES_SHAPE = [{"product_id": TEXT, "quantity": RAW, "price": RAW, "bonus_payment": RAW, "bonus_grant": RAW}]
 _RESTAURANT_COLUMNS = ("doc._id AS restaurant_id", "doc.name AS restaurant_name")
-_DELIVERY_FIELDS = (
-    "delivery_id: string, order_id: string, courier_id: string, address: string, delivery_ts: string, "
-    "sum: variant, rate: variant, tip_sum: variant"
-)
+_DELIVERY_FIELDS = {
+    **dict.fromkeys(("delivery_id", "order_id", "courier_id", "address", "delivery_ts"), TEXT),
+    **dict.fromkeys(dds.DELIVERY_MEASURES, RAW),
+}
 _DELIVERY_COLUMNS = (
     "id AS source_id",
     "doc.delivery_id AS delivery_key",
@@ -39,13 +38,13 @@ _DELIVERY_COLUMNS = (
 
 def users(docs: DataFrame) -> DataFrame:
     """One row per staged user, under its staging `id`."""
-    parsed = shred(spread(docs, "id"), "object_value", "_id: string, login: string, name: string")
+    parsed = shred(spread(docs, "id"), "object_value", _NAMED | {"login": TEXT})
     return parsed.selectExpr("id", "doc._id AS user_id", "doc.login AS user_login", "doc.name AS user_name")
 
 
 def restaurants(docs: DataFrame) -> DataFrame:
     """One row per staged restaurant, under its staging `id`."""
-    parsed = shred(spread(docs, "id"), "object_value", "_id: string, name: string")
+    parsed = shred(spread(docs, "id"), "object_value", _NAMED)
     return parsed.selectExpr("id", *_RESTAURANT_COLUMNS, "update_ts")
 
 
@@ -56,7 +55,7 @@ def menu_items(docs: DataFrame) -> DataFrame:
 
 def restaurants_with_menus(docs: DataFrame) -> DataFrame:
     """`menu_items` together with their restaurant's own `restaurant_id` and `restaurant_name`, in one pass."""
-    parsed = shred(spread(docs, "id"), "object_value", f"_id: string, name: string, {MENU_FIELD}")
+    parsed = shred(spread(docs, "id"), "object_value", _NAMED | MENU_FIELD)
     items = parsed.selectExpr("id", "update_ts", *_RESTAURANT_COLUMNS, "posexplode(doc.menu) AS (position, item)")
     return items.selectExpr(
         "id AS source_id",
@@ -72,18 +71,15 @@ def restaurants_with_menus(docs: DataFrame) -> DataFrame:
 
 def couriers(docs: DataFrame) -> DataFrame:
     """One row per staged version of a courier."""
-    parsed = shred(spread(docs, "id"), "data", "_id: string, name: string")
+    parsed = shred(spread(docs, "id"), "data", _NAMED)
     return parsed.selectExpr("id AS source_id", "doc._id AS id_courier", "doc.name", "update_ts AS seen_ts")
 
 
 def orders(docs: DataFrame) -> DataFrame:
     """One row per staged order. The elements of `statuses` compare by time, then position."""
-    fields = (
-        "_id: string, date: string, cost: variant, channel: string, "
-        f"user: struct<id: string>, restaurant: struct<id: string>, {STATUSES_FIELD}"
-    )
+    fields = {"_id": TEXT, "date": TEXT, "cost": RAW, "channel": TEXT, "user": {"id": TEXT}, "restaurant": {"id": TEXT}}
     status = f"struct({as_time('entry.dttm')} AS dttm, index AS position, entry.status AS status)"
-    return shred(spread(docs, "id"), "object_value", fields).selectExpr(
+    return shred(spread(docs, "id"), "object_value", fields | STATUSES_FIELD).selectExpr(
         "id AS source_id",
         "object_id",
         "doc._id AS order_key",
@@ -131,9 +127,9 @@ def deliveries(docs: DataFrame) -> DataFrame:
 
 def transactions(events: DataFrame) -> DataFrame:
     """The bonus transactions with their `user_id`, `order_key` and still untyped `lines`, beside all columns."""
-    fields = f"user_id: variant, order_id: string, product_payments: {_LINES_SHAPE}"
+    fields = {"user_id": RAW, "order_id": TEXT, "product_payments": _LINES_SHAPE}
     # Some producers send the array inside a string; only events without a plain array are parsed for that.
-    embedded = parse(parse("event_value", "struct<product_payments: string>") + ".product_payments", _LINES_SHAPE)
+    embedded = parse(parse("event_value", {"product_payments": TEXT}) + ".product_payments", _LINES_SHAPE)
     return shred(spread(events.where(TRANSACTION), "id"), "event_value", fields).selectExpr(
         *events.columns,
         f"{as_whole('doc.user_id')} AS user_id",
@@ -192,7 +188,7 @@ def with_line_totals(payments: DataFrame) -> DataFrame:
 
 def rank_changes(events: DataFrame) -> DataFrame:
     """The 'user_rank' events that name both an account and a rank."""
-    parsed = shred(events.where("event_type = 'user_rank'"), "event_value", "user_id: variant, rank_id: variant")
+    parsed = shred(events.where("event_type = 'user_rank'"), "event_value", {"user_id": RAW, "rank_id": RAW})
     typed = parsed.selectExpr(
         "id AS event_id", "event_ts", f"{as_whole('doc.user_id')} AS user_id", f"{as_whole('doc.rank_id')} AS rank_id"
     )
@@ -228,7 +224,7 @@ def delivery_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
     amounts = (f"{as_decimal(f'doc.{name}')} AS {name}" for name in dds.DELIVERY_MEASURES)
     typed = parsed.selectExpr(*_DELIVERY_COLUMNS, *amounts, "doc")
     unreadable = ", ".join(
-        f"IF({name} IS NULL AND string(doc.{name}) IS NOT NULL, '{name}', NULL)"
+        f"IF({name} IS NULL AND doc.{name} IS NOT NULL, '{name}', NULL)"
         for name in ("delivery_ts", "rate", "sum", "tip_sum")
     )
     return typed.selectExpr(

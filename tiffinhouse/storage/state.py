@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 
 from tiffinhouse.catalog import Table, stg
-from tiffinhouse.functions.json_fields import as_time, as_whole, shred
+from tiffinhouse.functions.json_fields import RAW, TEXT, as_time, as_whole, shred
 from tiffinhouse.functions.sql import literal_rows
 from tiffinhouse.storage.warehouse import Tables, Transaction
 
@@ -21,7 +21,7 @@ class Cursors:
     """The staging cursors at one moment. A missing or unreadable value counts as no cursor."""
 
     def __init__(self, tables: Tables) -> None:
-        fields = "last_loaded_ts: string, last_loaded_id: variant"
+        fields = {"last_loaded_ts": TEXT, "last_loaded_id": RAW}
         typed = shred(tables.read(stg.LOAD_STATE), "workflow_settings", fields).selectExpr(
             "workflow_key", f"CAST({as_time('doc.last_loaded_ts')} AS string)", as_whole("doc.last_loaded_id")
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiffinhouse.catalog import Table, src, stg
 from tiffinhouse.catalog.table import TIME
-from tiffinhouse.functions.json_fields import shred, unwrap_time
+from tiffinhouse.functions.json_fields import TEXT, shred, unwrap_time
 from tiffinhouse.functions.sql import fence, named, union_all
 from tiffinhouse.functions.times import period_number, time_literal
 from tiffinhouse.operators.joins import lookup
@@ -65,7 +65,7 @@ class PaymentMatch(StreamJob):
         closings = records.orders(order_docs).selectExpr(
             "object_id AS order_key", f"{records.first_time_of('CLOSED')} AS closed_ts"
         )
-        payments = shred(events.where(records.TRANSACTION), "event_value", "order_id: string").selectExpr(
+        payments = shred(events.where(records.TRANSACTION), "event_value", {"order_id": TEXT}).selectExpr(
             "doc.order_id AS order_key", "id AS event_id", "event_ts"
         )
         return union_all([fence(closings).where("closed_ts IS NOT NULL"), payments.where("order_key IS NOT NULL")])

@@ -13,6 +13,7 @@ from tiffinhouse.sources.folder import Folder
 from tiffinhouse.staging.bonus_system import READ_ORDER, frozen_up_to
 from tiffinhouse.staging.order_system import newest_versions, screen_versions
 from tiffinhouse.storage.quarantine import REJECTION, add_rejects
+from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.warehouse import Transaction, Warehouse
 from tiffinhouse.streaming.backfill import backfill
 from tiffinhouse.streaming.job import StreamJob
@@ -89,13 +90,14 @@ class DocumentUpsert(StreamJob):
 
     def apply(self, transaction: Transaction, batch: DataFrame) -> None:
         """Take newer versions over; an older one can only move `first_update_ts` back."""
-        add_rejects(transaction, DOCUMENTS, batch)
+        newest = checkpoint(newest_versions(accepted(batch)))
+        add_rejects(transaction, DOCUMENTS, batch.unionByName(newest.select(batch.columns)))
         newer = is_newer("update_ts", "document")
         assign = {
             name: f"IF({newer}, incoming.{name}, stored.{name})" for name in ("update_ts", "document", "object_value")
         }
         assign["first_update_ts"] = "least(incoming.first_update_ts, stored.first_update_ts)"
-        upsert(transaction, DOCUMENTS, newest_versions(accepted(batch)), assign=assign)
+        upsert(transaction, DOCUMENTS, accepted(newest), assign=assign)
 
     def result(self) -> DataFrame:
         """One row per collection and object."""
