@@ -1,7 +1,8 @@
-"""Ridge-penalised linear models over hashed features.
+"""Linear models in which every feature is one column.
 
-Restaurants, customers and couriers each get a weight of their own. Hashing them needs no vocabulary, bounds
-the model's size whatever their number, and leaves unseen ones without effect.
+A category, such as a restaurant or a customer, stands for how far the outcomes of its training rows lie from the mean,
+shrunk towards zero where they are few. Those effects are a table that is joined, so no two categories ever share a
+weight however many there are, and unseen ones have no effect.
 """
 
 from collections.abc import Mapping
@@ -9,18 +10,19 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.sql import named
+from tiffinhouse.operators.joins import lookup
 from tiffinhouse.storage.scratch import checkpoint
 
-_SLOTS_PER_VALUE = 8
-_MIN_SLOTS = 2**12
-_MAX_SLOTS = 2**22
+# A training row sees only the effects from the other folds, or the regression would trust its own outcome.
+_FOLDS = 10
+_RIDGE = 0.01
 _MAX_ITERATIONS = 20
 
 
@@ -30,40 +32,35 @@ class LinearModel:
 
     Attributes:
         label: SQL for the outcome. A boolean one is learned as a probability.
-        features: SQL by name. Strings are categories, numbers are taken as they are, and nulls are skipped.
-        shrinkage: The ridge penalty on the summed loss, so that weights resting on few rows stay near zero.
+        categories: SQL for texts, by name. A null has no effect.
+        numbers: SQL for numbers that are taken as they are, by name. A null is 0.
+        shrinkage: With so many training rows, a category has half of the effect that they show.
     """
 
     label: str
-    features: Mapping[str, str]
+    categories: Mapping[str, str]
+    numbers: Mapping[str, str]
     shrinkage: float
 
-    def _inputs(self) -> dict[str, str]:
-        return {f"_{name}": sql for name, sql in self.features.items()}
-
     def train(self, examples: DataFrame, path: str) -> bool:
         """Fit the model and save it at the new `path`; False if the examples leave nothing to learn from."""
-        inputs = self._inputs()
-        rows = examples.select(*named(**inputs, label=self.label))
-        types = dict(rows.dtypes)
-        is_binary = types["label"] == "boolean"
-        values = " + ".join(["0", *(f"approx_count_distinct({name})" for name in inputs if types[name] == "string")])
-        size, varies, categories = rows.selectExpr("count(*)", "min(label) < max(label)", values).first()
+        is_binary = examples.selectExpr(self.label).dtypes[0][1] == "boolean"
+        rows = examples.select("*", *named(label=f"double({self.label})", _fold=f"int(pmod(xxhash64(*), {_FOLDS}))"))
+        size, mean, varies = rows.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
         if not size or (is_binary and not varies):
             return False
-        slots = min(max(2 ** (categories * _SLOTS_PER_VALUE).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=slots)
+        self._effects(rows, mean).write.partitionBy("category").parquet(f"{path}/effects")
         regression = (LogisticRegression if is_binary else LinearRegression)(
-            regParam=self.shrinkage / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+            regParam=_RIDGE / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
         )
-        if not is_binary:
-            regression.setSolver("l-bfgs")
-        Pipeline(stages=[hasher, regression]).fit(rows.withColumn("label", F.expr("double(label)"))).save(path)
+        columns = [f"_{name}" for name in (*self.categories, *self.numbers)]
+        stages = [VectorAssembler(inputCols=columns, outputCol="features"), regression]
+        Pipeline(stages=stages).fit(self._with_features(rows, path, "_fold")).save(f"{path}/regression")
         return True
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the `estimate` of the model saved at `path`."""
-        scored = PipelineModel.load(path).transform(rows.select("*", *named(**self._inputs())))
+        scored = PipelineModel.load(f"{path}/regression").transform(self._with_features(rows, path, str(_FOLDS)))
         estimate = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
         return scored.select(*rows.columns, estimate.alias("estimate"))
 
@@ -74,3 +71,22 @@ class LinearModel:
         if self.train(examples.where(is_training), path):
             return self.score(examples.where(f"NOT {is_training}"), path)
         return examples.selectExpr("*", "double(NULL) AS estimate").limit(0)
+
+    def _effects(self, rows: DataFrame, mean: float) -> DataFrame:
+        """For each `category` and `value`, its `effects` without each fold in turn, and last with all of them."""
+        cases = ", ".join(f"'{name}', {sql}" for name, sql in self.categories.items())
+        values = rows.selectExpr("label", "_fold", f"stack({len(self.categories)}, {cases}) AS (category, value)")
+        effects = ", ".join(
+            f"sum(IF(_fold = {fold}, 0, label - {mean}D)) / (count_if(_fold != {fold}) + {self.shrinkage}D)"
+            for fold in range(_FOLDS + 1)
+        )
+        return values.groupBy("category", "value").agg(*named(effects=f"array({effects})"))
+
+    def _with_features(self, rows: DataFrame, path: str, fold: str) -> DataFrame:
+        stored = rows.sparkSession.read.schema("value string, effects array<double>, category string")
+        effects = stored.parquet(f"{path}/effects")
+        for name, sql in self.categories.items():
+            own = effects.where(f"category = '{name}'").selectExpr("value AS _value", "effects AS _effects")
+            found = lookup(rows.selectExpr("*", f"{sql} AS _value"), own, "_value")
+            rows = found.selectExpr("* EXCEPT (_value, _effects)", f"coalesce(_effects[{fold}], 0) AS _{name}")
+        return rows.select("*", *named(**{f"_{name}": f"coalesce({sql}, 0)" for name, sql in self.numbers.items()}))

@@ -17,12 +17,12 @@ _AT_OPENING = {
     "channel": "channel",
     "hour": "string(hour(opened_ts))",
     "daypart": "string((hour(opened_ts) + 2) % 24 DIV 8)",
-    "cost": "ln(1 + abs(cost)) - ln(1000)",
 }
+_COST = {"cost": "ln(1 + abs(cost)) - ln(1000)"}
 
 # On a log scale the fit aims at the median, and orders that hang for hours do not drag it.
-CLOSING_TIME = LinearModel("ln(actual_minutes)", _AT_OPENING, shrinkage=1.0)
-CANCELLATION = LinearModel("cancelled", _AT_OPENING, shrinkage=5.0)
+CLOSING_TIME = LinearModel("ln(actual_minutes)", _AT_OPENING, _COST, shrinkage=2.0)
+CANCELLATION = LinearModel("cancelled", _AT_OPENING, _COST, shrinkage=20.0)
 
 
 def _opened_orders(spark: SparkSession, folder: str, **outcome: str) -> DataFrame:

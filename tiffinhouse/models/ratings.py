@@ -22,13 +22,9 @@ def _relative_wait(since: str, usual_minutes: int) -> str:
 
 LOW_RATING = LinearModel(
     "low_rating",
-    {
-        "courier": "courier_key",
-        "restaurant": "restaurant_key",
-        "wait": _relative_wait("opened_ts", 40),
-        "ride": _relative_wait("picked_up_ts", 20),
-    },
-    shrinkage=2.5,
+    {"courier": "courier_key", "restaurant": "restaurant_key"},
+    {"wait": _relative_wait("opened_ts", 40), "ride": _relative_wait("picked_up_ts", 20)},
+    shrinkage=10.0,
 )
 
 
