@@ -256,7 +256,7 @@ def order_amount_reconciliation(data):
 
 
 def unpaid_deliveries(data):
-    couriers, versions = Store(data).tables["dm_courier"], grouped(read.deliveries(data), "delivery_key")
+    tables, versions = Store(data).tables, grouped(read.deliveries(data), "delivery_key")
     keyless = versions.pop(None, [])
     result = []
     for row in keyless + [max(rows, key=order_by("seen", "source_id")) for rows in versions.values()]:
@@ -265,8 +265,9 @@ def unpaid_deliveries(data):
             "no_key": row["delivery_key"] is None,
             "key_too_long": len(row["delivery_key"] or "") > 50,
             "bad_measure": not is_measured,
-            "unknown_courier": row["courier_key"] not in couriers,
-            "no_time": row["delivery_ts"] is None,
+            "unknown_courier": row["courier_key"] not in tables["dm_courier"],
+            "no_time": (time := row["delivery_ts"]) is None,
+            "month_rejected": time and (row["courier_key"], time.year, time.month) not in tables["courier_payouts"],
         }
         if reasons := [reason for reason, applies in faults.items() if applies]:
             pay = earning(row["rate"], row["sum"]) + row["tip_sum"] * Decimal("0.95") if is_measured else None
@@ -276,7 +277,7 @@ def unpaid_deliveries(data):
 
 def payment_settlement_bridge(data):
     store, lines = Store(data), payment_lines(data)
-    products = set(present(store["dm_products"], "product_id"))
+    products, taken_back = grouped(store["dm_products"], "product_id"), []
     for line in lines:
         line["outcome"] = "superseded" if read.is_sound(line) and filled(line, "order_key", "product_id") else "invalid"
     valid = [line for line in lines if line["outcome"] != "invalid"]
@@ -285,11 +286,19 @@ def payment_settlement_bridge(data):
             line["outcome"] = "unknown_order"
         elif line["product_id"] not in products:
             line["outcome"] = "unknown_product"
+        elif order["order_status"] != "CLOSED":
+            line["outcome"] = "order_not_closed"
         else:
-            line["outcome"] = "settled" if order["order_status"] == "CLOSED" else "order_not_closed"
+            date = store.tables["dm_timestamps"][order["timestamp_id"]]["date"]
+            days = [(str(product["restaurant_id"]), date) for product in products[line["product_id"]]]
+            mart = store.tables["settlement_report"]
+            line["outcome"], *more = ["settled" if day in mart else "day_rejected" for day in days]
+            lines += [line | {"outcome": outcome} for outcome in more]
+            taken_back += [line | {"outcome": "on_several_menus"}] * len(more)
     return [
-        {"outcome": outcome, "line_count": len(rows), "total_sum": sum(present(rows, "total_sum"))}
-        for outcome, rows in grouped(lines, "outcome").items()
+        {"outcome": outcome, "line_count": sign * len(rows), "total_sum": sign * sum(present(rows, "total_sum"))}
+        for sign, counted in ((1, lines), (-1, taken_back))
+        for outcome, rows in grouped(counted, "outcome").items()
     ]
 
 

@@ -58,7 +58,15 @@ def many_partitions(set_conf):
 
 
 @pytest.fixture(scope="session")
-def dataset(tmp_path_factory):
+def sample_folders():
+    """The folder that holds the sample exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def dataset(request, tmp_path_factory):
     """Look up a dataset: 'empty', 'awkward-<seed>', or the name of a folder in TEST_DATA_DIR."""
 
     @cache
@@ -67,7 +75,10 @@ def dataset(tmp_path_factory):
             return write_dataset(tmp_path_factory.mktemp(name))
         if name.startswith("awkward-"):
             return write_dataset(tmp_path_factory.mktemp(name), **awkward_tables(int(name.partition("-")[2])))
-        return read_dataset(os.path.join(os.environ["TEST_DATA_DIR"], name))
+        folder = os.path.join(request.getfixturevalue("sample_folders"), name)
+        if name == "odd" and not os.path.isdir(folder):
+            pytest.skip("TEST_DATA_DIR has no folder 'odd'.")
+        return read_dataset(folder)
 
     return by_name
 

@@ -11,6 +11,8 @@ from tiffinhouse.operators.ranking import keep_greatest
 from tiffinhouse.sources.folder import open_tables
 from tiffinhouse.staging import records
 
+MAX_BROADCAST_RANKS = 256
+
 _MONEY_PAID = f"CAST(sum(order_total - spent) AS {TOTAL})"
 
 
@@ -44,28 +46,32 @@ def bonus_balance_ledger(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bonus_rank_by_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Work out which rank each bonus account deserves for the money it has paid, and how much the next would take.
+def _ranked_by_lookup(accounts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Give each account the rank it has `earned` and the `next_threshold`, from a list that is sent to every task."""
+    ladder = ranks.agg(*named(ladder="collect_list(struct(amount, rank))")).scalar()
+    return accounts.withColumn("ladder", ladder).selectExpr(
+        "*",
+        "array_max(filter(ladder, step -> step.amount <= amount)).rank AS earned",
+        "array_min(filter(ladder.amount, threshold -> threshold > amount)) AS next_threshold",
+    )
 
-    Accounts and ranks are sorted together by amount, so an account's rank is the one before it.
-    """
+
+def _ranked_by_sorting(accounts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The same for any number of ranks: sorted together by amount, an account's rank is the one before it."""
+    neighbours = {"earned": previous_known("rank"), "next_threshold": next_known("IF(rank IS NULL, NULL, amount)")}
+    placed = scan_groups(union_all([accounts, ranks]), [], ["amount", "user_id", "rank"], **neighbours)
+    return placed.where("rank IS NULL")
+
+
+def bonus_rank_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out which rank each bonus account deserves for the money it has paid, and how much the next would take."""
     tables = open_tables(spark, folder)
     paid = counted_payments(tables.read(stg.BONUS_EVENTS)).groupBy("user_id").agg(*named(paid=_MONEY_PAID))
-    accounts = tables.read(stg.BONUS_USERS).withColumnRenamed("id", "user_id").join(paid, "user_id", "left")
-    ladder = union_all(
-        [
-            accounts.selectExpr("user_id", "order_user_id", "coalesce(paid, 0) AS amount"),
-            tables.read(stg.BONUS_RANKS).selectExpr("min_payment_threshold AS amount", "struct(id, name) AS rank"),
-        ]
-    )
-    placed = scan_groups(
-        ladder,
-        [],
-        ["amount", "user_id", "rank"],
-        earned=previous_known("rank"),
-        next_threshold=next_known("IF(rank IS NULL, NULL, amount)"),
-    )
-    return placed.where("rank IS NULL").selectExpr(
+    known = tables.read(stg.BONUS_USERS).withColumnRenamed("id", "user_id").join(paid, "user_id", "left")
+    accounts = known.selectExpr("user_id", "order_user_id", "coalesce(paid, 0) AS amount")
+    ranks = tables.read(stg.BONUS_RANKS).selectExpr("min_payment_threshold AS amount", "struct(id, name) AS rank")
+    ranked = _ranked_by_lookup if ranks.count() <= MAX_BROADCAST_RANKS else _ranked_by_sorting
+    return ranked(accounts, ranks).selectExpr(
         "user_id",
         "order_user_id",
         f"CAST(amount AS {TOTAL}) AS money_paid",

@@ -2,16 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffinhouse.catalog import dds, stg
+from tiffinhouse.catalog import cdm, dds, stg
 from tiffinhouse.catalog.table import TOTAL
 from tiffinhouse.detail.deliveries import NEWEST_VERSION
 from tiffinhouse.detail.orders import IS_CLOSED, NEWEST_LINE
 from tiffinhouse.detail.views import Views
 from tiffinhouse.functions.money import order_pay, tip_pay
-from tiffinhouse.functions.sql import named
+from tiffinhouse.functions.sql import named, sums, union_all
+from tiffinhouse.marts import payouts, settlement
+from tiffinhouse.operators.constraints import screen
 from tiffinhouse.operators.joins import lookup
 from tiffinhouse.operators.ranking import keep_greatest
 from tiffinhouse.staging import records
+from tiffinhouse.storage.quarantine import REJECTION
+from tiffinhouse.storage.scratch import checkpoint
 
 _WHY_UNPAID = f"""CASE
     WHEN delivery_key IS NULL THEN 'no_key'
@@ -19,27 +23,33 @@ _WHY_UNPAID = f"""CASE
     WHEN sum IS NULL OR rate IS NULL OR tip_sum IS NULL THEN 'bad_measure'
     WHEN courier_name IS NULL THEN 'unknown_courier'
     WHEN delivery_ts IS NULL THEN 'no_time'
+    WHEN {REJECTION} IS NOT NULL THEN 'month_rejected'
 END"""
 
 _FATE_OF_COUNTED_LINE = f"""CASE
     WHEN order_status IS NULL THEN 'unknown_order'
-    WHEN is_listed IS NULL THEN 'unknown_product'
+    WHEN menus IS NULL THEN 'unknown_product'
     WHEN NOT {IS_CLOSED} THEN 'order_not_closed'
-    ELSE 'settled'
+    ELSE 'on_several_menus'
 END"""
 
 
 def unpaid_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """List the deliveries that no courier is paid for, with the first reason and the pay at stake, where known.
 
-    A superseded version is not listed; a record without key is a delivery of its own.
+    A superseded version is not listed; a record without key is a delivery of its own. The last reason is that the
+    mart rejects the courier's whole month, as it does when one wild rating spoils the average.
     """
     views = Views.of_staging(spark, folder)
     versions = records.deliveries(views.read(stg.DELIVERY_DOCS)).selectExpr(
         "* EXCEPT (address, order_key, raw_rate)", "IF(delivery_key IS NULL, source_id, NULL) AS keyless"
     )
     newest = lookup(keep_greatest(versions, ["delivery_key", "keyless"], NEWEST_VERSION), views.couriers, "courier_key")
-    return newest.selectExpr(
+    dated = checkpoint(newest.select("*", *named(**payouts.MONTH)))
+    payable = dated.selectExpr("*", f"NULL AS {REJECTION}").where(f"{_WHY_UNPAID} IS NULL")
+    months = screen(cdm.COURIER_PAYOUTS, payouts.pay_out(payouts.monthly_totals(payable, "courier_key"), "courier_key"))
+    month = ["courier_key", *payouts.MONTH]
+    return lookup(dated, months.select(*month, REJECTION).dropna(), month).selectExpr(
         "source_id",
         "delivery_key",
         "courier_key",
@@ -52,24 +62,40 @@ def payment_settlement_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Split all payment lines and their money by what becomes of them, to explain the gap between paid and settled.
 
     A line is 'invalid' if a value is missing or negative, and 'superseded' if a later valid one has its order and
-    product. The rest are 'unknown_order', 'unknown_product', 'order_not_closed' or 'settled'.
+    product. Of the rest, those not 'unknown_order', 'unknown_product' or 'order_not_closed' become one sale per menu
+    with their product. Sales are 'settled', which is the mart's total, or 'day_rejected' by the mart. The negative
+    'on_several_menus' takes back what that counts more than once, so that all outcomes add up to what was paid.
     """
     views = Views.of_staging(spark, folder)
     is_valid = " AND ".join(
         ["order_key IS NOT NULL", "product_id IS NOT NULL", *(f"{name} >= 0" for name in records.LINE_MEASURES)]
     )
     lines = records.lines(views.read(stg.BONUS_EVENTS))
+    newest = f"max_by(struct({', '.join(records.LINE_SUMS)}), struct({', '.join(NEWEST_LINE)}))"
     groups = lines.groupBy("order_key", "product_id", *named(is_valid=f"({is_valid}) IS TRUE")).agg(
-        *named(lines="count(*)", total="sum(total_sum)", newest=f"max_by(total_sum, struct({', '.join(NEWEST_LINE)}))")
+        *named(lines="count(*)", total="sum(total_sum)", newest=newest)
     )
-    groups = lookup(groups, views.orders.select("order_key", "order_status"), "order_key")
-    groups = lookup(groups, views.menu.selectExpr("product_id", "true AS is_listed").distinct(), "product_id")
-    fates = groups.selectExpr(
-        f"""stack(
+    orders = views.orders.selectExpr("order_key", "order_status", "order_date AS settlement_date")
+    products = checkpoint(views.product_keys)
+    menus = products.groupBy("product_id").agg(*named(menus="count(*)"))
+    linked = lookup(lookup(groups, orders, "order_key"), menus, "product_id")
+    judged = checkpoint(linked.selectExpr("*", f"IF(is_valid, {_FATE_OF_COUNTED_LINE}, 'invalid') AS fate"))
+    is_sold = "fate = 'on_several_menus'"
+    unsold = judged.selectExpr("*", f"IF({is_sold}, int(1 - menus), 1) AS times").selectExpr(
+        """stack(
             2,
-            IF(is_valid, {_FATE_OF_COUNTED_LINE}, 'invalid'), IF(is_valid, 1, lines), IF(is_valid, newest, total),
-            'superseded', IF(is_valid, lines - 1, 0), CAST(total - newest AS decimal(24,2))
+            fate, IF(is_valid, times, lines), CAST(IF(is_valid, times * newest.total_sum, total) AS decimal(24,2)),
+            'superseded', IF(is_valid, lines - 1, 0), CAST(total - newest.total_sum AS decimal(24,2))
         ) AS (outcome, lines, total)"""
     )
+    sales = lookup(judged.where(is_sold), products, "product_id", "inner").select(*settlement.DAY, "newest.*")
     totals = named(line_count="sum(lines)", total_sum=f"CAST(coalesce(sum(total), 0) AS {TOTAL})")
-    return fates.where("lines > 0").groupBy("outcome").agg(*totals)
+    return union_all([unsold, _sales_by_fate(sales, views)]).where("lines != 0").groupBy("outcome").agg(*totals)
+
+
+def _sales_by_fate(sales: DataFrame, views: Views) -> DataFrame:
+    """For each restaurant and day, whether the mart takes it, with its `lines` and their `total`."""
+    days = sales.groupBy(*settlement.DAY).agg(*named(lines="count(*)", orders_count="0"), *sums(*records.LINE_SUMS))
+    screened = screen(cdm.SETTLEMENT_REPORT, settlement.settle(days, views.restaurants, "lines", "total_sum"))
+    outcome = f"IF({REJECTION} IS NULL, 'settled', 'day_rejected')"
+    return screened.select(*named(outcome=outcome, lines="lines", total="total_sum"))
