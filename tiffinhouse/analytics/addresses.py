@@ -7,7 +7,7 @@ from tiffinhouse.functions.sql import named
 from tiffinhouse.functions.texts import folded
 from tiffinhouse.operators.components import connected_components
 from tiffinhouse.operators.joins import lookup
-from tiffinhouse.operators.near_matches import near_pairs
+from tiffinhouse.operators.near_matches import near_links
 from tiffinhouse.sources.folder import open_tables
 from tiffinhouse.staging import records
 from tiffinhouse.storage.scratch import checkpoint
@@ -23,7 +23,7 @@ def resolve_addresses(uses: DataFrame) -> DataFrame:
     addresses = checkpoint(counted.withColumn("normal_form", folded("address")))
     forms = addresses.selectExpr("normal_form AS text").distinct()
     numbered = forms.selectExpr("text", "array_join(regexp_extract_all(text, '[0-9]+', 0), ' ') AS block")
-    components = connected_components(near_pairs(numbered.where("block != ''")))
+    components = connected_components(near_links(numbered.where("block != ''")))
     placed = lookup(addresses, components.withColumnRenamed("node", "normal_form"), "normal_form").selectExpr(
         *addresses.columns, "coalesce(component, normal_form) AS place"
     )

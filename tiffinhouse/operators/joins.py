@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.sql import fence
+from tiffinhouse.storage.scratch import checkpoint
 
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+KEY_RANGES = 64
+
+# Below this size, joining a whole table costs less than finding out which part of it a batch needs.
+LARGE_TABLE_BYTES = 64 * 2**20
+
+# Where a key lies among the others, by its type. The sources' text keys are hexadecimal, and begin with their time.
+_KEY_POSITIONS = {
+    "string": "conv(rpad({key}, 13, '0'), 16, 10)",
+    "date": "unix_date({key})",
+    "timestamp_ntz": "unix_timestamp({key})",
+}
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -29,16 +41,30 @@ def broadcast_if_small(rows: DataFrame, at_most_bytes: int) -> DataFrame:
 def narrow_to(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows of `large` whose keys are not in `batch`, during the scan and without a shuffle.
 
-    The batch's range in the first key is pushed to the scan, and if the batch is small enough, hashes of its keys
-    are broadcast as well. Some other rows may remain, so an exact join has to follow.
+    Up to `KEY_RANGES` ranges that cover the batch's first key are pushed to the scan, so that one old key opens its
+    own stretch of the table and not all since. If the batch is small enough, hashes of its keys are broadcast as well.
+    Some other rows may remain, so an exact join has to follow.
     """
-    first = keys[0]
-    size, low, high = batch.selectExpr("count(*)", f"string(min(`{first}`))", f"string(max(`{first}`))").first()
-    key_type = large.schema[first].dataType
-    in_range = large.where(F.col(first).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type)))
-    if size > MAX_BROADCAST_KEYS:
-        return in_range
-    return split_by_keys(in_range, batch, keys)[0]
+    first, key_type = keys[0], large.schema[keys[0]].dataType
+    position = f"double({_KEY_POSITIONS.get(key_type.simpleString(), '{key}').format(key=f'`{first}`')})"
+    wanted = checkpoint(batch.select(*keys).dropna().distinct())
+    size, low, high = wanted.selectExpr("count(*)", f"min({position})", f"max({position})").first()
+    stretch = F.width_bucket(F.expr(position), F.lit(low), F.lit(high), F.lit(KEY_RANGES - 1))
+    ranges = wanted.groupBy(stretch).agg(F.min(first).cast("string"), F.max(first).cast("string")).collect()
+    in_range = F.lit(False)
+    for _, *bounds in ranges:
+        in_range |= F.col(first).between(*(F.lit(bound).cast(key_type) for bound in bounds))
+    return large.where(in_range) if size > MAX_BROADCAST_KEYS else split_by_keys(large.where(in_range), wanted, keys)[0]
+
+
+def is_large(stored_bytes: int) -> bool:
+    """Whether a table is worth narrowing before a join."""
+    return stored_bytes > LARGE_TABLE_BYTES
+
+
+def narrow_if_large(stored: DataFrame, stored_bytes: int, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`narrow_to` for a table that is large enough to gain by it, and otherwise the whole table."""
+    return narrow_to(stored, batch, keys) if is_large(stored_bytes) else stored
 
 
 def split_by_keys(large: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

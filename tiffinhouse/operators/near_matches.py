@@ -1,9 +1,10 @@
-"""Find all pairs of texts that are at most two edits apart, without comparing all pairs.
+"""Connect all texts that are at most two edits apart, without comparing or listing all pairs.
 
 Cut a text into three segments: two edits leave one of them intact, at nearly the same place in the other text
 (Li, Deng, Wang and Feng, 2011). So texts meet only in buckets named after a segment. A bucket that is still
 crowded, say because every address starts with the same town, is cut again: what its texts share is removed, and
-the rests, which are as far apart as the texts, are segmented in turn. No pair is missed at any depth.
+the rests, which are as far apart as the texts, are segmented in turn. A crowd that is too alike to be cut is
+linked through a few anchors. No connection is missed at any depth.
 
 An entry is a `text` in a `bucket` with its current `rest`. It is either cut into segments, and then its rest
 is `width` long, or it is a `probe`, up to two characters longer, that is searched for those segments.
@@ -21,20 +22,23 @@ CROWDED = 32
 _SEGMENTS = MAX_EDITS + 1
 
 
-def near_pairs(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """The pairs (`a`, `b`) of distinct values of `text` with equal `block` that are within `MAX_EDITS`.
+def near_links(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Pairs (`a`, `b`) of distinct values of `text` with equal `block` that are within `MAX_EDITS`.
 
-    A pair may come more than once. `crowded` only decides when a bucket is cut again, never what is found.
+    They connect the same groups as all such pairs would, whatever counts as `crowded`. A pair may come more than once.
     """
     entries = _by_length(texts)
     pairs = []
     while True:
         sized = spill(lookup(entries, _promising_buckets(entries, crowded), "bucket", "inner"))
         pairs.append(_compare_within_buckets(sized.where("NOT is_crowded")))
-        too_many = sized.where("is_crowded")
-        if too_many.isEmpty():
+        crowds = sized.where("is_crowded")
+        some_can_be_cut, some_cannot = crowds.selectExpr("any(can_be_cut)", "any(NOT can_be_cut)").first()
+        if some_cannot:
+            pairs.append(_link_to_anchors(crowds.where("NOT can_be_cut")))
+        if not some_can_be_cut:
             return union_all(pairs)
-        entries = spill(_by_segment(_without_shared_ends(too_many)))
+        entries = spill(_by_segment(_without_shared_ends(crowds.where("can_be_cut"))))
 
 
 def _by_length(texts: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def _promising_buckets(entries: DataFrame, crowded: int) -> DataFrame:
         )
     )
     promising = sizes.where("smaller_side > 0 AND has_several")
-    return promising.selectExpr("bucket", f"smaller_side > {crowded} AND can_be_cut AS is_crowded")
+    return promising.selectExpr("bucket", "can_be_cut", f"smaller_side > {crowded} AS is_crowded")
 
 
 def _compare_within_buckets(entries: DataFrame) -> DataFrame:
@@ -64,6 +68,23 @@ def _compare_within_buckets(entries: DataFrame) -> DataFrame:
     return cut.join(probes, "bucket").where(is_near).select("a", "b")
 
 
+def _link_to_anchors(entries: DataFrame) -> DataFrame:
+    """Link a bucket whose cut texts differ in at most two places, and so are all near each other.
+
+    A probe is near one of them by matching none, one or both of the characters in those places. So each such choice
+    gets one cut text as its anchor, and every text is compared with the anchors of the choices that it could make.
+    """
+
+    def choices(place: int) -> str:
+        return f"explode(array_union(array(''), IF(probe, split(rest, ''), array(substr(rest, {place}, 1)))))"
+
+    chosen = entries.selectExpr("bucket", "probe", "text", f"{choices(1)} AS first", f"{choices(2)} AS second")
+    choice = ["bucket", "first", "second"]
+    anchors = chosen.where("NOT probe").groupBy(*choice).agg(*named(a="min(text)"))
+    pairs = lookup(chosen, anchors, choice, "inner").selectExpr("a", "text AS b").where("a != b").distinct()
+    return pairs.where(f"levenshtein(a, b, {MAX_EDITS}) >= 0")
+
+
 def _without_shared_ends(entries: DataFrame) -> DataFrame:
     """Strip the start and end that all rests of a bucket share, which are those its least and greatest share."""
 
