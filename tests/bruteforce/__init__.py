@@ -4,11 +4,11 @@
 whose values are left open, such as the order of generated ids.
 """
 
-from tests.bruteforce import analytics, loads, quality, sources, streams
+from tests.bruteforce import analytics, loads, quality, runs, sources, streams
 
 RESULTS = {
     name: function
-    for module in (analytics, loads, quality, sources, streams)
+    for module in (analytics, loads, quality, runs, sources, streams)
     for name, function in module.RESULTS.items()
 }
 

@@ -14,6 +14,11 @@ def as_tuples(frame):
     return sorted((tuple(row) for row in frame.collect()), key=_null_first)
 
 
+def stored_files(warehouse, table):
+    """The files that hold the table's rows."""
+    return {uri for (uri,) in warehouse.version(table).scan(warehouse.spark, table).select("_file").collect()}
+
+
 def _null_first(row):
     return [(value is not None, value) for value in row]
 

@@ -10,14 +10,14 @@ import pytest
 
 from tests.bruteforce import expected, reading
 from tests.bruteforce.loads import Store
-from tests.compare import as_dicts, as_tuples, assert_same_rows
+from tests.compare import as_dicts, as_tuples, assert_same_rows, stored_files
 from tests.datasets import write_dataset
 from tiffinhouse.catalog import WAREHOUSE_TABLES, cdm, dds, src, stg
 from tiffinhouse.detail import deliveries, orders
-from tiffinhouse.detail.parsed import KeptInputs
-from tiffinhouse.functions.sql import literal_rows
+from tiffinhouse.detail.stored_views import open_views
 from tiffinhouse.jobs import find_jobs
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
+from tiffinhouse.marts.settlement import daily_settlements
 from tiffinhouse.operators.constraints import ConstraintViolation
 from tiffinhouse.operators.merge import upsert
 from tiffinhouse.plans import maintenance
@@ -56,9 +56,9 @@ def built(warehouse, first_build):
 
 
 def test_a_second_run_writes_nothing_but_rows_without_key(built):
-    before = {load.table: built.files(load.table) for load in ALL_LOADS}
+    before = {load.table: built.version(load.table) for load in ALL_LOADS}
     run_loads(built, ALL_LOADS)
-    assert {table for table, files in before.items() if built.files(table) != files} == set(APPENDS_NULL_KEYS)
+    assert {table for table, files in before.items() if built.version(table) != files} == set(APPENDS_NULL_KEYS)
 
 
 def test_loading_the_sources_again_changes_nothing(spark, given, built):
@@ -75,28 +75,6 @@ def test_loading_the_sources_again_changes_nothing(spark, given, built):
         assert state[key] == {"last_loaded_ts": str(cursor["cursor_after"])}
 
 
-def test_only_new_staging_files_are_parsed(warehouse):
-    parsed_files = []
-
-    def parse(docs):
-        parsed_files.append(len(docs.inputFiles()))
-        return orders.USER_RECORDS.parse(docs)
-
-    def stage_and_read(**names):
-        rows = [(key, json.dumps({"_id": key, "name": name}), "2024-01-01T00:00:00") for key, name in names.items()]
-        columns = {name: kind for name, kind in stg.USER_DOCS.columns.items() if name != "id"}
-        with warehouse.transaction() as transaction:
-            upsert(transaction, stg.USER_DOCS, literal_rows(warehouse.spark, columns, rows))
-        load = replace(orders.USERS, source=replace(orders.USER_RECORDS, parse=parse))
-        records = KeptInputs(warehouse, [load]).records(load.source)
-        return as_tuples(records.select("user_id", "user_name"))
-
-    stage_and_read(a="Ada", b="Bo")
-    assert stage_and_read(c="Cy") == [("a", "Ada"), ("b", "Bo"), ("c", "Cy")]
-    assert stage_and_read(b="Bea") == stage_and_read() == [("a", "Ada"), ("b", "Bea"), ("c", "Cy")]
-    assert parsed_files == [1, 1, 1, 0]
-
-
 def test_loading_documents_in_slices_of_time_equals_one_load(spark, given, built):
     # This holds from a whole-second cursor, as loads store it. The seeded one has a fraction, and would be cut back.
     built.publish(stg.LOAD_STATE, built.read(stg.LOAD_STATE).limit(0))
@@ -121,7 +99,7 @@ def test_loading_documents_in_slices_of_time_equals_one_load(spark, given, built
     ],
 )
 def test_reports_on_a_loaded_warehouse_need_no_staging(warehouse, given, first_build, name):
-    loaded = {table: files for table, files in first_build.tables.items() if not table.startswith("stg.")}
+    loaded = {table: pointer for table, pointer in first_build.tables.items() if not table.startswith("stg.")}
     warehouse.commit(Contents(loaded), based_on={})
     assert_same_rows(as_dicts(find_jobs()[name](warehouse.spark, warehouse.root)), expected(name, given.data))
 
@@ -133,28 +111,41 @@ def test_accepted_and_rejected_rows_add_up_to_the_input(given, built):
         assert rejected and sorted(rejected + stored) == sorted(row["id"] for row in given.data[source])
 
 
-def test_the_quarantine_summary_counts_what_the_loads_reject(spark, given):
-    summary = {
-        (table, rule): rows for table, rule, rows in maintenance.quarantine_summary(spark, given.folder).collect()
-    }
+def test_the_quarantine_summary_counts_what_the_loads_of_a_warehouse_rejected(spark, given, built):
+    load_sources(built, Folder(spark, given.folder), "noon")
+    summary = {(table, rule): rows for table, rule, rows in maintenance.quarantine_summary(spark, built.root).collect()}
     for row in expected("not_null_violations", given.data):
         if row["table_name"].startswith("dm_"):
             assert summary.get((f"dds.{row['table_name']}", f"{row['column_name']}_not_null"), 0) == row["null_rows"]
     without_courier = [fact for fact in Store(given.data).delivery_facts() if fact["courier_key"] is None]
     assert summary["cdm.courier_payouts", "courier_id_not_null"] == len(without_courier)
+    undated = sum(row["event_ts"] is None for row in given.data["outbox_feed"])
+    assert summary["stg.bonus_events", "event_ts_not_null"] == undated
+    assert {"stg.order_docs", "stg.delivery_docs"} <= {table for table, _ in summary}
 
 
-def test_a_fresh_build_passes_the_audit(spark, given):
+def test_a_fresh_run_passes_the_audit(spark, given):
     findings = maintenance.warehouse_constraint_audit(spark, given.folder).collect()
-    assert len({row.table_name for row in findings}) == len(ALL_LOADS)
+    assert len({row.table_name for row in findings}) == len(WAREHOUSE_TABLES)
     assert {row.violations for row in findings} == {0}
 
 
-def test_the_audit_finds_damage(built):
+def test_the_audit_finds_damage_in_a_warehouse(spark, built):
     built.publish(dds.DM_USERS, built.read(dds.DM_USERS).limit(0))
+    built.publish(dds.DM_COURIER, built.read(dds.DM_COURIER).union(built.read(dds.DM_COURIER).limit(1)))
     users = built.read(dds.DM_ORDERS).select("user_id").distinct().count()
-    findings = maintenance.audit(built, [dds.DM_ORDERS]).where("violations > 0")
-    assert as_tuples(findings) == [("dds.dm_orders", "user_id_foreign_key", users)]
+    assert as_tuples(maintenance.warehouse_constraint_audit(spark, built.root).where("violations > 0")) == [
+        ("dds.dm_courier", "id_courier_unique", 1),
+        ("dds.dm_courier", "id_unique", 1),
+        ("dds.dm_orders", "user_id_foreign_key", users),
+    ]
+
+
+def test_one_empty_mart_does_not_change_where_reports_read(built):
+    built.publish(cdm.COURIER_PAYOUTS, built.read(cdm.COURIER_PAYOUTS).limit(0))
+    built.publish(stg.BONUS_EVENTS, built.read(stg.BONUS_EVENTS).limit(0))
+    stored = daily_settlements(open_views(built.spark, built.root))
+    assert as_tuples(stored) == as_tuples(built.read(cdm.SETTLEMENT_REPORT)) != []
 
 
 def test_a_renamed_courier_keeps_id_and_first_load_time(built):
@@ -180,19 +171,19 @@ def test_a_failed_load_stops_its_dependants_and_no_others(spark, given):
 def test_a_stopped_run_shows_only_what_it_committed_and_resumes_there(spark, given, built):
     sources = Folder(spark, given.folder)
     untouched = (stg.ORDER_DOCS, dds.DM_ORDERS, dds.FCT_PRODUCT_SALES, cdm.SETTLEMENT_REPORT)
-    before, cursor = [built.files(table) for table in untouched], Cursors(built).time(ORDERS.workflow)
+    before, cursor = [built.version(table) for table in untouched], Cursors(built).time(ORDERS.workflow)
     with pytest.raises(PlannedStop):
         run_hourly(StoppingWarehouse(spark, built.root, stg.ORDER_DOCS), sources, "noon")
-    assert ([built.files(table) for table in untouched], Cursors(built).time(ORDERS.workflow)) == (before, cursor)
+    assert ([built.version(table) for table in untouched], Cursors(built).time(ORDERS.workflow)) == (before, cursor)
 
     with pytest.raises(PlannedStop):
         run_hourly(StoppingWarehouse(spark, built.root, dds.FCT_PRODUCT_SALES), sources, "noon")
-    unchanged = [table for table, files in zip(untouched, before, strict=True) if built.files(table) == files]
+    unchanged = [table for table, files in zip(untouched, before, strict=True) if built.version(table) == files]
     assert unchanged == [dds.FCT_PRODUCT_SALES, cdm.SETTLEMENT_REPORT]
 
-    committed_orders = built.files(dds.DM_ORDERS)
+    committed_orders = built.version(dds.DM_ORDERS)
     run_hourly(Warehouse(spark, built.root), sources, "noon")
-    assert built.files(dds.DM_ORDERS) == committed_orders
+    assert built.version(dds.DM_ORDERS) == committed_orders
     counts = {table.name: rows for table, rows in row_counts(built, [load.table for load in ALL_LOADS]).items()}
     assert counts == {row["table_name"]: row["rows_after"] for row in expected("warehouse_hourly_run", given.data)}
     assert built.read(dds.LOAD_STATE).count() == 11
@@ -200,7 +191,7 @@ def test_a_stopped_run_shows_only_what_it_committed_and_resumes_there(spark, giv
 
 def test_restating_drops_a_cancelled_day_and_leaves_other_months_alone(built):
     mart = cdm.SETTLEMENT_REPORT
-    files, rows = set(built.files(mart)), built.read(mart).collect()
+    files, rows = stored_files(built, mart), built.read(mart).collect()
     leap_day = built.read(dds.DM_TIMESTAMPS).where("date = '2024-02-29'").selectExpr("id AS timestamp_id")
     cancelled = built.read(dds.DM_ORDERS).join(leap_day, "timestamp_id").selectExpr(
         "order_key", "'CANCELLED' AS order_status"
@@ -211,7 +202,7 @@ def test_restating_drops_a_cancelled_day_and_leaves_other_months_alone(built):
         restate_settlement(built)
     gone = [row for row in rows if str(row.settlement_date) == "2024-02-29"]
     assert gone and set(built.read(mart).collect()) == set(rows) - set(gone)
-    assert all("period=2024-02-01" in path for path in files ^ set(built.files(mart)))
+    assert all("period=2024-02-01" in path for path in files ^ stored_files(built, mart))
     owed = as_tuples(built.read(ADJUSTMENTS).select("restaurant_id", "adjustment", "kind"))
     assert owed == sorted((row.restaurant_id, -row.restaurant_reward_sum, "removed") for row in gone)
 
@@ -219,7 +210,7 @@ def test_restating_drops_a_cancelled_day_and_leaves_other_months_alone(built):
 def test_created_tables_carry_their_schema_in_their_files(warehouse):
     assert create_missing_tables(warehouse) == list(WAREHOUSE_TABLES)
     for table in WAREHOUSE_TABLES:
-        assert dict(warehouse.spark.read.parquet(*warehouse.files(table)).dtypes) == table.columns
+        assert dict(warehouse.spark.read.parquet(*warehouse.version(table).parts).dtypes) == table.columns
 
 
 def test_a_folder_without_staging_tables_is_an_error_and_not_an_empty_warehouse(spark, tmp_path):

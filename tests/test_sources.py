@@ -7,16 +7,19 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.bruteforce import reading
 from tests.bruteforce import sources as brute_force
 from tests.compare import as_dicts, as_tuples, assert_same_rows
 from tests.datasets import write_dataset
-from tiffinhouse.catalog import src
-from tiffinhouse.functions.sql import union_all
+from tiffinhouse.catalog import src, stg
+from tiffinhouse.functions.sql import literal_rows, union_all
 from tiffinhouse.sources.api_pages import land_pages, read_landed_pages
 from tiffinhouse.sources.backlog import catch_up_runs, next_batch
 from tiffinhouse.sources.databases import BonusDatabase, DocumentStore, LiveSources, extract, source_database_extract
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.sources.increments import COLLECTIONS, ORDERS
+from tiffinhouse.staging.bonus_system import load_outbox
+from tiffinhouse.staging.courier_service import finished_files, load_courier_service, page_log
 from tiffinhouse.storage.state import Cursors
 
 
@@ -93,8 +96,43 @@ def test_live_sources_ask_each_system_for_what_is_past_its_cursor(spark, dataset
     store = SimpleNamespace(
         read=lambda _, name, after: feed.where(f"collection_name = '{name}' AND update_ts > '{after}'")
     )
-    rows = as_dicts(extract(LiveSources(spark, cursors, database, store, page_folder=""), cursors))
-    assert_same_rows(rows, brute_force.source_database_extract(given.data))
+    live = LiveSources(spark, cursors, database, store, page_folder="", finished_files=None)
+    assert_same_rows(as_dicts(extract(live, cursors)), brute_force.source_database_extract(given.data))
+
+
+def test_a_live_run_recovers_an_event_that_was_committed_behind_the_cursor(spark, warehouse):
+    for ids in ("1, 3", "1, 2, 3"):
+        outbox = spark.sql(f"SELECT explode(array({ids})) id, now() event_ts, 'notice' event_type, '' event_value")
+        session = RecordingSession(outbox.selectExpr("min(id)", "max(id)"), outbox)
+        load_outbox(warehouse, LiveSources(session, Cursors(warehouse), BonusDatabase({}), None, "", None))
+    assert as_tuples(warehouse.read(stg.BONUS_EVENTS).select("id")) == [(1,), (2,), (3,)]
+
+
+def test_finished_page_files_are_not_read_again_and_a_broken_off_pass_goes_on(spark, warehouse, tmp_path):
+    landing, offered = str(tmp_path / "landed pages"), []
+    for offsets, records in (([0, 100], 1), ([], 1), ([50], 3)):
+        pages = [(1, "couriers", offset, "2024-03-01T10:00:00", 200, f'[{{"_id": {offset}}}]') for offset in offsets]
+        if pages:
+            land_pages(literal_rows(spark, src.API_PAGES.columns, pages), landing)
+        live = LiveSources(spark, None, None, None, landing, finished_files(warehouse))
+        offered.append(as_tuples(live.read(src.API_PAGES).select("page_offset")))
+        load_courier_service(warehouse, live)
+        assert warehouse.read(stg.COURIER_DOCS).count() == records
+    assert offered == [[(0,), (100,)], [], [(50,)]]
+    assert as_tuples(warehouse.read(page_log(stg.COURIER_DOCS)).select("was_read", "body").distinct()) == [(True, None)]
+
+
+def test_one_load_stores_every_digest_and_a_second_parses_no_finished_page(spark, dataset):
+    exports = Folder(spark, dataset("awkward-1").folder)
+    warehouse = exports.as_warehouse()
+    load_courier_service(warehouse, exports)
+    without_digest = warehouse.read(stg.DELIVERY_DOCS).where("digest IS NULL").collect()
+    assert all(reading.loads(row.data) is None for row in without_digest)
+    staged = warehouse.contents().tables
+    # If a finished page were parsed again, this made-up body would add a record.
+    altered = exports.read(src.API_PAGES).selectExpr("* EXCEPT (body)", """'[{"_id": "new"}]' AS body""")
+    load_courier_service(warehouse, SimpleNamespace(read=lambda _: altered))
+    assert warehouse.contents().tables == staged
 
 
 def test_a_document_read_filters_in_the_store_and_keeps_utc(spark):

@@ -5,14 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.compare import as_tuples
+from tests.compare import as_tuples, stored_files
 from tiffinhouse.catalog import Table, stg
 from tiffinhouse.catalog.table import not_negative, zero
 from tiffinhouse.concurrency import side_by_side
 from tiffinhouse.functions.sql import literal_rows
-from tiffinhouse.operators import merge
+from tiffinhouse.operators import joins, merge
 from tiffinhouse.operators.constraints import ConstraintViolation, enforce, screen, with_defaults
-from tiffinhouse.plans.maintenance import compact, unused_files
 from tiffinhouse.storage.quarantine import add_unseen_rejects, quarantine_of
 from tiffinhouse.storage.scratch import new_folder
 from tiffinhouse.storage.state import Cursors, save_state
@@ -42,7 +41,7 @@ def upsert(warehouse, rows, names="name price", table=DISHES, **options):
 
 @pytest.mark.parametrize("large_from", [0, 2**30])
 def test_upsert_keeps_ids_and_columns_that_the_batch_lacks(warehouse, monkeypatch, large_from):
-    monkeypatch.setattr(merge, "LARGE_TABLE_BYTES", large_from)
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", large_from)
     upsert(warehouse, [("soup", 5, 7), ("pie", 3, 8), ("tea", 1, 9)], "name price stock")
     assert upsert(warehouse, [("soup", 6), ("pie", 3), ("bun", 2)]) == [(1, "same"), (2, "changed"), (4, "inserted")]
     assert as_tuples(warehouse.read(DISHES)) == [
@@ -72,19 +71,20 @@ def test_a_condition_freezes_stored_rows_but_not_inserts(warehouse):
 
 def test_only_files_with_a_changed_row_are_rewritten(warehouse):
     upsert(warehouse, [("pie", 3)])
-    first = set(warehouse.files(DISHES))
+    first = stored_files(warehouse, DISHES)
     upsert(warehouse, [("soup", 5)])
-    both = warehouse.contents()
+    both, both_files = warehouse.contents(), stored_files(warehouse, DISHES)
     upsert(warehouse, [("pie", 3), ("soup", 5)])
     assert warehouse.contents() is both
     upsert(warehouse, [("pie", 3), ("soup", 6)])
-    assert set(warehouse.files(DISHES)) & set(both.tables[DISHES.full_name]) == first
+    assert stored_files(warehouse, DISHES) & both_files == first
+    assert len(warehouse.version(DISHES).parts) == 2
 
 
 def test_a_batch_that_repeats_a_key_fails_the_audit_and_is_not_committed(warehouse):
     with pytest.raises(ConstraintViolation, match="name_unique"), warehouse.transaction() as transaction:
         merge.upsert(transaction, DISHES, dishes(warehouse, [("pie", 3), ("pie", 4)]))
-        enforce(DISHES, transaction.read_written(DISHES), warehouse)
+        enforce(transaction, DISHES)
     assert not warehouse.exists(DISHES)
 
 
@@ -121,7 +121,7 @@ def test_a_change_by_another_process_is_not_overwritten(warehouse):
     assert as_tuples(warehouse.read(DISHES).select("name")) == [("soup",)]
 
 
-def test_losing_the_race_for_a_commit_number_loses_neither_commit(warehouse, monkeypatch):
+def test_losing_the_race_for_a_commit_number_fails_and_overwrites_nothing(warehouse, monkeypatch):
     create_text = warehouse.file_system.create_text
 
     def overtaken(path, text):
@@ -131,9 +131,9 @@ def test_losing_the_race_for_a_commit_number_loses_neither_commit(warehouse, mon
         create_text(path, text)
 
     monkeypatch.setattr(warehouse.file_system, "create_text", overtaken)
-    with warehouse.transaction() as transaction:
+    with pytest.raises(FileExistsError), warehouse.transaction() as transaction:
         transaction.set_mark("own", 2)
-    assert Warehouse(warehouse.spark, warehouse.root).contents().marks == {"rival": 1, "own": 2}
+    assert Warehouse(warehouse.spark, warehouse.root).contents().marks == {"rival": 1}
 
 
 def test_a_new_reader_finds_the_newest_of_many_commits(warehouse):
@@ -167,8 +167,9 @@ def test_every_kind_of_broken_rule_is_named(warehouse):
     upsert(warehouse, [("pie", 3)])
     sides = replace(DISHES, name="sides", foreign_keys={"stock": DISHES})
     rows = dishes(warehouse, [(1, None, -1, 1), (1, None, None, 2), (2, "a", 0, 2)], "id name price stock")
-    with pytest.raises(ConstraintViolation) as raised:
-        enforce(sides, rows, warehouse)
+    with pytest.raises(ConstraintViolation) as raised, warehouse.transaction() as transaction:
+        transaction.write(sides, rows)
+        enforce(transaction, sides)
     assert raised.value.broken == {"price_not_negative": 1, "price_not_null": 1, "id_unique": 1, "stock_foreign_key": 1}
 
 
@@ -176,17 +177,18 @@ def test_a_reject_that_is_read_again_is_quarantined_once(warehouse):
     for _ in range(2):
         with warehouse.transaction() as transaction:
             add_unseen_rejects(transaction, DISHES, screen(DISHES, dishes(warehouse, [("pie", None), ("tea", 1)])))
-    assert as_tuples(warehouse.read(quarantine_of(DISHES))) == [("price_not_null", '{"name":"pie","price":null}')]
-
-
-def test_compaction_keeps_all_rows_and_frees_the_small_files(warehouse):
-    for name in ("tea", "pie", "soup"):
-        upsert(warehouse, [(name, 1)])
-    before, small_files = as_tuples(warehouse.read(DISHES)), warehouse.files(DISHES)
-    assert compact(warehouse, DISHES) == 3
-    assert unused_files(warehouse) == small_files
-    assert (len(warehouse.files(DISHES)), as_tuples(warehouse.read(DISHES))) == (1, before)
-    assert compact(warehouse, DISHES) == 0
+    rejects = warehouse.read(quarantine_of(DISHES)).select("reason", "record")
+    assert as_tuples(rejects) == [("price_not_null", '{"name":"pie","price":null}')]
+
+
+def test_what_a_commit_writes_does_not_grow_with_the_files_of_any_table(spark, tmp_path):
+    sizes = []
+    for files in (10, 60):
+        warehouse = Warehouse(spark, str(root := tmp_path / str(files)))
+        warehouse.publish(Table("test", "many", {"id": "bigint"}), spark.range(files, numPartitions=files))
+        upsert(warehouse, [("pie", 3)])
+        sizes.append(sum(note.stat().st_size for note in root.rglob("*.json")))
+    assert sizes[1] == pytest.approx(sizes[0], abs=2)
 
 
 def test_a_declaration_cannot_name_unknown_columns():

@@ -1,3 +1,3 @@
 """A food-delivery warehouse on Spark: staging, dimensions, facts, and restaurant and courier settlements."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,7 +14,7 @@ def _document_table(name: str) -> Table:
 def _record_table(name: str, nullable: tuple[str, ...] = ()) -> Table:
     """Every distinct record that a resource of the courier service has returned, and when it last did.
 
-    `digest` is the SHA-256 of the canonical JSON. Rows that were taken over from elsewhere may lack it.
+    `digest` is the SHA-256 of the canonical JSON. Rows taken over from elsewhere get it in the first load.
     """
     return Table(
         "stg",

@@ -25,6 +25,7 @@ class Table:
         defaults: SQL values for columns that a batch does not have. They never replace a null.
         lineage: Columns that the loads add for their own use. A new value in them is not reported as a change.
         partition_by: SQL expression whose values are kept in separate files.
+        sorted_by: The column by which each file is sorted, so that a reader of a few values can skip the rest.
     """
 
     layer: str
@@ -38,6 +39,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     lineage: tuple[str, ...] = ()
     partition_by: str | None = None
+    sorted_by: str | None = None
 
     def __post_init__(self) -> None:
         named = {*self.key, *self.nullable, *self.foreign_keys, *self.defaults, *self.lineage}
@@ -57,6 +59,11 @@ class Table:
         """The columns as a DDL string for Spark's readers."""
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def content(self) -> list[str]:
+        """The columns other than `lineage`."""
+        return [name for name in self.columns if name not in self.lineage]
+
     @property
     def primary_key(self) -> tuple[str, ...]:
         """The columns that tell stored rows apart."""

@@ -13,18 +13,21 @@ from tiffinhouse.catalog import WAREHOUSE_TABLES
 from tiffinhouse.jobs import find_jobs
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.plans.hourly import ALL_LOADS, SOURCE_LOADS, load_sources, run_hourly
-from tiffinhouse.plans.layers import run_loads
-from tiffinhouse.plans.maintenance import audit, compact, rejects_by_rule, unused_files
+from tiffinhouse.plans.layers import bring_up_to_date
+from tiffinhouse.plans.maintenance import audit, rejects_by_rule
 from tiffinhouse.plans.schema import create_missing_tables
+from tiffinhouse.plans.strict import GATED_TABLES, run_strictly
 from tiffinhouse.session import build_session
 from tiffinhouse.sources.databases import BonusDatabase, DocumentStore, LiveSources
 from tiffinhouse.sources.folder import Folder
+from tiffinhouse.staging.courier_service import finished_files
 from tiffinhouse.storage.quarantine import quarantine_of
 from tiffinhouse.storage.state import Cursors
 from tiffinhouse.storage.warehouse import Tables, Warehouse
 from tiffinhouse.streaming.alerts import PaymentMatch, StalledOrders
 from tiffinhouse.streaming.backfill import backfill
 from tiffinhouse.streaming.ingest import DocumentUpsert, OutboxIngest, PageIngest
+from tiffinhouse.streaming.job import FILES_PER_BATCH
 from tiffinhouse.streaming.totals import HourlyBonusTotals, LivePayouts, LiveSettlements
 
 _STREAMS = {
@@ -57,7 +60,8 @@ def _sources(warehouse: Warehouse, arguments: argparse.Namespace) -> Tables:
         return Folder(warehouse.spark, arguments.exports)
     settings = json.loads(Path(arguments.live).read_text())
     databases = BonusDatabase(settings["bonus_database"]), DocumentStore(settings["document_store"])
-    return LiveSources(warehouse.spark, Cursors(warehouse), *databases, settings["page_folder"])
+    pages = settings["page_folder"], finished_files(warehouse)
+    return LiveSources(warehouse.spark, Cursors(warehouse), *databases, *pages)
 
 
 def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -72,7 +76,13 @@ def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _hourly(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load the sources, then the detail layer, then the marts."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    run_hourly(warehouse, _sources(warehouse, arguments), arguments.run_id)
+    sources, run_id = _sources(warehouse, arguments), arguments.run_id or uuid.uuid4().hex
+    if not arguments.strict:
+        run_hourly(warehouse, sources, run_id)
+        return
+    verdicts = run_strictly(warehouse, sources, run_id, [_TABLES[name] for name in arguments.set_aside])
+    if failed := {table.full_name: dict(each.broken) for table, each in verdicts.items() if not each.committed}:
+        raise SystemExit(f"Held back: {failed}. To go on, add --run-id {run_id} --set-aside {' '.join(failed)}")
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -83,7 +93,7 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load only some of the dimensions, facts and marts, from what is stored now."""
-    run_loads(Warehouse(spark, arguments.warehouse), [_LOADS[name] for name in arguments.tables], audit=True)
+    bring_up_to_date(Warehouse(spark, arguments.warehouse), [_LOADS[name] for name in arguments.tables])
 
 
 def _restate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -95,7 +105,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a stream job over the files that arrive in an inbox."""
     job = _STREAMS[arguments.name](Warehouse(spark, arguments.warehouse))
     if arguments.backfill:
-        backfill(job, Folder(spark, arguments.backfill), arguments.inbox)
+        backfill(job, Folder(spark, arguments.backfill), arguments.inbox, arguments.files_per_batch)
     job.start(arguments.inbox, arguments.files_per_batch, arguments.interval).awaitTermination()
     _deliver(job.result(), arguments.output)
 
@@ -116,18 +126,10 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise SystemExit("\n".join(f"{table} breaks {rule} ({count})" for table, rule, count in broken))
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Merge each table's small files."""
-    warehouse = Warehouse(spark, arguments.warehouse)
-    for table in (*_TABLES.values(), *map(quarantine_of, _TABLES.values())):
-        if merged := compact(warehouse, table):
-            print(f"merged {merged} files of {table.full_name}")
-
-
-def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """List the data files that can be deleted once no job is running."""
-    for path in sorted(unused_files(Warehouse(spark, arguments.warehouse))):
-        print(path)
+def _rewrite(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write a table anew into one folder of large files, after which its older folders are no longer read."""
+    warehouse, table = Warehouse(spark, arguments.warehouse), _TABLES[arguments.table]
+    warehouse.publish(table, warehouse.read(table))
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -160,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
 
     hourly = command(_hourly, warehouse, sources)
     hourly.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
+    hourly.add_argument("--strict", action="store_true", help="publish no orders, facts or marts with faults")
+    gated = [table.full_name for table in GATED_TABLES]
+    hourly.add_argument("--set-aside", nargs="+", default=[], choices=gated, help="let these quarantine even so")
 
     stage = command(_stage, warehouse, sources)
     stage.add_argument("systems", nargs="+", choices=SOURCE_LOADS)
@@ -171,14 +176,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("inbox", help="holds a folder of Parquet files for each input table")
     stream.add_argument("--interval", help="keep polling, such as every '1 minute'; else stop when caught up")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--backfill", metavar="FOLDER", help="first stream the tables in this folder")
 
     show = command(_show, warehouse, output)
     show.add_argument("table", choices=_TABLES, metavar="table", help="such as cdm.settlement_report")
     show.add_argument("--rejected", action="store_true")
 
-    for action in (_restate, _audit, _compact, _unused):
+    rewrite = command(_rewrite, warehouse)
+    rewrite.add_argument("table", choices=_TABLES, metavar="table", help="such as dds.dm_orders")
+
+    for action in (_restate, _audit):
         command(action, warehouse)
 
     jobs = find_jobs()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tiffinhouse.catalog import dds, stg
-from tiffinhouse.detail.load import Inputs, Load, Source
+from tiffinhouse.detail.load import Inputs, Load, Lookup, Source
 from tiffinhouse.functions.sql import fence
 from tiffinhouse.operators.constraints import valid_rows
 from tiffinhouse.operators.joins import lookup
@@ -48,10 +48,42 @@ def _fact_rows(inputs: Inputs) -> DataFrame:
     return measures.join(keyed.selectExpr("source_id", "id AS delivery_id"), "source_id")
 
 
-COURIERS = Load(dds.DM_COURIER, lambda inputs: inputs.records(COURIER_RECORDS), COURIER_RECORDS, newest=NEWEST_VERSION)
+COURIERS = Load(
+    dds.DM_COURIER,
+    lambda inputs: inputs.records(COURIER_RECORDS),
+    COURIER_RECORDS,
+    newest=NEWEST_VERSION,
+    rivals="id_courier",
+)
 ADDRESSES = Load(dds.DM_DELIVERY_ADDRESS, _address_rows, DELIVERY_RECORDS)
-DELIVERY_TIMES = Load(dds.DM_DELIVERY_TS, _time_rows, DELIVERY_RECORDS, id_order=("delivery_ts IS NULL", "delivery_ts"))
-DELIVERIES = Load(dds.DM_DELIVERIES, _delivery_rows, DELIVERY_RECORDS, newest=NEWEST_VERSION, id_order=("source_id",))
-DELIVERY_FACTS = Load(dds.FCT_DELIVERY, _fact_rows, DELIVERY_RECORDS)
+DELIVERY_TIMES = Load(
+    dds.DM_DELIVERY_TS,
+    _time_rows,
+    DELIVERY_RECORDS,
+    id_order=("delivery_ts IS NULL", "delivery_ts"),
+    repeated=lambda versions: versions.where("delivery_ts IS NULL").limit(1),
+)
+DELIVERIES = Load(
+    dds.DM_DELIVERIES,
+    _delivery_rows,
+    DELIVERY_RECORDS,
+    newest=NEWEST_VERSION,
+    id_order=("source_id",),
+    rivals="delivery_key",
+    repeated=lambda versions: versions.where("delivery_key IS NULL"),
+    lookups=(
+        Lookup(dds.DM_COURIER, "id_courier", "courier_key", ("id_courier",)),
+        Lookup(dds.DM_DELIVERY_ADDRESS, "address", "address", ("address",)),
+        Lookup(dds.DM_DELIVERY_TS, "delivery_ts", "delivery_ts", ("delivery_ts",)),
+    ),
+)
+DELIVERY_FACTS = Load(
+    dds.FCT_DELIVERY,
+    _fact_rows,
+    DELIVERY_RECORDS,
+    lookups=(
+        Lookup(dds.DM_DELIVERIES, "nvl2(delivery_key, source_id, NULL)", "source_id", ("delivery_key", "source_id")),
+    ),
+)
 
 DELIVERY_LOADS = (COURIERS, ADDRESSES, DELIVERY_TIMES, DELIVERIES)

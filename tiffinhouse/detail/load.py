@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tiffinhouse.catalog import Table
+from tiffinhouse.concurrency import side_by_side
+from tiffinhouse.operators.changes import Changes
 from tiffinhouse.operators.constraints import accepted, row_rules, screen
-from tiffinhouse.operators.merge import upsert
+from tiffinhouse.operators.joins import lookup
+from tiffinhouse.operators.merge import replace_groups, upsert
 from tiffinhouse.operators.ranking import keep_greatest
-from tiffinhouse.storage.quarantine import replace_rejects
+from tiffinhouse.storage.quarantine import quarantine_of, rejects
 from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.warehouse import Tables, Transaction
 
@@ -32,6 +37,30 @@ class Source:
         return self.parse(tables.read(self.table))
 
 
+class Lookup(NamedTuple):
+    """Records look up the rows of `table` whose SQL `key` equals their own SQL `record_key`.
+
+    What they find depends on no column of those rows but the id and `columns`.
+    """
+
+    table: Table
+    key: str
+    record_key: str
+    columns: tuple[str, ...]
+
+
+class Scope(NamedTuple):
+    """The part of a load that changes reach.
+
+    Attributes:
+        rows: Parts of inputs from which the candidates of every key that they touch come out complete.
+        origins: In one column, those of the candidates that may now be judged differently.
+    """
+
+    rows: Mapping[Table | Source, DataFrame]
+    origins: DataFrame
+
+
 @dataclass(frozen=True)
 class Load:
     """How one table is filled.
@@ -42,6 +71,11 @@ class Load:
         newest: Of accepted candidates with one key, the greatest in these columns wins.
         id_order: The order in which new rows get their ids, if not that of the key.
         reads: Tables that must be loaded first, besides those that foreign keys point at.
+        origin: SQL for what a candidate is made from, under which it is kept in quarantine.
+        lookups: All that a record's candidates depend on besides the record.
+        rivals: The column in which records agree if their candidates can have the same key.
+        repeated: Picks the records that every load adds again, because their null key matches nothing.
+        reach: For a mart, finds the groups that changes in the detail layer reach.
     """
 
     table: Table
@@ -50,6 +84,11 @@ class Load:
     newest: tuple[str, ...] = ()
     id_order: tuple[str, ...] = ()
     reads: tuple[Table, ...] = ()
+    origin: str = "source_id"
+    lookups: tuple[Lookup, ...] = ()
+    rivals: str | None = None
+    repeated: Callable[[DataFrame], DataFrame] | None = None
+    reach: Callable[[Changes], Scope] | None = None
 
     @property
     def needs(self) -> set[Table]:
@@ -70,45 +109,68 @@ class Load:
         apart = rows.selectExpr("*", f"IF({is_keyless}, source_id, NULL) AS _keyless")
         return keep_greatest(apart, [*key, "_keyless"], self.newest).drop("_keyless")
 
-    def store(self, transaction: Transaction, rows: DataFrame) -> DataFrame:
+    def store(self, transaction: Transaction, rows: DataFrame, list_unchanged: bool = True) -> DataFrame:
         """Upsert the winners among accepted candidates and return what changed."""
         needed = [name for name in rows.columns if name in self.table.columns or name in self.newest]
-        return upsert(transaction, self.table, self.winners(rows.select(*needed)), id_order=self.id_order)
-
-    def run(self, transaction: Transaction, inputs: Inputs) -> DataFrame:
-        """Load the table, with candidates that break a rule going to quarantine, and return what changed."""
+        winners = self.winners(rows.select(*needed))
+        return upsert(transaction, self.table, winners, id_order=self.id_order, list_unchanged=list_unchanged)
+
+    def set_aside(self, transaction: Transaction, screened: DataFrame, origins: DataFrame | None = None) -> None:
+        """Make the rejected candidates the table's quarantine, or only its part with the given origins."""
+        quarantine, rejected = quarantine_of(self.table), rejects(screened, self.origin)
+        if origins is None:
+            transaction.overwrite(quarantine, rejected)
+        else:
+            groups = origins.toDF("origin").selectExpr("string(origin) AS origin").distinct()
+            replace_groups(transaction, quarantine, groups, lookup(rejected, groups, "origin", "left_semi"))
+
+    def run(
+        self, transaction: Transaction, inputs: Inputs, origins: DataFrame | None = None, list_unchanged: bool = True
+    ) -> DataFrame:
+        """Load the table, with candidates that break a rule going to quarantine, and return what changed.
+
+        If the inputs are only those of a `Scope`, pass its `origins`.
+        """
         rows = self.candidates(inputs)
-        if row_rules(self.table, rows.columns):
-            screened = checkpoint(screen(self.table, rows))
-            replace_rejects(transaction, self.table, screened)
-            rows = accepted(screened)
-        return self.store(transaction, rows)
+        if not row_rules(self.table, rows.columns):
+            return self.store(transaction, rows, list_unchanged)
+        screened = checkpoint(screen(self.table, rows))
+        steps = [
+            partial(self.store, transaction, accepted(screened), list_unchanged),
+            partial(self.set_aside, transaction, screened, origins),
+        ]
+        return side_by_side(transaction.spark, steps)[0]
 
 
 class Inputs:
     """What the loads of one run read. JSON that several of them need is parsed only once."""
 
-    def __init__(self, tables: Tables, loads: Sequence[Load] = (), staging: Tables | None = None) -> None:
-        """Read from `tables`, but the staged records from `staging` if it is given."""
+    def __init__(
+        self,
+        tables: Tables,
+        loads: Sequence[Load] = (),
+        staging: Tables | None = None,
+        given: Mapping[Table | Source, DataFrame] | None = None,
+    ) -> None:
+        """Read from `tables`, but the staged records from `staging` if there is one, and nothing that is `given`."""
         self._tables = tables
         self._staging = staging or tables
         self._readers = Counter(load.source for load in loads if load.source)
         self._locks = {source: threading.Lock() for source in self._readers}
-        self._records: dict[Source, DataFrame] = {}
+        self._rows = dict(given or {})
 
     def read(self, table: Table) -> DataFrame:
         """A table as it is stored now."""
-        return self._tables.read(table)
+        return self._rows[table] if table in self._rows else self._tables.read(table)
 
     def records(self, source: Source) -> DataFrame:
         """The typed records of a staging table."""
-        if source not in self._readers:
-            return source.read(self._staging)
-        with self._locks[source]:
-            if source not in self._records:
-                self._records[source] = self._prepare(source)
-            return self._records[source]
-
-    def _prepare(self, source: Source) -> DataFrame:
-        records = source.read(self._staging)
-        return checkpoint(records) if self._readers[source] > 1 else records
+        if self._readers[source] > 1:
+            with self._locks[source]:
+                if source not in self._rows:
+                    self._rows[source] = checkpoint(source.read(self._staging))
+        return self._rows[source] if source in self._rows else source.read(self._staging)
+
+    def fill(self, transaction: Transaction, load: Load) -> DataFrame:
+        """Load a table from all of these inputs, and return what became of each row."""
+        return load.run(transaction, self)

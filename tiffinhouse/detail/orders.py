@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tiffinhouse.catalog import dds, stg
-from tiffinhouse.detail.load import Inputs, Load, Source
+from tiffinhouse.detail.load import Inputs, Load, Lookup, Source
 from tiffinhouse.functions.sql import fence, named
 from tiffinhouse.functions.times import OPEN_END, nearest_second, time_of_day
 from tiffinhouse.operators.joins import lookup
@@ -20,11 +20,12 @@ _VALIDITY = ("update_ts AS active_from", f"{OPEN_END} AS active_to")
 
 
 def _order_heads(docs: DataFrame) -> DataFrame:
-    """Each staged order with only its latest status."""
+    """Each staged order with only its latest status, and how many `tied_statuses` have that time."""
     histories = records.orders(docs).drop("channel")
     latest = histories.selectExpr("*", "size(statuses) > 0 AS has_statuses", f"{records.latest_status()} AS latest")
-    return fence(latest.drop("statuses")).selectExpr(
-        "* EXCEPT (latest)", "latest.status AS order_status", "latest.dttm AS status_ts"
+    tied = "array_size(filter(statuses, entry -> entry.dttm = latest.dttm)) AS tied_statuses"
+    return fence(latest).selectExpr(
+        "* EXCEPT (statuses, latest)", "latest.status AS order_status", "latest.dttm AS status_ts", tied
     )
 
 
@@ -71,7 +72,7 @@ def link_orders(heads: DataFrame, users: DataFrame, restaurants: DataFrame, time
         *named(timestamp_id="min(id)", order_date="min_by(date, id)")
     )
     linked = heads.where("has_statuses").selectExpr(
-        "* EXCEPT (has_statuses, ts)", f"{nearest_second('status_ts')} AS status_second"
+        "* EXCEPT (has_statuses, tied_statuses, ts)", f"{nearest_second('status_ts')} AS status_second"
     )
     linked = lookup(linked, user_ids, "user_key")
     linked = lookup(linked, restaurant_ids, "restaurant_key")
@@ -110,12 +111,46 @@ def _sale_rows(inputs: Inputs) -> DataFrame:
     return lookup(lookup(lines, orders, "order_key", "inner"), products, "product_key")
 
 
-USERS = Load(dds.DM_USERS, lambda inputs: inputs.records(USER_RECORDS), USER_RECORDS)
-RESTAURANTS = Load(dds.DM_RESTAURANTS, _restaurant_rows, RESTAURANT_RECORDS)
-TIMESTAMPS = Load(dds.DM_TIMESTAMPS, _timestamp_rows, ORDER_HEADS)
-PRODUCTS = Load(dds.DM_PRODUCTS, _product_rows, MENU_ITEMS, newest=("position",))
-ORDERS = Load(dds.DM_ORDERS, _order_rows, ORDER_HEADS, newest=("source_id",))
-SALES = Load(dds.FCT_PRODUCT_SALES, _sale_rows, PAYMENT_LINES, newest=NEWEST_LINE)
+USERS = Load(dds.DM_USERS, lambda inputs: inputs.records(USER_RECORDS), USER_RECORDS, origin="id")
+RESTAURANTS = Load(dds.DM_RESTAURANTS, _restaurant_rows, RESTAURANT_RECORDS, origin="id")
+TIMESTAMPS = Load(dds.DM_TIMESTAMPS, _timestamp_rows, ORDER_HEADS, origin="id")
+PRODUCTS = Load(
+    dds.DM_PRODUCTS,
+    _product_rows,
+    MENU_ITEMS,
+    newest=("position",),
+    lookups=(Lookup(dds.DM_RESTAURANTS, "id", "source_id", ()),),
+)
+ORDERS = Load(
+    dds.DM_ORDERS,
+    _order_rows,
+    ORDER_HEADS,
+    newest=("source_id",),
+    rivals="order_key",
+    lookups=(
+        Lookup(dds.DM_USERS, "user_id", "user_key", ("user_id",)),
+        Lookup(dds.DM_RESTAURANTS, "restaurant_id", "restaurant_key", ("restaurant_id",)),
+        Lookup(dds.DM_TIMESTAMPS, nearest_second("ts"), nearest_second("status_ts"), ("ts",)),
+        Lookup(
+            dds.DM_DELIVERIES,
+            "nvl2(delivery_key, order_object_id, NULL)",
+            "object_id",
+            ("delivery_key", "order_object_id", "source_id"),
+        ),
+    ),
+)
+SALES = Load(
+    dds.FCT_PRODUCT_SALES,
+    _sale_rows,
+    PAYMENT_LINES,
+    newest=NEWEST_LINE,
+    origin="event_id",
+    rivals="order_key",
+    lookups=(
+        Lookup(dds.DM_ORDERS, "order_key", "order_key", ("order_key",)),
+        Lookup(dds.DM_PRODUCTS, "product_id", "product_id", ("product_id",)),
+    ),
+)
 
 ORDER_LOADS = (USERS, RESTAURANTS, TIMESTAMPS, ORDERS)
 SALES_LOADS = (*ORDER_LOADS, PRODUCTS, SALES)

@@ -55,8 +55,8 @@ class StoredViews(Views):
 
 
 def open_views(spark: SparkSession, path: str) -> Views:
-    """The stored entities if `path` is a warehouse with both marts loaded, else those derived from its staging."""
+    """The stored entities if `path` is a warehouse that has both marts, else those derived from its staging."""
     tables = open_tables(spark, path)
-    if isinstance(tables, Warehouse) and not any(tables.read(mart).isEmpty() for mart in cdm.TABLES):
+    if isinstance(tables, Warehouse) and all(map(tables.exists, cdm.TABLES)):
         return StoredViews(tables.snapshot())
     return Views(tables)

@@ -8,7 +8,6 @@ from tiffinhouse.detail.load import Inputs
 from tiffinhouse.marts.settlement import SETTLEMENT
 from tiffinhouse.operators.constraints import accepted, screen
 from tiffinhouse.operators.merge import replace_periods
-from tiffinhouse.storage.quarantine import replace_rejects
 from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def restate_settlement(warehouse: Warehouse) -> None:
     with warehouse.transaction() as transaction:
         transaction.lock(mart)
         screened = checkpoint(screen(mart, SETTLEMENT.candidates(Inputs(warehouse))))
-        replace_rejects(transaction, mart, screened)
+        SETTLEMENT.set_aside(transaction, screened)
         old = transaction.read(mart).selectExpr("id", *key, f"{values} AS old")
         new = accepted(screened).selectExpr(*key, f"{values} AS new")
         compared = checkpoint(old.join(new, key, "full"))

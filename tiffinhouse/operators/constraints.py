@@ -4,11 +4,13 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffinhouse.catalog import Table
 from tiffinhouse.functions.sql import named, union_all
+from tiffinhouse.operators.joins import narrow_if_large
 from tiffinhouse.storage.quarantine import REJECTION
-from tiffinhouse.storage.warehouse import Tables
+from tiffinhouse.storage.warehouse import Snapshot, Transaction
 
 
 class ConstraintViolation(ValueError):
@@ -82,19 +84,37 @@ def foreign_key_rules(table: Table) -> dict[str, str]:
     return {f"{column}_foreign_key": column for column in table.foreign_keys}
 
 
-def violations(table: Table, rows: DataFrame, parents: Tables) -> DataFrame:
-    """One `rule` row for each broken row rule, each repeated key and each id that points at nothing."""
-    found = [screen(table, rows).selectExpr(f"explode(split({REJECTION}, ',')) AS rule")]
-    found += [repeated_keys(rows, key).selectExpr(f"'{rule}' AS rule") for rule, key in unique_rules(table).items()]
-    for rule, column in foreign_key_rules(table).items():
-        ids = rows.selectExpr(f"{column} AS id").where("id IS NOT NULL").distinct()
-        # Spark would move an anti-join below the `distinct`, where a hot id still has all its rows.
-        known = parents.read(table.foreign_keys[column]).selectExpr("id", "true AS found")
-        found.append(ids.join(known, "id", "left").where("found IS NULL").selectExpr(f"'{rule}' AS rule"))
-    return union_all(found)
-
-
-def enforce(table: Table, rows: DataFrame, parents: Tables) -> None:
-    """Raise `ConstraintViolation` if the rows break any constraint of the table."""
-    if broken := dict(violations(table, rows, parents).groupBy("rule").count().collect()):
-        raise ConstraintViolation(table, broken)
+def violations(table: Table, rows: DataFrame, parents: Snapshot) -> DataFrame:
+    """Each broken `rule` with its `violations`: offending rows, repeated keys, or distinct ids that point at nothing.
+
+    The rows are read once. Each makes a claim per rule, named by two numbers, and all claims are counted together.
+    """
+    broken, unique, foreign = row_rules(table, rows.columns), unique_rules(table), foreign_key_rules(table)
+    claims = [(rule, test, "0L", "0L") for rule, test in broken.items()]
+    for rule, key in unique.items():
+        columns = ", ".join(f"`{name}`" for name in key)
+        is_complete = " AND ".join(f"`{name}` IS NOT NULL" for name in key)
+        claims.append((rule, is_complete, f"xxhash64(1, {columns})", f"xxhash64(2, {columns})"))
+    claims += [(rule, f"{column} IS NOT NULL", f"bigint({column})", "0L") for rule, column in foreign.items()]
+    cases = ", ".join(f"'{rule}', {applies}, {high}, {low}" for rule, applies, high, low in claims)
+    stacked = [rows.selectExpr(f"stack({len(claims)}, {cases}) AS (rule, is_claim, high, low)").where("is_claim")]
+    for rule, column in foreign.items():
+        parent, ids = table.foreign_keys[column], rows.select(column).toDF("id")
+        known = narrow_if_large(parents.read(parent), parents.version(parent).size, ids, ["id"])
+        stacked.append(known.select(*named(rule=f"'{rule}'", is_claim="false", high="id", low="0L")))
+    counts = named(claims="count_if(is_claim)", parents="count_if(NOT is_claim)")
+    found = union_all(stacked).groupBy("rule", "high", "low").agg(*counts)
+    weight = (
+        F.when(F.col("rule").isin(*unique), F.expr("int(claims > 1)"))
+        .when(F.col("rule").isin(*foreign), F.expr("int(parents = 0)"))
+        .otherwise(F.col("claims"))
+    )
+    return found.groupBy("rule").agg(F.sum(weight).alias("violations")).where("violations > 0")
+
+
+def enforce(transaction: Transaction, table: Table) -> None:
+    """Raise `ConstraintViolation` if the rows that the transaction has written to the table break a constraint."""
+    if (written := transaction.written(table)).parts:
+        rows, parents = written.read(transaction.spark, table), transaction.warehouse.snapshot()
+        if broken := dict(violations(table, rows, parents).collect()):
+            raise ConstraintViolation(table, broken)

@@ -4,22 +4,21 @@ New rows go into new files, and only files that hold a changed row are written a
 nothing writes nothing.
 """
 
-import zlib
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.catalog import Table
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.operators.constraints import with_defaults
-from tiffinhouse.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to, split_by_keys
+from tiffinhouse.operators.joins import MAX_BROADCAST_KEYS, is_large, lookup, narrow_if_large, split_by_keys
 from tiffinhouse.operators.ordered import number_rows
 from tiffinhouse.storage.scratch import checkpoint
-from tiffinhouse.storage.warehouse import Transaction, period_of_file, read_files
+from tiffinhouse.storage.versions import read_files
+from tiffinhouse.storage.warehouse import Transaction
 
-# Below this size, joining a whole table costs less than finding out which part of it a batch needs.
-LARGE_TABLE_BYTES = 64 * 2**20
+_IS_WRITTEN = "after IS NOT NULL OR _file IS NULL"
 
 
 def insert(transaction: Transaction, table: Table, rows: DataFrame, id_order: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +41,7 @@ def upsert(
     keep: Sequence[str] = (),
     only_if: str = "true",
     id_order: Sequence[str] = (),
-    stored_key: Column | None = None,
+    list_unchanged: bool = True,
 ) -> DataFrame:
     """Merge a batch, which has each key at most once, into the table.
 
@@ -54,7 +53,7 @@ def upsert(
         keep: Columns of the batch that only inserted rows take.
         only_if: A condition like those values; where it does not hold, the stored row stays as it is.
         id_order: As for `insert`.
-        stored_key: What to compare in place of the stored value of a one-column key.
+        list_unchanged: Whether the result also has the matched rows that were not written.
 
     Returns:
         The primary key of each inserted or matched row, its `action` ('inserted', 'changed', 'same' or
@@ -62,25 +61,22 @@ def upsert(
     """
     transaction.lock(table)
     updatable = [name for name in batch.columns if name in table.columns and name not in (*table.key, "id", *keep)]
-    if not transaction.files(table):
+    if not (version := transaction.version(table)).parts:
         return _as_changes(table, insert(transaction, table, batch, id_order), updatable)
 
     incoming = with_defaults(table, batch)
-    stored = _with_file(transaction, table)
-    if stored_key is not None:
-        stored = stored.withColumn(table.key[0], stored_key)
-    if is_large := _is_large(transaction, table):
+    if is_large(version.size):
         incoming = checkpoint(incoming)
-        stored = narrow_to(stored, incoming, table.key)
     values = {name: (assign or {}).get(name, f"incoming.`{name}`") for name in updatable}
-    compared = checkpoint(_compare(table, incoming, stored, values, only_if))
+    paired = _compare(table, incoming, rows_near(transaction, table, incoming, table.key), values, only_if)
+    compared = checkpoint(paired if list_unchanged else paired.where(_IS_WRITTEN))
 
     changes = compared.where("_file IS NOT NULL").drop("_file", "_new_row")
-    targets = _rows_per_file(compared.where("after IS NOT NULL OR _file IS NULL"))
-    inserts = targets.pop(None, 0)
+    outdated = _rows_per_file(compared.where(_IS_WRITTEN))
+    inserts = outdated.pop(None, 0)
     written = []
-    if outdated := _files_tagged(transaction, table, targets):
-        are_few = is_large and sum(targets.values()) <= MAX_BROADCAST_KEYS
+    if outdated:
+        are_few = is_large(version.size) and sum(outdated.values()) <= MAX_BROADCAST_KEYS
         written.append(_updated(table, read_files(transaction.spark, table, outdated), changes, are_few))
     if inserts:
         new_rows = _with_ids(transaction, table, compared.where("_file IS NULL").select("_new_row.*"), id_order)
@@ -102,7 +98,7 @@ def replace_groups(transaction: Transaction, table: Table, groups: DataFrame, ro
     transaction.lock(table)
     keys = groups.columns
     deleted = lookup(rows_near(transaction, table, groups, keys), groups, keys, "left_semi")
-    outdated = _files_tagged(transaction, table, _rows_per_file(deleted))
+    outdated = _rows_per_file(deleted)
     kept = lookup(read_files(transaction.spark, table, outdated), groups, keys, "left_anti")
     transaction.write(table, union_all([kept, rows]), replacing=outdated)
 
@@ -116,19 +112,20 @@ def replace_periods(transaction: Transaction, table: Table, affected: DataFrame,
     period = F.expr(f"string({table.partition_by})")
     periods = [value for (value,) in affected.select(period).distinct().collect()]
     if periods:
-        outdated = [path for path in transaction.files(table) if period_of_file(path) in periods]
+        stored = transaction.version(table).scan(transaction.spark, table)
+        outdated = _rows_per_file(stored.where(period.isin(periods)))
         wanted = rows.where(period.isin(periods))
         numbered = _with_ids(transaction, table, wanted.where("id IS NULL"), id_order=())
         transaction.write(table, wanted.where("id IS NOT NULL").unionByName(numbered), replacing=outdated)
 
 
 def rows_near(transaction: Transaction, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with the batch's keys and perhaps others, each with the tag of its `_file`.
+    """The stored rows with the batch's keys and perhaps others, each with the name of its `_file`.
 
     Joining to these instead of the table keeps a small batch from shuffling a large table.
     """
-    stored = _with_file(transaction, table)
-    return narrow_to(stored, batch, keys) if _is_large(transaction, table) else stored
+    version = transaction.version(table)
+    return narrow_if_large(version.scan(transaction.spark, table), version.size, batch, keys)
 
 
 def with_actions(rows: DataFrame, changes: DataFrame, column: str, untouched: str, **names: str) -> DataFrame:
@@ -138,32 +135,14 @@ def with_actions(rows: DataFrame, changes: DataFrame, column: str, untouched: st
     return rows.join(changes.select("id", "action"), "id", "left").selectExpr(*rows.columns, f"{label} AS {column}")
 
 
-def _is_large(transaction: Transaction, table: Table) -> bool:
-    return sum(transaction.files(table).values()) > LARGE_TABLE_BYTES
-
-
-def _with_file(transaction: Transaction, table: Table) -> DataFrame:
-    """Tag each stored row with a checksum of its file's name, which would be longer than most rows."""
-    tag = "crc32(_metadata.file_path)" if transaction.files(table) else "bigint(NULL)"
-    return transaction.read(table).selectExpr("*", f"{tag} AS _file")
-
-
-def _rows_per_file(rows: DataFrame) -> dict[int | None, int]:
+def _rows_per_file(rows: DataFrame) -> dict[str | None, int]:
     return dict(rows.groupBy("_file").count().collect())
 
 
-def _files_tagged(transaction: Transaction, table: Table, tags: Collection[int]) -> list[str]:
-    """The table's files with these tags. One that shares a tag by chance is merely copied along."""
-    by_tag: dict[int, list[str]] = {}
-    for path in transaction.files(table) if tags else ():
-        by_tag.setdefault(zlib.crc32(transaction.warehouse.file_system.uri(path).encode()), []).append(path)
-    return [path for tag in tags for path in by_tag[tag]]
-
-
 def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, id_order: Sequence[str]) -> DataFrame:
     if not table.generated_id:
         return rows
-    last_id = transaction.read(table).selectExpr("max(id)").first()[0] if transaction.files(table) else None
+    last_id = transaction.read(table).selectExpr("max(id)").first()[0] if transaction.version(table).parts else None
     return number_rows(rows, id_order or table.key, "id", first=(last_id or 0) + 1)
 
 

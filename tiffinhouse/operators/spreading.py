@@ -1,5 +1,7 @@
 """Keep all cores busy on a table that is small on disk but costly per row."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from tiffinhouse.storage.files import FileSystem
@@ -13,9 +15,9 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal the rows of a file scan out by a hash of the columns `by`, if it would otherwise leave most cores idle."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = [] if scan.isStreaming else scan.inputFiles()
+    files = [] if scan.isStreaming else scan._jdf.inputFiles()
     if not 0 < len(files) <= cores // 2:
         return scan
-    size = sum(map(FileSystem(spark).size_at, files))
+    size = sum(map(FileSystem(spark).size, map(unquote, files)))
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return scan.repartition(tasks, *by) if tasks > len(files) and size < cores * _ENOUGH_BYTES_PER_CORE else scan

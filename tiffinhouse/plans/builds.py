@@ -64,7 +64,7 @@ def dm_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def dm_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Build the order dimension: each order's latest status, linked to user, restaurant, time and delivery."""
-    return listings.list_orders(build(spark, folder, deliveries.DELIVERIES, *orders.ORDER_LOADS))
+    return listings.list_orders(build(spark, folder, *deliveries.DELIVERY_LOADS, *orders.ORDER_LOADS))
 
 
 def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def fct_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Build the delivery facts: each delivery's order value, rating and tip, rounded to whole numbers."""
-    return listings.list_delivery_facts(build(spark, folder, deliveries.DELIVERIES, deliveries.DELIVERY_FACTS))
+    return listings.list_delivery_facts(build(spark, folder, *deliveries.DELIVERY_LOADS, deliveries.DELIVERY_FACTS))
 
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:

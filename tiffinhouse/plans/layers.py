@@ -12,8 +12,8 @@ from tiffinhouse.catalog import Table, dds, stg
 from tiffinhouse.catalog.table import NOW
 from tiffinhouse.concurrency import submit
 from tiffinhouse.detail import deliveries, orders
+from tiffinhouse.detail.increments import IncrementalLoader
 from tiffinhouse.detail.load import Inputs, Load
-from tiffinhouse.detail.parsed import KeptInputs
 from tiffinhouse.functions.json_fields import TEXT, as_time, shred
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.functions.times import nearest_second
@@ -22,10 +22,12 @@ from tiffinhouse.marts.settlement import SETTLEMENT
 from tiffinhouse.operators.constraints import enforce
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.storage.state import save_state
-from tiffinhouse.storage.warehouse import Warehouse
+from tiffinhouse.storage.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+type Fill = Callable[[Transaction, Load], DataFrame | None]
+
 DETAIL_LOADS = (*deliveries.DELIVERY_LOADS, deliveries.DELIVERY_FACTS, *orders.SALES_LOADS)
 MART_LOADS = (SETTLEMENT, PAYOUTS)
 
@@ -37,7 +39,7 @@ def run_loads(
     warehouse: Warehouse,
     loads: Sequence[Load],
     *,
-    inputs: Inputs | None = None,
+    fill: Fill | None = None,
     audit: bool = False,
     run_id: str | None = None,
     afterwards: Callable[[Load], None] | None = None,
@@ -47,15 +49,15 @@ def run_loads(
     A failed load keeps its dependants from starting but not the others, and is raised when these have ended.
 
     Args:
-        inputs: What the loads read; by default the warehouse, with staging as it is when the run begins.
+        fill: Writes a load's rows; by default from the whole staging layer as it is when the run begins.
         audit: Check all constraints, also unique and foreign keys, on the written files before each commit.
         run_id: Names the run, so that a restart skips the loads that it has already committed.
         afterwards: Called for each committed load, while its dependants go ahead.
 
     Returns:
-        What each upsert changed, or None for a load that was skipped.
+        What `fill` returned for each table, or None for a load that was skipped.
     """
-    inputs = inputs or Inputs(warehouse, loads, staging=warehouse.snapshot())
+    fill = fill or Inputs(warehouse, loads, staging=warehouse.snapshot()).fill
     by_table = {load.table: load for load in loads}
     needs = {table: load.needs & by_table.keys() for table, load in by_table.items()}
     running: dict[Table, Future] = {}
@@ -63,7 +65,7 @@ def run_loads(
     def run(load: Load) -> DataFrame | None:
         for table in needs[load.table]:
             running[table].result()
-        return _commit_load(warehouse, load, inputs, audit, run_id)
+        return _commit_load(warehouse, load, fill, audit, run_id)
 
     def follow_up(load: Load) -> None:
         running[load.table].result()
@@ -79,15 +81,15 @@ def run_loads(
     return changes
 
 
-def _commit_load(warehouse: Warehouse, load: Load, inputs: Inputs, audit: bool, run_id: str | None) -> DataFrame | None:
+def _commit_load(warehouse: Warehouse, load: Load, fill: Fill, audit: bool, run_id: str | None) -> DataFrame | None:
     table = load.table
     if run_id is not None and warehouse.mark(table.full_name) == run_id:
         log.info("Run %s has already loaded %s", run_id, table.full_name)
         return None
     with warehouse.transaction() as transaction:
-        changes = load.run(transaction, inputs)
+        changes = fill(transaction, load)
         if audit:
-            enforce(table, transaction.read_written(table), warehouse)
+            enforce(transaction, table)
         if run_id is not None:
             transaction.set_mark(table.full_name, run_id)
     log.info("Loaded %s", table.full_name)
@@ -99,8 +101,11 @@ def progress_key(table: Table) -> str:
     return _PROGRESS_KEYS.get(table, table.name)
 
 
-def record_progress(warehouse: Warehouse, load: Load) -> None:
-    """Note, for whoever watches the warehouse, how fresh the load's source was and when the load ran."""
+def record_progress(warehouse: Warehouse, run_id: str | None, load: Load) -> None:
+    """Note, for whoever watches the warehouse, how fresh a detail load's source was and when the load ran."""
+    mark = f"progress.{load.table.full_name}"
+    if load.source is None or (run_id is not None and warehouse.mark(mark) == run_id):
+        return
     source = load.source.table
     freshness = warehouse.read(source).selectExpr(
         f"string({nearest_second(f'max({stg.time_column(source)})')}) AS update_ts",
@@ -109,24 +114,21 @@ def record_progress(warehouse: Warehouse, load: Load) -> None:
     settings = freshness.first().asDict()
     with warehouse.transaction() as transaction:
         save_state(transaction, {progress_key(load.table): settings}, dds.LOAD_STATE)
+        transaction.set_mark(mark, run_id)
 
 
-def run_detail_layer(warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Merge the whole staging layer into the eleven detail tables, recording each load's progress."""
-    progress = partial(record_progress, warehouse)
-    inputs = KeptInputs(warehouse, DETAIL_LOADS)
-    run_loads(warehouse, DETAIL_LOADS, inputs=inputs, audit=True, run_id=run_id, afterwards=progress)
-
-
-def run_marts(warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Recompute both marts from the detail layer and merge them into the stored ones."""
-    run_loads(warehouse, MART_LOADS, audit=True, run_id=run_id)
+def bring_up_to_date(
+    warehouse: Warehouse, loads: Sequence[Load], run_id: str | None = None, fill: Fill | None = None
+) -> None:
+    """Carry what has changed into the loads' tables, checking their constraints and recording their progress."""
+    fill, progress = fill or IncrementalLoader(warehouse).fill, partial(record_progress, warehouse, run_id)
+    run_loads(warehouse, loads, fill=fill, audit=True, run_id=run_id, afterwards=progress)
 
 
 def detail_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the detail layer from staging, and report each load's row count and progress note."""
     warehouse = Folder(spark, folder).as_warehouse()
-    run_detail_layer(warehouse)
+    bring_up_to_date(warehouse, DETAIL_LOADS)
     rows = union_all(
         warehouse.read(load.table).selectExpr(f"'{progress_key(load.table)}' AS workflow_key") for load in DETAIL_LOADS
     )

@@ -1,37 +1,35 @@
-"""Look after a running warehouse: audit its tables, sum up its quarantine, and find small and unused files."""
+"""Look after a running warehouse: audit its tables and sum up its quarantine."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffinhouse.catalog import WAREHOUSE_TABLES, Table
-from tiffinhouse.functions.sql import literal_rows, named, union_all
+from tiffinhouse.functions.sql import literal_rows, named, sums, union_all
 from tiffinhouse.operators.constraints import foreign_key_rules, row_rules, unique_rules, violations
-from tiffinhouse.plans.builds import build
-from tiffinhouse.plans.hourly import ALL_LOADS
+from tiffinhouse.plans.hourly import run_hourly
+from tiffinhouse.sources.folder import open_tables
 from tiffinhouse.storage.quarantine import quarantine_of
-from tiffinhouse.storage.warehouse import Tables, Warehouse, read_files
-
-TARGET_FILE_BYTES = 128 * 2**20
-
-_LOADED_TABLES = [load.table for load in ALL_LOADS]
+from tiffinhouse.storage.warehouse import Tables, Warehouse
 
 
 def audit(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """One row per table and declared rule, with the number of stored rows or keys that break it."""
     rules = [
-        (table.full_name, rule)
+        (table.full_name, rule, 0)
         for table in tables
         for rule in (*row_rules(table, table.columns), *unique_rules(table), *foreign_key_rules(table))
     ]
+    stored = warehouse.snapshot()
     found = (
-        violations(table, warehouse.read(table), warehouse).selectExpr(
-            f"'{table.full_name}' AS table_name", "rule AS rule_name", "true AS is_broken"
+        violations(table, stored.read(table), stored).selectExpr(
+            f"'{table.full_name}' AS table_name", "rule AS rule_name", "violations"
         )
         for table in tables
     )
-    declared = literal_rows(warehouse.spark, {"table_name": "string", "rule_name": "string"}, rules)
-    return union_all([declared, *found]).groupBy("table_name", "rule_name").agg(*named(violations="count(is_broken)"))
+    columns = {"table_name": "string", "rule_name": "string", "violations": "bigint"}
+    declared = literal_rows(warehouse.spark, columns, rules)
+    return union_all([declared, *found]).groupBy("table_name", "rule_name").agg(*sums("violations"))
 
 
 def rejects_by_rule(stored: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
@@ -45,41 +43,26 @@ def rejects_by_rule(stored: Tables, tables: Sequence[Table] = WAREHOUSE_TABLES)
     return rejects.groupBy("table_name", "rule_name").agg(*named(rejected_rows="count(*)"))
 
 
-def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge the small files that hourly loads leave behind, and return how many were replaced.
-
-    The new files hold ranges of the key, so that a later upsert has few of them to rewrite.
-    """
-    with warehouse.transaction() as transaction:
-        transaction.lock(table)
-        small = {path: size for path, size in transaction.files(table).items() if size < target_bytes // 2}
-        if len(small) < 2:
-            return 0
-        order = table.key or tuple(table.columns)[:1]
-        merged = read_files(warehouse.spark, table, small).repartitionByRange(
-            sum(small.values()) // target_bytes + 1, *order
-        )
-        transaction.write(table, merged.sortWithinPartitions(*order), replacing=small)
-    return len(small)
+def _opened_or_loaded(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse at `folder`, or else a scratch one after a first hourly run over the tables there."""
+    if isinstance(tables := open_tables(spark, folder), Warehouse):
+        return tables
+    warehouse = tables.as_warehouse()
+    run_hourly(warehouse, tables)
+    return warehouse
 
 
-def unused_files(warehouse: Warehouse) -> dict[str, int]:
-    """Sizes by path of the data files under the root that were replaced, or written by a load that never committed.
+def warehouse_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every declared constraint against the stored tables of all three layers, to find damage.
 
-    Nothing is deleted here: a load that is running now has such files too, and a slow reader may still need one.
+    A folder of exports is first loaded into a scratch warehouse; its staging tables are taken over unchecked.
     """
-    on_disk = warehouse.file_system.data_files(warehouse.root)
-    contents = warehouse.contents()
-    lists = [*contents.tables.values(), *(mark for mark in contents.marks.values() if isinstance(mark, list))]
-    used = {path for paths in lists for path in paths}
-    return {path: size for path, size in on_disk.items() if path not in used}
-
-
-def warehouse_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the detail layer and the marts, and check every declared constraint against the stored tables."""
-    return audit(build(spark, folder, *ALL_LOADS), _LOADED_TABLES)
+    return audit(_opened_or_loaded(spark, folder))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the detail layer and the marts, and count what each load set aside, by the rule that was broken."""
-    return rejects_by_rule(build(spark, folder, *ALL_LOADS), _LOADED_TABLES)
+    """Count what the loads of all three layers have set aside, by table and broken rule.
+
+    A folder of exports is first loaded into a scratch warehouse.
+    """
+    return rejects_by_rule(_opened_or_loaded(spark, folder))

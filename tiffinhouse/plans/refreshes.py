@@ -37,7 +37,7 @@ def _build_and_stage(spark: SparkSession, folder: str, loads: Sequence[Load], *s
     """
     given = Folder(spark, folder)
     warehouse = given.as_warehouse()
-    first_run = partial(run_loads, warehouse, loads, inputs=Inputs(warehouse, loads, staging=given))
+    first_run = partial(run_loads, warehouse, loads, fill=Inputs(warehouse, loads, staging=given).fill)
     side_by_side(spark, [first_run, *(partial(load, warehouse, given) for load in staging)])
     return warehouse
 
@@ -64,7 +64,7 @@ def dm_products_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def dm_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Show how pending documents and pages change the stored orders; one rejected before may now find its links."""
-    loads = (deliveries.DELIVERIES, *orders.ORDER_LOADS)
+    loads = (*deliveries.DELIVERY_LOADS, *orders.ORDER_LOADS)
     warehouse, changes = _refresh(spark, folder, dds.DM_ORDERS, loads, load_order_system, load_courier_service)
     return _with_row_state(listings.list_orders(warehouse), changes)
 

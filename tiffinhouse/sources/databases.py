@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffinhouse.catalog import Table, src
 from tiffinhouse.catalog.table import NOW, TIME
 from tiffinhouse.functions.sql import union_all
-from tiffinhouse.sources.api_pages import read_landed_pages
+from tiffinhouse.sources.api_pages import read_new_pages
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.sources.increments import (
     ACCOUNTS_WORKFLOW,
@@ -26,6 +26,7 @@ from tiffinhouse.storage.state import FIRST_ID_CURSOR, Cursors
 from tiffinhouse.storage.warehouse import Tables
 
 _ID_WORKFLOWS = {src.BONUS_RANKS: RANKS_WORKFLOW, src.BONUS_USERS: ACCOUNTS_WORKFLOW, src.OUTBOX_FEED: EVENTS_WORKFLOW}
+_BELOW_ALL_IDS = -(2**63)
 _RELATIONS = {src.BONUS_RANKS: "ranks", src.BONUS_USERS: "users", src.OUTBOX_FEED: "outbox"}
 
 
@@ -98,24 +99,26 @@ class DocumentStore:
 
 @dataclass(frozen=True)
 class LiveSources:
-    """The three source systems as they are now, past the given cursors."""
+    """The three source systems as they are now, past the given cursors and without the finished page files."""
 
     spark: SparkSession
     cursors: Cursors
     bonus_database: BonusDatabase
     document_store: DocumentStore
     page_folder: str
+    finished_files: DataFrame
 
     def read(self, table: Table) -> DataFrame:
-        """The new rows of one of the source tables."""
+        """The new rows of one of the source tables. The outbox comes whole, since a lower id may commit later."""
         if table is src.API_PAGES:
-            return read_landed_pages(self.spark, self.page_folder)
+            return read_new_pages(self.spark, self.page_folder, self.finished_files)
         if table is src.DOC_FEED:
             return union_all(
                 self.document_store.read(self.spark, each.name, self.cursors.time(each.workflow))
                 for each in COLLECTIONS
             )
-        return self.bonus_database.read(self.spark, table, self.cursors.id(_ID_WORKFLOWS[table]))
+        after_id = _BELOW_ALL_IDS if table is src.OUTBOX_FEED else self.cursors.id(_ID_WORKFLOWS[table])
+        return self.bonus_database.read(self.spark, table, after_id)
 
 
 def extract(sources: Tables, cursors: Cursors) -> DataFrame:

@@ -1,7 +1,6 @@
 """The few file operations the warehouse needs, on whichever file system a path names."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +9,7 @@ class FileSystem:
     """Hadoop's file system API, with the session's configuration and credentials."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -17,14 +17,15 @@ class FileSystem:
         located = self._path(path)
         return located.getFileSystem(self._configuration), located
 
-    def uri(self, path: str) -> str:
-        """A full path, spelled as in Spark's `_metadata.file_path`."""
-        return self._path(path).toUri().toString()
+    def full_path(self, path: str) -> str:
+        """The path with its scheme and host, as Spark names the files below it."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
 
-    def size_at(self, uri: str) -> int:
-        """The size of the file at a URI."""
-        system, located = self._locate(unquote(uri))
-        return system.getFileStatus(located).getLen()
+    def size(self, path: str) -> int:
+        """The bytes at or below `path`."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
@@ -36,15 +37,10 @@ class FileSystem:
         system, located = self._locate(path)
         system.mkdirs(located)
 
-    def data_files(self, path: str) -> dict[str, int]:
-        """Sizes by full path of the files at or below `path`, without markers and hidden files."""
-        system, located = self._locate(path)
-        sizes = {}
-        for entry in system.listStatus(located):
-            full_path = entry.getPath().toString()
-            if not full_path.rpartition("/")[2].startswith(("_", ".")):
-                sizes.update(self.data_files(full_path) if entry.isDirectory() else {full_path: entry.getLen()})
-        return sizes
+    def count_data_files(self, path: str) -> int:
+        """How many files Spark would read at or below `path`. Their names stay in the JVM."""
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return len(listing._jdf.inputFiles())
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -55,15 +51,19 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fails if it exists."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        system, located = self._locate(draft)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new small text file."""
+        system, located = self._locate(path)
         stream = system.create(located, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all; fails if it exists."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:

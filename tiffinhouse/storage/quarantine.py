@@ -9,31 +9,32 @@ REJECTION = "rejection"
 
 
 def quarantine_of(table: Table) -> Table:
-    """The table that holds the rows rejected from `table`, each as a JSON record."""
-    return Table("quarantine", f"{table.layer}_{table.name}", {"reason": "string", "record": "string"}, key=())
+    """The table that holds the rows rejected from `table`, each as a JSON record.
 
+    `origin` names what the row was made from, where a load has to find it again to judge it anew.
+    """
+    columns = dict.fromkeys(("reason", "record", "origin"), "string")
+    return Table("quarantine", f"{table.layer}_{table.name}", columns, key=(), nullable=("origin",))
 
-def _records(screened: DataFrame) -> DataFrame:
+
+def rejects(screened: DataFrame, origin: str = "NULL") -> DataFrame:
+    """The screened rows that break a rule, as rows of a quarantine."""
     fields = ", ".join(f"`{name}`" for name in screened.columns if name != REJECTION)
     options = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    rejected = screened.where(f"{REJECTION} IS NOT NULL")
-    return rejected.selectExpr(f"{REJECTION} AS reason", f"to_json(struct({fields}), {options}) AS record")
-
-
-def replace_rejects(transaction: Transaction, table: Table, screened: DataFrame) -> None:
-    """Store the rejects of a load that has checked its whole source; rows mended since drop out."""
-    transaction.overwrite(quarantine_of(table), _records(screened))
+    return screened.where(f"{REJECTION} IS NOT NULL").selectExpr(
+        f"{REJECTION} AS reason", f"to_json(struct({fields}), {options}) AS record", f"string({origin}) AS origin"
+    )
 
 
 def add_rejects(transaction: Transaction, table: Table, screened: DataFrame) -> None:
     """Add the rejects of a load that sees each source row exactly once."""
-    transaction.write(quarantine_of(table), _records(screened))
+    transaction.write(quarantine_of(table), rejects(screened))
 
 
 def add_unseen_rejects(transaction: Transaction, table: Table, screened: DataFrame) -> None:
     """Add the rejects of a load that may see a source row again, unless they are there already."""
     quarantine = quarantine_of(table)
     transaction.lock(quarantine)
-    unseen = _records(screened).join(transaction.read(quarantine).distinct(), ["reason", "record"], "left_anti")
-    if not transaction.files(quarantine) or not unseen.isEmpty():
+    unseen = rejects(screened).join(transaction.read(quarantine).distinct(), ["reason", "record"], "left_anti")
+    if not transaction.version(quarantine).parts or not unseen.isEmpty():
         transaction.write(quarantine, unseen)

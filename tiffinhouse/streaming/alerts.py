@@ -1,5 +1,7 @@
 """Watch for unpaid and stalled orders. A batch recomputes the orders it touches, so late rows withdraw alerts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,23 +28,24 @@ FINAL_STATUSES = ("CLOSED", "CANCELLED")
 _STALL = f"INTERVAL '{STALL_SECONDS}' SECOND"
 _MATCH_COLUMNS = {"order_key": "string", "closed_ts": TIME, "event_id": "bigint", "event_ts": TIME}
 
+
+def _by_order(name: str, columns: Mapping[str, str], key: tuple[str, ...], *nullable: str) -> Table:
+    """A table in which a batch looks up the orders that it touches."""
+    return Table("live", name, columns, key=key, nullable=nullable, sorted_by="order_key")
+
+
 # A row is either a closing, with `closed_ts`, or a payment, with the other two.
-CLOSINGS_AND_PAYMENTS = Table(
-    "live", "closings_and_payments", _MATCH_COLUMNS, key=(), nullable=("closed_ts", "event_id", "event_ts")
-)
+CLOSINGS_AND_PAYMENTS = _by_order("closings_and_payments", _MATCH_COLUMNS, (), "closed_ts", "event_id", "event_ts")
 
-PAYMENT_MATCHES = Table(
-    "live", "payment_matches", _MATCH_COLUMNS, key=("order_key", "event_id"), nullable=("event_id", "event_ts")
-)
+PAYMENT_MATCHES = _by_order("payment_matches", _MATCH_COLUMNS, ("order_key", "event_id"), "event_id", "event_ts")
 
-STATUS_HISTORY = Table("live", "status_history", {"order_key": "string", "status": "string", "dttm": TIME}, key=())
+STATUS_HISTORY = _by_order("status_history", {"order_key": "string", "status": "string", "dttm": TIME}, ())
 
-STALLED_ORDERS = Table(
-    "live",
+STALLED_ORDERS = _by_order(
     "stalled_orders",
     {"order_key": "string", "order_status": "string", "since_ts": TIME, "resumed_ts": TIME},
-    key=("order_key", "order_status", "since_ts"),
-    nullable=("resumed_ts",),
+    ("order_key", "order_status", "since_ts"),
+    "resumed_ts",
 )
 
 

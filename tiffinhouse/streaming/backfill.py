@@ -10,7 +10,7 @@ from tiffinhouse.catalog import Table
 from tiffinhouse.concurrency import side_by_side
 from tiffinhouse.storage.scratch import new_folder
 from tiffinhouse.storage.warehouse import Tables
-from tiffinhouse.streaming.job import StreamJob
+from tiffinhouse.streaming.job import FILES_PER_BATCH, StreamJob
 
 # Rows are dealt into three waves without regard to their time. The job takes in the first, stops, and resumes
 # from its checkpoint for the others.
@@ -18,9 +18,12 @@ _SESSIONS = ((0,), (1, 2))
 _WAVES = sum(map(len, _SESSIONS))
 
 
-def backfill(job: StreamJob, tables: Tables, inbox: str | None = None) -> DataFrame:
-    """Stream all rows of the job's input tables through it, about one wave per batch, and return its result.
+def backfill(
+    job: StreamJob, tables: Tables, inbox: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream all rows of the job's input tables through it, and return its result.
 
+    A batch takes about one wave, but never more than `files_per_batch` files of each input.
     Pass the `inbox` that the job will go on reading; its checkpoint then knows these files as done.
     """
     spark, files = job.warehouse.spark, job.warehouse.file_system
@@ -37,10 +40,10 @@ def backfill(job: StreamJob, tables: Tables, inbox: str | None = None) -> DataFr
         if not files.exists(source):
             return 0
         files.move(source, target)
-        return len(files.data_files(target))
+        return files.count_data_files(target)
 
     side_by_side(spark, [partial(deal, table) for table in job.inputs])
     for waves in _SESSIONS:
         arrived = max(sum(release(table, wave) for wave in waves) for table in job.inputs)
-        job.start(inbox, files_per_batch=math.ceil(arrived / len(waves))).awaitTermination()
+        job.start(inbox, min(math.ceil(arrived / len(waves)) or 1, files_per_batch)).awaitTermination()
     return job.result()

@@ -30,18 +30,25 @@ DOCUMENTS = Table(
         "document": "string",
     },
     key=("object_id", "collection_name"),
+    sorted_by="object_id",
 )
 
+# The digest tells records apart. The record's own key leads, because it follows time and a digest does not.
 API_RECORDS = Table(
     "live",
     "api_records",
     {
+        "sort_key": "string",
+        "digest": "binary",
         "resource": "string",
+        "record_key": "string",
         "data": "string",
         "first": f"struct<fetched_at: {TIME}, run_id: bigint, page_offset: bigint, position: int>",
         "last_seen": TIME,
     },
-    key=("resource", "data"),
+    key=("sort_key", "digest", "resource"),
+    nullable=("record_key",),
+    sorted_by="sort_key",
 )
 
 
@@ -70,7 +77,7 @@ class OutboxIngest(StreamJob):
         reads = keep_greatest(accepted(batch), ["id"], READ_ORDER).withColumnRenamed("read_ts", "stream_read_ts")
         is_better = is_newer("stream_read_ts", *READ_ORDER[1:])
         replaces = f"IF(stored.stream_read_ts IS NULL, stored.id > {bound}, {is_better})"
-        upsert(transaction, stg.BONUS_EVENTS, reads, only_if=replaces)
+        upsert(transaction, stg.BONUS_EVENTS, reads, only_if=replaces, list_unchanged=False)
 
     def result(self) -> DataFrame:
         """The staged events."""
@@ -97,7 +104,7 @@ class DocumentUpsert(StreamJob):
             name: f"IF({newer}, incoming.{name}, stored.{name})" for name in ("update_ts", "document", "object_value")
         }
         assign["first_update_ts"] = "least(incoming.first_update_ts, stored.first_update_ts)"
-        upsert(transaction, DOCUMENTS, accepted(newest), assign=assign)
+        upsert(transaction, DOCUMENTS, accepted(newest), assign=assign, list_unchanged=False)
 
     def result(self) -> DataFrame:
         """One row per collection and object."""
@@ -119,16 +126,17 @@ class PageIngest(StreamJob):
         """Widen the span over which each record has been seen."""
         add_rejects(transaction, API_RECORDS, batch)
         sightings = named(first="min(struct(fetched_at, run_id, page_offset, position))", last_seen="max(fetched_at)")
-        records = page_records(accepted(batch))
+        records = with_record_keys(page_records(accepted(batch)).groupBy("resource", "data").agg(*sightings))
+        keyed = records.selectExpr("*", "left(nvl(record_key, ''), 32) AS sort_key", "unhex(sha2(data, 256)) AS digest")
         assign = {
             "first": "least(incoming.first, stored.first)",
             "last_seen": "greatest(incoming.last_seen, stored.last_seen)",
         }
-        upsert(transaction, API_RECORDS, records.groupBy("resource", "data").agg(*sightings), assign=assign)
+        upsert(transaction, API_RECORDS, keyed, assign=assign, keep=["record_key", "data"], list_unchanged=False)
 
     def result(self) -> DataFrame:
         """One row per record, located at its first appearance."""
-        return with_record_keys(self.warehouse.read(API_RECORDS)).selectExpr(
+        return self.warehouse.read(API_RECORDS).selectExpr(
             "resource",
             "first.run_id",
             "first.page_offset",

@@ -13,6 +13,8 @@ from tiffinhouse.storage.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 256
+
 
 class StreamJob(ABC):
     """A job that folds each micro-batch into warehouse tables.
@@ -59,7 +61,7 @@ class StreamJob(ABC):
             self.apply(transaction, checkpoint(batch))
             transaction.set_mark(self._batch_mark, batch_id)
 
-    def start(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None) -> StreamingQuery:
         """Start reading `<inbox>/<input name>`, from where the job's checkpoint left off.
 
         With an `interval` such as '1 minute' it keeps polling; without, it stops when it has caught up.
@@ -67,8 +69,7 @@ class StreamJob(ABC):
         location = f"{self.warehouse.root}/_streams/{self.name}"
         if self.warehouse.mark(self._batch_mark) is not None and not self.warehouse.file_system.exists(location):
             raise RuntimeError(f"{self.name} has committed batches, but its checkpoint at {location} is gone.")
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.warehouse.spark.readStream.options(recursiveFileLookup=True, **limit)
+        reader = self.warehouse.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         streams = [reader.schema(table.schema).parquet(f"{inbox}/{table.name}") for table in self.inputs]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self.commit_batch).trigger(**trigger)

@@ -34,7 +34,8 @@ def _live_mart(mart: Table, key: tuple[str, ...], exact: Mapping[str, str]) -> T
     """A mart with the unrounded totals behind each row. A row that breaks a rule stays, with its `rejection`."""
     published = {name: sql_type for name, sql_type in mart.columns.items() if name not in ("id", *mart.foreign_keys)}
     totals = ", ".join(f"{name}: {sql_type}" for name, sql_type in exact.items())
-    return Table("live", mart.name, {**published, "exact": f"struct<{totals}>", REJECTION: "string"}, key=key)
+    columns = {**published, "exact": f"struct<{totals}>", REJECTION: "string"}
+    return Table("live", mart.name, columns, key=key, sorted_by=key[0])
 
 
 LIVE_PAYOUTS = _live_mart(
@@ -61,6 +62,7 @@ COUNTED_DELIVERIES = Table(
         **dict.fromkeys(dds.DELIVERY_MEASURES, "int"),
     },
     key=("delivery_key",),
+    sorted_by="delivery_key",
     nullable=("seen_ts", "courier_key", "delivery_ts", *dds.DELIVERY_MEASURES),
 )
 
@@ -77,9 +79,12 @@ COUNTED_SALES = Table(
         **dict.fromkeys(records.LINE_SUMS, AMOUNT),
     },
     key=("order_key", "restaurant_id", "product_id"),
+    sorted_by="order_key",
 )
 
-COUNTED_EVENTS = Table("live", "counted_events", {"event_ts": TIME, "digest": "binary"}, key=("event_ts", "digest"))
+COUNTED_EVENTS = Table(
+    "live", "counted_events", {"event_ts": TIME, "digest": "binary"}, key=("event_ts", "digest"), sorted_by="event_ts"
+)
 
 HOURLY_TOTALS = Table(
     "live",
