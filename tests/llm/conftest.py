@@ -7,9 +7,9 @@ from tiffinhouse.llm.byte_bpe import standard_vocabulary
 
 
 @pytest.fixture(scope="session")
-def corpus():
+def corpus(sample_folders):
     """The folder of a sample corpus with 1,000 documents."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(sample_folders, "sf0.01")
 
 
 @pytest.fixture(scope="session")

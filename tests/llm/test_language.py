@@ -51,7 +51,8 @@ def test_mixed_texts_get_their_languages_and_proportions(spark, model):
     results = identified(spark, model, ["\n".join(texts.values()) for texts in parts])
     for texts, result in zip(parts[:3], results, strict=False):
         letters = {lang: sum(map(str.isalpha, text)) for lang, text in texts.items()}
-        assert result.shares == pytest.approx({lang: n / sum(letters.values()) for lang, n in letters.items()}, abs=0.03)
+        shares = {lang: count / sum(letters.values()) for lang, count in letters.items()}
+        assert result.shares == pytest.approx(shares, abs=0.03)
         assert result.lang == max(letters, key=letters.get)
     assert results[3].shares == {"bb": 1.0}
 

@@ -55,7 +55,8 @@ def test_few_vectors_are_verified_even_without_any_clusters():
 def test_odd_repeated_and_tied_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0]), (4, [-1.0, 5.0]), (None, [9.0, 9.0])]
-    stored = frame(spark, [*rows, *enumerate(unusable, 10)], EMBEDDINGS).withColumns({"rank": F.lit(0), "shard": F.lit(0)})
+    clashing = {name: F.lit(0) for name in ("rank", "score", "shard", "block")}
+    stored = frame(spark, [*rows, *enumerate(unusable, 10)], EMBEDDINGS).withColumns(clashing)
     result = nearest_neighbours(stored.where("vec_id = 1 OR vec_id >= 10"), stored, 20)
     assert as_tuples(result) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
     assert nearest_neighbours(stored, stored.where("vec_id = 1"), 20).where("query_id = 1").collect() == []

@@ -33,7 +33,8 @@ def test_held_out_labels_are_predicted(spark, corpus):
     assert len(rows) == 1000
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in rows)
     for label, least in ((0, 0.85), (1, 0.98)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row[0]) == label]) >= least
+        judged = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) >= least
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path_factory):

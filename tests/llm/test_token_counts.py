@@ -45,7 +45,8 @@ def test_sentences_of_the_corpus_match_the_library_offsets(spark, corpus, token_
 def test_where_sentences_end(spark, vocabulary):
     text = "  Pi is 3.14, yes?! Yes.\n\nNo stop\nLast one"
     parts = count_in_sections(frame(spark, [(1, text)]), vocabulary).first().counts.parts
-    assert [text[part.start : part.end] for part in parts] == ["Pi is 3.14, yes?! ", "Yes.\n\n", "No stop\n", "Last one"]
+    sentences = [text[part.start : part.end] for part in parts]
+    assert sentences == ["Pi is 3.14, yes?! ", "Yes.\n\n", "No stop\n", "Last one"]
 
 
 @pytest.mark.parametrize("rule", Rule)
