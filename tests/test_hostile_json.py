@@ -53,8 +53,8 @@ def test_a_bad_version_leaves_the_staged_document_alone_and_a_vast_one_replaces_
 
 def test_large_exponents_are_written_out(spark, tmp_path):
     folder = write_dataset(tmp_path, doc_feed=feed([*map(user, ["1e1001", "10e1000", "0e1001"]), ESCAPING])).folder
-    values = [value for _, value in as_tuples(document_canonical_json(spark, folder).select("object_id", "object_value"))]
-    assert values == [user(10**1001), user(10**1001), user(0), None]
+    rows = as_tuples(document_canonical_json(spark, folder).select("object_id", "object_value"))
+    assert [value for _, value in rows] == [user(10**1001), user(10**1001), user(0), None]
 
 
 def test_users_are_judged_by_their_whole_text_and_keep_their_keys(spark, tmp_path):

@@ -26,10 +26,10 @@ class Part(NamedTuple):
 
 
 def scan(spark: SparkSession, table: Table, paths: Collection[str]) -> DataFrame:
-    """The rows in some files or folders, with the declared schema even if there are none, and the URI of their `FILE`."""
+    """The rows in some files or folders, each with the URI of its `FILE`. No path gives the schema alone."""
     if not paths:
-        columns = {**table.columns, FILE: "string"}
-        return spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {kind}) `{name}`' for name, kind in columns.items())} LIMIT 0")
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in {**table.columns, FILE: "string"}.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
     rows = spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet(*paths)
     return rows.selectExpr("*", f"_metadata.file_path AS {FILE}")
 
@@ -69,7 +69,8 @@ class Version:
                 owner = owner.rpartition("/")[0]
             replaced[owner].add(uri)
         parts = {path: each._replace(replaced=sorted(replaced[path])) for path, each in self.parts.items()}
-        return Version({path: each for path, each in (parts | {folder: part}).items() if len(each.replaced) < each.files})
+        parts[folder] = part
+        return Version({path: each for path, each in parts.items() if len(each.replaced) < each.files})
 
     def folders_not_in(self, other: Version) -> Version:
         """The parts that `other` has nothing of."""
