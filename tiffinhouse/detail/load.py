@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
@@ -142,7 +142,17 @@ class Load:
         return side_by_side(transaction.spark, steps)[0]
 
 
-class Inputs:
+class Loader(Protocol):
+    """A way of running loads."""
+
+    def prepare(self, load: Load) -> None:
+        """Do what need not wait for the tables that the load needs."""
+
+    def fill(self, transaction: Transaction, load: Load) -> DataFrame | None:
+        """Write the load's rows, and return what became of each if that is known."""
+
+
+class Inputs(Loader):
     """What the loads of one run read. JSON that several of them need is parsed only once."""
 
     def __init__(

@@ -13,7 +13,7 @@ from tiffinhouse.catalog.table import NOW
 from tiffinhouse.concurrency import submit
 from tiffinhouse.detail import deliveries, orders
 from tiffinhouse.detail.increments import IncrementalLoader
-from tiffinhouse.detail.load import Inputs, Load
+from tiffinhouse.detail.load import Inputs, Load, Loader
 from tiffinhouse.functions.json_fields import TEXT, as_time, shred
 from tiffinhouse.functions.sql import union_all
 from tiffinhouse.functions.times import nearest_second
@@ -22,12 +22,10 @@ from tiffinhouse.marts.settlement import SETTLEMENT
 from tiffinhouse.operators.constraints import enforce
 from tiffinhouse.sources.folder import Folder
 from tiffinhouse.storage.state import save_state
-from tiffinhouse.storage.warehouse import Transaction, Warehouse
+from tiffinhouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-type Fill = Callable[[Transaction, Load], DataFrame | None]
-
 DETAIL_LOADS = (*deliveries.DELIVERY_LOADS, deliveries.DELIVERY_FACTS, *orders.SALES_LOADS)
 MART_LOADS = (SETTLEMENT, PAYOUTS)
 
@@ -39,7 +37,7 @@ def run_loads(
     warehouse: Warehouse,
     loads: Sequence[Load],
     *,
-    fill: Fill | None = None,
+    loader: Loader | None = None,
     audit: bool = False,
     run_id: str | None = None,
     afterwards: Callable[[Load], None] | None = None,
@@ -49,23 +47,24 @@ def run_loads(
     A failed load keeps its dependants from starting but not the others, and is raised when these have ended.
 
     Args:
-        fill: Writes a load's rows; by default from the whole staging layer as it is when the run begins.
+        loader: By default one that loads the whole staging layer as it is when the run begins.
         audit: Check all constraints, also unique and foreign keys, on the written files before each commit.
         run_id: Names the run, so that a restart skips the loads that it has already committed.
         afterwards: Called for each committed load, while its dependants go ahead.
 
     Returns:
-        What `fill` returned for each table, or None for a load that was skipped.
+        What the loader returned for each table, or None for a load that was skipped.
     """
-    fill = fill or Inputs(warehouse, loads, staging=warehouse.snapshot()).fill
+    loader = loader or Inputs(warehouse, loads, staging=warehouse.snapshot())
     by_table = {load.table: load for load in loads}
     needs = {table: load.needs & by_table.keys() for table, load in by_table.items()}
     running: dict[Table, Future] = {}
 
     def run(load: Load) -> DataFrame | None:
+        loader.prepare(load)
         for table in needs[load.table]:
             running[table].result()
-        return _commit_load(warehouse, load, fill, audit, run_id)
+        return _commit_load(warehouse, load, loader, audit, run_id)
 
     def follow_up(load: Load) -> None:
         running[load.table].result()
@@ -81,13 +80,13 @@ def run_loads(
     return changes
 
 
-def _commit_load(warehouse: Warehouse, load: Load, fill: Fill, audit: bool, run_id: str | None) -> DataFrame | None:
+def _commit_load(warehouse: Warehouse, load: Load, loader: Loader, audit: bool, run_id: str | None) -> DataFrame | None:
     table = load.table
     if run_id is not None and warehouse.mark(table.full_name) == run_id:
         log.info("Run %s has already loaded %s", run_id, table.full_name)
         return None
     with warehouse.transaction() as transaction:
-        changes = fill(transaction, load)
+        changes = loader.fill(transaction, load)
         if audit:
             enforce(transaction, table)
         if run_id is not None:
@@ -118,11 +117,11 @@ def record_progress(warehouse: Warehouse, run_id: str | None, load: Load) -> Non
 
 
 def bring_up_to_date(
-    warehouse: Warehouse, loads: Sequence[Load], run_id: str | None = None, fill: Fill | None = None
+    warehouse: Warehouse, loads: Sequence[Load], run_id: str | None = None, loader: Loader | None = None
 ) -> None:
     """Carry what has changed into the loads' tables, checking their constraints and recording their progress."""
-    fill, progress = fill or IncrementalLoader(warehouse).fill, partial(record_progress, warehouse, run_id)
-    run_loads(warehouse, loads, fill=fill, audit=True, run_id=run_id, afterwards=progress)
+    loader, progress = loader or IncrementalLoader(warehouse), partial(record_progress, warehouse, run_id)
+    run_loads(warehouse, loads, loader=loader, audit=True, run_id=run_id, afterwards=progress)
 
 
 def detail_layer_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def _build_and_stage(spark: SparkSession, folder: str, loads: Sequence[Load], *s
     """
     given = Folder(spark, folder)
     warehouse = given.as_warehouse()
-    first_run = partial(run_loads, warehouse, loads, fill=Inputs(warehouse, loads, staging=given).fill)
+    first_run = partial(run_loads, warehouse, loads, loader=Inputs(warehouse, loads, staging=given))
     side_by_side(spark, [first_run, *(partial(load, warehouse, given) for load in staging)])
     return warehouse
 
