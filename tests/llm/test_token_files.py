@@ -40,7 +40,7 @@ def test_the_corpus_is_read_back_as_the_library_encodes_it(spark, corpus):
 def test_odd_random_and_very_long_texts(spark, set_conf, name, by_word):
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rng, encode = random.Random(5), library_encoder(name)
-    alphabet = [*set("".join(ODD_TEXTS[1:])), *[" "] * 30, "'s", "'LL", "\n"]
+    alphabet = [*set("".join(ODD_TEXTS[1:])), *[" "] * 30, "'s", "'LL", "\n", " ~ "]
     texts = [*ODD_TEXTS, prose(rng, 100_000), *("".join(rng.choices(alphabet, k=30)) for _ in range(1000))]
     docs = frame(spark, [(None, text) for text in texts]).withColumn("ids", F.lit("taken"))
     rows = tokenize(docs, tokenizer_file(name), 2, by_word).collect()
@@ -59,7 +59,7 @@ def test_control_bytes_give_the_lengths_of_four_numbers():
 def test_many_shards_keep_order_nulls_and_repeats(spark, set_conf, many_partitions, tmp_path):
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     rng, store = random.Random(6), tmp_path / "a store"
-    rows = [(rng.randint(-99, 99), [int(70_000 / rng.randint(1, 900)) for _ in range(size % 23)]) for size in range(400)]
+    rows = [(rng.randint(-99, 99), [int(70_000 / rng.randint(1, 900)) for _ in range(n % 23)]) for n in range(400)]
     rows += [(None, [5, 6]), (None, None), (2**62 + 1, [1]), (2**62, [2]), (0, [7]), (0, [7])]
     docs = spark.createDataFrame(rows, TOKENS).withColumns({"part": F.lit("x"), "coded": F.lit("y")})
     write_token_files(docs, str(store), shard_bytes=500)

@@ -32,7 +32,10 @@ class Lexicon:
     def _look_up(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         memory = self._memory.value
         known, ids = memory.get("entries") or (words[:0], pa.array([], pa.list_(pa.int32())))
-        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        # Searching this way round builds the hash table from the smaller side.
+        asked = pc.index_in(known, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(known) + np.arange(len(new))
             new_words = words.take(new)

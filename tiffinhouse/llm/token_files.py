@@ -14,7 +14,7 @@ A shard holds these, in little-endian numbers:
 3. the control bytes of all documents;
 4. the data bytes of all documents.
 
-A document is filled up with rank 0 to whole groups of four, so any one can be decoded alone. Each attempt of a task
+A document is filled up to whole groups of four, so any one can be decoded alone. Each attempt of a task
 writes under new names and the manifest comes last, so readers never see what a lost executor left behind.
 """
 
@@ -41,17 +41,19 @@ SHARD_BYTES = 32 * 2**20
 END_ID = 2
 _MAGIC = b"TOKRANK1"
 _HEADER_BYTES = 24
-_TOKENS_PER_BATCH = 2**21
+_TOKENS_PER_BATCH = 2**20
+_PACKED = "struct<n_tokens long, control binary, data binary>"
 
 
 def write_token_files(tokens: DataFrame, store: str, shard_bytes: int = SHARD_BYTES) -> None:
     """Write the `ids` of all rows, in ascending order of `doc_id`, to the new folder `store`.
 
-    `tokens` is computed twice, for the frequencies and for the files, and only the coded bytes are shuffled. Rows
+    The ids wait in a compressed scratch table until all are counted, and only the coded ranks are shuffled. Rows
     without a `doc_id` come first, rows with the same one are all kept, and null `ids` are empty. Ids must be from 0 to
     below `MAX_VOCABULARY`, which bounds the rank table. `store` is a URI or path that PyArrow can open too.
     """
-    token_ids = _rank_tokens(in_small_batches(tokens), store)
+    packed = _packed_and_counted(in_small_batches(tokens))
+    token_ids = _rank_tokens(packed, store)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, docs in enumerate(_in_shards(batches, shard_bytes)):
@@ -60,41 +62,57 @@ def write_token_files(tokens: DataFrame, store: str, shard_bytes: int = SHARD_BY
             size = _write_shard(f"{store}/shards/{name}", docs)
             yield pa.record_batch({"file": [name], "n_docs": [len(docs)], "n_tokens": [total], "n_bytes": [size]})
 
-    ordered = _coded_in_order(tokens, token_ids)
+    ordered = _ranked_in_order(packed, token_ids)
     shards = spill(ordered.mapInArrow(write, "file string, n_docs long, n_tokens long, n_bytes long"))
     placed = scan_groups(shards, [], ["file"], start=running_sum("n_tokens"))
     placed.withColumn("start", F.expr("start - n_tokens")).write.parquet(f"{store}/manifest")
 
 
-def _rank_tokens(tokens: DataFrame, store: str) -> np.ndarray:
-    """Count every id, and store and return the ids from the most frequent on; ties go to the smaller id."""
+def _packed(numbers: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+    """Documents of the type `_PACKED`, from their numbers filled up to whole groups and their true lengths."""
+    control, data = pack(numbers)
+    groups = _group_offsets(lengths)
+    columns = [lengths, to_bytes(control, groups), to_bytes(data, offsets_of(DATA_BYTES[control])[groups])]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "control", "data"])
 
-    @F.arrow_udf("array<struct<token_id long, count long>>")
-    def batch_counts(lists: pa.Array) -> pa.Array:
-        """The counts of a whole batch, on its first row."""
-        ids, _ = from_lists(lists)
+
+def _packed_and_counted(tokens: DataFrame) -> DataFrame:
+    """Store each `doc_id` with its ids `packed` as they are. The first row of each batch has the batch's `counts`."""
+
+    @F.arrow_udf(f"packed {_PACKED}, counts array<struct<token_id long, count long>>")
+    def prepared(lists: pa.Array) -> pa.Array:
+        ids, offsets = from_lists(lists)
         if not ((ids >= 0) & (ids < MAX_VOCABULARY)).all():
             raise ValueError(f"Token ids must be from 0 to {MAX_VOCABULARY - 1}.")
-        seen = np.flatnonzero(counts := np.bincount(ids))
+        lengths, seen = np.diff(offsets), np.flatnonzero(counts := np.bincount(ids))
+        packed = _packed(np.insert(ids, np.repeat(offsets[1:], -lengths % GROUP), 0), lengths)
         entries = pa.StructArray.from_arrays([seen, counts[seen]], ["token_id", "count"])
-        return to_lists(entries, np.append(0, np.full(len(lists), len(seen))))
+        on_first_row = to_lists(entries, np.append(0, np.full(len(lists), len(seen))))
+        return pa.StructArray.from_arrays([packed, on_first_row], ["packed", "counts"])
 
     # Spark chains a function of the ids alone to the one that makes them, so the ids never enter the JVM.
-    partial = tokens.select(batch_counts("ids").alias("counts")).select(F.inline_outer("counts")).dropna()
-    counts = partial.groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
+    rows = tokens.select(F.col("doc_id").cast("long"), prepared("ids").alias("prepared")).select("doc_id", "prepared.*")
+    folder = new_folder(tokens.sparkSession, "token-ids")
+    rows.write.parquet(folder, compression="zstd")
+    return tokens.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _rank_tokens(packed: DataFrame, store: str) -> np.ndarray:
+    """Add up the counts, and store and return the ids from the most frequent on; ties go to the smaller id."""
+    counts = packed.select(F.inline("counts")).groupBy("token_id").agg(F.sum("count").alias("count")).toArrow()
     ranked = counts.sort_by([("count", "descending"), ("token_id", "ascending")])
     ranked = ranked.append_column("rank", pa.array(np.arange(len(ranked))))
-    tokens.sparkSession.createDataFrame(ranked).coalesce(1).write.parquet(f"{store}/ranks")
+    packed.sparkSession.createDataFrame(ranked).coalesce(1).write.parquet(f"{store}/ranks")
     return ranked["token_id"].to_numpy()
 
 
-def _coded_in_order(tokens: DataFrame, token_ids: np.ndarray) -> DataFrame:
-    """The coded documents, range-partitioned and sorted by id.
+def _ranked_in_order(packed: DataFrame, token_ids: np.ndarray) -> DataFrame:
+    """The documents with ranks in place of ids, range-partitioned and sorted by `doc_id`.
 
-    The ranges are quantiles of the ids alone. Spark's own range partitioning would compute all rows to sample them.
+    The ranges are quantiles of that column alone. Spark's own range partitioning would recode all rows to sample them.
     """
-    parts = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    quantiles = tokens.select("doc_id").approxQuantile("doc_id", [part / parts for part in range(parts)], 0.1 / parts)
+    parts = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = packed.select("doc_id").approxQuantile("doc_id", [part / parts for part in range(parts)], 0.1 / parts)
     cuts = np.array(quantiles[1:])
     ranks = np.zeros(token_ids.max(initial=0) + 1, np.uint32)
     ranks[token_ids] = np.arange(len(token_ids))
@@ -103,19 +121,14 @@ def _coded_in_order(tokens: DataFrame, token_ids: np.ndarray) -> DataFrame:
     def part(doc_ids: pa.Array) -> pa.Array:
         return pa.array(np.where(doc_ids.is_null(), 0, cuts.searchsorted(doc_ids.fill_null(0).to_numpy())), pa.int32())
 
-    @F.arrow_udf("n_tokens long, control binary, data binary")
-    def coded(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        lengths = np.diff(offsets)
-        control, data = pack(np.insert(ranks[ids], np.repeat(offsets[1:], -lengths % GROUP), 0))
-        groups = _group_offsets(lengths)
-        columns = [lengths, to_bytes(control, groups), to_bytes(data, offsets_of(DATA_BYTES[control])[groups])]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "control", "data"])
-
-    doc_id = F.col("doc_id").cast("long")
-    rows = tokens.select(doc_id, part(doc_id).alias("part"), coded("ids").alias("coded"))
-    ordered = rows.repartitionById(parts, "part").sortWithinPartitions("doc_id", "coded")
-    return ordered.select("doc_id", "part", "coded.*")
+    @F.arrow_udf(_PACKED)
+    def recoded(docs: pa.Array) -> pa.Array:
+        lengths, control, data = docs.flatten()
+        return _packed(ranks[unpack(from_bytes(control)[0], from_bytes(data)[0])], lengths.to_numpy())
+
+    rows = packed.select("doc_id", part("doc_id").alias("part"), recoded("packed").alias("packed"))
+    ordered = rows.repartitionById(parts, "part").sortWithinPartitions("doc_id", "packed")
+    return ordered.select("doc_id", "part", "packed.*")
 
 
 def _group_offsets(lengths: np.ndarray) -> np.ndarray:

@@ -15,7 +15,8 @@ from tiffinhouse.llm.corpus import in_small_batches, valid_text
 from tiffinhouse.llm.lexicon import Lexicon
 from tiffinhouse.llm.ragged import from_lists, offsets_of, to_lists
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+_SEPARATOR = "~"
 
 
 def tokenize(
@@ -52,9 +53,20 @@ def tokenize(
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, lengths = [], []
+    """Encode words as one text with a separator after each, which is far quicker than asking for their offsets.
+
+    Where the separator's id does not come once per word, as when a word has it too, they are encoded one by one.
+    """
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    separator, ids, lengths = encode([_SEPARATOR])[0].ids, [], []
     for some in batched(words.to_numpy(False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        together = np.array(encode([f" {_SEPARATOR} ".join([*some, ""])])[0].ids, np.int32)
+        is_end = together == separator[0] if len(separator) == 1 else np.zeros(0, bool)
+        if len(ends := np.flatnonzero(is_end)) == len(some):
+            ids.append(together[~is_end])
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+        else:
+            apart = [np.array(encoding.ids, np.int32) for encoding in encode(some)]
+            ids.extend(apart)
+            lengths.append(list(map(len, apart)))
     return to_lists(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
