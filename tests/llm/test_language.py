@@ -76,14 +76,15 @@ def test_odd_and_very_long_texts(spark, model):
     assert results[-1].lang == "bb" and set(results[-1].shares) == {"aa", "bb"}
 
 
-def test_unknown_and_unwanted_languages_are_rejected(spark, model):
+def test_unknown_mixed_and_unwanted_languages_are_rejected(spark, model):
     rng = random.Random(13)
     texts = [prose(rng, 30, "aa"), prose(rng, 30, "cc"), "日本語のテキスト", "qqxj wyxq jjwq", "123", None]
+    texts.append(f"{texts[0]} {texts[1]}")
     docs = frame(spark, enumerate(texts)).withColumns({"language": F.lit(1), "row": F.lit(2)})
     assert keep_languages(docs, model).columns == docs.columns
     assert as_tuples(keep_languages(docs, model).select("doc_id")) == [(0,), (1,)]
     assert as_tuples(keep_languages(docs, model, ["cc"]).select("doc_id")) == [(1,)]
-    assert keep_languages(docs, train_language_model(docs)).count() == 4
+    assert keep_languages(docs, train_language_model(docs)).count() == 5
 
 
 def test_too_many_languages_are_refused(spark):

@@ -23,7 +23,7 @@ from tiffinhouse.llm.corpus import in_fold, in_small_batches, read_documents, va
 from tiffinhouse.llm.ragged import offsets_of, owners_of, runs_of, slices_by_size
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.3
+MIN_SCORE = 0.65
 MAX_LANGUAGES = 256
 _BITS = 17
 _HELD_OUT_FOLD, _FOLDS = 0, 5
