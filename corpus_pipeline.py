@@ -14,7 +14,7 @@ from tiffinhouse.storage.scratch import spill
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a `lang`, and drop texts that are in none of them.
+    """Learn the languages from the rows that have a `lang`, and drop texts that are not mostly in one of them.
 
     Null texts and those without a letter go too. A null `lang` is no reason to go, and repeated rows fare alike.
     """
@@ -49,9 +49,18 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `lang`, `source`, byte-pair `ids` and `n_tokens`. A null or empty text has no ids."""
-    encoded = byte_bpe.encode(docs, byte_bpe.standard_vocabulary())
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Each row's `doc_id`, `lang`, `source`, byte-pair `ids` and `n_tokens`, and whether the ids decode to its text.
+
+    A null or empty text has no ids, and repeated rows are encoded alike. Only invalid UTF-8 does not come back.
+    """
+    return byte_bpe.encode_and_decode(docs, byte_bpe.standard_vocabulary()).selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "coded.ids",
+        "bigint(size(coded.ids)) AS n_tokens",
+        "coded.decoded = binary(coalesce(text, '')) AS decodes_exactly",
+    )
 
 
 STAGES = [
