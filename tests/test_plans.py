@@ -1,6 +1,7 @@
 """What the loads promise beyond their result: repeatable runs, quarantine, order, and recovery."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -124,10 +125,16 @@ def test_the_quarantine_summary_counts_what_the_loads_of_a_warehouse_rejected(sp
     assert {"stg.order_docs", "stg.delivery_docs"} <= {table for table, _ in summary}
 
 
-def test_a_fresh_run_passes_the_audit(spark, given):
+def test_after_a_fresh_run_the_audit_finds_only_records_that_were_taken_over_twice(spark, given):
     findings = maintenance.warehouse_constraint_audit(spark, given.folder).collect()
     assert len({row.table_name for row in findings}) == len(WAREHOUSE_TABLES)
-    assert {row.violations for row in findings} == {0}
+    twice = set()
+    for table in (stg.COURIER_DOCS, stg.DELIVERY_DOCS):
+        texts = [row["data"] for row in given.data[table.name]]
+        valid = [text for text in texts if reading.loads(text) is not None or text.strip() == "null"]
+        values = Counter(reading.dumps(reading.loads(text)) for text in valid)
+        twice.add((table.full_name, "digest_unique", sum(count > 1 for count in values.values())))
+    assert {tuple(row) for row in findings if row.violations or row.rule_name == "digest_unique"} == twice
 
 
 def test_the_audit_finds_damage_in_a_warehouse(spark, built):
