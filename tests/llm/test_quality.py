@@ -76,8 +76,8 @@ def test_a_vector_does_not_depend_on_the_texts_around_it():
         assert (alone.values**2).sum() == pytest.approx(1 if text.strip() else 0)
 
 
-def test_odd_rows_train_and_score(spark):
-    rng, (docs, labels) = random.Random(8), labelled_rows(4500)
+def test_odd_rows_train_in_several_tasks_and_score(spark):
+    rng, (docs, labels) = random.Random(8), labelled_rows(9000)
     odd = [(None, text) for text in ODD_TEXTS] + [(-1, None), (-2, ""), (-3, prose(rng, 200_000))] * 2
     labels += [(-1, 0), (None, 1), (1, None), (2, 7), (3, 1), (5, 0), (99_999, 0)]
     model = train_quality_model(frame(spark, docs + odd).withColumn("quality", F.lit(0)), frame(spark, labels, LABELS))

@@ -22,7 +22,9 @@ from tiffinhouse.storage.scratch import checkpoint
 
 THRESHOLD = 0.7
 _HELD_OUT_FOLD, _FOLDS = 2, 4
-_EXAMPLES_PER_TASK = 2048
+
+# Each task ships a whole state per epoch, however few examples it has.
+_EXAMPLES_PER_TASK = 8192
 
 
 @dataclass(frozen=True)
