@@ -1,4 +1,5 @@
 import random
+import string
 import struct
 import zlib
 from collections import Counter
@@ -40,7 +41,7 @@ def test_the_corpus_is_read_back_as_the_library_encodes_it(spark, corpus):
 def test_odd_random_and_very_long_texts(spark, set_conf, name, by_word):
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     rng, encode = random.Random(5), library_encoder(name)
-    alphabet = [*set("".join(ODD_TEXTS[1:])), *[" "] * 30, "'s", "'LL", "\n", " ~ "]
+    alphabet = [*set("".join(ODD_TEXTS[1:])), *[" "] * 30, "'s", "'LL", "\n", "\u0958", *string.punctuation]
     texts = [*ODD_TEXTS, prose(rng, 100_000), *("".join(rng.choices(alphabet, k=30)) for _ in range(1000))]
     docs = frame(spark, [(None, text) for text in texts]).withColumn("ids", F.lit("taken"))
     rows = tokenize(docs, tokenizer_file(name), 2, by_word).collect()

@@ -1,6 +1,7 @@
 """Encode documents with a tokenizer of the `tokenizers` library."""
 
 import os
+from collections.abc import Sequence
 from functools import partial
 from itertools import batched
 
@@ -13,10 +14,10 @@ from tokenizers import Tokenizer
 
 from tiffinhouse.llm.corpus import in_small_batches, valid_text
 from tiffinhouse.llm.lexicon import Lexicon
-from tiffinhouse.llm.ragged import from_lists, offsets_of, to_lists
+from tiffinhouse.llm.ragged import from_lists, to_lists
 
-_WORDS_PER_CALL = 64
-_SEPARATOR = "~"
+_WORDS_PER_CALL = 256
+_LETTER_THEN_PUNCTUATION = "([[:alpha:]])([[:punct:]])"
 
 
 def tokenize(
@@ -30,9 +31,10 @@ def tokenize(
     Args:
         path: The tokenizer's JSON file, on the machine where the application starts.
         by_word: Hand the tokenizer each distinct word once, which is several times faster. This gives the same ids
-            only for tokenizers that cut at white space and drop it.
+            only for tokenizers that drop white space, and cut both there and between a letter and punctuation.
     """
-    shared, lexicon = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(path)), Lexicon(docs.sparkSession)
+    spark, loaded = docs.sparkSession, Tokenizer.from_file(path)
+    shared, lexicon, ends_word = spark.sparkContext.broadcast(loaded), Lexicon(spark), _word_ends(loaded)
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
@@ -42,31 +44,34 @@ def tokenize(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if by_word:
-            lists = lexicon.encode(pc.ascii_split_whitespace(texts), partial(_encode_words, tokenizer))
+            words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _LETTER_THEN_PUNCTUATION, r"\1 \2"))
+            lists = lexicon.encode(words, partial(_encode_words, tokenizer, ends_word))
         else:
-            rows = (tokenizer.encode(row.as_py(), add_special_tokens=False).ids for row in texts)
-            lists = pa.array(rows, pa.list_(pa.int32()), size=len(texts))
+            lists = pa.concat_arrays([_encode_each(tokenizer, [row.as_py()]) for row in texts])
         ids, offsets = from_lists(lists)
         return to_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
     return in_small_batches(docs).withColumn(output, encoded(valid_text(text)))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """Encode words as one text with a separator after each, which is far quicker than asking for their offsets.
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token is marked as the last of a word."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends_word
 
-    Where the separator's id does not come once per word, as when a word has it too, they are encoded one by one.
-    """
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    separator, ids, lengths = encode([_SEPARATOR])[0].ids, [], []
-    for some in batched(words.to_numpy(False), _WORDS_PER_CALL):
-        together = np.array(encode([f" {_SEPARATOR} ".join([*some, ""])])[0].ids, np.int32)
-        is_end = together == separator[0] if len(separator) == 1 else np.zeros(0, bool)
-        if len(ends := np.flatnonzero(is_end)) == len(some):
-            ids.append(together[~is_end])
-            lengths.append(np.diff(ends, prepend=-1) - 1)
-        else:
-            apart = [np.array(encoding.ids, np.int32) for encoding in encode(some)]
-            ids.extend(apart)
-            lengths.append(list(map(len, apart)))
-    return to_lists(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+
+def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encode words of letters as one text, which is twice as quick, if that gives exactly one word end for each."""
+    order, lists = pc.array_sort_indices(pc.utf8_is_alpha(words)).to_numpy(), []
+    for some in batched(words.take(order).to_numpy(False), _WORDS_PER_CALL):
+        ids = _encode_each(tokenizer, [" ".join(some)] if all(map(str.isalpha, some)) else []).values
+        ends = np.flatnonzero(ends_word[ids.to_numpy()]) + 1
+        lists.append(to_lists(ids, np.append(0, ends)) if len(ends) == len(some) else _encode_each(tokenizer, some))
+    return pa.concat_arrays(lists).take(order.argsort())
