@@ -83,18 +83,18 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: Settings =
         .sortWithinPartitions(F.xxhash64("quality", "doc_id", "text"))
         .select(valid_text().alias("text"), "quality")
     )
-    state, n_examples = np.zeros((2, 2**settings.bits + 1)), examples.count()
+    state, n_examples = np.zeros((2, 2**settings.bits + 1), np.float32), examples.count()
     for _ in range(settings.epochs if n_examples else 0):
         changes = _epoch(examples, state, settings).groupBy("slot").agg(*sums("z", "n")).toArrow()
         state[:, changes["slot"].to_numpy()] += np.array([changes["z"], changes["n"]]) / n_examples
-    return QualityModel(settings, settings.leader(*state).astype(np.float32))
+    return QualityModel(settings, settings.leader(*state))
 
 
 def _epoch(examples: DataFrame, state: np.ndarray, settings: Settings) -> DataFrame:
     """How each task's pass changes the sums `z` and `n` of each slot, weighted by its number of examples."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (z, n), seen = state.copy(), 0
+        (z, n), seen = state.astype(np.float64), 0
         for batch in batches:
             for part, rows in settings.features(batch["text"]):
                 for (start, stop), label in zip(pairwise(rows.offsets), batch["quality"][part].to_numpy(), strict=True):
