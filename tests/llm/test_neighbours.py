@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import as_tuples
 from tests.llm.samples import EMBEDDINGS, frame, read_rows, unit_rows
-from tiffinhouse.llm.neighbours import CollisionIndex, Settings, embedding_neighbours, nearest_neighbours
+from tiffinhouse.llm.neighbours import CollisionIndex, Settings, embedding_neighbours, nearest_neighbours, task_grid
 
 
 def recall(result, rows, k=20):
@@ -43,6 +43,34 @@ def test_recall_over_many_tiles_with_uneven_norms_and_a_crowd_of_copies(spark, m
     assert recall(result, rows) >= 0.95
 
 
+def test_recall_when_many_shards_pass_through_each_task_in_small_batches(spark, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxBytesPerBatch": "20000"})
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 32)) * rng.lognormal(0, 0.3, (6000, 1))
+    vectors[::3] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    stored = frame(spark, rows, EMBEDDINGS)
+    result = nearest_neighbours(stored.where("vec_id % 20 = 0"), stored, 20, Settings(shard_size=400))
+    assert recall(result, rows) >= 0.95
+
+
+def test_known_neighbours_narrow_the_search_of_a_further_shard():
+    rng = np.random.default_rng(4)
+    query, far = rng.normal(size=64), unit_rows(rng.normal(size=(4000, 64)))
+    near = unit_rows(query + 0.3 * rng.normal(size=(30, 64)))
+    known = CollisionIndex(np.arange(30), near, 20, Settings()).nearest(query, -1)
+    index = CollisionIndex(np.arange(30, 4030), far, 20, Settings())
+    assert len(index.candidates(query, -1)) >= 20 and len(index.candidates(query, -1, known)) == 0
+    assert index.nearest(query, -1, known).ids.tolist() == known.ids.tolist()
+
+
+def test_vectors_are_copied_more_often_only_once_the_queries_fill_the_tasks():
+    grids = [task_grid(size // 20, size, 64, 20, 200, Settings()) for size in (0, 10**6, 5 * 10**6, 10**8)]
+    assert grids == [(1, 1), (4, 50), (4, 50), (77, 3)]
+    blocks, _ = task_grid(50_000, 10**6, 4096, 20, 200, Settings())
+    assert 50_000 / blocks * 4096 * 8 <= 64 * 2**20
+
+
 def test_few_vectors_are_verified_even_without_any_clusters():
     vectors = unit_rows(np.random.default_rng(2).normal(size=(8000, 64)))
     index = CollisionIndex(np.arange(8000), vectors, 20, Settings())

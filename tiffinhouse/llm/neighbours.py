@@ -5,26 +5,39 @@ window centred on the query's own projection. Widening the windows stands in for
 vector that has collided often enough is verified (Gan and others, 2012; Huang and others, 2015).
 
 The vectors are dealt into shards and the queries into blocks, both by a hash of the id, so a crowd of equal vectors
-is spread like any others. One task indexes one shard and answers one block from it.
+is spread like any others. A task holds one block and lets many shards pass by, one index at a time. The neighbours
+found so far bound the radius in the next shard, and only the best of all leave the task.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffinhouse.llm.corpus import read_table
+from tiffinhouse.llm.corpus import in_small_batches, read_table
+from tiffinhouse.llm.ragged import runs_of
 from tiffinhouse.llm.vectors import is_usable, to_matrix, unit_rows
 from tiffinhouse.storage.scratch import spill
 
 _NEIGHBOURS = 20
 _QUERY_STRIDE = 20
-_DIAMETER = 2.0
+_MIN_RADIUS, _DIAMETER = 0.01, 2.0
 _TRIAL_QUERIES = 16
+_FOUND = "query_id long, vec_id long, score double"
+
+# Queries travel as a shard of this number, which sorts before all others.
+_QUERIES = -1
+# A task holds about 64 MB of queries and their neighbours at most, however wide the vectors are.
+_VALUES_PER_BLOCK = 2**23
+# A task is worth starting for so many searches of one shard by one query.
+_SEARCHES_PER_TASK = 1024
 
 
 @dataclass(frozen=True)
@@ -36,7 +49,8 @@ class Settings:
         half_width: How far a window reaches to either side, in multiples of the search radius.
         recall: The chance that a vector at the very edge of the radius is verified. Nearer ones fare better.
         growth: The most by which one round of virtual rehashing multiplies the radius.
-        shard_size, block_size: About how many vectors and how many queries a task holds.
+        shard_size: About how many vectors are indexed together.
+        block_size: About how many queries a task holds at most.
     """
 
     projections: int = 128
@@ -44,7 +58,7 @@ class Settings:
     recall: float = 0.95
     growth: float = 1.1
     shard_size: int = 8192
-    block_size: int = 1024
+    block_size: int = 65536
     seed: int = 42
 
     @property
@@ -55,6 +69,13 @@ class Settings:
         return math.ceil(collisions.inv_cdf(1 - self.recall))
 
 
+class Neighbours(NamedTuple):
+    """The best vectors found for a query, nearest first, with their exact inner products."""
+
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+
 class CollisionIndex:
     """The sorted projections of one shard.
 
@@ -68,6 +89,7 @@ class CollisionIndex:
         scaled = vectors / np.abs(vectors).max()
         squares = (scaled**2).sum(axis=1)
         self._scaled = scaled / np.sqrt(squares.max())
+        self._longest = np.abs(vectors).max() * np.sqrt(squares.max())
         self._directions = _random_directions(vectors.shape[1] + 1, settings)
         projected = self._directions @ np.column_stack([self._scaled, np.sqrt(1 - squares / squares.max())]).T
         # Shifted far enough apart, the arrays form one sorted line in which all windows are searched at once.
@@ -81,20 +103,23 @@ class CollisionIndex:
     def _usual_radius(self) -> float:
         """The distance to the k-th neighbour for some of the shard's own vectors, so that few rounds are wasted."""
         products = np.sort(unit_rows(self._vectors[:_TRIAL_QUERIES]) @ self._scaled.T)
-        return max(_distance(np.median(products[:, -min(self._k + 1, len(self._ids))])), 0.01)
+        return max(_distance(np.median(products[:, -min(self._k + 1, len(self._ids))])), _MIN_RADIUS)
 
-    def candidates(self, query: np.ndarray, query_id: int) -> np.ndarray:
-        """The positions of the vectors that have collided often enough once k of them lie within the radius."""
+    def candidates(self, query: np.ndarray, query_id: int, known: Neighbours = Neighbours()) -> np.ndarray:
+        """The positions of the vectors that have collided often enough once k neighbours lie within the radius.
+
+        Those that are `known` from other shards count towards the k.
+        """
         size, direction = len(self._ids), unit_rows(query[None])[0]
         centres = self._directions[:, :-1] @ direction + self._shifts
-        radius, starts = self._first_radius, size * np.arange(len(centres))
+        known_products, starts = known.scores / (query @ direction) / self._longest, size * np.arange(len(centres))
+        radius = min(self._first_radius, max(self._reach(known_products), _MIN_RADIUS))
         low, high = self._windows(centres, radius)
         # The first windows usually hold most of each array, so it is quicker to count what they miss.
         collisions = len(centres) - self._count([starts, high], [low, starts + size])
         while radius < _DIAMETER:
             found = np.flatnonzero((collisions >= self._threshold) & (self._ids != query_id))
-            products = np.sort(self._scaled[found] @ direction)
-            reach = _distance(products[-self._k]) if len(found) >= self._k else _DIAMETER
+            reach = self._reach(np.append(known_products, self._scaled[found] @ direction))
             if reach <= radius:
                 return found
             radius = min(radius * self._settings.growth, reach)
@@ -103,13 +128,18 @@ class CollisionIndex:
             low, high = lower, higher
         return np.flatnonzero(self._ids != query_id)
 
-    def nearest(self, query: np.ndarray, query_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact inner products of the k best candidates."""
-        found = self.candidates(query, query_id)
+    def nearest(self, query: np.ndarray, query_id: int, known: Neighbours = Neighbours()) -> Neighbours:
+        """The k best of this shard's candidates and the `known` neighbours."""
+        found = self.candidates(query, query_id, known)
+        ids = np.append(known.ids, self._ids[found])
         # Unlike a matrix product, this rounds equal vectors alike wherever they stand, which keeps ties tied.
-        scores = (self._vectors[found] * query).sum(axis=1)
-        best = np.lexsort((self._ids[found], -scores))[: self._k]
-        return self._ids[found[best]], scores[best]
+        scores = np.append(known.scores, (self._vectors[found] * query).sum(axis=1))
+        best = np.lexsort((ids, -scores))[: self._k]
+        return Neighbours(ids[best], scores[best])
+
+    def _reach(self, products: np.ndarray) -> float:
+        """The radius that holds k of the lifted vectors that have these products with a query."""
+        return _distance(np.partition(products, -self._k)[-self._k]) if len(products) >= self._k else _DIAMETER
 
     def _windows(self, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         reach = radius * self._settings.half_width
@@ -147,30 +177,57 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int, settings:
     (n_queries, query_width), (n_vectors, vector_width) = (
         side.selectExpr("count(*)", "nvl(max(size(embedding)), 1)").first() for side in (queries, vectors)
     )
-    blocks, shards = n_queries // settings.block_size + 1, n_vectors // settings.shard_size + 1
-    width = max(query_width, vector_width)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(block) and len(shard):
-            shard = shard.sort_by("vec_id")
-            asked, stored = (to_matrix(side["embedding"].combine_chunks(), width) for side in (block, shard))
-            index = CollisionIndex(shard["vec_id"].to_numpy(), stored, k, settings)
-            for query, query_id in zip(asked, block["vec_id"].to_numpy(), strict=True):
-                ids, scores = index.nearest(query, query_id)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
-
-    def tiled(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        places = f"pmod(xxhash64(vec_id), {own_count}) AS {own}", f"explode(sequence(0L, {other_count - 1})) AS {other}"
-        return side.selectExpr("*", *places).groupBy("block", "shard")
-
-    tiles = tiled(queries, "block", blocks, "shard", shards).cogroup(tiled(vectors, "shard", shards, "block", blocks))
+    width, shards = max(query_width, vector_width), n_vectors // settings.shard_size + 1
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, lanes = task_grid(n_queries, n_vectors, width, k, tasks, settings)
+
+    asked = queries.withColumn("shard", F.lit(_QUERIES)).selectExpr(
+        "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"explode(sequence(0, {lanes - 1})) AS lane"
+    )
+    stored = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards)).selectExpr(
+        "*", f"explode(sequence(0, {blocks - 1})) AS block", f"shard % {lanes} AS lane"
+    )
+    dealt = asked.unionByName(stored).repartitionById(blocks * lanes, F.expr(f"int(block * {lanes} + lane)"))
+    ordered = in_small_batches(dealt).select("shard", "vec_id", "embedding").sortWithinPartitions("shard", "vec_id")
+    found = ordered.mapInArrow(lambda batches: _search(batches, width, k, settings), _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def task_grid(n_queries: int, n_vectors: int, width: int, k: int, tasks: int, settings: Settings) -> tuple[int, int]:
+    """Into how many blocks the queries are dealt and into how many lanes the shards, to fill about `tasks` tasks.
+
+    Every vector is shuffled once per block, and every query with its neighbours once per lane. The total is least
+    where the two weigh the same. There are more blocks than that only if the queries would not fit into a task.
+    """
+    shards, per_query = n_vectors // settings.shard_size + 1, width + 3 * k
+    tasks = min(tasks, n_queries * shards // _SEARCHES_PER_TASK + 1)
+    fitting = n_queries // min(settings.block_size, _VALUES_PER_BLOCK // per_query + 1) + 1
+    balanced = round(math.sqrt(tasks * n_queries * per_query / max(n_vectors * width, 1)))
+    blocks = max(fitting, min(balanced, tasks))
+    return blocks, min(math.ceil(tasks / blocks), shards)
+
+
+def _search(batches: Iterator[pa.RecordBatch], width: int, k: int, settings: Settings) -> Iterator[pa.RecordBatch]:
+    """Answer the queries that a task's rows begin with from the shards that follow them."""
+    best: list[Neighbours] = []
+    for shard, rows in _by_shard(batches):
+        ids, matrix = rows["vec_id"].to_numpy(), to_matrix(rows["embedding"], width)
+        if shard == _QUERIES:
+            query_ids, queries, best = ids, matrix, [Neighbours()] * len(ids)
+        elif best:
+            best = list(map(CollisionIndex(ids, matrix, k, settings).nearest, queries, query_ids, best))
+    if best:
+        askers = np.repeat(query_ids, [len(found.ids) for found in best])
+        yield pa.record_batch([askers, *map(np.concatenate, zip(*best, strict=True))], ["query_id", "vec_id", "score"])
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    runs = (batch[start:stop] for batch in batches for start, stop in pairwise(runs_of(batch["shard"].to_numpy())[1]))
+    for shard, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
+        yield shard, pa.concat_batches(list(parts))
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     usable = vectors.where(is_usable()).select(F.col("vec_id").cast("long"), "embedding")
     return spill(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
