@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import as_tuples
 from tests.llm.samples import EMBEDDINGS, frame, read_rows, unit_rows
-from tiffinhouse.llm.neighbours import CollisionIndex, Settings, embedding_neighbours, nearest_neighbours, task_grid
+from tiffinhouse.llm.neighbours import (
+    CollisionIndex,
+    Settings,
+    bitmaps_before,
+    embedding_neighbours,
+    nearest_neighbours,
+    task_grid,
+)
 
 
 def recall(result, rows, k=20):
@@ -71,6 +78,25 @@ def test_vectors_are_copied_more_often_only_once_the_queries_fill_the_tasks():
     assert 50_000 / blocks * 4096 * 8 <= 64 * 2**20
 
 
+@pytest.mark.parametrize(("size", "run"), [(1, 1), (7, 1), (64, 8), (131, 5)])
+def test_two_bitmaps_differ_in_the_members_of_the_runs_between_them(size, run):
+    rng, runs = np.random.default_rng(size), -(-size // run)
+    order = np.array([rng.permutation(size) for _ in range(3)])
+    before = bitmaps_before(order, run)
+    for number, members in enumerate(order):
+        for low, high in np.sort(rng.integers(0, runs + 1, (30, 2))):
+            window = np.unpackbits(before[number * runs + low] ^ before[number * runs + high])
+            assert np.flatnonzero(window).tolist() == sorted(members[low * run : high * run])
+
+
+@pytest.mark.parametrize("size", [1, 19, 257, 1000])
+@pytest.mark.parametrize("sign", [1, -1])
+def test_equal_vectors_tie_by_id_whether_they_face_the_query_or_not(size, sign):
+    vector = np.random.default_rng(size).normal(size=5)
+    index = CollisionIndex(np.arange(size)[::-1], np.tile(vector, (size, 1)), 20, Settings())
+    assert index.nearest(sign * vector, 0).ids.tolist() == list(range(1, size))[:20]
+
+
 def test_few_vectors_are_verified_even_without_any_clusters():
     vectors = unit_rows(np.random.default_rng(2).normal(size=(8000, 64)))
     index = CollisionIndex(np.arange(8000), vectors, 20, Settings())

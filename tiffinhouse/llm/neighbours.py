@@ -30,6 +30,8 @@ _NEIGHBOURS = 20
 _QUERY_STRIDE = 20
 _MIN_RADIUS, _DIAMETER = 0.01, 2.0
 _TRIAL_QUERIES = 16
+_RUNS = 256
+_ROUNDING = 1e-9
 _FOUND = "query_id long, vec_id long, score double"
 
 # Queries travel as a shard of this number, which sorts before all others.
@@ -81,6 +83,9 @@ class CollisionIndex:
 
     A further coordinate lifts every vector onto one sphere. Queries lie on its equator, so the smallest distance there
     is the largest inner product of the original vectors (Neyshabur and Srebro, 2015).
+
+    Each sorted array is cut into `_RUNS` runs, and a bitmap per cut says which vectors stand before it. A window is
+    widened to whole runs, so that its members are the difference of two bitmaps, however many they are.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, settings: Settings) -> None:
@@ -96,9 +101,11 @@ class CollisionIndex:
         spacing = 2 * (math.sqrt(vectors.shape[1] + 1) + _DIAMETER * settings.half_width)
         self._shifts = spacing * np.arange(settings.projections)
         order = projected.argsort(axis=1)
-        self._line = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._members = order.ravel().astype(np.min_scalar_type(len(ids)))
-        self._first_radius = self._usual_radius() / math.sqrt(settings.growth)
+        line, run = np.take_along_axis(projected, order, axis=1) + self._shifts[:, None], -(-len(ids) // _RUNS)
+        starts = np.arange(0, len(ids), run)
+        self._run_firsts, self._run_lasts = line[:, starts].ravel(), line[:, np.append(starts[1:], 0) - 1].ravel()
+        self._before = bitmaps_before(order, run)
+        self._first_radius = self._usual_radius()
 
     def _usual_radius(self) -> float:
         """The distance to the k-th neighbour for some of the shard's own vectors, so that few rounds are wasted."""
@@ -110,50 +117,63 @@ class CollisionIndex:
 
         Those that are `known` from other shards count towards the k.
         """
-        size, direction = len(self._ids), unit_rows(query[None])[0]
-        centres = self._directions[:, :-1] @ direction + self._shifts
-        known_products, starts = known.scores / (query @ direction) / self._longest, size * np.arange(len(centres))
-        radius = min(self._first_radius, max(self._reach(known_products), _MIN_RADIUS))
-        low, high = self._windows(centres, radius)
-        # The first windows usually hold most of each array, so it is quicker to count what they miss.
-        collisions = len(centres) - self._count([starts, high], [low, starts + size])
-        while radius < _DIAMETER:
-            found = np.flatnonzero((collisions >= self._threshold) & (self._ids != query_id))
-            reach = self._reach(np.append(known_products, self._scaled[found] @ direction))
-            if reach <= radius:
-                return found
-            radius = min(radius * self._settings.growth, reach)
-            lower, higher = self._windows(centres, radius)
-            collisions += self._count([lower, high], [low, higher])
-            low, high = lower, higher
-        return np.flatnonzero(self._ids != query_id)
+        return self._verified(query, query_id, known)[0]
 
     def nearest(self, query: np.ndarray, query_id: int, known: Neighbours = Neighbours()) -> Neighbours:
         """The k best of this shard's candidates and the `known` neighbours."""
-        found = self.candidates(query, query_id, known)
+        found, products = self._verified(query, query_id, known)
+        found = found[products >= self._kth_largest(products) - _ROUNDING]
         ids = np.append(known.ids, self._ids[found])
         # Unlike a matrix product, this rounds equal vectors alike wherever they stand, which keeps ties tied.
         scores = np.append(known.scores, (self._vectors[found] * query).sum(axis=1))
         best = np.lexsort((ids, -scores))[: self._k]
         return Neighbours(ids[best], scores[best])
 
-    def _reach(self, products: np.ndarray) -> float:
-        """The radius that holds k of the lifted vectors that have these products with a query."""
-        return _distance(np.partition(products, -self._k)[-self._k]) if len(products) >= self._k else _DIAMETER
+    def _verified(self, query: np.ndarray, query_id: int, known: Neighbours) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the candidates, and their products with the query on the sphere."""
+        direction = unit_rows(query[None])[0]
+        centres = self._directions[:, :-1] @ direction + self._shifts
+        known_products = known.scores / (query @ direction) / self._longest
+        radius = min(self._first_radius, max(_distance(self._kth_largest(known_products)), _MIN_RADIUS))
+        waiting, found, products = self._ids != query_id, [], []
+        while True:
+            colliding = radius >= _DIAMETER or self._collisions(centres, radius) >= self._threshold
+            new = np.flatnonzero(waiting & colliding)
+            waiting[new] = False
+            found.append(new)
+            products.append(self._scaled.take(new, axis=0) @ direction)
+            reach = _distance(self._kth_largest(np.concatenate([known_products, *products])))
+            if reach <= radius:
+                return np.concatenate(found), np.concatenate(products)
+            radius = min(radius * self._settings.growth, reach)
 
-    def _windows(self, centres: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many of the windows around these centres each vector lies."""
         reach = radius * self._settings.half_width
-        return self._line.searchsorted(centres - reach), self._line.searchsorted(centres + reach, "right")
+        low = self._run_lasts.searchsorted(centres - reach)
+        high = self._run_firsts.searchsorted(centres + reach, "right")
+        inside = np.unpackbits(self._before[high] ^ self._before[low], axis=1)
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))[: len(self._ids)]
+
+    def _kth_largest(self, products: np.ndarray) -> float:
+        return np.partition(products, -self._k)[-self._k] if len(products) >= self._k else -math.inf
+
 
-    def _count(self, starts: list[np.ndarray], stops: list[np.ndarray]) -> np.ndarray:
-        """How often each vector stands in these stretches of the line."""
-        stretches = zip(np.concatenate(starts).tolist(), np.concatenate(stops).tolist(), strict=True)
-        members = np.concatenate([self._members[start:stop] for start, stop in stretches])
-        return np.bincount(members, minlength=len(self._ids))
+def bitmaps_before(order: np.ndarray, run: int) -> np.ndarray:
+    """For each cut between the runs of all arrays, end to end, the vectors that came an odd number of times before."""
+    arrays, size = order.shape
+    runs = -(-size // run)
+    cuts = runs * np.arange(arrays)[:, None] + np.arange(size) // run + 1
+    bitmaps = np.zeros((arrays * runs + 1, -(-size // 64)), np.uint64)
+    flat = bitmaps.view(np.uint8).ravel()
+    np.add.at(flat, (cuts * bitmaps[0].nbytes + order // 8).ravel(), (128 >> order % 8).astype(np.uint8).ravel())
+    for earlier, later in pairwise(bitmaps):
+        later ^= earlier
+    return bitmaps.view(np.uint8)
 
 
 def _distance(product: float) -> float:
-    return math.sqrt(max(2 - 2 * product, 0))
+    return min(math.sqrt(max(2 - 2 * product, 0)), _DIAMETER)
 
 
 def _random_directions(width: int, settings: Settings) -> np.ndarray:
