@@ -14,9 +14,10 @@ from tiffinhouse.storage.scratch import spill
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a `lang`, and drop texts that are not mostly in one of them.
+    """Learn the languages from the rows that have a `lang`, and drop texts that are not mostly written in them.
 
-    Null texts and those without a letter go too. A null `lang` is no reason to go, and repeated rows fare alike.
+    Null texts and those without a letter go too. Neither a mixture of known languages nor a null `lang` is a reason
+    to go, and repeated rows fare alike.
     """
     return language.keep_languages(docs, language.train_language_model(docs))
 

@@ -53,6 +53,7 @@ def test_mixed_texts_get_their_languages_and_proportions(spark, model):
         letters = {lang: sum(map(str.isalpha, text)) for lang, text in texts.items()}
         shares = {lang: count / sum(letters.values()) for lang, count in letters.items()}
         assert result.shares == pytest.approx(shares, abs=0.03)
+        assert result.scores == pytest.approx(shares, abs=0.04) and result.score == result.scores[result.lang]
         assert result.lang == max(letters, key=letters.get)
     assert results[3].shares == {"bb": 1.0}
 
@@ -71,22 +72,32 @@ def test_odd_and_very_long_texts(spark, model):
     results = identified(spark, model, texts * 2)
     assert model.languages == LANGUAGES and results[: len(texts)] == results[len(texts) :]
     for text, result in zip(texts, results, strict=False):
-        assert result.lang in LANGUAGES if any(map(str.isalpha, text or "")) else result == ("und", 0, {})
+        assert result.lang in LANGUAGES if any(map(str.isalpha, text or "")) else result == ("und", 0, {}, {})
         assert 0 <= result.score <= 1
     assert results[-1].lang == "bb" and set(results[-1].shares) == {"aa", "bb"}
 
 
-def test_unknown_mixed_and_unwanted_languages_are_rejected(spark, model):
+def test_unknown_and_unwanted_languages_are_rejected_but_not_mixtures_of_wanted_ones(spark, model):
     rng = random.Random(13)
     texts = [prose(rng, 30, "aa"), prose(rng, 30, "cc"), "日本語のテキスト", "qqxj wyxq jjwq", "123", None]
     texts.append(f"{texts[0]} {texts[1]}")
     docs = frame(spark, enumerate(texts)).withColumns({"language": F.lit(1), "row": F.lit(2)})
     assert keep_languages(docs, model).columns == docs.columns
-    assert as_tuples(keep_languages(docs, model).select("doc_id")) == [(0,), (1,)]
+    assert as_tuples(keep_languages(docs, model).select("doc_id")) == [(0,), (1,), (6,)]
+    assert as_tuples(keep_languages(docs, model, ["aa", "bb"]).select("doc_id")) == [(0,)]
+    assert keep_languages(docs, model, []).count() == 0
+    assert keep_languages(docs, model, min_score=0).count() == 5
     assert as_tuples(keep_languages(docs, model, ["cc"]).select("doc_id")) == [(1,)]
     assert keep_languages(docs, train_language_model(docs)).count() == 5
 
 
+def test_noise_is_rejected_though_it_was_learned_from(spark):
+    rng = random.Random(14)
+    noise = ["日本語のテキスト", " ".join("".join(rng.choices("kaimunt", k=6)) for _ in range(12))]
+    docs = frame(spark, [(doc_id, text, "aa") for doc_id, text in enumerate([*noise, prose(rng, 20_000)])])
+    assert as_tuples(keep_languages(docs, train_language_model(docs)).select("doc_id")) == [(2,)]
+
+
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 256 languages"):
         train_language_model(frame(spark, [(number, "text", str(number)) for number in range(300)]))

@@ -23,29 +23,33 @@ from tiffinhouse.llm.corpus import in_fold, in_small_batches, read_documents, va
 from tiffinhouse.llm.ragged import offsets_of, owners_of, runs_of, slices_by_size
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.65
+# Halfway between prose, which scores about 1, and known letters in an unknown order, which score about a half.
+MIN_SCORE = 0.75
 MAX_LANGUAGES = 256
 _BITS = 17
 _HELD_OUT_FOLD, _FOLDS = 0, 5
 
 # The share of each language's distribution that it borrows from the average of all, so that no n-gram is impossible.
 _SMOOTHING = 0.02
+# The rarest n-grams of a language, up to this share of its text, come from noise and wrong labels.
+_ATYPICAL_SHARE = 0.01
 # A further language must explain this many nats per n-gram, besides the logarithm of their number.
 _PENALTY_PER_NGRAM = 0.04
 _MAX_STEPS, _TOLERANCE = 100, 1e-3
 
 # An odd multiplier, 2^32 over the golden ratio, which carries every bit of a number into the product's top bits.
 _MIX = np.uint32(0x9E3779B1)
-_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "shares": pa.map_(pa.string(), pa.float64())})
+_BY_LANGUAGE = pa.map_(pa.string(), pa.float64())
+_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "shares": _BY_LANGUAGE, "scores": _BY_LANGUAGE})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each n-gram slot and language, the slot's likelihood and whether the language was ever seen with it."""
+    """For each n-gram slot and language, the slot's likelihood and whether it is typical of the language."""
 
     languages: list[str]
     likelihoods: np.ndarray
-    seen: np.ndarray
+    typical: np.ndarray
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +100,14 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     counts[table["slot"].to_numpy(), pc.index_in(table["lang"], languages).to_numpy()] = table["count"].to_numpy()
     own = counts / counts.sum(axis=0, dtype=np.float64).astype(np.float32)
     average = (own.sum(axis=1, keepdims=True) + 2.0**-_BITS) / (len(languages) + 1)
-    return LanguageModel(languages.to_pylist(), (1 - _SMOOTHING) * own + _SMOOTHING * average, counts > 0)
+    return LanguageModel(languages.to_pylist(), (1 - _SMOOTHING) * own + _SMOOTHING * average, _typical(own))
+
+
+def _typical(distributions: np.ndarray) -> np.ndarray:
+    """The slots that make up nearly all of each column. Merely occurring says nothing: a large corpus fills all."""
+    ascending = np.sort(distributions, axis=0)
+    in_tail = ascending.cumsum(axis=0, dtype=np.float64) <= _ATYPICAL_SHARE
+    return distributions >= ascending.min(axis=0, where=~in_tail, initial=1)
 
 
 def fit_proportions(likelihoods: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
@@ -132,13 +143,15 @@ def _identify(texts: pa.Array, model: LanguageModel) -> Iterator[tuple]:
     cuts = distinct.searchsorted(np.arange(1, len(texts)) << _BITS)
     for slots, counts in zip(np.split(distinct % 2**_BITS, cuts), np.split(np.diff(runs), cuts), strict=True):
         if not (len(slots) and model.languages):
-            yield UNDETERMINED, 0.0, []
+            yield UNDETERMINED, 0.0, [], []
             continue
-        chosen, proportions = select_languages(model.likelihoods.take(slots, axis=0).astype(np.float64), counts)
-        leading = chosen[proportions.argmax()]
-        familiar = counts[model.seen[slots, leading]].sum() / counts.sum()
-        shares = [(model.languages[language], share) for language, share in zip(chosen, proportions.tolist())]
-        yield model.languages[leading], min(proportions.max() * familiar, 1.0), shares
+        likelihoods = model.likelihoods.take(slots, axis=0).astype(np.float64)
+        chosen, proportions = select_languages(likelihoods, counts)
+        likelihoods, typical = likelihoods[:, chosen], model.typical.take(slots, axis=0)[:, chosen]
+        explained = proportions * (counts / (likelihoods @ proportions) @ (likelihoods * typical))
+        scores, leading = np.minimum(explained / counts.sum(), 1.0).tolist(), proportions.argmax()
+        names = [model.languages[language] for language in chosen]
+        yield names[leading], scores[leading], list(zip(names, proportions.tolist())), list(zip(names, scores))
 
 
 def identify_languages(
@@ -147,13 +160,13 @@ def identify_languages(
     """Add what each whole text is written in as the struct column `output`, replacing any of that name.
 
     `shares` maps the selected languages to their proportions, and `lang` has the largest; of equally likely languages
-    the first by name is taken. `score` is that proportion times the part of the text's n-grams which the language was
-    seen with, so it is low for mixed texts and for unknown languages. A text that is null or has no letter is `und`
-    with score 0, as is every text if no language was learned. Repeated texts get the same result.
+    the first by name is taken. `scores` are the shares counting only n-grams that are typical of their language.
+    `score` is that of `lang`, so it is low for mixed texts and for unknown languages. A text that is null or has no
+    letter is `und` with score 0, as is every text if no language was learned. Repeated texts get the same result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    @F.arrow_udf("lang string, score double, shares map<string, double>")
+    @F.arrow_udf("lang string, score double, shares map<string, double>, scores map<string, double>")
     def identified(texts: pa.Array) -> pa.Array:
         own_model = LanguageModel(**shared.value)
         return pa.array([row for part in slices_by_size(texts) for row in _identify(texts[part], own_model)], _RESULT)
@@ -164,15 +177,18 @@ def identify_languages(
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The documents, with all their columns, that score at least `min_score` for a wanted language (by default any).
+    """The documents, with all their columns, whose scores for the wanted languages add up to `min_score`.
 
+    By default every learned language is wanted. A text that mixes wanted languages stays, however evenly it does so.
     Texts that are null or have no letter always go. A model without languages can reject no others.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
-    accepted = F.col("language.lang").isin(list(model.languages if wanted is None else wanted))
-    return judged.where(accepted & (F.col("language.score") >= min_score)).select("row.*")
+    names = list(model.languages if wanted is None else wanted)
+    scores = F.map_values(F.map_filter("language.scores", lambda name, _: name.isin(names)))
+    together = F.aggregate(scores, F.lit(0.0), lambda total, score: total + score)
+    return judged.where((F.size(scores) > 0) & (together >= min_score)).select("row.*")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
