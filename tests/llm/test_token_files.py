@@ -1,3 +1,4 @@
+import os
 import random
 import string
 import struct
@@ -100,3 +101,10 @@ def test_impossible_ids_are_refused(spark, tmp_path, token):
 
 def test_an_empty_corpus(spark, empty_corpus):
     assert token_file_round_trip(spark, empty_corpus).collect() == []
+
+
+def test_shards_lie_where_spark_puts_a_path_without_a_scheme(spark, tmp_path):
+    store = os.path.relpath(tmp_path / "a store")
+    write_token_files(spark.createDataFrame([(1, [5, 300]), (2, [5])], "doc_id long, ids array<int>"), store)
+    assert {folder.name for folder in (tmp_path / "a store").iterdir()} == {"manifest", "ranks", "shards"}
+    assert sorted(read_token_files(spark, store).collect()) == [(1, 0, [5, 300]), (2, 2, [5])]

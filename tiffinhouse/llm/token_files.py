@@ -34,6 +34,7 @@ from tiffinhouse.llm.ragged import expand_ranges, from_bytes, from_lists, offset
 from tiffinhouse.llm.stream_vbyte import DATA_BYTES, GROUP, pack, unpack
 from tiffinhouse.llm.tokenizing import tokenize
 from tiffinhouse.operators.ordered import running_sum, scan_groups
+from tiffinhouse.storage.files import FileSystem
 from tiffinhouse.storage.scratch import new_folder, spill
 
 MAX_VOCABULARY = 2**22
@@ -50,8 +51,10 @@ def write_token_files(tokens: DataFrame, store: str, shard_bytes: int = SHARD_BY
 
     The ids wait in a compressed scratch table until all are counted, and only the coded ranks are shuffled. Rows
     without a `doc_id` come first, rows with the same one are all kept, and null `ids` are empty. Ids must be from 0 to
-    below `MAX_VOCABULARY`, which bounds the rank table. `store` is a URI or path that PyArrow can open too.
+    below `MAX_VOCABULARY`, which bounds the rank table. `store` means what it means to Spark, so without a scheme it
+    is on the cluster's default file system. PyArrow must be able to open that too.
     """
+    store = FileSystem(tokens.sparkSession).full_path(store)
     packed = _packed_and_counted(in_small_batches(tokens))
     token_ids = _rank_tokens(packed, store)
 
@@ -147,8 +150,8 @@ def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A path as Spark spells it, for PyArrow."""
-    if path.startswith(("file:", "/")):
+    """A full path as Spark spells it, for PyArrow."""
+    if path.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
@@ -165,6 +168,7 @@ def _write_shard(path: str, docs: pa.RecordBatch) -> int:
 
 def read_token_files(spark: SparkSession, store: str) -> DataFrame:
     """The documents of a store: `doc_id`, `start` (how many ids all documents before it have) and `ids`."""
+    store = FileSystem(spark).full_path(store)
     ranks = spark.read.parquet(f"{store}/ranks").toArrow().sort_by("rank")
     token_ids = ranks["token_id"].to_numpy().astype(np.int32)
 
