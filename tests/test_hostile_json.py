@@ -64,6 +64,15 @@ def test_users_are_judged_by_their_whole_text_and_keep_their_keys(spark, tmp_pat
     assert as_tuples(users.select("id", "user_id")) == list(enumerate(["a", "a", "a", *keys], 1))
 
 
+def test_keys_of_any_length_are_read_and_copied(spark, tmp_path):
+    long = '"' + 'k\\":7é' * 20_000 + '"'
+    keyed = f'{{{long}:1.50,"b":[{long},{{{long}:null}}]}}'
+    valid = [user(keyed), f"{{{long} : 1, {user()[1:]}", user(key=keyed)]
+    invalid = [user(f"[{long}: 1]"), user(f"{long}: 1"), user(f"{{{long}}}"), user(keyed)[:70_000]]
+    users = dm_users(spark, write_dataset(tmp_path, user_docs=staged(valid + invalid)).folder)
+    assert as_tuples(users.select("id", "user_id")) == [(0, "a"), (1, "a"), (2, keyed)]
+
+
 def test_a_rating_just_under_a_half_is_not_rounded_up(spark, tmp_path):
     data = '{"delivery_id": "d", "sum": 2.6749999999999999999e0, "rate": 4.4999999999999999999e0, "tip_sum": 0}'
     folder = write_dataset(tmp_path, delivery_docs=[{"id": 1, "data": data, "update_ts": STAGED}]).folder

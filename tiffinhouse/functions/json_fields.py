@@ -21,7 +21,7 @@ type Shape = str | list[Shape] | dict[str, Shape]
 TEXT, RAW = "text", "raw"
 
 _MARK_LETTERS = sorted(set(string.ascii_letters) - set("eE"))
-_NUMBER, _STRING, _FRAME = ("".join(secrets.choice(_MARK_LETTERS) for _ in range(12)) for _ in range(3))
+_NUMBER, _STRING, _FRAME, _KEY = ("".join(secrets.choice(_MARK_LETTERS) for _ in range(12)) for _ in range(4))
 
 _OPTIONS = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit',
@@ -30,6 +30,8 @@ _OPTIONS = f"""map(
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _NEXT_STRING = rf'\G([^"]*+")({_REST_OF_STRING})'
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_REST_OF_STRING})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?!\s*:)'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,10000}+"'
+_NEXT_LONG_KEY = rf'\G((?:[^"]++|{_SHORT_STRING}|"{_REST_OF_STRING}(?!\s*:))*+)("{_REST_OF_STRING})'
 _DECIMAL_FORM = r"^-?\d+(?:\.\d+)?\z"
 _TIME_FORM = r"^((?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?\z"
 _WRAPPED_TIME_FORM = r'^\{"\$date":"(\d{4}-\d\d-\d\d)T(\d\d:\d\d:\d\d)(?:\.\d+)?Z"\}\z'
@@ -66,6 +68,11 @@ def _unframed(pair: str) -> str:
     return _bind("pair", pair, f"IF(size(pair) = 2 AND contains(string(pair[1]), '{_FRAME}'), pair[0], NULL)")
 
 
+def _with_short_keys(text: str) -> str:
+    """The text with each long key as a value between two marks. The parser limits keys, and no option lifts that."""
+    return f"""regexp_replace({text}, r'{_NEXT_LONG_KEY}', '$1"{_KEY}":$2,"{_KEY}{_KEY}"')"""
+
+
 def _with_marked_strings(framed: str) -> str:
     """The text in a frame, with a mark at the start of each key and string, so that none can pass for an object."""
     marked = f"regexp_replace({framed}, r'{_NEXT_STRING}', '$1{_STRING}$2')"
@@ -82,7 +89,7 @@ def _level_by_level(marked: str, shape: Shape) -> str:
         fields = f"IF(startswith({marked}, '{{'), from_json({marked}, '{flat}', {_OPTIONS}), NULL)"
         parts = {name: _level_by_level(f"fields.`{_STRING}{name}`", part) for name, part in shape.items()}
         return _bind("fields", fields, _struct("fields", parts))
-    return f"replace({marked}, '{_STRING}')"
+    return f"""regexp_replace({marked}, '"{_STRING}{_KEY}":|,"{_STRING}{_KEY}{_KEY}"|{_STRING}', '')"""
 
 
 def _struct(unless_null: str, parts: dict[str, str]) -> str:
@@ -107,7 +114,7 @@ def parse(text: str, shape: Shape) -> str:
     """
     schema = f"{_FRAME} array<{_sql_type(shape)}>, misfit string"
     attempt = f"from_json({_framed(text, shape)}, '{schema}', {_OPTIONS})"
-    retry = _bind("marked", _with_marked_strings("attempt.misfit"), _level_by_level("marked", shape))
+    retry = _bind("marked", _with_marked_strings(_with_short_keys("attempt.misfit")), _level_by_level("marked", shape))
     parsed = _bind("attempt", attempt, f"IF(attempt.misfit IS NULL, {_unframed(f'attempt.{_FRAME}')}, {retry})")
     return _bind("parsed", parsed, _with_plain_texts("parsed", shape))
 
