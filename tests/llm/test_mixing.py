@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import LANGUAGES, ODD_TEXTS, frame, prose, read_rows, write_corpus
 from tiffinhouse.llm.domains import train_domain_model
-from tiffinhouse.llm.mixing import Recipe, domain_mixing_rates, fit_mixture, resample
+from tiffinhouse.llm.mixing import BALANCED_LANGUAGES, MissedTargets, Recipe, domain_mixing_rates, fit_mixture, resample
 
 
 @pytest.fixture(scope="module")
@@ -58,14 +58,39 @@ def test_resampled_sources_have_their_weights(spark, model, many_partitions):
     assert Counter(row.source for row in mixed.collect()) == pytest.approx({"aa": 1750, "bb": 1750}, rel=0.05)
 
 
+def balanced_tokens(spark, model, texts):
+    """The tokens per language after resampling pairs of language and text, once their rates have met the targets."""
+    docs = frame(spark, [(n, text, None, lang) for n, (lang, text) in enumerate(texts)])
+    mixture = fit_mixture(docs, model, BALANCED_LANGUAGES)
+    assert mixture.expected == pytest.approx(mixture.targets, rel=1e-3)
+    assert not mixture.missed
+    return Counter(row.source for row in resample(docs, mixture).collect() for _ in row.text.split())
+
+
+def test_a_domain_with_a_hundredth_of_the_tokens_reaches_its_target(spark, model):
+    rng = random.Random(20)
+    texts = [(lang, prose(rng, 60, lang)) for lang in ["aa"] * 600 + ["bb"] * 390 + ["cc"] * 10]
+    assert balanced_tokens(spark, model, texts) == pytest.approx(dict.fromkeys(LANGUAGES, 20_000), rel=0.1)
+
+
+def test_copies_in_a_third_of_the_rows_do_not_crowd_out_a_domain(spark, model):
+    rng = random.Random(21)
+    texts = [(lang, prose(rng, 100, lang)) for lang in ["aa"] * 300 + ["bb"] * 200 + ["cc"] * 100]
+    texts += [("aa", prose(rng, 800))] * 300
+    assert balanced_tokens(spark, model, texts) == pytest.approx(dict.fromkeys(LANGUAGES, 100_000), rel=0.1)
+
+
 def test_odd_texts_and_targets_out_of_reach(spark, model):
     texts = [*ODD_TEXTS, prose(random.Random(17), 200_000), prose(random.Random(18), 100, "cc")]
-    mixture = fit_mixture(frame(spark, [*enumerate(texts), (None, None)]), model, Recipe({"aa": 1, "cc": 1}))
+    capped = Recipe({"aa": 1, "cc": 1}, max_rate=4.0)
+    with pytest.warns(MissedTargets, match="cc by -"):
+        mixture = fit_mixture(frame(spark, [*enumerate(texts), (None, None)]), model, capped)
     rows = {row.doc.doc_id: row for row in mixture.rates.collect()}
     assert len(rows) == len(texts) + 1 and all(sum(row.posteriors) == pytest.approx(1) for row in rows.values())
     assert [(rows[doc_id].n_tokens, rows[doc_id].copies) for doc_id in (None, 0, 1, 2, 3)] == [(0, 1)] * 5
     assert rows[len(texts) - 2].rate == pytest.approx(0.5, abs=0.01) and rows[len(texts) - 1].rate == 4
     assert mixture.expected["cc"] < mixture.targets["cc"] / 100
+    assert mixture.missed["cc"] == mixture.expected["cc"] - mixture.targets["cc"]
 
 
 def test_impossible_weights_are_refused():

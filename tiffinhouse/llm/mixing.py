@@ -6,6 +6,8 @@ with momentum. A step is one aggregation over a narrow table, of which only one
 All of it runs in the JVM.
 """
 
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -31,7 +33,8 @@ class Recipe:
         weights: Each domain's share of the tokens, relative to the others. Domains without labels are ignored.
         other_weight: The weight of each domain that `weights` leaves out.
         size: The tokens of the mixture as a multiple of those of the corpus.
-        max_rate: No document is repeated more often. Targets that this puts out of reach are approached.
+        max_rate: If given, no document is repeated more often. Targets that this puts out of reach are approached,
+            and reported as missed.
         tolerance: The relative miss that is good enough in every domain.
         max_steps: Where the descent stops at the latest.
     """
@@ -39,7 +42,7 @@ class Recipe:
     weights: Mapping[str, float] = field(default_factory=dict)
     other_weight: float = 0.0
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-3
     max_steps: int = 200
     seed: int = 42
@@ -56,23 +59,32 @@ class Recipe:
 BALANCED_LANGUAGES = Recipe({"en": 2.0, LOW_QUALITY: 0.1}, other_weight=1.0)
 
 
+class MissedTargets(UserWarning):
+    """The fitted rates do not give every domain the tokens that the recipe asks for."""
+
+
 class Mixture(NamedTuple):
     """The fitted rates, with the tokens per domain that were wanted and that the rates are expected to give.
 
     `rates` has the columns of `domain_posteriors`, the `rate`, and the whole number of `copies` drawn from it.
+    `missed` has the tokens over (positive) or under (negative) the target of each domain that is not within tolerance.
     """
 
     rates: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
+    missed: dict[str, float]
 
 
 def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mixture:
-    """Fit a rate from 0 to `recipe.max_rate` to each document.
+    """Fit a nonnegative rate to each document, with no upper bound unless the recipe sets one.
 
     All rates start at `recipe.size`, and move only as far as the targets demand. Null and blank texts have no tokens
     and so keep that rate, as do all documents if the model has no domains. Equal texts get equal rates, and repeated
     rows count as often as they occur. Copies round a rate up or down by a hash of the document's key.
+
+    A target can be out of reach, as when no document belongs to its domain. Every target that is missed, for whatever
+    reason, is named in `Mixture.missed` and in a `MissedTargets` warning.
     """
     start = F.lit(float(min(recipe.size, recipe.max_rate)))
     state = spill(domain_posteriors(docs, model)).withColumns({"rate": start, "earlier": start})
@@ -83,13 +95,18 @@ def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mixture:
     def loss(tokens: Sequence[float]) -> float:
         return sum((got - wanted) ** 2 / size for got, wanted, size in zip(tokens, targets, natural) if size >= 1)
 
-    def within(one: Sequence[float], other: Sequence[float], tolerance: float) -> bool:
-        scales = (wanted or size for wanted, size in zip(targets, natural))
-        return all(abs(a - b) <= tolerance * scale for a, b, scale in zip(one, other, scales))
+    def gaps(one: Sequence[float], other: Sequence[float], tolerance: float) -> dict[str, float]:
+        limits = (tolerance * (wanted or size) for wanted, size in zip(targets, natural))
+        return {domain: a - b for domain, a, b, limit in zip(model.domains, one, other, limits) if abs(a - b) > limit}
+
+    def stalled(now: Sequence[float], before: Sequence[float]) -> bool:
+        # A step that is small against the targets is still progress if it is not small against what is left to do.
+        least = recipe.tolerance / 20
+        return not gaps(now, before, least) and loss(before) - loss(now) <= least * loss(now)
 
     run = 0
     for step in range(1, recipe.max_steps + 1):
-        if within(totals, targets, recipe.tolerance) or (run and within(totals, earlier, recipe.tolerance / 20)):
+        if not gaps(totals, targets, recipe.tolerance) or (run and stalled(totals, earlier)):
             break
         momentum = run / (run + 3)
         ahead = [now + momentum * (now - before) for now, before in zip(totals, earlier)]
@@ -99,9 +116,13 @@ def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mixture:
         earlier, totals = totals, _expected_tokens(state, model)
         run = run + 1 if loss(totals) <= loss(earlier) else 0
 
+    if missed := gaps(totals, targets, recipe.tolerance):
+        by_domain = ", ".join(f"{domain} by {tokens:+,.1f}" for domain, tokens in missed.items())
+        warnings.warn(f"The mixture misses its token targets: {by_domain}.", MissedTargets, stacklevel=2)
+
     copies = F.floor(F.col("rate") + F.shiftrightunsigned(F.xxhash64("doc", F.lit(recipe.seed)), 32) / 2.0**32)
     rates = state.drop("earlier").withColumn("copies", copies.cast("int"))
-    return Mixture(rates, dict(zip(model.domains, targets)), dict(zip(model.domains, totals)))
+    return Mixture(rates, dict(zip(model.domains, targets)), dict(zip(model.domains, totals)), missed)
 
 
 def _expected_tokens(state: DataFrame, model: DomainModel) -> list[float]:
