@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import as_tuples
 from tests.llm.samples import EMBEDDINGS, components, frame, unit_rows, write_corpus
+from tiffinhouse.llm.cells import assign_cells
 from tiffinhouse.llm.embedding_dedup import embedding_groups, near_duplicate_embeddings
 
 
@@ -33,6 +35,17 @@ def test_pairs_barely_over_the_threshold_are_found_and_none_under_it(spark, tmp_
     assert sum(row[1] for row in found) >= 0.97 * sum(row[1] for row in expected) > 4000
 
 
+@pytest.mark.parametrize("cells", [2000, 20_000])
+def test_close_pairs_still_meet_among_thousands_of_cells(spark, cells):
+    rng = np.random.default_rng(5)
+    units = unit_rows(rng.normal(size=(3000, 64)))
+    vectors = np.concatenate([units, at_cosines(rng, units, np.full(len(units), 0.91))])
+    stored, centroids = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS), unit_rows(rng.normal(size=(cells, 64)))
+    rows = sorted(assign_cells(stored, centroids, 0.9, overlap=2.0).select("vec_id", "home", "cells").collect())
+    pairs = zip(rows[: len(units)], rows[len(units) :], strict=True)
+    assert np.mean([a.home in b.cells or b.home in a.cells for a, b in pairs]) >= 0.985
+
+
 def test_crowds_chains_and_copies_are_counted_exactly_across_blocks(spark, many_partitions):
     rng = np.random.default_rng(4)
     others = unit_rows(rng.normal(size=(400, 8)))

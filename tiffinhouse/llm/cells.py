@@ -17,6 +17,7 @@ from tiffinhouse.storage.scratch import spill
 MAX_CENTROID_VALUES = 2**22
 SAMPLES_PER_CELL = 64
 ITERATIONS = 4
+WIDEN_FROM_CELLS = 128
 _PRODUCTS_AT_ONCE = 2**20
 
 
@@ -75,11 +76,15 @@ def assign_cells(vectors: DataFrame, centroids: np.ndarray, threshold: float, ov
     and in many dimensions much closer, as only a part of their difference is across the border. A vector takes part
     in each cell whose border is within half of `overlap` standard deviations of that part.
 
+    The more cells there are, the more borders a pair can straddle, and the largest of so many parts grows with the
+    root of the logarithm of their number. From `WIDEN_FROM_CELLS` on, the overlap grows alike to keep the recall level.
+
     The core lies within half the threshold's angle of the centroid, so any two vectors in it reach the threshold.
     """
     spectrum = centroids.T @ centroids
     dimensions = np.trace(spectrum) ** 2 / (spectrum**2).sum() if len(centroids) else 1
-    reach = math.sqrt(2 - 2 * threshold) / 2 * min(overlap / math.sqrt(dimensions), 1)
+    widening = math.sqrt(math.log(max(len(centroids), WIDEN_FROM_CELLS), WIDEN_FROM_CELLS))
+    reach = math.sqrt(2 - 2 * threshold) / 2 * min(overlap * widening / math.sqrt(dimensions), 1)
     core_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def place(units: np.ndarray) -> pa.StructArray:
