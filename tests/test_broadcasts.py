@@ -32,3 +32,12 @@ def test_a_dimension_that_is_only_small_on_disk_is_not_broadcast(spark, warehous
 
     assert broadcast_rows(looked_up(100)) == [100]
     assert broadcast_rows(looked_up(150_000)) == []
+
+
+def test_splitting_by_many_keys_broadcasts_a_filter_of_bounded_size(spark):
+    may_match, cannot = joins.split_by_keys(spark.range(900_000), spark.range(0, 900_000, 3), ["id"])
+    counts = ("count_if(id % 3 = 0)", "count_if(id % 3 != 0)")
+    assert max(broadcast_rows(may_match.selectExpr(*counts))) <= 2**17
+    wanted, others = may_match.selectExpr(*counts).first()
+    assert wanted == 300_000 and others < 6_000
+    assert cannot.selectExpr(*counts).first() == (0, 600_000 - others)

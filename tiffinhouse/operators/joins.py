@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffinhouse.functions.sql import fence
@@ -12,6 +12,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 KEY_RANGES = 64
 
+# The 64-bit words of a key filter. With `MAX_BROADCAST_KEYS` keys in it, about one other key in seven passes.
+FILTER_WORDS = 2**17
+
 # Below this size, joining a whole table costs less than finding out which part of it a batch needs.
 LARGE_TABLE_BYTES = 64 * 2**20
 
@@ -42,7 +45,7 @@ def narrow_to(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     """Drop most rows of `large` whose keys are not in `batch`, during the scan and without a shuffle.
 
     Up to `KEY_RANGES` ranges that cover the batch's first key are pushed to the scan, so that one old key opens its
-    own stretch of the table and not all since. If the batch is small enough, hashes of its keys are broadcast as well.
+    own stretch of the table and not all since. If the batch is small enough, a filter of its keys is broadcast too.
     Some other rows may remain, so an exact join has to follow.
     """
     first, key_type = keys[0], large.schema[keys[0]].dataType
@@ -70,9 +73,18 @@ def narrow_if_large(stored: DataFrame, stored_bytes: int, batch: DataFrame, keys
 def split_by_keys(large: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split `large`, without a shuffle, into the rows that may have one of the keys in `few` and those that cannot.
 
-    `few` must have been counted: it may have up to `MAX_BROADCAST_KEYS` rows, of which eight bytes each are broadcast.
+    The executors fold the keys into a Bloom filter, so the driver holds at most `FILTER_WORDS` short rows however many
+    keys there are. Beyond `MAX_BROADCAST_KEYS` of them, the first part keeps too many other rows to be of use.
     """
-    typed_keys = (F.col(key).cast(large.schema[key].dataType) for key in keys)
-    hashes = F.broadcast(few.select(F.xxhash64(*typed_keys).alias("_hash")))
-    same_hash = F.xxhash64(*keys) == F.col("_hash")
-    return large.join(hashes, same_hash, "left_semi"), large.join(hashes, same_hash, "left_anti")
+    word, bits = _filter_slot(F.xxhash64(*(F.col(key).cast(large.schema[key].dataType) for key in keys)))
+    words = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _filter_slot(F.xxhash64(*keys))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return large.join(words, passes, "left_semi"), large.join(words, passes, "left_anti")
+
+
+def _filter_slot(key_hash: Column) -> tuple[Column, Column]:
+    """The word of a key filter that stands for a hash, and its three bits in that word."""
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.pmod(key_hash, F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
