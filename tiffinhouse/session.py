@@ -19,6 +19,9 @@ WAREHOUSE_SETTINGS = {
     # Spark takes a share of a table's compressed size for its size in memory, and so would broadcast millions of rows
     # through the driver. A side that only looks large with this factor is still broadcast once it has been measured.
     "spark.sql.sources.fileCompressionFactor": "16",
+    # Sorting by long text keys costs more than the join. A side is hashed instead if all its partitions measure small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
 }
 
 STARTUP_SETTINGS = {
