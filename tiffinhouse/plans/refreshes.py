@@ -5,16 +5,17 @@ returns the stored rows with a `row_state`: 'inserted', 'changed', 'same', or 's
 load did not produce. Nothing is deleted, so stale rows keep their values.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffinhouse.catalog import Table, cdm, dds
+from tiffinhouse.catalog import Table, cdm, dds, stg
 from tiffinhouse.catalog.table import TOTAL
 from tiffinhouse.concurrency import side_by_side
 from tiffinhouse.detail import deliveries, listings, orders
-from tiffinhouse.detail.load import Inputs, Load
+from tiffinhouse.detail.load import Load
+from tiffinhouse.detail.reloads import WholeLoader
 from tiffinhouse.marts.payouts import PAYOUT_LOADS
 from tiffinhouse.marts.restatement import ADJUSTMENTS, restate_settlement
 from tiffinhouse.marts.settlement import SETTLEMENT_LOADS
@@ -27,27 +28,34 @@ from tiffinhouse.staging.courier_service import load_courier_service
 from tiffinhouse.staging.order_system import load_order_system
 from tiffinhouse.storage.warehouse import Tables, Warehouse
 
-type StagingLoad = Callable[[Warehouse, Tables], object]
+type StagingLoad = Callable[[Warehouse, Tables], Mapping[Table, DataFrame]]
 
 
-def _build_and_stage(spark: SparkSession, folder: str, loads: Sequence[Load], *staging: StagingLoad) -> Warehouse:
-    """A warehouse after a first run of `loads`, whose staging layer has since taken in the sources.
+def _load_events(warehouse: Warehouse, sources: Tables) -> dict[Table, DataFrame]:
+    return {stg.BONUS_EVENTS: load_outbox(warehouse, sources)}
 
-    That run reads the folder's own staging tables, so the sources need not wait for it.
+
+def _build_and_stage(
+    spark: SparkSession, folder: str, loads: Sequence[Load], *staging: StagingLoad, listed: Table | None = None
+) -> tuple[Warehouse, WholeLoader]:
+    """A warehouse whose staging layer has taken in the sources since a first run of `loads`, and the next run's loader.
+
+    The first run reads the folder's own staging tables, so the sources need not wait for it.
     """
     given = Folder(spark, folder)
     warehouse = given.as_warehouse()
-    first_run = partial(run_loads, warehouse, loads, loader=Inputs(warehouse, loads, staging=given))
-    side_by_side(spark, [first_run, *(partial(load, warehouse, given) for load in staging)])
-    return warehouse
+    loader = WholeLoader.of(warehouse, given)
+    first_run = partial(run_loads, warehouse, loads, loader=loader)
+    _, *staged = side_by_side(spark, [first_run, *(partial(load, warehouse, given) for load in staging)])
+    return warehouse, loader.after({table: changes for each in staged for table, changes in each.items()}, listed)
 
 
 def _refresh(
     spark: SparkSession, folder: str, table: Table, loads: Sequence[Load], *staging: StagingLoad
 ) -> tuple[Warehouse, DataFrame]:
     """The warehouse after the second run of `loads`, and what that run changed in `table`."""
-    warehouse = _build_and_stage(spark, folder, loads, *staging)
-    return warehouse, run_loads(warehouse, loads)[table]
+    warehouse, loader = _build_and_stage(spark, folder, loads, *staging, listed=table)
+    return warehouse, run_loads(warehouse, loads, loader=loader)[table]
 
 
 def _with_row_state(rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def dm_orders_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def fct_product_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Show how pending events and documents change the sales facts; a payment may only now find its order."""
     table = dds.FCT_PRODUCT_SALES
-    warehouse, changes = _refresh(spark, folder, table, orders.SALES_LOADS, load_order_system, load_outbox)
+    warehouse, changes = _refresh(spark, folder, table, orders.SALES_LOADS, load_order_system, _load_events)
     return _with_row_state(listings.list_sales(warehouse), changes)
 
 
@@ -93,7 +101,7 @@ def dm_delivery_ts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Show which settlement days the order system's and the outbox's pending changes add, correct or leave behind."""
     table = cdm.SETTLEMENT_REPORT
-    warehouse, changes = _refresh(spark, folder, table, SETTLEMENT_LOADS, load_order_system, load_outbox)
+    warehouse, changes = _refresh(spark, folder, table, SETTLEMENT_LOADS, load_order_system, _load_events)
     return _with_row_state(warehouse.read(table), changes).drop("id")
 
 
@@ -110,7 +118,7 @@ def courier_payouts_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def settlement_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Work out what restaurants are owed, or owe back, once pending data is in and the changed months are restated."""
-    warehouse = _build_and_stage(spark, folder, SETTLEMENT_LOADS, load_order_system, load_outbox)
-    run_loads(warehouse, orders.SALES_LOADS)
+    warehouse, loader = _build_and_stage(spark, folder, SETTLEMENT_LOADS, load_order_system, _load_events)
+    run_loads(warehouse, orders.SALES_LOADS, loader=loader)
     restate_settlement(warehouse)
     return warehouse.read(ADJUSTMENTS)
