@@ -201,3 +201,17 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
+
+
+def test_an_upsert_carries_no_file_names_through_its_join(warehouse, monkeypatch):
+    upsert(warehouse, [("pie", 3), ("soup", 5)])
+    kept, checkpoint = [], merge.checkpoint
+
+    def watched(rows):
+        kept.append(checkpoint(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(merge, "checkpoint", watched)
+    assert upsert(warehouse, [("pie", 3), ("soup", 6), ("tea", 1)]) == [(1, "same"), (2, "changed"), (3, "inserted")]
+    assert kept and not any(".parquet" in str(rows.collect()) for rows in kept)
+    assert as_tuples(warehouse.read(DISHES).select("name", "price")) == [("pie", 3), ("soup", 6), ("tea", 1)]

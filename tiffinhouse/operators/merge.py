@@ -18,7 +18,11 @@ from tiffinhouse.storage.scratch import checkpoint
 from tiffinhouse.storage.versions import read_files
 from tiffinhouse.storage.warehouse import Transaction
 
-_IS_WRITTEN = "after IS NOT NULL OR _file IS NULL"
+_IS_NEW = "action = 'inserted'"
+_IS_WRITTEN = f"after IS NOT NULL OR {_IS_NEW}"
+
+# A file's URI is longer than most rows, so this stands for it in a shuffle. Files that share one are both rewritten.
+_FILE_NUMBER = "xxhash64(_file)"
 
 
 def insert(transaction: Transaction, table: Table, rows: DataFrame, id_order: Sequence[str] = ()) -> DataFrame:
@@ -68,18 +72,20 @@ def upsert(
     if is_large(version.size):
         incoming = checkpoint(incoming)
     values = {name: (assign or {}).get(name, f"incoming.`{name}`") for name in updatable}
-    paired = _compare(table, incoming, rows_near(transaction, table, incoming, table.key), values, only_if)
+    stored = rows_near(transaction, table, incoming, table.key).withColumn("_file", F.expr(_FILE_NUMBER))
+    paired = _compare(table, incoming, stored, values, only_if)
     compared = checkpoint(paired if list_unchanged else paired.where(_IS_WRITTEN))
 
-    changes = compared.where("_file IS NOT NULL").drop("_file", "_new_row")
-    outdated = _rows_per_file(compared.where(_IS_WRITTEN))
-    inserts = outdated.pop(None, 0)
-    written = []
-    if outdated:
-        are_few = is_large(version.size) and sum(outdated.values()) <= MAX_BROADCAST_KEYS
+    changes = compared.where(f"NOT {_IS_NEW}").drop("_file", "_new_row")
+    updates = _rows_per_file(compared.where(_IS_WRITTEN))
+    inserts = updates.pop(None, 0)
+    written, outdated = [], {}
+    if updates:
+        outdated = _rows_per_file(version.scan(transaction.spark, table).where(F.expr(_FILE_NUMBER).isin(*updates)))
+        are_few = is_large(version.size) and sum(updates.values()) <= MAX_BROADCAST_KEYS
         written.append(_updated(table, read_files(transaction.spark, table, outdated), changes, are_few))
     if inserts:
-        new_rows = _with_ids(transaction, table, compared.where("_file IS NULL").select("_new_row.*"), id_order)
+        new_rows = _with_ids(transaction, table, compared.where(_IS_NEW).select("_new_row.*"), id_order)
         written.append(new_rows)
         changes = changes.unionByName(_as_changes(table, new_rows, updatable))
     if written:
@@ -149,7 +155,7 @@ def _with_ids(transaction: Transaction, table: Table, rows: DataFrame, id_order:
 def _compare(
     table: Table, incoming: DataFrame, stored: DataFrame, values: Mapping[str, str], only_if: str
 ) -> DataFrame:
-    """Pair the batch with the stored rows. Only rows that have to be written keep their values."""
+    """Pair the batch with the stored rows. Only rows that have to be written keep their values and their `_file`."""
 
     def differs(names: Sequence[str]) -> str:
         return " OR ".join(["false", *(f"NOT (stored.`{name}` <=> ({values[name]}))" for name in names)])
@@ -171,7 +177,7 @@ def _compare(
         f"IF({rewritten}, struct({before}), NULL) AS before",
         f"IF({rewritten}, struct({after}), NULL) AS after",
         "IF(_file IS NULL, struct(incoming.*), NULL) AS _new_row",
-        "_file",
+        f"IF({rewritten}, _file, NULL) AS _file",
     )
 
 
